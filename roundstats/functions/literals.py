@@ -5,6 +5,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def constant(value: Any, data_type: str) -> Column:
@@ -19,3 +20,8 @@ def constant(value: Any, data_type: str) -> Column:
 def constant_table(spark: SparkSession, rows: list[dict[str, Any]], schema: str) -> DataFrame:
     """A few figures as a DataFrame that, unlike a parallelised list, needs no Python worker to be read."""
     return spark.range(1, numPartitions=1).select(F.inline(constant(rows, f"array<struct<{schema}>>")))
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)

@@ -8,6 +8,9 @@ zero by a rounding error.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# For points exactly on a line, rounding can leave up to this share of the variance unexplained.
+_ROUNDING_NOISE = 1e-13
+
 
 def pair_moments() -> list[Column]:
     """Aggregates over the columns `x` and `y`, which must be null together or not at all."""
@@ -42,7 +45,8 @@ def correlation() -> Column:
 
 def squared_residuals() -> Column:
     """The sum of squared residuals around the least-squares line."""
-    return F.greatest(F.col("syy") - slope() * F.col("sxy"), F.lit(0.0))
+    unexplained = F.col("syy") - slope() * F.col("sxy")
+    return F.when(unexplained > _ROUNDING_NOISE * F.col("syy"), unexplained).otherwise(0.0)
 
 
 def _x_varies() -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from roundstats.functions.names import COLUMN_PREFIX
 from roundstats.functions.values import benefit_ratio, decode_position, finite, opening_price
 from roundstats.operators.ordering import latest
-from roundstats.schema import CURRENT_SEASON, POSITIONS, ROUNDS_PER_SEASON
+from roundstats.schema import CURRENT_SEASON, FEED_COLUMNS, POSITIONS, ROUNDS_PER_SEASON
 
 ROUND_KEY = ("year", "rodada_id", "atleta_id")
 LINE_VERSION = ("published_at", "row_id")
@@ -49,8 +49,8 @@ def in_positions(rows: DataFrame, positions: Sequence[str] = POSITIONS) -> DataF
 
 
 def with_finite_numbers(rows: DataFrame) -> DataFrame:
-    """Turn NaN and infinities into null, which aggregates skip instead of spreading."""
-    return rows.withColumns({name: finite(F.col(name)) for name, kind in rows.dtypes if kind == "double"})
+    """Turn NaN and infinities in the feed's numbers into null, which aggregates skip instead of spreading."""
+    return rows.withColumns({name: finite(F.col(name)) for name in rows.columns if FEED_COLUMNS.get(name) == "double"})
 
 
 def played_rows(panel: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def merge_into(
 
     A micro-batch that the table already holds is skipped, so replaying it after a stop is harmless.
     """
-    if batch is not None and table.has_batch(batch):
+    if table.has_batch(batch):
         return
     touched = None
     if table.exists:

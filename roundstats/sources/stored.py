@@ -17,9 +17,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roundstats.functions.literals import no_rows
 from roundstats.sources.folders import Folder, Versions
 
 Partition = Mapping[str, int | str]
@@ -57,10 +57,12 @@ class StoredTable:
     def exists(self) -> bool:
         return self.version > 0
 
-    def has_batch(self, batch: int) -> bool:
+    def has_batch(self, batch: int | None) -> bool:
         """Whether a stream already published this micro-batch, and is replaying it after a stop."""
         last = self._versions.newest.get("batch")
-        if last is not None and batch < last:
+        if batch is None or last is None:
+            return False
+        if batch < last:
             raise ValueError(f"{self.path} is at batch {last}, ahead of the stream's saved progress at {batch}")
         return batch == last
 
@@ -114,7 +116,7 @@ class StoredTable:
     def _scan(self, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(self._versions.newest["schema"])
         if not folders:
-            return self._spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in schema))
+            return no_rows(self._spark, schema)
         reader = self._spark.read.schema(schema).option("basePath", self.path)
         # Partition discovery appends the folder columns, so the stored order is restored here.
         return reader.parquet(*(self._folder / name for name in folders)).to(schema.toNullable())

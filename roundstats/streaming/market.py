@@ -3,7 +3,7 @@
 Each lists the unusable responses in `<table>_rejected_payloads` and keeps running.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from roundstats.sources.market import (
 from roundstats.sources.merging import clustered, merge_into
 from roundstats.sources.stored import StoredTable
 from roundstats.sources.tables import spread
-from roundstats.streaming.running import Pace, athlete_bucket
+from roundstats.streaming.running import BatchHandler, Pace, athlete_bucket
 from roundstats.workspace import output_folder
 
 _DAYS_PER_WEEK = 7
@@ -31,11 +31,10 @@ def stream_market_latest(spark: SparkSession, data_dir: str, *, pace: Pace = Pac
     """Keep `market_latest` at every athlete's newest record. Late and repeated responses change nothing."""
     table = StoredTable(spark, f"{output_folder(spark, output)}/market_latest", ["bucket"])
 
-    def upsert(records: DataFrame, batch: int) -> None:
+    def upsert(records: DataFrame, batch: int | None) -> None:
         merge_into(table, records.withColumn("bucket", athlete_bucket()), latest_per_athlete, batch)
 
-    _follow_market(spark, data_dir, list(MARKET_COLUMNS), upsert, table, pace)
-    return table.read().drop("bucket")
+    return _follow_market(spark, data_dir, list(MARKET_COLUMNS), upsert, table, pace).drop("bucket")
 
 
 def stream_market_daily(spark: SparkSession, data_dir: str, *, pace: Pace = Pace(), output: str | None = None) -> DataFrame:
@@ -48,13 +47,12 @@ def stream_market_daily(spark: SparkSession, data_dir: str, *, pace: Pace = Pace
     per_payload = StoredTable(spark, f"{folder}/payload_prices", ["week"])
     daily = StoredTable(spark, f"{folder}/market_daily", ["week"])
 
-    def update(records: DataFrame, batch: int) -> None:
+    def update(records: DataFrame, batch: int | None) -> None:
         merge_into(per_payload, _payload_prices(records), lambda rows: rows.dropDuplicates(["payload_id", "posicao_id"]), batch)
         weeks = per_payload.last_written
         daily.replace(_daily_prices(per_payload.read(weeks)), weeks)
 
-    _follow_market(spark, data_dir, ["posicao_id", "preco_num"], update, daily, pace)
-    return daily.read().drop("week")
+    return _follow_market(spark, data_dir, ["posicao_id", "preco_num"], update, daily, pace).drop("week")
 
 
 def stream_price_history(spark: SparkSession, data_dir: str, *, pace: Pace = Pace(), output: str | None = None) -> DataFrame:
@@ -67,28 +65,22 @@ def stream_price_history(spark: SparkSession, data_dir: str, *, pace: Pace = Pac
     quotes = StoredTable(spark, f"{folder}/price_quotes", ["bucket"])
     periods = StoredTable(spark, f"{folder}/price_periods", ["bucket"])
 
-    def update(records: DataFrame, batch: int) -> None:
+    def update(records: DataFrame, batch: int | None) -> None:
         merge_into(quotes, records.dropna().withColumn("bucket", athlete_bucket()), DataFrame.distinct, batch)
         buckets = quotes.last_written
         repaired = price_periods(quotes.read(buckets)).withColumn("bucket", athlete_bucket())
         periods.replace(clustered(repaired, periods), buckets)
 
-    _follow_market(spark, data_dir, ["atleta_id", "preco_num"], update, periods, pace)
-    return periods.read().select(*PERIOD_COLUMNS)
+    return _follow_market(spark, data_dir, ["atleta_id", "preco_num"], update, periods, pace).select(*PERIOD_COLUMNS)
 
 
 def _follow_market(
-    spark: SparkSession,
-    data_dir: str,
-    columns: Sequence[str],
-    handle: Callable[[DataFrame, int], None],
-    table: StoredTable,
-    pace: Pace,
-) -> None:
+    spark: SparkSession, data_dir: str, columns: Sequence[str], handle: BatchHandler, table: StoredTable, pace: Pace
+) -> DataFrame:
     """Decode each batch of responses once, report the unusable ones and pass the records to `handle`."""
     rejected = StoredTable(spark, f"{table.path}_rejected_payloads")
 
-    def decode(payloads: DataFrame, batch: int) -> None:
+    def decode(payloads: DataFrame, batch: int | None) -> None:
         decoded = decode_payloads(distinct_payloads(spread(payloads, "payload_id")), columns).persist()
         try:
             if not rejected.has_batch(batch):
@@ -97,7 +89,7 @@ def _follow_market(
         finally:
             decoded.unpersist()
 
-    pace.run_batches(pace.read(spark, data_dir, "market_payloads"), decode, f"{table.path}_progress")
+    return pace.run(pace.read(spark, data_dir, "market_payloads"), decode, table)
 
 
 def _payload_prices(records: DataFrame) -> DataFrame:

@@ -42,8 +42,8 @@ def stream_latest_rounds(spark: SparkSession, data_dir: str, *, pace: Pace = Pac
 
     lines = pace.read(spark, data_dir, "player_rounds").where(has_round_key())
     deliveries = with_round_block(lines.select(*ROUND_KEY, *LINE_VERSION, *_LATEST_VALUES, F.lit(1).alias("n_deliveries")))
-    pace.run_batches(deliveries, lambda rows, batch: merge_into(table, rows, keep_latest, batch), f"{table.path}_progress")
-    return table.read().select(*ROUND_KEY, "row_id", "published_at", *_LATEST_VALUES, "n_deliveries")
+    stored = pace.run(deliveries, lambda rows, batch: merge_into(table, rows, keep_latest, batch), table)
+    return stored.select(*ROUND_KEY, "row_id", "published_at", *_LATEST_VALUES, "n_deliveries")
 
 
 def stream_value_ranking(
@@ -66,12 +66,11 @@ def stream_value_ranking(
     tallies = StoredTable(spark, f"{folder}/value_tallies", ["bucket"])
     best = StoredTable(spark, f"{folder}/value_ranking")
 
-    def refresh(lines: DataFrame, batch: int) -> None:
+    def refresh(lines: DataFrame, batch: int | None) -> None:
         merge_into(tallies, _tally(lines, max(seasons)), add_up(*_TALLY_KEY, "bucket"), batch)
         best.replace(ranking.top_nicknames(_curated_totals(tallies.read()), threshold, length))
 
-    pace.run_batches(in_seasons(pace.read(spark, data_dir, "player_rounds"), seasons), refresh, f"{best.path}_progress")
-    return best.read()
+    return pace.run(in_seasons(pace.read(spark, data_dir, "player_rounds"), seasons), refresh, best)
 
 
 def stream_position_fits(spark: SparkSession, data_dir: str, *, pace: Pace = Pace(), output: str | None = None) -> DataFrame:
@@ -84,9 +83,7 @@ def stream_position_fits(spark: SparkSession, data_dir: str, *, pace: Pace = Pac
     points = played.withColumnsRenamed({"preco_inicial": "x", "pontos_num": "y"}).dropna(subset=["x", "y"])
     summed = points.groupBy("year", "posicao_id").agg(*moments.pair_moments())
     fits = summed.select("year", "posicao_id", "n", moments.slope().alias("slope"), moments.intercept().alias("intercept"))
-    writer = fits.writeStream.outputMode("complete").foreachBatch(lambda rows, batch: table.replace(rows))
-    pace.run(writer, f"{table.path}_progress")
-    return table.read()
+    return pace.run(fits, lambda rows, batch: table.replace(rows), table, output_mode="complete")
 
 
 def _tally(lines: DataFrame, current_season: int) -> DataFrame:

@@ -26,7 +26,7 @@ def stream_round_files(
     panel = RawPanel(spark, folder)
     totals = StoredTable(spark, f"{folder}/round_totals", ["year"])
 
-    def ingest(files: DataFrame, batch: int) -> None:
+    def ingest(files: DataFrame, batch: int | None) -> None:
         if not panel.table.has_batch(batch):
             panel.add_new(spread(files, "file_path"), batch)
         panel.report_skipped()
@@ -34,8 +34,7 @@ def stream_round_files(
         merge_into(totals, _round_totals(panel.newest_records()), add_up("year", "rodada_id"), batch)
 
     landed = select_files(pace.read(spark, data_dir, PACKED_TREE), round_file_pattern(seasons))
-    pace.run_batches(landed, ingest, f"{totals.path}_progress")
-    return totals.read()
+    return pace.run(landed, ingest, totals)
 
 
 def _round_totals(records: DataFrame) -> DataFrame:

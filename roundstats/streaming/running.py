@@ -5,10 +5,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from roundstats.functions.literals import no_rows
+from roundstats.sources.stored import StoredTable
 from roundstats.sources.tables import stream_table
 
+# Takes the rows and number of a micro-batch. If no file has ever arrived, it is called once with no
+# rows and no number, so that its tables exist.
+BatchHandler = Callable[[DataFrame, int | None], None]
+
 # Tables keyed by athlete are partitioned into this many hash buckets. Existing tables depend on it.
 ATHLETE_BUCKETS = 16
 
@@ -27,18 +32,21 @@ class Pace:
     def read(self, spark: SparkSession, data_dir: str, table: str) -> DataFrame:
         return stream_table(spark, data_dir, table, self.files_per_batch)
 
-    def run(self, writer: DataStreamWriter, progress: str) -> None:
-        """Run a stream that saves its progress in the folder `progress`."""
+    def run(self, stream: DataFrame, handle: BatchHandler, table: StoredTable, output_mode: str = "append") -> DataFrame:
+        """Pass each micro-batch to `handle`, which maintains `table`, and return the table at the end.
+
+        Progress is saved beside the table. After a stop, the last batch may be passed again.
+        """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        query = writer.option("checkpointLocation", progress).trigger(**trigger).start()
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
+        query = writer.option("checkpointLocation", f"{table.path}_progress").start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
-
-    def run_batches(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], progress: str) -> None:
-        """Pass each micro-batch to `handle`. After a stop, the last one may be passed again."""
-        self.run(stream.writeStream.foreachBatch(handle), progress)
+        if not table.exists:
+            handle(no_rows(stream.sparkSession, stream.schema), None)
+        return table.read()
 
 
 def athlete_bucket() -> Column:

@@ -33,11 +33,10 @@ def stream_score_round(
     saved = PointsModel.load(spark, model or ensure_model(spark, data_dir, seasons, f"{folder}/model"))
     table = StoredTable(spark, f"{folder}/line_predictions")
 
-    def append(predictions: DataFrame, batch: int) -> None:
+    def append(predictions: DataFrame, batch: int | None) -> None:
         if not table.has_batch(batch):
             table.append(predictions, batch)
 
     lines = prepare_lines(as_current_round(pace.read(spark, data_dir, "current_round"), max(seasons)))
     scored = saved.forest.predict(lines).select("row_id", "apelido", "atleta_id", LABEL, "prediction")
-    pace.run_batches(scored, append, f"{table.path}_progress")
-    return table.read()
+    return pace.run(scored, append, table)

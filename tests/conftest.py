@@ -3,7 +3,11 @@ from pathlib import Path
 
 import pytest
 
+from roundstats.ml.forest import ForestSettings
+from roundstats.ml.model import PointsModel
 from roundstats.operators.joins import BROADCAST_LIMIT_SETTING
+from roundstats.plans.inputs import read_examples
+from roundstats.schema import TRAINING_SEASONS
 from roundstats.session import build_session
 from tests import made_up
 from tests.support import session_settings, write_tables
@@ -60,3 +64,11 @@ def awkward_data(tmp_path_factory) -> str:
 @pytest.fixture(params=["awkward_data", "medium_data"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def saved_model(spark, awkward_data, tmp_path_factory) -> str:
+    """The folder of a small points model fitted on the awkward panel."""
+    path = str(tmp_path_factory.mktemp("model"))
+    PointsModel.fit(read_examples(spark, awkward_data, TRAINING_SEASONS), ForestSettings(trees=10)).save(path)
+    return path

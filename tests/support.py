@@ -1,14 +1,20 @@
 """Writing small input tables, and comparing results."""
 
 import contextlib
+import importlib
+import importlib.util
+import itertools
 import math
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from roundstats.catalog import JOBS
 from roundstats.schema import TABLE_SCHEMAS
+from roundstats.sources.folders import Versions
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -39,6 +45,14 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def sql_of(job: str) -> str | None:
+    """The SQL that states a job's result, if there is any."""
+    module = f"{JOBS[job].__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), f"{job.upper()}_SQL", None)
+
+
 def run_sql(sql: str, data_dir: str) -> list[dict]:
     """Run DuckDB SQL in this process, over views of a data folder's tables."""
     with duckdb.connect() as connection:
@@ -82,6 +96,24 @@ def session_settings(spark, settings: dict[str, str]):
                 spark.conf.set(name, value)
 
 
+class Interrupted(Exception):
+    """Stands for a crash of the job."""
+
+
+@contextlib.contextmanager
+def interrupted_at(publication: int):
+    """Stop a job after it has written the files of its n-th table version, just before they are published."""
+    publish, calls = Versions.publish, itertools.count(1)
+
+    def publish_or_stop(self, **content):
+        if next(calls) == publication:
+            raise Interrupted
+        publish(self, **content)
+
+    with mock.patch.object(Versions, "publish", publish_or_stop):
+        yield
+
+
 def _sort_key(row: dict):
     exact = [repr(value) for value in row.values() if not isinstance(value, (float, list))]
     return exact, [round(value, 6) for value in row.values() if isinstance(value, float)]

@@ -1,18 +1,9 @@
 """Every job whose result plain SQL can state is compared with that SQL."""
 
-import importlib
-import importlib.util
-
 import pytest
 
 from roundstats.catalog import JOBS
-from tests.support import assert_same_rows, run_sql, write_tables
-
-
-def sql_of(name: str) -> str | None:
-    module = f"{JOBS[name].__module__}_sql"
-    return getattr(importlib.import_module(module), f"{name.upper()}_SQL", None) if importlib.util.find_spec(module) else None
-
+from tests.support import assert_same_rows, run_sql, sql_of, write_tables
 
 STATED = {name: sql for name in JOBS if (sql := sql_of(name))}
 # One job for each way of using a lookup or a distributed order.
