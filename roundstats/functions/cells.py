@@ -8,6 +8,8 @@ so their lines are split into arrays here and matched to names afterwards.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from roundstats.functions.values import finite
+
 # The ways in which the feed writes a missing value.
 NULL_MARKERS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None")
 
@@ -58,8 +60,8 @@ def to_integer(text: Column) -> Column:
 
 
 def to_number(text: Column) -> Column:
-    """A double, or null. The pattern shuts out what only Java reads as a number, such as '1d'."""
-    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
+    """A finite double, or null. The pattern shuts out what only Java reads as a number, such as '1d'."""
+    return F.when(text.rlike(_DECIMAL_NUMBER), finite(text.try_cast("double")))
 
 
 def to_flag(text: Column) -> Column:

@@ -1,4 +1,9 @@
-"""Sparse MLlib vectors, built without a Python function."""
+"""Sparse MLlib vectors from built-in expressions.
+
+MLlib's own encoder and assembler keep one metadata entry per place in the query plan, which does
+not scale to a place per nickname, and Spark has no cast from a struct to a vector. But a vector
+is stored in Parquet as a plain struct, so a table written with that struct reads back as vectors.
+"""
 
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
@@ -8,15 +13,13 @@ from pyspark.sql.types import StructField, StructType
 _SPARSE = 0
 
 
-def sparse_vector(width: int, places: Column, entries: Column) -> Column:
-    """A vector with `entries` at the ascending `places`, or null if `places` is null.
+def sparse_vector_parts(width: Column, places: Column, entries: Column) -> Column:
+    """The stored form of a vector with `entries` at the ascending `places`, or null if `places` is null."""
+    kind = F.lit(_SPARSE).cast("tinyint")
+    parts = F.struct(kind.alias("type"), width.alias("size"), places.alias("indices"), entries.alias("values"))
+    return F.when(places.isNotNull(), parts)
+
 
-    MLlib's own encoder and assembler keep one metadata entry per place in the query plan, which
-    does not scale to a place per nickname. Spark has no cast from a struct to a vector, but its
-    JSON reader builds one.
-    """
-    parts = F.struct(
-        F.lit(_SPARSE).alias("type"), F.lit(width).alias("size"), places.alias("indices"), entries.alias("values")
-    )
-    wrapped = F.from_json(F.to_json(F.struct(parts.alias("vector"))), StructType([StructField("vector", VectorUDT())]))
-    return F.when(places.isNotNull(), wrapped["vector"])
+def with_vector_type(schema: StructType, column: str) -> StructType:
+    """The schema with which to read a table whose `column` was written by `sparse_vector_parts`."""
+    return StructType([StructField(column, VectorUDT()) if field.name == column else field for field in schema])

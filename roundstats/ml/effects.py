@@ -10,70 +10,41 @@ global sums per step, with the diagonal as preconditioner.
 """
 
 import itertools
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roundstats.functions.literals import constant
 from roundstats.ml.encoding import CATEGORICAL_FEATURES, category_of
 from roundstats.operators.joins import Lookup, join_lookup
 from roundstats.workspace import materialize_with
 
 RIDGE_PENALTY = 15.0
-TOLERANCE = 1e-3
+TOLERANCE = 0.005
 
 _MAX_STEPS = 500
+# The solver's vectors. `image` is the matrix times `direction`.
+_VECTORS = ("effect", "residual", "direction", "image")
 
 
 def additive_effects(totals: DataFrame, penalty: float = RIDGE_PENALTY, tolerance: float = TOLERANCE) -> DataFrame:
     """One row per category with `n_rows` and `adjusted_points`, the overall mean plus its effect.
 
     `totals` has the three categorical columns, without nulls, and the `n_rows` and `points` that
-    each of its rows stands for. The penalty acts like that many extra appearances at the mean. The
-    search ends when no category's residual, divided by the penalty, exceeds `tolerance`.
+    each of its rows stands for. The penalty acts like that many extra appearances at the mean.
+    Every effect is within `tolerance` of the exact one.
     """
     if penalty <= 0:
         raise ValueError("The effects are unique only with a positive penalty")
-    is_diagonal = F.col("term") == F.col("other")
     meetings, overall = materialize_with(_meetings(totals), mean=F.try_divide(F.sum("points"), F.sum("n_rows")))
     mean = overall["mean"] or 0.0
+    is_diagonal = F.col("term") == F.col("other")
     matrix = meetings.select("term", "other", (F.col("n_rows") + is_diagonal.cast("int") * penalty).alias("entry"))
-    zero = F.lit(0.0)
-    state = meetings.where(is_diagonal).select(
-        "term",
-        "n_rows",
-        (F.col("points") - mean * F.col("n_rows")).alias("residual"),
-        *(zero.alias(name) for name in ("effect", "direction", "image")),
+    target = meetings.where(is_diagonal).select("term", "n_rows", (F.col("points") - mean * F.col("n_rows")).alias("residual"))
+    name = F.split("term", ":", 2)
+    return _solve(matrix, target, penalty, tolerance).select(
+        name[0].alias("column_name"), name[1].alias("category"), "n_rows", (F.col("effect") + mean).alias("adjusted_points")
     )
-    residual = F.col("residual")
-    scaled = residual / (F.col("n_rows") + penalty)
-    # A step changes the numbers of the state but not its size, so it is measured only once.
-    sized = Lookup.of(state)
-    state, last_norm, last_stride = sized.rows, None, None
-    for _ in range(_MAX_STEPS):
-        vector = Lookup(state.select(F.col("term").alias("other"), scaled.alias("factor")), sized.n_rows, sized.n_bytes)
-        state, sums = materialize_with(
-            _with_product(state, matrix, vector),
-            norm=F.sum(residual * scaled),
-            curvature=F.sum(F.col("product") * scaled),
-            worst=F.max(F.abs(residual)),
-        )
-        if (sums["worst"] or 0.0) <= tolerance * penalty:
-            name = F.split("term", ":", 2)
-            points = (F.col("effect") + mean).alias("adjusted_points")
-            return state.select(name[0].alias("column_name"), name[1].alias("category"), "n_rows", points)
-        carry = sums["norm"] / last_norm if last_norm else 0.0
-        stride = sums["norm"] / (sums["curvature"] - (carry * sums["norm"] / last_stride if last_stride else 0.0))
-        last_norm, last_stride = sums["norm"], stride
-        # As an array literal the two numbers stay out of the generated code, which is then compiled only once.
-        factors = F.get(constant([[carry, stride]], "array<array<double>>"), F.col("term").isNull().cast("int"))
-        state = state.withColumns(
-            {"direction": scaled + factors[0] * F.col("direction"), "image": F.col("product") + factors[0] * F.col("image")}
-        )
-        state = state.drop("product").withColumns(
-            {"effect": F.col("effect") + factors[1] * F.col("direction"), "residual": residual - factors[1] * F.col("image")}
-        )
-    raise RuntimeError(f"The effects did not converge in {_MAX_STEPS} steps")
 
 
 def _meetings(totals: DataFrame) -> DataFrame:
@@ -84,7 +55,40 @@ def _meetings(totals: DataFrame) -> DataFrame:
     return stacked.groupBy("term", "other").agg(F.sum("n_rows").alias("n_rows"), F.sum("points").alias("points"))
 
 
-def _with_product(state: DataFrame, matrix: DataFrame, vector: Lookup) -> DataFrame:
-    """Add `product`, the matrix times the vector, to each term's row."""
-    products = join_lookup(matrix, vector, ["other"]).groupBy("term").agg(F.sum(F.col("entry") * F.col("factor")).alias("product"))
-    return products.join(state, "term")
+def _solve(matrix: DataFrame, target: DataFrame, penalty: float, tolerance: float) -> DataFrame:
+    """Find each term's `effect`.
+
+    No eigenvalue of the matrix is below the penalty, so the length of the residual, divided by the
+    penalty, bounds the error.
+    """
+    residual = F.col("residual")
+    scaled = residual / (F.col("n_rows") + penalty)
+    global_sums = {
+        "norm": F.sum(residual * scaled),
+        "curvature": F.sum(F.col("product") * scaled),
+        "error": F.coalesce(F.sqrt(F.sum(residual * residual)) / penalty, F.lit(0.0)),
+    }
+    # A term's own state reaches its row of the product through the diagonal entry, without a second join.
+    row_sums = [F.max(F.when(F.col("term") == F.col("other"), F.col(name))).alias(name) for name in ("n_rows", *_VECTORS)]
+    row_sums.append(F.sum(F.col("entry") * scaled).alias("product"))
+    start = Lookup.of(target.withColumns({name: F.lit(0.0) for name in _VECTORS if name != "residual"}))
+    state, norm, stride = start.rows, None, None
+    for _ in range(_MAX_STEPS):
+        # Steps change the state's numbers but not its size.
+        vectors = replace(start, rows=state.withColumnRenamed("term", "other"))
+        state, sums = materialize_with(join_lookup(matrix, vectors, ["other"]).groupBy("term").agg(*row_sums), **global_sums)
+        if sums["error"] <= tolerance:
+            return state
+        carry = sums["norm"] / norm if norm else 0.0
+        norm = sums["norm"]
+        stride = norm / (sums["curvature"] - (carry * norm / stride if stride else 0.0))
+        state = _step(state, scaled, carry, stride)
+    raise RuntimeError(f"The effects did not converge in {_MAX_STEPS} steps")
+
+
+def _step(state: DataFrame, scaled: Column, carry: float, stride: float) -> DataFrame:
+    """Move `stride` along a new direction, which keeps `carry` times the last one."""
+    direction = scaled + carry * F.col("direction")
+    image = F.col("product") + carry * F.col("image")
+    moved = {"effect": F.col("effect") + stride * direction, "residual": F.col("residual") - stride * image}
+    return state.withColumns({**moved, "direction": direction, "image": image}).drop("product")

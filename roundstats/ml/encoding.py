@@ -10,15 +10,16 @@ import functools
 import operator
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from roundstats.functions.literals import constant
-from roundstats.functions.vectors import sparse_vector
+from roundstats.functions.vectors import sparse_vector_parts, with_vector_type
 from roundstats.operators.joins import Lookup, join_lookup
 from roundstats.operators.ordering import number_rows
+from roundstats.sources.stored import WHOLE_TABLE, StoredTable
 
 LABEL = "pontos_num"
 NUMERIC_FEATURES = ("rodada_id", "variacao_num", "media_num", "preco_inicial", "benefit_ratio")
@@ -85,21 +86,27 @@ class Vocabulary:
         return rows.drop("category").withColumn("n_unseen", unseen)
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Like `locate`, and add the vector `features`, its `width` and its non-zero `places` and `entries`.
+        """Like `locate`, and add the vector's `width`, its non-zero `places` and their `entries`.
 
-        A vector cannot hold a null, so a row that lacks a numeric feature has no vector.
+        A vector cannot hold a null, so a row that lacks a numeric feature has neither places nor entries.
         """
         slots = [(F.lit(place), F.col(name).cast("double")) for place, name in enumerate(NUMERIC_FEATURES)]
         slots += [(F.col(place), F.col(place).isNotNull().cast("double")) for place in PLACE_COLUMNS.values()]
+        places = F.array_remove(F.array(*(F.when(value != 0, place).otherwise(-1) for place, value in slots)), -1)
+        entries = F.array_remove(F.array(*(value for _, value in slots)), 0.0)
         complete = all_filled(NUMERIC_FEATURES)
-        sparse = self.locate(rows).withColumns(
-            {
-                "width": F.lit(self.width).cast("int"),
-                "places": F.when(complete, F.array_compact(F.array(*(F.when(value != 0, place) for place, value in slots)))),
-                "entries": F.when(complete, F.array_remove(F.array(*(value for _, value in slots)), 0.0)),
-            }
+        return self.locate(rows).withColumns(
+            {"width": F.lit(self.width).cast("int"), "places": F.when(complete, places), "entries": F.when(complete, entries)}
         )
-        return sparse.withColumn("features", sparse_vector(self.width, F.col("places"), F.col("entries")))
+
+
+def store_encoded(encoded: DataFrame, path: str) -> DataFrame:
+    """Store rows from `Vocabulary.encode` with their places and entries as `features`, a sparse MLlib vector."""
+    features = sparse_vector_parts(F.col("width"), F.col("places"), F.col("entries"))
+    table = StoredTable(encoded.sparkSession, path)
+    staged = table.stage(encoded.withColumn("features", features).drop("places", "entries"))
+    table.publish(replace(staged, schema=with_vector_type(staged.schema, "features")), WHOLE_TABLE)
+    return table.read()
 
 
 def all_filled(columns: Sequence[str]) -> Column:
@@ -115,20 +122,23 @@ def wide_table(appearances: DataFrame, categories: DataFrame, max_indicators: in
     """
     frequent = categories.orderBy(F.col("n_rows").desc(), "feature_index").limit(max_indicators + 1).collect()
     chosen = sorted(frequent[:max_indicators], key=lambda entry: entry.feature_index)
-    # Spark and most other tools take 'posicao_id_ATA' and 'posicao_id_ata' for one column.
-    mentions = Counter(entry.feature_name.lower() for entry in chosen)
     slots, indicators, others = {}, [], []
     for column in CATEGORICAL_FEATURES:
-        entries = [entry for entry in chosen if entry.column_name == column]
+        own = [entry.category for entry in chosen if entry.column_name == column]
         slot = f"_{column}_slot"
-        slots[slot] = slot_among([entry.category for entry in entries], category_of(column))
-        for number, entry in enumerate(entries, 1):
-            name = entry.feature_name + (f" #{entry.feature_index}" if mentions[entry.feature_name.lower()] > 1 else "")
-            indicators.append(f"CAST({slot} = {number} AS TINYINT) AS `{name.replace('`', '``')}`")
+        slots[slot] = slot_among(own, category_of(column))
+        indicators += [f"tinyint({slot} = {number + 1})" for number in range(len(own))]
         others.append(F.when(F.col(slot) == 0, feature_name(F.lit(column), category_of(column))))
     slotted = appearances.withColumns(slots).withColumn("other_indicators", F.array_compact(F.array(*others)))
+    numbers = [LABEL, *NUMERIC_FEATURES]
     overflow = ["other_indicators"] if len(frequent) > max_indicators else []
-    return slotted.selectExpr(LABEL, *NUMERIC_FEATURES, *indicators, *overflow)
+    return slotted.selectExpr(*numbers, *indicators, *overflow).toDF(*numbers, *_distinct_names(chosen), *overflow)
+
+
+def _distinct_names(entries: list[Row]) -> list[str]:
+    """Append the place to names that Spark would take for one column, such as 'posicao_id_ATA' and 'posicao_id_ata'."""
+    mentions = Counter(entry.feature_name.lower() for entry in entries)
+    return [e.feature_name if mentions[e.feature_name.lower()] == 1 else f"{e.feature_name} #{e.feature_index}" for e in entries]
 
 
 def slot_among(categories: list[str | None], category: Column) -> Column:

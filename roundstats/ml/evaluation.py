@@ -1,15 +1,15 @@
 """Scores of predictions, on held-out rows and across folds."""
 
-import functools
+import itertools
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roundstats.concurrency import side_by_side
-from roundstats.ml.encoding import LABEL, NUMERIC_FEATURES
-from roundstats.ml.forest import ForestSettings, NoTrainingRowsError, PointsForest, TrainingSummary, is_usable
+from roundstats.ml.encoding import LABEL
+from roundstats.ml.forest import PointsForest, TrainingSet, is_usable
 from roundstats.ml.splitting import FOLDS
 from roundstats.operators.regression import ALL_POSITIONS
 from roundstats.schema import POSITIONS
@@ -56,19 +56,19 @@ def score_forest(forest: PointsForest, rows: DataFrame) -> Score:
 
 
 def cross_validate(
-    examples: DataFrame, settings: ForestSettings, depths: Sequence[int], folds: int = FOLDS
+    training: TrainingSet, rows: DataFrame, depths: Sequence[int], folds: int = FOLDS
 ) -> dict[tuple[int, int], Score]:
-    """Score each depth and fold with a forest fitted on the other folds. Test rows have no fold and play no part."""
-
-    def validate_fold(fold: int) -> list[Score]:
-        fitted, scored = examples.where(F.col("fold") != fold), examples.where(F.col("fold") == fold)
-        try:
-            summary = TrainingSummary.of(fitted.where(is_usable()), NUMERIC_FEATURES, settings)
-        except NoTrainingRowsError:
-            return [Score(0, scored.where(is_usable()).count(), None)] * len(depths)
-        fit = functools.partial(PointsForest.fit, fitted, summary=summary)
-        variants = [replace(settings, max_depth=depth) for depth in depths]
-        return side_by_side(examples.sparkSession, lambda variant: score_forest(fit(settings=variant), scored), variants)
-
-    per_fold = side_by_side(examples.sparkSession, validate_fold, range(1, folds + 1))
-    return {(depth, fold): score for fold, scores in enumerate(per_fold, 1) for depth, score in zip(depths, scores)}
+    """Score each depth and fold with a forest fitted on the other folds. `training` was made from `rows`."""
+    sizes = dict(rows.where(is_usable(training.summary.numeric)).groupBy("fold").count().collect())
+
+    def validate(trial: tuple[int, int]) -> Score:
+        depth, fold = trial
+        n_scored = sizes.get(fold, 0)
+        n_fit = training.summary.n_rows - n_scored
+        if not (n_fit and n_scored):
+            return Score(n_fit, n_scored, None)
+        forest = training.fit(depth, without_fold=fold)
+        return Score(n_fit, n_scored, score_forest(forest, rows.where(F.col("fold") == fold)).r2)
+
+    trials = list(itertools.product(depths, range(1, folds + 1)))
+    return dict(zip(trials, side_by_side(rows.sparkSession, validate, trials)))

@@ -22,8 +22,8 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roundstats.functions.draws import uniform
 from roundstats.concurrency import side_by_side
+from roundstats.functions.draws import uniform
 from roundstats.ml.encoding import (
     CATEGORICAL_FEATURES,
     LABEL,
@@ -34,6 +34,7 @@ from roundstats.ml.encoding import (
     slot_among,
 )
 from roundstats.schema import SEED, row_key
+from roundstats.workspace import stage
 
 # benefit_ratio times preco_inicial is the label, and variacao_num and media_num are set after the
 # round. A model on NUMERIC_FEATURES explains a round; only one on these can forecast it.
@@ -43,7 +44,7 @@ PRE_ROUND_FEATURES = ("rodada_id", "preco_inicial")
 _SAMPLING_DEVIATIONS = 4
 # Below this product of rows and trees, a grove spends more time on scheduling than on splits.
 _LEAST_GROVE_WORK = 150_000
-_MIN_ROWS_PER_TASK = 2_000
+_MIN_ROWS_PER_TASK = 20_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
 
@@ -53,13 +54,13 @@ class NoTrainingRowsError(ValueError):
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """With `max_groves=1` every tree samples from all rows."""
+    """Every feature is tried at each split. With `max_groves=1` every tree samples all rows."""
 
     trees: int = 100
-    max_depth: int = 7
-    min_leaf_share: float = 0.01
+    max_depth: int = 6
+    min_leaf_share: float = 0.02
     max_bins: int = 32
-    max_groves: int = 20
+    max_groves: int = 25
     seed: int = SEED
 
     def grove_sizes(self, n_rows: int) -> list[int]:
@@ -70,7 +71,7 @@ class ForestSettings:
 
 
 # Points are mostly luck before the round, so a forecast gains nothing from deep trees.
-FORECAST_SETTINGS = ForestSettings(trees=50, max_depth=5)
+FORECAST_SETTINGS = ForestSettings(trees=30, max_depth=5)
 
 
 @dataclass(frozen=True)
@@ -119,40 +120,10 @@ class PointsForest:
 
     @classmethod
     def fit(
-        cls,
-        rows: DataFrame,
-        numeric: Sequence[str] = NUMERIC_FEATURES,
-        settings: ForestSettings = ForestSettings(),
-        summary: TrainingSummary | None = None,
+        cls, rows: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES, settings: ForestSettings = ForestSettings()
     ) -> "PointsForest":
-        """Fit on the usable ones among `rows`, which are read several times and so should be checkpointed.
-
-        `summary` may come from an earlier fit on the same rows that differed only in depth.
-        """
-        spark = rows.sparkSession
-        rows = rows.where(is_usable(numeric))
-        summary = summary or TrainingSummary.of(rows, numeric, settings)
-        sizes = settings.grove_sizes(summary.n_rows)
-        tasks = _tasks_per_grove(summary.n_rows, len(sizes), spark.sparkContext.defaultParallelism)
-        key = row_key(rows)
-        share = F.floor(uniform(key, "grove", settings.seed) * len(sizes))
-        features = summary.vector().alias("features")
-
-        def grow(grove: int) -> RandomForestRegressionModel:
-            # MLlib draws its bootstrap by position, so a fixed order makes the fit repeatable.
-            own = rows.where(share == grove).repartition(tasks, *key).sortWithinPartitions(*key)
-            return RandomForestRegressor(
-                labelCol=LABEL,
-                predictionCol=f"_grove_{grove}",
-                numTrees=sizes[grove],
-                maxDepth=settings.max_depth,
-                maxBins=settings.max_bins,
-                minWeightFractionPerNode=settings.min_leaf_share,
-                featureSubsetStrategy="all",
-                seed=settings.seed + grove,
-            ).fit(own.select(LABEL, features))
-
-        return cls(side_by_side(spark, grow, range(len(sizes))), summary)
+        """Fit on the usable ones among `rows`, which are read three times and so should be checkpointed."""
+        return TrainingSet(rows, numeric, settings).fit()
 
     @property
     def n_trees(self) -> int:
@@ -179,6 +150,43 @@ class PointsForest:
         return {name: gain / total for name, gain in gains.items()}
 
 
+class TrainingSet:
+    """The usable rows as labelled vectors, dealt to groves and written once for any number of fits."""
+
+    def __init__(self, rows: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES, settings: ForestSettings = ForestSettings()):
+        rows = rows.where(is_usable(numeric))
+        self.spark, self.settings = rows.sparkSession, settings
+        self.summary = TrainingSummary.of(rows, numeric, settings)
+        self._sizes = settings.grove_sizes(self.summary.n_rows)
+        tasks = _tasks_per_grove(self.summary.n_rows, len(self._sizes), self.spark.sparkContext.defaultParallelism)
+        key, n_parts = row_key(rows), tasks * len(self._sizes)
+        part = F.floor(uniform(key, "grove", settings.seed) * n_parts).cast("int")
+        dealt = rows.withColumn("grove", part % len(self._sizes)).repartitionById(n_parts, part)
+        # MLlib draws its bootstrap by position, so a fixed order makes a fit repeatable.
+        ordered = dealt.sortWithinPartitions("grove", *key).withColumn("features", self.summary.vector())
+        vectors = ordered.select("grove", LABEL, "features", *({"fold"} & set(rows.columns)))
+        self._vectors = stage(vectors, partition_by="grove")
+
+    def fit(self, max_depth: int | None = None, without_fold: int | None = None) -> PointsForest:
+        """Grow a forest, if need be to another depth than that of the settings, or without one fold's rows."""
+        settings = self.settings
+        vectors = self._vectors if without_fold is None else self._vectors.where(F.col("fold") != without_fold)
+
+        def grow(grove: int) -> RandomForestRegressionModel:
+            return RandomForestRegressor(
+                labelCol=LABEL,
+                predictionCol=f"_grove_{grove}",
+                numTrees=self._sizes[grove],
+                maxDepth=settings.max_depth if max_depth is None else max_depth,
+                maxBins=settings.max_bins,
+                minWeightFractionPerNode=settings.min_leaf_share,
+                featureSubsetStrategy="all",
+                seed=settings.seed + grove,
+            ).fit(vectors.where(F.col("grove") == grove))
+
+        return PointsForest(side_by_side(self.spark, grow, range(len(self._sizes))), self.summary)
+
+
 def is_usable(numeric: Sequence[str] = NUMERIC_FEATURES) -> Column:
     """Whether a row has a label and all numeric features."""
     return all_filled([LABEL, *numeric])

@@ -9,6 +9,7 @@ task instead multiplies its points' sums by a matrix of counts and emits one row
 resample, which Spark then adds up.
 """
 
+import itertools
 import math
 import sys
 from collections.abc import Iterator, Sequence
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roundstats.functions.draws import random_bits
-from roundstats.operators.regression import BAND_COLUMNS, GRID_POINTS, Line, along_grid, fit_points, line_points
+from roundstats.operators.regression import BAND_COLUMNS, GRID_POINTS, Line, along_grid, fit_lines, points_of_row
 from roundstats.schema import SEED, row_key
 from roundstats.workspace import materialize
 
@@ -30,8 +31,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 RESAMPLES = 1000
 
 _SUMS = ("w", "wx", "wy", "wxx", "wxy")
-_POINTS_PER_BLOCK = 128
+_ROWS_PER_BLOCK = 64
 _DRAWS_PER_HASH = 4
+# The cumulative Poisson(1) probabilities on a 16-bit scale: a draw counts the steps that it reaches.
+_POISSON_STEPS = tuple(round(p * (1 << 16)) for p in itertools.accumulate(1 / (math.e * math.factorial(k)) for k in range(8)))
 # Below this share of the raw sum of squares, the spread of x is rounding noise: all x are equal.
 _NO_SPREAD = 1e-12
 
@@ -44,50 +47,65 @@ def bootstrap_bands(
     rows: DataFrame, lines: Sequence[Line], resamples: int = RESAMPLES, seed: int = SEED, grid_points: int = GRID_POINTS
 ) -> DataFrame:
     """Each line on its grid, between the 2.5th and 97.5th percentiles of its refitted lines."""
-    points = line_points(rows, lines, random_bits(row_key(rows), "bootstrap", seed).alias("bits"))
-    fits = materialize(fit_points(points, lines))
-    # There is one fit per line. Centring keeps the raw sums below free of cancellation.
-    centred = points.join(F.broadcast(fits.select("line", "mean_x", "mean_y")), "line").select(
-        "line", "bits", (F.col("x") - F.col("mean_x")).alias("x"), (F.col("y") - F.col("mean_y")).alias("y")
+    spark = rows.sparkSession
+    fits = materialize(fit_lines(rows, lines))
+    # Centring each line on its means keeps the raw sums free of cancellation.
+    centres = np.array([(fit.mean_x, fit.mean_y) for fit in sorted(fits.select("line", "mean_x", "mean_y").collect())], float)
+    parts = (point[part].alias(f"{part}_{n}") for n, point in enumerate(points_of_row(lines)) for part in ("line", "x", "y"))
+    partial_sums = rows.select(random_bits(row_key(rows), "bootstrap", seed).alias("bits"), *parts).mapInArrow(
+        lambda batches: _resampled_sums(batches, centres, resamples),
+        "line int, resample int, " + ", ".join(f"{name} double" for name in _SUMS),
     )
-    refits = _refit(centred, resamples).groupBy("line").agg(F.collect_list(F.struct("level", "slope")).alias("refits"))
+    refits = _refit(partial_sums).repartition(min(len(lines), spark.sparkContext.defaultParallelism), "line")
+    # A line has one fit, and at most `resamples` refits.
+    per_line = refits.groupBy("line").agg(F.collect_list(F.struct("level", "slope")).alias("refits"))
     offset = F.col("x") - F.col("mean_x")
     values = F.sort_array(F.transform("refits", lambda refit: F.col("mean_y") + refit["level"] + refit["slope"] * offset))
-    grid = along_grid(fits.join(refits, "line", "left"), grid_points).withColumn("values", values)
+    grid = along_grid(per_line.join(F.broadcast(fits), "line"), grid_points).withColumn("values", values)
     bands = grid.withColumns({"lower": _percentile(F.col("values"), 0.025), "upper": _percentile(F.col("values"), 0.975)})
     return bands.select(*BAND_COLUMNS)
 
 
-def _refit(centred: DataFrame, resamples: int) -> DataFrame:
+def _refit(partial_sums: DataFrame) -> DataFrame:
     """`slope` and `level`, the value at centred x = 0, of each resample that has two distinct x."""
-    schema = "line int, resample int, " + ", ".join(f"{name} double" for name in _SUMS)
-    partial = centred.mapInArrow(lambda batches: _resampled_sums(batches, resamples), schema)
-    sums = partial.groupBy("line", "resample").agg(*(F.sum(name).alias(name) for name in _SUMS))
+    sums = partial_sums.groupBy("line", "resample").agg(*(F.sum(name).alias(name) for name in _SUMS))
     w, wx, wy, wxx, wxy = map(F.col, _SUMS)
     spread = w * wxx - wx * wx
     sloped = sums.where(spread > _NO_SPREAD * w * wxx).withColumn("slope", (w * wxy - wx * wy) / spread)
     return sloped.withColumn("level", (wy - F.col("slope") * wx) / w)
 
 
-def _resampled_sums(batches: Iterator[pa.RecordBatch], resamples: int) -> Iterator[pa.RecordBatch]:
-    poisson = _poisson_quantiles()
-    totals: dict[int, np.ndarray] = {}
+def _resampled_sums(batches: Iterator[pa.RecordBatch], centres: np.ndarray, resamples: int) -> Iterator[pa.RecordBatch]:
+    """One task's sums per line and resample. A row's counts are drawn once and serve all its points."""
+    totals = np.zeros((len(centres), len(_SUMS), resamples))
     for batch in batches:
-        line, bits, x, y = (column.to_numpy() for column in batch.columns)
-        terms = np.column_stack([np.ones_like(x), x, y, x * x, x * y])
-        for number in np.unique(line):
-            total = totals.setdefault(number, np.zeros((len(_SUMS), resamples)))
-            members = np.flatnonzero(line == number)
-            for start in range(0, len(members), _POINTS_PER_BLOCK):
-                block = members[start : start + _POINTS_PER_BLOCK]
-                total += terms[block].T @ poisson.take(_draws(bits[block], resamples))
-    for number, total in totals.items():
-        keys = [np.full(resamples, number, np.int32), np.arange(resamples, dtype=np.int32)]
-        yield pa.record_batch([*keys, *total], names=["line", "resample", *_SUMS])
+        bits, *parts = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+        line, x, y = (np.column_stack(parts[place::3]) for place in range(3))
+        is_point = ~np.isnan(line + x + y)
+        line = np.nan_to_num(line).astype(int)
+        x, y = x - centres[line, 0], y - centres[line, 1]
+        terms = np.where(is_point[..., None], np.stack([is_point, x, y, x * x, x * y], axis=-1), 0.0)
+        combinations, combination = np.unique(line, axis=0, return_inverse=True)
+        for number, own_lines in enumerate(combinations):
+            members = combination == number
+            np.add.at(totals, own_lines, _weighted_sums(terms[members], bits[members], resamples))
+    keys = np.indices((len(centres), resamples), np.int32).reshape(2, -1)
+    yield pa.record_batch([*keys, *totals.swapaxes(0, 1).reshape(len(_SUMS), -1)], names=["line", "resample", *_SUMS])
+
+
+def _weighted_sums(terms: np.ndarray, bits: np.ndarray, resamples: int) -> np.ndarray:
+    """Sum the rows of `terms` once per resample, in blocks whose counts fit the processor's cache."""
+    sums = np.zeros((*terms.shape[1:], resamples))
+    for start in range(0, len(bits), _ROWS_PER_BLOCK):
+        block = slice(start, start + _ROWS_PER_BLOCK)
+        draws = _draws(bits[block], resamples)
+        counts = sum((draws >= step).view(np.uint8) for step in _POISSON_STEPS)
+        sums += np.tensordot(terms[block], counts.astype(float), axes=(0, 0))
+    return sums
 
 
 def _draws(bits: np.ndarray, count: int) -> np.ndarray:
-    """`count` uniform 16-bit numbers per point, from a SplitMix64 stream seeded by the point's bits."""
+    """`count` uniform 16-bit numbers per row, from a SplitMix64 stream seeded by the row's bits."""
     steps = np.arange(1, math.ceil(count / _DRAWS_PER_HASH) + 1, dtype=np.uint64) * np.uint64(_SPLITMIX_INCREMENT)
     state = bits.view(np.uint64)[:, None] + steps
     for shift, multiplier in _SPLITMIX_STEPS:
@@ -96,12 +114,6 @@ def _draws(bits: np.ndarray, count: int) -> np.ndarray:
     return state.view(np.uint16)[:, :count]
 
 
-def _poisson_quantiles() -> np.ndarray:
-    """The Poisson(1) count that each 16-bit draw stands for."""
-    cumulative = np.cumsum([1 / (math.e * math.factorial(k)) for k in range(12)])
-    return np.searchsorted(cumulative, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.float64)
-
-
 def _percentile(ascending: Column, share: float) -> Column:
     """Interpolate linearly between the two nearest elements of a sorted array."""
     place = (F.size(ascending) - 1) * share

@@ -27,6 +27,7 @@ from roundstats.operators.panel import in_seasons, played_rows
 from roundstats.schema import CURATED_COLUMNS, CURRENT_SEASON, FEED_COLUMNS, require_columns, row_key
 
 PLAYER = ("apelido", "atleta_id")
+REJECT_REASONS = ("club_not_current", "player_not_current", "not_played", "flag_missing", "zero_mean")
 MEASURES = ("rodada_id", "variacao_num", "media_num", "pontos_num", "preco_inicial", "benefit_ratio")
 
 
@@ -102,13 +103,14 @@ class Curation:
             (Lookup.of(excluded), PLAYER, "_excluded"),
         ):
             rows = join_lookup(rows, lookup.select(*on, found.alias(flag)), on, "left")
-        reason = (
-            F.when(F.col("_club").isNull(), "club_not_current")
-            .when(F.col("_nickname").isNull(), "player_not_current")
-            .when(~F.col("entrou_em_campo"), "not_played")
-            .when(F.col("entrou_em_campo").isNull(), "flag_missing")
-            .when(F.col("_excluded"), "zero_mean")
-        )
+        applies = {
+            "club_not_current": F.col("_club").isNull(),
+            "player_not_current": F.col("_nickname").isNull(),
+            "not_played": ~F.col("entrou_em_campo"),
+            "flag_missing": F.col("entrou_em_campo").isNull(),
+            "zero_mean": F.col("_excluded"),
+        }
+        reason = F.coalesce(*(F.when(applies[name], name) for name in REJECT_REASONS))
         return rows.withColumn("reason", reason).drop("_club", "_nickname", "_excluded")
 
 
@@ -117,6 +119,23 @@ def curate(panel: DataFrame, seasons: Sequence[int] | None = None, current_seaso
     return Curation(panel, seasons, current_season).appearances()
 
 
+def funnel(curation: Curation) -> DataFrame:
+    """Per season and rule, in the rules' order, the lines that it drops and the lines that are left."""
+    dropped = [F.count_if(F.col("reason") == reason) for reason in REJECT_REASONS]
+    steps = (
+        F.struct(
+            F.lit(number).alias("step"),
+            F.lit(reason).alias("reason"),
+            dropped[number - 1].alias("n_dropped"),
+            (F.count("*") - sum(dropped[:number])).alias("n_left"),
+        )
+        for number, reason in enumerate(REJECT_REASONS, 1)
+    )
+    seasons = curation.verdicts().groupBy("year").agg(F.array(*steps).alias("steps"), F.count("*").alias("n_lines"))
+    stepped = seasons.select("year", F.inline("steps"), "n_lines")
+    return stepped.withColumn("share_left", F.col("n_left") / F.col("n_lines")).drop("n_lines")
+
+
 def player_means(curation: Curation) -> DataFrame:
     """Each fully identified player's number of lines and mean of every measure, with `zero_mean`."""
     sums = {f"{name}_sum": F.sum(F.col(name).cast("double")) for name in MEASURES}

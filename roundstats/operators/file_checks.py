@@ -32,10 +32,7 @@ def file_statuses(tree: FileTree, pattern: str) -> DataFrame:
         (F.array_size("lines") - 1).cast("bigint").alias("n_records"),
         F.array_size(short).cast("bigint").alias("n_short"),
     )
-    if not tree.packed:
-        statuses = materialize(statuses)
-        statuses = statuses.unionByName(tree.unread(statuses).drop("year"), allowMissingColumns=True)
-    return statuses.withColumn("status", F.when(wanted, F.col("status")).otherwise("ignored"))
+    return tree.with_unread(statuses).withColumn("status", F.when(wanted, F.col("status")).otherwise("ignored"))
 
 
 def absent_rounds(paths: DataFrame, seasons: Sequence[int]) -> DataFrame:

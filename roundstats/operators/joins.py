@@ -92,8 +92,9 @@ def _salt_hot_keys(rows: DataFrame, side: DataFrame, keys: list[str]) -> tuple[D
     """Add `_salt` to both sides so that no join key has much more than one task's share of rows.
 
     Keys are counted in a fixed number of hash buckets, which bounds what is collected. Only the
-    lookup rows of overfull buckets are repeated. A row's salt is a hash of the row's own key, so a
-    retried task sends it to the same place.
+    lookup rows of overfull buckets are repeated. A row's salt is a hash of what identifies it, so a
+    retried task sends it to the same place. That excludes doubles, since a sum may differ in its
+    last digit when it is computed again.
     """
     bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
     counts = dict(rows.groupBy(bucket).count().collect())
@@ -102,5 +103,6 @@ def _salt_hot_keys(rows: DataFrame, side: DataFrame, keys: list[str]) -> tuple[D
     piece = max(1, sum(counts.values()) // min(4 * tasks, _KEY_BUCKETS // 4))
     hot = {str(number): math.ceil(count / piece) for number, count in counts.items() if count > piece}
     ways = F.coalesce(F.try_element_at(constant(hot, "map<string,int>").cast("map<bigint,int>"), bucket), F.lit(1))
-    salt = F.pmod(F.xxhash64(*(row_key(rows) or rows.columns)), ways).cast("int")
+    identity = row_key(rows) or [rows[place] for place, (_, kind) in enumerate(rows.dtypes) if kind != "double"]
+    salt = F.pmod(F.xxhash64(*identity), ways).cast("int")
     return rows.withColumn("_salt", salt), side.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))

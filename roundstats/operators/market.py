@@ -10,7 +10,7 @@ from roundstats.operators.panel import latest_lines
 from roundstats.operators.panel_checks import PRICE_TOLERANCE
 from roundstats.operators.ranking import best_value_first
 from roundstats.schema import MARKET_COLUMNS, REGULAR_THRESHOLD
-from roundstats.sources.market import RECORD_VERSION, current_market, decode_payloads, distinct_payloads, market_records
+from roundstats.sources.market import RECORD_VERSION, current_market, decode_payloads, market_records
 from roundstats.workspace import materialize, materialize_with
 
 SCOUT_PREFIX = "scout_"

@@ -1,6 +1,6 @@
 """Price history as periods of validity."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roundstats.operators.ordering import sorted_slices
@@ -9,13 +9,18 @@ from roundstats.sources.market import RECORD_VERSION
 PERIOD_COLUMNS = ("atleta_id", "period_no", "preco_num", "valid_from", "valid_to", "n_records")
 
 
-def price_periods(quotes: DataFrame) -> DataFrame:
+def price_periods(quotes: DataFrame, running: DataFrame | None = None) -> DataFrame:
     """One row per longest run of consecutive records in which an athlete keeps one price.
 
+    `running`, from `running_periods`, stands for all that came before the quotes.
+
     A window per athlete would put a much-quoted athlete into one task. Instead the records are cut
     into even slices of their order, and runs are found within each slice. A summary of one row
     per athlete and slice then says how each slice continues the one before it.
     """
+    quotes = quotes.withColumns({"earlier_periods": F.lit(0), "further_records": F.lit(0)})
+    if running is not None:
+        quotes = quotes.unionByName(running, allowMissingColumns=True)
     piece = ["atleta_id", "_slice"]
     runs = _runs_within_slices(sorted_slices(quotes, ["atleta_id", *RECORD_VERSION]))
     summaries = runs.groupBy(*piece).agg(
@@ -23,11 +28,12 @@ def price_periods(quotes: DataFrame) -> DataFrame:
         F.min_by("preco_num", "run_no").alias("first_price"),
         F.max_by("preco_num", "run_no").alias("last_price"),
         F.min("valid_from").alias("begins"),
+        F.max("earlier_periods").alias("earlier_periods"),
     )
     across = Window.partitionBy("atleta_id").orderBy("_slice")
     continued = F.lag("last_price").over(across).eqNullSafe(F.col("first_price")).cast("int")
     ends_at_border = F.lead("first_price").over(across) != F.col("last_price")
-    borders = summaries.withColumn("new_runs", F.col("n_runs") - continued).select(
+    borders = summaries.withColumn("new_runs", F.col("earlier_periods") + F.col("n_runs") - continued).select(
         *piece,
         (F.sum("new_runs").over(across) - F.col("n_runs")).alias("runs_before"),
         F.when(ends_at_border, F.lead("begins").over(across)).alias("border_time"),
@@ -42,6 +48,25 @@ def price_periods(quotes: DataFrame) -> DataFrame:
     )
 
 
+def running_periods(periods: DataFrame, quotes: DataFrame, cut: Column) -> DataFrame:
+    """Each athlete's period that was running at the time `cut`, as one quote that stands for all earlier ones.
+
+    `periods` are those that had not ended before the cut, and `quotes` the ones from the cut on
+    that went into them. The difference of their counts is how long the running period then was.
+    """
+    began_before = F.when(F.col("valid_from") < cut, F.struct("period_no", "valid_from", "preco_num"))
+    counted = periods.select("atleta_id", began_before.alias("period"), "n_records")
+    counted = counted.unionByName(quotes.select("atleta_id", F.lit(-1).alias("n_records")), allowMissingColumns=True)
+    athletes = counted.groupBy("atleta_id").agg(F.max("period").alias("period"), F.sum("n_records").alias("n_records"))
+    return athletes.where(F.col("period").isNotNull()).select(
+        "atleta_id",
+        F.col("period.valid_from").alias("fetched_at"),
+        "period.preco_num",
+        (F.col("period.period_no") - 1).alias("earlier_periods"),
+        (F.col("n_records") - 1).alias("further_records"),
+    )
+
+
 def _runs_within_slices(sliced: DataFrame) -> DataFrame:
     """The runs of each athlete in each slice. `valid_to` is null for the last run of a slice."""
     piece = Window.partitionBy("atleta_id", "_slice")
@@ -52,6 +77,7 @@ def _runs_within_slices(sliced: DataFrame) -> DataFrame:
             "end": F.max("_place").over(piece) + 1,
         }
     )
+    run_end = F.coalesce(F.lead("_place").over(in_order), "end")
     return marked.where(~F.col("same_price")).select(
         "atleta_id",
         "_slice",
@@ -59,5 +85,6 @@ def _runs_within_slices(sliced: DataFrame) -> DataFrame:
         "preco_num",
         F.col("fetched_at").alias("valid_from"),
         F.lead("fetched_at").over(in_order).alias("valid_to"),
-        (F.coalesce(F.lead("_place").over(in_order), "end") - F.col("_place")).alias("n_records"),
+        (run_end - F.col("_place") + F.col("further_records")).alias("n_records"),
+        "earlier_periods",
     )

@@ -119,6 +119,27 @@ def top_nicknames_by_round(curation: Curation, season: int, threshold: int, leng
     return best.select("after_round", "rank", "apelido", "appearances", "benefit_ratio")
 
 
+def backtest_picks(curation: Curation, season: int, threshold: int, length: int) -> DataFrame:
+    """For each round, how the ranking after the round before paid off, beside everyone who played.
+
+    `promised_ratio` is the ranked mean ratio of the picks that played, and `picked_ratio` what they
+    then achieved. Every mean is over nicknames, so a common one does not outweigh the others.
+    """
+    picks = top_nicknames_by_round(curation, season, threshold, length).select(
+        F.try_add("after_round", F.lit(1)).alias("rodada_id"), "apelido", "rank", F.col("benefit_ratio").alias("promised")
+    )
+    played = curation.appearances().where(F.col("year") == season).dropna(subset=["rodada_id", "apelido"])
+    outcomes = played.groupBy("rodada_id", "apelido").agg(F.avg("benefit_ratio").alias("achieved"))
+    rounds = join_lookup(outcomes, Lookup.of(picks), ["rodada_id", "apelido"], "left").groupBy("rodada_id")
+    compared = rounds.agg(
+        F.count("rank").alias("n_picks_played"),
+        F.avg("promised").alias("promised_ratio"),
+        F.avg(F.when(F.col("rank").isNotNull(), F.col("achieved"))).alias("picked_ratio"),
+        F.avg("achieved").alias("field_ratio"),
+    )
+    return compared.where(F.col("n_picks_played") > 0).withColumn("edge", F.col("picked_ratio") - F.col("field_ratio"))
+
+
 def appearances_of_regulars(curation: Curation, threshold: int = REGULAR_THRESHOLD) -> DataFrame:
     """The appearances of nicknames with more than `threshold` of them, each tagged with that count.
 

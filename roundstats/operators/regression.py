@@ -32,8 +32,13 @@ BAND_LINES = (*POSITION_LINES, OVERALL_LINE)
 BAND_COLUMNS = (*Line._fields, "point_no", "x", "fitted", "lower", "upper")
 
 
-def line_points(rows: DataFrame, lines: Sequence[Line], *carried: Column | str) -> DataFrame:
+def line_points(rows: DataFrame, lines: Sequence[Line], *carried: str) -> DataFrame:
     """One row per line and point: `line`, the line's place in `lines`, with non-null `x` and `y`."""
+    return rows.select(*carried, F.inline(F.array(*points_of_row(lines)))).dropna(subset=["line", "x", "y"])
+
+
+def points_of_row(lines: Sequence[Line]) -> list[Column]:
+    """The structs of `line`, `x` and `y` that one row may contribute. One with a null in it is no point."""
     scopes_by_pair: dict[tuple[str, str], dict[str, int]] = {}
     points = []
     for number, line in enumerate(lines):
@@ -43,7 +48,7 @@ def line_points(rows: DataFrame, lines: Sequence[Line], *carried: Column | str)
             scopes_by_pair.setdefault((line.y_column, line.x_column), {})[line.scope] = number
     for (y_column, x_column), numbers in scopes_by_pair.items():
         points.append(_point(F.try_element_at(constant(numbers, "map<string,int>"), "posicao_id"), y_column, x_column))
-    return rows.select(*carried, F.inline(F.array(*points))).dropna(subset=["line", "x", "y"])
+    return points
 
 
 def fit_points(points: DataFrame, lines: Sequence[Line]) -> DataFrame:

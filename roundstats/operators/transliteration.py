@@ -48,8 +48,8 @@ def with_ascii_form(rows: DataFrame, normalized: str, name: str) -> DataFrame:
 def ascii_readings(spark: SparkSession, characters: Sequence[str]) -> dict[str, str]:
     """The ASCII spelling of each of some non-ASCII characters."""
     icu = spark.sparkContext._jvm.com.ibm.icu.text.Transliterator.getInstance(_ICU_TRANSFORM)
-    romanised = icu.transliterate(_SEPARATOR.join(characters)).split(_SEPARATOR)
-    return {c: CUSTOMARY_READINGS.get(c) or _plain(c, reading) for c, reading in zip(characters, romanised)}
+    *romanised, _ = icu.transliterate("".join(c + _SEPARATOR for c in characters)).split(_SEPARATOR)
+    return {c: CUSTOMARY_READINGS.get(c) or _plain(c, reading) for c, reading in zip(characters, romanised, strict=True)}
 
 
 def _plain(character: str, reading: str) -> str:

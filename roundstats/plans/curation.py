@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roundstats.operators import describe, panel_checks, ranking
-from roundstats.operators.curation import Curation, curate, player_means
+from roundstats.operators.curation import Curation, curate, funnel, player_means
 from roundstats.plans.inputs import read_appearances, read_curation
 from roundstats.schema import CURATED_COLUMNS, CURRENT_SEASON, REGULAR_THRESHOLD, REPORT_SEASONS, TRAINING_SEASONS
 from roundstats.sources.stored import store
@@ -44,6 +44,11 @@ def curation_rejects(
     return store(rejects, f"{output_folder(spark, output)}/rejected_lines")
 
 
+def curation_funnel(spark: SparkSession, data_dir: str, *, seasons: Sequence[int] = TRAINING_SEASONS) -> DataFrame:
+    """Count what each rule of curation costs each season, so that a feed change that empties a season is noticed."""
+    return funnel(read_curation(spark, data_dir, seasons))
+
+
 def current_keys(spark: SparkSession, data_dir: str, *, current_season: int = CURRENT_SEASON) -> DataFrame:
     """List the nicknames and clubs of the current season, with how much history each one brings along."""
     return panel_checks.current_key_history(read_panel(spark, data_dir), current_season)

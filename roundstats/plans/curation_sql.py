@@ -15,6 +15,20 @@ SELECT row_id, year, apelido, atleta_id, clube_id, CASE
 FROM appearances_lines p ANTI JOIN appearances USING (row_id)
 """
 
+CURATION_FUNNEL_SQL = f"""
+WITH rejects AS ({CURATION_REJECTS_SQL}),
+seasons AS (SELECT year, count(*) AS n_lines FROM player_rounds WHERE year BETWEEN 2022 AND 2024 GROUP BY ALL),
+rules(step, reason) AS (
+    VALUES (1, 'club_not_current'), (2, 'player_not_current'), (3, 'not_played'), (4, 'flag_missing'),
+        (5, 'zero_mean')),
+steps AS (
+    SELECT year, step, reason, n_lines, count(row_id) AS n_dropped
+    FROM (FROM seasons, rules) LEFT JOIN rejects USING (year, reason) GROUP BY ALL)
+SELECT year, step, reason, n_dropped,
+    (n_lines - sum(n_dropped) OVER (PARTITION BY year ORDER BY step))::BIGINT AS n_left, n_left / n_lines AS share_left
+FROM steps
+"""
+
 CURRENT_KEYS_SQL = """
 SELECT kind, value, count(*) FILTER (year = 2024) AS current_rows, count(*) FILTER (year < 2024) AS earlier_rows
 FROM (SELECT 'apelido' AS kind, apelido AS value, year FROM player_rounds

@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of the encoding jobs."""
 
-from roundstats.plans.inputs_sql import ROUND_APPEARANCES, TRAINING_APPEARANCES
+from roundstats.plans.inputs_sql import LATEST_LINES, ROUND_APPEARANCES, TRAINING_APPEARANCES, played_lines
 
 _VOCABULARY = f"""{TRAINING_APPEARANCES},
 blocks AS (
@@ -43,3 +43,30 @@ SELECT row_id, pontos_num AS label, {_WIDTH}, (3 - len(ones))::INT AS n_unseen,
         THEN list_filter(numbers, lambda v: v <> 0) || list_transform(ones, lambda i: 1::DOUBLE) END AS entries
 FROM parts
 """
+
+_FEATURES = """unnest(['rodada_id', 'variacao_num', 'media_num', 'preco_inicial', 'benefit_ratio']) AS feature,
+    unnest([rodada_id, variacao_num, media_num, preco_inicial, benefit_ratio]) AS value"""
+
+ROUND_FEATURE_DRIFT_SQL = f"""
+WITH {TRAINING_APPEARANCES}, {ROUND_APPEARANCES},
+known AS (
+    SELECT feature, 1 - count(value) / count(*) AS training_null_share, avg(value) AS training_mean,
+        nullif(stddev_pop(value), 0) AS deviation, min(value) AS lowest, max(value) AS highest
+    FROM (SELECT {_FEATURES} FROM appearances) GROUP BY ALL)
+SELECT feature, training_null_share, 1 - count(value) / count(*) AS round_null_share, training_mean,
+    avg(value) AS round_mean, avg((value - training_mean) / deviation) AS mean_shift,
+    count(*) FILTER (value < lowest OR value > highest) / nullif(count(value), 0) AS outside_share
+FROM (SELECT {_FEATURES} FROM round_appearances) JOIN known USING (feature) GROUP BY ALL
+"""
+
+PRE_ROUND_FORM_SQL = f"""
+WITH {LATEST_LINES}, games AS {played_lines("latest_lines")},
+earlier AS (
+    SELECT a.*, b.rodada_id AS its_round, b.pontos_num AS its_points,
+        row_number() OVER (PARTITION BY a.row_id ORDER BY b.rodada_id DESC) AS age
+    FROM games a LEFT JOIN games b ON a.year = b.year AND a.atleta_id = b.atleta_id AND b.rodada_id < a.rodada_id)
+SELECT year, rodada_id, atleta_id, posicao_id, pontos_num, preco_inicial, count(its_round) AS earlier_games,
+    min(rodada_id - its_round) - 1 AS rounds_out, max(its_points) FILTER (age = 1) AS last_points,
+    avg(its_points) FILTER (age <= 3) AS recent_points, avg(its_points) AS season_points
+FROM earlier GROUP BY ALL
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from roundstats.operators import file_checks
 from roundstats.operators.curation import curate_round
 from roundstats.schema import CURRENT_ROUND, CURRENT_SEASON, TRAINING_SEASONS
-from roundstats.sources.file_tree import FileTree, round_file_pattern, season_folder_pattern
+from roundstats.sources.file_tree import open_tree, round_file_pattern, season_folder_pattern
 from roundstats.sources.raw_panel import RawPanel
 from roundstats.sources.stored import store
 from roundstats.workspace import output_folder
@@ -30,7 +30,7 @@ def load_seasons(
     whole and listed in `raw_panel_skipped_files`; the job fails only if none can be read.
     """
     panel = RawPanel(spark, output_folder(spark, output))
-    panel.load(FileTree(spark, root, round_file_pattern(seasons)), seasons)
+    panel.load(open_tree(spark, root, round_file_pattern(seasons)), seasons)
     return panel.records()
 
 
@@ -42,7 +42,7 @@ def load_history(
     With `seasons`, only those folders are read and replaced.
     """
     history = RawPanel(spark, output_folder(spark, output), "history")
-    history.load(FileTree(spark, root, season_folder_pattern(seasons)), seasons)
+    history.load(open_tree(spark, root, season_folder_pattern(seasons)), seasons)
     return history.records()
 
 
@@ -61,11 +61,11 @@ def resume_season_load(
     added nothing and can simply be started again.
     """
     panel = RawPanel(spark, output_folder(spark, output))
-    tree = FileTree(spark, root, round_file_pattern(seasons))
+    tree = open_tree(spark, root, round_file_pattern(seasons))
     files = tree.files()
     for cutoff in cutoffs:
         panel.add_new(files if cutoff is None else files.where(F.col("landed_at") < F.to_timestamp_ntz(F.lit(cutoff))))
-    panel.report_skipped(tree.unread(panel.handled_files()) if None in cutoffs else None)
+    panel.report_skipped(tree if None in cutoffs else None)
     per_file = panel.records("run_no").groupBy("file_path", "run_no", "year")
     return per_file.agg(F.count("*").alias("n_rows"), F.sum("pontos_num").alias("total_points"))
 
@@ -75,34 +75,34 @@ def prepare_current_round(
 ) -> DataFrame:
     """Read only the files of one round, and curate its records on their own for scoring."""
     lines = RawPanel(spark, output_folder(spark, output), "round_lines")
-    lines.load(FileTree(spark, root, round_file_pattern([season], [round_no])), seasons=None)
+    lines.load(open_tree(spark, root, round_file_pattern([season], [round_no])), seasons=None)
     lines.require_feed_columns([season])
     return curate_round(lines.records())
 
 
 def audit_round_files(spark: SparkSession, root: str, *, seasons: Sequence[int] = TRAINING_SEASONS) -> DataFrame:
     """Tell for every file in the tree whether the season load takes it, and if not, why."""
-    return file_checks.file_statuses(FileTree(spark, root), round_file_pattern(seasons))
+    return file_checks.file_statuses(open_tree(spark, root), round_file_pattern(seasons))
 
 
 def missing_round_files(spark: SparkSession, root: str, *, seasons: Sequence[int] = TRAINING_SEASONS) -> DataFrame:
     """List the round files that each league lacks, telling gaps from rounds still to come."""
-    return file_checks.absent_rounds(FileTree(spark, root).paths(), seasons)
+    return file_checks.absent_rounds(open_tree(spark, root).paths(), seasons)
 
 
 def header_drift(spark: SparkSession, root: str, *, seasons: Sequence[int] = TRAINING_SEASONS) -> DataFrame:
     """Show how the columns of round files differ by season, and where required ones are missing."""
-    return file_checks.column_usage(FileTree(spark, root, round_file_pattern(seasons)).files())
+    return file_checks.column_usage(open_tree(spark, root, round_file_pattern(seasons)).files())
 
 
 def union_extra_columns(spark: SparkSession, root: str, *, seasons: Sequence[int] = TRAINING_SEASONS) -> DataFrame:
     """Stack the columns that only some round files have, in long form, so that no published value is lost."""
-    return file_checks.extra_fields(FileTree(spark, root, round_file_pattern(seasons)).files())
+    return file_checks.extra_fields(open_tree(spark, root, round_file_pattern(seasons)).files())
 
 
 def quarantine_bad_cells(
     spark: SparkSession, root: str, *, seasons: Sequence[int] = TRAINING_SEASONS, output: str | None = None
 ) -> DataFrame:
     """Store the cells that the season load turns into null because they do not fit their column's type."""
-    bad_cells = file_checks.unconvertible_cells(FileTree(spark, root, round_file_pattern(seasons)).files())
+    bad_cells = file_checks.unconvertible_cells(open_tree(spark, root, round_file_pattern(seasons)).files())
     return store(bad_cells, f"{output_folder(spark, output)}/bad_cells")

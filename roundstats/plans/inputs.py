@@ -8,7 +8,7 @@ from roundstats.ml.model import PointsModel
 from roundstats.ml.splitting import assign_split
 from roundstats.operators.curation import Curation, curate_round
 from roundstats.operators.panel import as_current_round
-from roundstats.sources.file_tree import FileTree, round_file_pattern
+from roundstats.sources.file_tree import open_tree, round_file_pattern
 from roundstats.sources.raw_panel import RawPanel
 from roundstats.sources.tables import read_panel, read_table
 from roundstats.workspace import materialize
@@ -36,7 +36,7 @@ def read_round_appearances(spark: SparkSession, data_dir: str, season: int) -> D
 def load_checked_seasons(spark: SparkSession, root: str, seasons: Sequence[int], folder: str) -> DataFrame:
     """Load seasons for a job that goes on to curate them, and so needs every feed column."""
     panel = RawPanel(spark, folder)
-    panel.load(FileTree(spark, root, round_file_pattern(seasons)), seasons)
+    panel.load(open_tree(spark, root, round_file_pattern(seasons)), seasons)
     panel.require_feed_columns(seasons)
     return panel.records()
 

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from roundstats.functions.literals import constant, constant_table
 from roundstats.ml import effects, evaluation
-from roundstats.ml.encoding import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, count_categories
+from roundstats.ml.encoding import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, count_categories, place_categories
 from roundstats.ml.forest import (
     FORECAST_SETTINGS,
     PRE_ROUND_FEATURES,
     ForestSettings,
     NoTrainingRowsError,
     PointsForest,
+    TrainingSet,
     is_usable,
 )
 from roundstats.ml.model import PointsModel
@@ -54,9 +55,10 @@ def train_points_model(
     examples, counts = materialize_with(
         assign_split(appearances), n_usable=F.count(F.when(is_usable(), 1)), n_unusable=F.count(F.when(~is_usable(), 1))
     )
-    model = PointsModel.fit(examples, settings)
+    training = TrainingSet(training_rows(examples), settings=settings)
+    model = PointsModel(training.fit(), place_categories(count_categories(examples)))
     scores = {"holdout": evaluation.score_forest(model.forest, held_out_rows(examples))}
-    folds = evaluation.cross_validate(examples, settings, [settings.max_depth])
+    folds = evaluation.cross_validate(training, training_rows(examples), [settings.max_depth])
     scores.update({f"fold_{fold}": score for (_, fold), score in folds.items()})
     model.save(f"{folder}/model")
     rows = [{"evaluation": name, **counts, **asdict(score)} for name, score in scores.items()]
@@ -88,18 +90,19 @@ def cross_val_by_depth(
     settings: ForestSettings = DEPTH_SEARCH_SETTINGS,
 ) -> DataFrame:
     """Cross-validate the points forest at several depths, and mark the best; of equals, the shallowest."""
-    scores = evaluation.cross_validate(read_examples(spark, data_dir, seasons), settings, depths)
+    rows = training_rows(read_examples(spark, data_dir, seasons))
+    scores = evaluation.cross_validate(TrainingSet(rows, settings=settings), rows, depths)
     means = {}
     for depth in sorted(depths):
         if known := [score.r2 for (at, _), score in scores.items() if at == depth and score.r2 is not None]:
             means[depth] = statistics.fmean(known)
     best = max(means, key=means.get, default=min(depths))
-    rows = [
+    figures = [
         {"max_depth": depth, "fold": fold, **asdict(score), "mean_r2": means.get(depth), "best": depth == best}
         for (depth, fold), score in sorted(scores.items())
     ]
     schema = "max_depth int, fold int, n_fit bigint, n_scored bigint, r2 double, mean_r2 double, best boolean"
-    return constant_table(spark, rows, schema)
+    return constant_table(spark, figures, schema)
 
 
 def feature_importance(

@@ -62,6 +62,18 @@ def value_ranking_by_round(
     return ranking.top_nicknames_by_round(read_curation(spark, data_dir, seasons), max(seasons), threshold, length)
 
 
+def value_pick_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    seasons: Sequence[int] = REPORT_SEASONS,
+    threshold: int = REGULAR_THRESHOLD,
+    length: int = RANKING_LENGTH,
+) -> DataFrame:
+    """Test the value ranking as advice: did its picks after each round beat the field in the next one?"""
+    return ranking.backtest_picks(read_curation(spark, data_dir, seasons), max(seasons), threshold, length)
+
+
 def underpriced_players(
     spark: SparkSession, data_dir: str, *, seasons: Sequence[int] = REPORT_SEASONS, threshold: int = REGULAR_THRESHOLD
 ) -> DataFrame:

@@ -40,6 +40,18 @@ SELECT after_round, row_number() OVER (PARTITION BY after_round {_BEST_FIRST}, a
 FROM standings QUALIFY rank <= 20
 """
 
+VALUE_PICK_BACKTEST_SQL = f"""
+WITH picks AS ({VALUE_RANKING_BY_ROUND_SQL}), {REPORT_APPEARANCES},
+outcomes AS (
+    SELECT rodada_id, apelido, avg(benefit_ratio) AS achieved FROM appearances
+    WHERE year = 2024 AND apelido IS NOT NULL GROUP BY ALL)
+SELECT rodada_id, count(rank) AS n_picks_played, avg(benefit_ratio) AS promised_ratio,
+    avg(achieved) FILTER (rank IS NOT NULL) AS picked_ratio, avg(achieved) AS field_ratio,
+    picked_ratio - field_ratio AS edge
+FROM outcomes o LEFT JOIN picks p ON o.apelido = p.apelido AND rodada_id = after_round + 1
+GROUP BY rodada_id HAVING n_picks_played > 0
+"""
+
 UNDERPRICED_PLAYERS_SQL = f"""
 WITH {REPORT_APPEARANCES},
 points AS (

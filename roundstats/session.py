@@ -13,6 +13,11 @@ SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of each expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative jobs and the many reports on one curation repeat their plans: compile and describe each once.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.ui.explainMode": "simple",
+    # A task writes to a few seasons at most, which needs no sort if it may keep a file open for each.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
 }
 
 

@@ -5,8 +5,11 @@ per file, which spares a large archive millions of small reads. Both give the sa
 `file_path`, `landed_at`, `file_bytes` and the season `year`.
 """
 
+import functools
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +17,8 @@ from pyspark.sql import functions as F
 
 from roundstats.schema import ROUNDS_PER_SEASON
 from roundstats.sources.folders import Folder
-from roundstats.sources.tables import read_table, spread
+from roundstats.sources.tables import arriving_files, read_table, spread, stream_table
+from roundstats.workspace import materialize
 
 PACKED_TREE = "round_files"
 ALL_ROUNDS = range(1, ROUNDS_PER_SEASON + 1)
@@ -31,58 +35,100 @@ def season_folder_pattern(seasons: Iterable[int] | None = None) -> str:
     return rf"/data/({'[0-9]{4}' if seasons is None else _one_of(seasons)})/[^/]+\z"
 
 
-def select_files(files: DataFrame, pattern: str) -> DataFrame:
-    """Keep the files whose path matches, and tag them with the season of their folder."""
-    season = F.regexp_extract("file_path", season_folder_pattern(), 1).try_cast("int")
-    return files.where(F.col("file_path").rlike(pattern)).withColumn("year", season)
-
-
-class FileTree:
+def open_tree(spark: SparkSession, root: str, pattern: str = ANY_FILE) -> "FileTree":
     """The files under `root` whose path matches `pattern`."""
+    kind = PackedTree if Folder(spark, root).contains(f"{PACKED_TREE}.parquet") else FolderTree
+    return kind(spark, root, pattern)
 
-    def __init__(self, spark: SparkSession, root: str, pattern: str = ANY_FILE):
-        self.root = root
-        self._pattern = pattern
-        self._folder = Folder(spark, root)
-        self.packed = self._folder.contains(f"{PACKED_TREE}.parquet")
-        if self.packed:
-            self._scan = read_table(spark, root, PACKED_TREE)
-        else:
-            options = {"recursiveFileLookup": True, "ignoreMissingFiles": True, "ignoreCorruptFiles": True}
-            self._scan = spark.read.load(root, format="binaryFile", **options)
 
+@dataclass
+class FileTree(ABC):
+    spark: SparkSession
+    root: str
+    pattern: str
+
+    @abstractmethod
     def paths(self) -> DataFrame:
         """`file_path` and `year` of every file, without reading any content."""
-        if self.packed:
-            return select_files(self._scan.select("file_path"), self._pattern)
-        listing = self._scan.sparkSession.createDataFrame(pa.table({"uri": pa.array(self._scan.inputFiles(), pa.string())}))
-        return select_files(listing.select(self._relative(F.col("uri")).alias("file_path")), self._pattern)
+
+    @abstractmethod
+    def files(self) -> DataFrame:
+        """The files with their bytes."""
+
+    @abstractmethod
+    def stream(self, files_per_batch: int) -> DataFrame:
+        """The rows of `files` as they land."""
+
+    def with_unread(self, report: DataFrame, handled: DataFrame | None = None) -> DataFrame:
+        """Add the files that `files` had to leave out to a report, with the `status` 'unread'.
+
+        `handled` has the `file_path` of every file that a full pass saw, unless the report itself has.
+        """
+        return report
+
+    def _select(self, files: DataFrame) -> DataFrame:
+        season = F.regexp_extract("file_path", season_folder_pattern(), 1).try_cast("int")
+        return files.where(F.col("file_path").rlike(self.pattern)).withColumn("year", season)
+
+
+class PackedTree(FileTree):
+    """A table of files. One that could not be read when the tree was packed has null bytes."""
+
+    def paths(self) -> DataFrame:
+        return self._select(read_table(self.spark, self.root, PACKED_TREE).select("file_path"))
 
     def files(self) -> DataFrame:
-        """The files with their bytes. One that fails or vanishes while being read is only in `paths`."""
-        if self.packed:
-            return spread(select_files(self._scan, self._pattern), "file_path")
-        # A filter on _metadata prunes the listing, so other files are never opened.
-        found = self._scan.select(
-            self._relative(F.col("_metadata.file_path")).alias("file_path"),
-            F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz")).alias("landed_at"),
-            F.col("content").alias("file_bytes"),
-        )
-        found = select_files(found, self._pattern)
+        return spread(self._select(read_table(self.spark, self.root, PACKED_TREE)), "file_path")
+
+    def stream(self, files_per_batch: int) -> DataFrame:
+        return self._select(stream_table(self.spark, self.root, PACKED_TREE, files_per_batch))
+
+
+class FolderTree(FileTree):
+    """Real folders. `files` leaves out a file that fails or vanishes while being read, `stream` also one of no bytes.
+
+    As everywhere in Spark, names that start with a dot or an underscore are hidden.
+    """
+
+    _SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+    _OPTIONS = {"recursiveFileLookup": True, "ignoreMissingFiles": True, "ignoreCorruptFiles": True}
+
+    @functools.cached_property
+    def _scan(self) -> DataFrame:
+        return self.spark.read.load(self.root, "binaryFile", **self._OPTIONS)
+
+    def paths(self) -> DataFrame:
+        listing = self.spark.createDataFrame(pa.table({"uri": pa.array(self._scan.inputFiles(), pa.string())}))
+        return self._select(listing.select(self._relative(F.col("uri"))))
+
+    def files(self) -> DataFrame:
+        found = self._as_files(self._scan)
         # Spark gives a file of no bytes no split, and hence no row.
-        empty = self.paths().join(found.select("file_path"), "file_path", "left_anti").withColumn("file_bytes", F.lit(b""))
-        return found.unionByName(empty, allowMissingColumns=True)
+        empty = self.paths().join(found.select("file_path"), "file_path", "left_anti")
+        return found.unionByName(empty.withColumn("file_bytes", F.lit(b"")), allowMissingColumns=True)
+
+    def stream(self, files_per_batch: int) -> DataFrame:
+        reader = arriving_files(self.spark, self._SCHEMA, files_per_batch)
+        return self._as_files(reader.load(self.root, "binaryFile", **self._OPTIONS))
+
+    def with_unread(self, report: DataFrame, handled: DataFrame | None = None) -> DataFrame:
+        if handled is None:
+            report = handled = materialize(report)
+        unread = self.paths().join(handled.select("file_path"), "file_path", "left_anti")
+        return report.unionByName(unread.withColumn("status", F.lit("unread")), allowMissingColumns=True).select(report.columns)
 
-    def unread(self, handled: DataFrame) -> DataFrame:
-        """The files that a full pass over `files` should have put into `handled`, but that could not be read."""
-        lost = self.paths().join(handled.select("file_path"), "file_path", "left_anti")
-        return (lost.limit(0) if self.packed else lost).withColumn("status", F.lit("unread"))
+    def _as_files(self, scan: DataFrame) -> DataFrame:
+        # A filter on _metadata prunes the listing, so files of other seasons are never opened.
+        path = self._relative(F.col("_metadata.file_path"))
+        landed_at = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
+        return self._select(scan.select(path, landed_at.alias("landed_at"), F.col("content").alias("file_bytes")))
 
     def _relative(self, uri: Column) -> Column:
-        """Turn a file's URI into its path from the root; a root's own `data` folder becomes `./data`."""
+        """Turn a file's URI into its `file_path` from the root; a root's own `data` folder becomes `./data`."""
+        root = re.escape(Folder(self.spark, self.root).absolute_path)
         decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-        below = F.regexp_replace(decoded, rf"^[^:/]+:(?://[^/]*)?{re.escape(self._folder.absolute_path)}/", "")
-        return F.regexp_replace(below, "^data/", "./data/")
+        below = F.regexp_replace(decoded, rf"^[^:/]+:(?://[^/]*)?{root}/", "")
+        return F.regexp_replace(below, "^data/", "./data/").alias("file_path")
 
 
 def _one_of(numbers: Iterable[int]) -> str:

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roundstats.sources.stored import Partition, StoredTable
+from roundstats.sources.stored import WHOLE_TABLE, Partition, StoredTable
 from roundstats.workspace import materialize_with
 
 
@@ -30,7 +30,7 @@ def merge_into(
     """
     if table.has_batch(batch):
         return
-    touched = None
+    touched = WHOLE_TABLE
     if table.exists:
         updates, touched = with_touched_partitions(updates, table)
         updates = table.read(touched).unionByName(updates, allowMissingColumns=True)

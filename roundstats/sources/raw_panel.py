@@ -14,7 +14,7 @@ from roundstats.operators.joins import Lookup, join_lookup
 from roundstats.schema import FEED_COLUMNS, require_columns
 from roundstats.sources.file_tree import FileTree
 from roundstats.sources.round_files import LOADED, RECORD_COLUMNS, parse_files
-from roundstats.sources.stored import StagedWrite, StoredTable, store
+from roundstats.sources.stored import WHOLE_TABLE, StagedWrite, StoredTable, store
 
 log = logging.getLogger(__name__)
 
@@ -50,25 +50,29 @@ class RawPanel:
         staged = self._stage(tree.files())
         if not staged.has(_LOADED_FILES):
             raise NoReadableFilesError(f"None of the wanted round files under {tree.root} exists and can be read")
-        self.table.publish(staged, [{}] if seasons is None else [{"year": season} for season in seasons])
-        self.report_skipped(tree.unread(self.handled_files()))
+        self.table.publish(staged, WHOLE_TABLE if seasons is None else [{"year": season} for season in seasons])
+        self.report_skipped(tree)
 
     def add_new(self, files: DataFrame, batch: int | None = None) -> None:
         """Append the files that no earlier run has handled."""
         self.table.publish(self._stage(self._unhandled(files) if self.table.exists else files), [], batch)
 
-    def report_skipped(self, unread: DataFrame | None = None) -> DataFrame:
-        """Store the list of skipped files with their `status`."""
+    def report_skipped(self, covered: FileTree | None = None) -> None:
+        """Store the list of skipped files with their `status`.
+
+        `covered` is a tree that the runs have been all through. Those of its files that failed while
+        being read are listed too, but do not count as handled, so the next run tries them again.
+        """
         skipped = self.table.read([_SKIPPED_FILES]).select("file_path", "year", "status")
         path = f"{self.table.path}_skipped_files"
         log.info("Skipped files are listed in %s", path)
-        return store(skipped if unread is None else skipped.unionByName(unread), path)
+        store(skipped if covered is None else covered.with_unread(skipped, self.handled_files()), path)
 
     def require_feed_columns(self, seasons: Sequence[int]) -> None:
         """Fail if some feed column is in no loaded file of these seasons, and so would be all null."""
         files = self.table.read([{**_LOADED_FILES, "year": season} for season in seasons])
-        named = files.select(F.explode("feed_columns").alias("name")).agg(F.collect_set("name")).first()[0]
-        require_columns(named, FEED_COLUMNS, "every round file")
+        names = files.select(F.explode("header").alias("name")).where(F.col("name").isin(*FEED_COLUMNS))
+        require_columns(names.agg(F.collect_set("name")).first()[0], FEED_COLUMNS, "every round file")
 
     def _unhandled(self, files: DataFrame) -> DataFrame:
         """Compare paths only, then read bytes from the time of the earliest new file onwards."""

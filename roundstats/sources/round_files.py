@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roundstats.functions import cells
+from roundstats.functions.literals import constant
 from roundstats.functions.names import strip_prefix
-from roundstats.functions.values import finite
 from roundstats.schema import FEED_COLUMNS
 
 LOADED = "loaded"
@@ -58,23 +58,25 @@ def feed_cells(inspected: DataFrame) -> DataFrame:
     """One row per line, with the text of each feed column; null if absent or marked as missing.
 
     Every file, loaded or not, has a row with `record_no` 0. That row has no cells, and is the only
-    one that carries the file's `feed_columns`, the ones that its header names.
+    one that carries the file's `header`.
     """
-    names = F.lit(list(FEED_COLUMNS))
-    located = inspected.withColumn("_places", F.transform(names, lambda name: F.array_position("header", name).cast("int")))
-    lines = located.select("file_path", "year", "status", "_places", F.posexplode_outer("lines").alias("_line", "_fields"))
-    is_record = F.col("_line") > 0
-    places = F.col("_places")
-    fields = lines.select(
+    places = F.transform(constant(list(FEED_COLUMNS), "array<string>"), lambda name: F.array_position("header", name) - 1)
+
+    def pick(fields: Column, number: Column) -> Column:
+        quoted = F.transform("_places", lambda place: F.get(fields, place))
+        return F.when(number > 0, F.transform(F.transform(quoted, cells.unquote), cells.unless_null_marker))
+
+    located = inspected.withColumn("_places", places.cast("array<int>"))
+    lines = located.select("file_path", "year", "status", "header", F.posexplode_outer(F.transform("lines", pick)))
+    record_no = F.coalesce("pos", F.lit(0)).cast("bigint")
+    return lines.select(
         "file_path",
-        F.coalesce("_line", F.lit(0)).cast("bigint").alias("record_no"),
+        record_no.alias("record_no"),
         "year",
         "status",
-        F.when(~is_record, _named_columns(places)).alias("feed_columns"),
-        *(F.when(is_record, F.get("_fields", places[n] - 1)).alias(name) for n, name in enumerate(FEED_COLUMNS)),
+        F.when(record_no == 0, F.col("header")).alias("header"),
+        *(F.get("col", place).alias(name) for place, name in enumerate(FEED_COLUMNS)),
     )
-    texts = fields.withColumns({name: cells.unquote(F.col(name)) for name in FEED_COLUMNS})
-    return texts.withColumns({name: cells.unless_null_marker(F.col(name)) for name in FEED_COLUMNS})
 
 
 def typed_value(name: str) -> Column:
@@ -84,7 +86,7 @@ def typed_value(name: str) -> Column:
         case "bigint":
             return cells.to_integer(text)
         case "double":
-            return finite(cells.to_number(text))
+            return cells.to_number(text)
         case "boolean":
             return cells.to_flag(text)
     return cells.without_point_zero(text) if name == "posicao_id" else text
@@ -95,17 +97,6 @@ def parse_files(files: DataFrame) -> DataFrame:
     return feed_cells(inspect_files(files)).withColumns({name: typed_value(name) for name in FEED_COLUMNS})
 
 
-def read_records(files: DataFrame) -> DataFrame:
-    """The typed records of the files that can be loaded."""
-    return parse_files(files).where(F.col("record_no") > 0).select(*RECORD_COLUMNS)
-
-
 def _column_name(field: Column, place: Column) -> Column:
     name = strip_prefix(cells.unquote(field))
     return F.when(name == "", F.concat(F.lit("Unnamed: "), place.cast("string"))).otherwise(name)
-
-
-def _named_columns(places: Column) -> Column:
-    # Written without a lambda, which would keep the per-line projection out of generated code.
-    names = (F.when(places[n] > 0, name).otherwise("") for n, name in enumerate(FEED_COLUMNS))
-    return F.array_remove(F.array(*names), "")

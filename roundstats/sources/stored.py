@@ -22,7 +22,9 @@ from pyspark.sql.types import StructType
 from roundstats.functions.literals import no_rows
 from roundstats.sources.folders import Folder, Versions
 
+# A partition is named by the values of some or all partition columns; no values name the whole table.
 Partition = Mapping[str, int | str]
+WHOLE_TABLE: Sequence[Partition] = ({},)
 
 _WRITE = "write"
 
@@ -57,6 +59,16 @@ class StoredTable:
     def exists(self) -> bool:
         return self.version > 0
 
+    @property
+    def partitions(self) -> list[Partition]:
+        """The partitions that hold rows, with their values as text."""
+        return [_partition_of(name) for name in self._versions.newest.get("folders", [])]
+
+    @property
+    def last_written(self) -> list[Partition]:
+        """The partitions that the newest version wrote to."""
+        return [_partition_of(name) for name in self._versions.newest.get("added", [])]
+
     def has_batch(self, batch: int | None) -> bool:
         """Whether a stream already published this micro-batch, and is replaying it after a stop."""
         last = self._versions.newest.get("batch")
@@ -66,25 +78,19 @@ class StoredTable:
             raise ValueError(f"{self.path} is at batch {last}, ahead of the stream's saved progress at {batch}")
         return batch == last
 
-    def read(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
+    def read(self, partitions: Sequence[Partition] = WHOLE_TABLE) -> DataFrame:
         """The table's rows, or only those of some partitions."""
         if not self.exists:
             raise FileNotFoundError(f"No table has been published at {self.path}")
-        folders = self._versions.newest["folders"]
-        return self._scan(folders if partitions is None else [name for name in folders if _belongs(name, partitions)])
-
-    @property
-    def last_written(self) -> list[Partition]:
-        """The partitions that the newest version wrote to."""
-        return [dict(step.split("=") for step in name.split("/")[1:]) for name in self._versions.newest["added"]]
+        return self._scan([name for name in self._versions.newest["folders"] if _belongs(name, partitions)])
 
     def read_last_write(self, partitions: Sequence[Partition]) -> DataFrame:
         """The rows that the newest version added to some partitions."""
         return self._scan([name for name in self._versions.newest["added"] if _belongs(name, partitions)])
 
-    def replace(self, rows: DataFrame, partitions: Sequence[Partition] | None = None, batch: int | None = None) -> None:
+    def replace(self, rows: DataFrame, partitions: Sequence[Partition] = WHOLE_TABLE, batch: int | None = None) -> None:
         """Replace the whole table, or only the named partitions, by `rows`."""
-        self.publish(self.stage(rows), [{}] if partitions is None else partitions, batch)
+        self.publish(self.stage(rows), partitions, batch)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         self.publish(self.stage(rows), [], batch)
@@ -118,8 +124,9 @@ class StoredTable:
         if not folders:
             return no_rows(self._spark, schema)
         reader = self._spark.read.schema(schema).option("basePath", self.path)
-        # Partition discovery appends the folder columns, so the stored order is restored here.
-        return reader.parquet(*(self._folder / name for name in folders)).to(schema.toNullable())
+        rows = reader.parquet(*(self._folder / name for name in folders)).drop(_WRITE)
+        # Partition discovery moves the partition columns to the end.
+        return rows if rows.columns == schema.names else rows.to(schema.toNullable())
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -134,6 +141,10 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return StoredTable(spark, path).read()
 
 
+def _partition_of(folder: str) -> Partition:
+    return dict(step.split("=") for step in folder.split("/")[1:])
+
+
 def _belongs(folder: str, partitions: Sequence[Partition]) -> bool:
-    steps = folder.split("/")
-    return any(all(f"{column}={value}" in steps for column, value in wanted.items()) for wanted in partitions)
+    own = _partition_of(folder)
+    return any(all(own[column] == str(value) for column, value in wanted.items()) for wanted in partitions)

@@ -1,6 +1,7 @@
 """The input tables of a data folder, each a Parquet file or folder named `<table>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from roundstats.schema import TABLE_SCHEMAS
 
@@ -19,12 +20,15 @@ def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "player_rounds")
 
 
+def arriving_files(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
+    """A stream reader that, unlike the default one, also takes files dated over a week before the newest."""
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Read a table as a stream of the files that arrive in it, with its declared schema."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a folder or a pattern. As a pattern, the path may also be a single file.
-    # By default it would ignore files dated a week before the newest, and late data must count.
-    return reader.option("maxFileAge", "36500d").parquet(table_path(data_dir, f"{{{name}}}"))
+    return arriving_files(spark, TABLE_SCHEMAS[name], files_per_batch).parquet(table_path(data_dir, f"{{{name}}}"))
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
@@ -33,4 +37,4 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     A large input has enough splits already and is left where it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores, key) if 2 * rows.rdd.getNumPartitions() <= cores else rows

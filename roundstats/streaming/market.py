@@ -5,11 +5,11 @@ Each lists the unusable responses in `<table>_rejected_payloads` and keeps runni
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roundstats.operators.market import with_position_label
-from roundstats.operators.periods import PERIOD_COLUMNS, price_periods
+from roundstats.operators.periods import PERIOD_COLUMNS, price_periods, running_periods
 from roundstats.schema import MARKET_COLUMNS
 from roundstats.sources.market import (
     decode_payloads,
@@ -19,12 +19,14 @@ from roundstats.sources.market import (
     rejected_payloads,
 )
 from roundstats.sources.merging import clustered, merge_into
-from roundstats.sources.stored import StoredTable
+from roundstats.sources.stored import Partition, StoredTable
 from roundstats.sources.tables import spread
 from roundstats.streaming.running import BatchHandler, Pace, athlete_bucket
 from roundstats.workspace import output_folder
 
 _DAYS_PER_WEEK = 7
+# The partition of the periods that are still open, after every real week.
+_NOT_ENDED = 2**31 - 1
 
 
 def stream_market_latest(spark: SparkSession, data_dir: str, *, pace: Pace = Pace(), output: str | None = None) -> DataFrame:
@@ -58,18 +60,20 @@ def stream_market_daily(spark: SparkSession, data_dir: str, *, pace: Pace = Pace
 def stream_price_history(spark: SparkSession, data_dir: str, *, pace: Pace = Pace(), output: str | None = None) -> DataFrame:
     """Keep `price_periods`, each athlete's market price as periods of validity, current.
 
-    A late response can split a period anywhere, so the quotes themselves are kept, and the periods
-    of the buckets that a batch touches are derived from them again.
+    A late response can split a period anywhere, so the quotes themselves are kept, by week, and
+    the periods by the week in which they end. A batch reopens only the weeks from its earliest
+    quote on: just the current one, unless something is late.
     """
     folder = output_folder(spark, output)
-    quotes = StoredTable(spark, f"{folder}/price_quotes", ["bucket"])
-    periods = StoredTable(spark, f"{folder}/price_periods", ["bucket"])
+    quotes = StoredTable(spark, f"{folder}/price_quotes", ["week"])
+    periods = StoredTable(spark, f"{folder}/price_periods", ["week"])
 
     def update(records: DataFrame, batch: int | None) -> None:
-        merge_into(quotes, records.dropna().withColumn("bucket", athlete_bucket()), DataFrame.distinct, batch)
-        buckets = quotes.last_written
-        repaired = price_periods(quotes.read(buckets)).withColumn("bucket", athlete_bucket())
-        periods.replace(clustered(repaired, periods), buckets)
+        arrived = records.dropna().withColumn("week", _week_of("fetched_at"))
+        # The repair needs the stored quotes as they were, so it is published first.
+        if not periods.has_batch(batch):
+            periods.replace(*_repaired_periods(periods, quotes, arrived), batch)
+        merge_into(quotes, arrived, lambda rows: rows.distinct(), batch)
 
     return _follow_market(spark, data_dir, ["atleta_id", "preco_num"], update, periods, pace).select(*PERIOD_COLUMNS)
 
@@ -92,6 +96,23 @@ def _follow_market(
     return pace.run(pace.read(spark, data_dir, "market_payloads"), decode, table)
 
 
+def _week_of(column: str) -> Column:
+    return F.floor(F.unix_date(F.col(column).cast("date")) / _DAYS_PER_WEEK).cast("int")
+
+
+def _repaired_periods(periods: StoredTable, quotes: StoredTable, arrived: DataFrame) -> tuple[DataFrame, list[Partition]]:
+    """The periods of the weeks that new quotes reopen, and the stored partitions that they replace."""
+    running, reopened = None, []
+    first_week = arrived.agg(F.min("week")).first()[0] if periods.exists else None
+    if first_week is not None:
+        reopened, known = ([p for p in table.partitions if int(p["week"]) >= first_week] for table in (periods, quotes))
+        cut = F.date_from_unix_date(F.lit(first_week * _DAYS_PER_WEEK)).cast("timestamp_ntz")
+        running = running_periods(periods.read(reopened), quotes.read(known), cut)
+        arrived = arrived.unionByName(quotes.read(known)).distinct()
+    repaired = price_periods(arrived, running).withColumn("week", F.coalesce(_week_of("valid_to"), F.lit(_NOT_ENDED)))
+    return clustered(repaired, periods), reopened
+
+
 def _payload_prices(records: DataFrame) -> DataFrame:
     day = F.col("fetched_at").cast("date").alias("market_day")
     figures = with_position_label(records).groupBy("payload_id", day, "posicao_id").agg(
@@ -101,7 +122,7 @@ def _payload_prices(records: DataFrame) -> DataFrame:
         F.min("preco_num").alias("min_price"),
         F.max("preco_num").alias("max_price"),
     )
-    return figures.withColumn("week", F.floor(F.unix_date("market_day") / _DAYS_PER_WEEK).cast("int"))
+    return figures.withColumn("week", _week_of("market_day"))
 
 
 def _daily_prices(per_payload: DataFrame) -> DataFrame:

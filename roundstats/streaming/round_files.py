@@ -1,4 +1,4 @@
-"""Ingestion of round files as they land in the table `round_files`."""
+"""Ingestion of round files as they land under a root, in real folders or in its table `round_files`."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roundstats.schema import TRAINING_SEASONS
-from roundstats.sources.file_tree import PACKED_TREE, round_file_pattern, select_files
+from roundstats.sources.file_tree import open_tree, round_file_pattern
 from roundstats.sources.merging import add_up, merge_into
 from roundstats.sources.raw_panel import RawPanel
 from roundstats.sources.stored import StoredTable
@@ -16,7 +16,7 @@ from roundstats.workspace import output_folder
 
 
 def stream_round_files(
-    spark: SparkSession, data_dir: str, *, seasons: Sequence[int] = TRAINING_SEASONS, pace: Pace = Pace(), output: str | None = None
+    spark: SparkSession, root: str, *, seasons: Sequence[int] = TRAINING_SEASONS, pace: Pace = Pace(), output: str | None = None
 ) -> DataFrame:
     """Append round files to the stored raw panel as they land, and keep the `round_totals` up to date.
 
@@ -33,7 +33,7 @@ def stream_round_files(
         # A file belongs to exactly one batch, so even the counts of distinct files add up.
         merge_into(totals, _round_totals(panel.newest_records()), add_up("year", "rodada_id"), batch)
 
-    landed = select_files(pace.read(spark, data_dir, PACKED_TREE), round_file_pattern(seasons))
+    landed = open_tree(spark, root, round_file_pattern(seasons)).stream(pace.files_per_batch)
     return pace.run(landed, ingest, totals)
 
 

@@ -4,6 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Sequence
 from typing import Any
 from urllib.parse import urlparse
 
@@ -49,3 +50,10 @@ def materialize_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     observation = Observation()
     stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
     return stored, observation.get
+
+
+def stage(rows: DataFrame, partition_by: str | Sequence[str] = ()) -> DataFrame:
+    """Compute `rows` once into a Parquet table. Unlike a checkpoint, it lets readers skip columns and partitions."""
+    path = f"{shared_folder(rows.sparkSession)}/stage-{uuid.uuid4().hex}"
+    rows.write.partitionBy(partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -41,6 +41,15 @@ def write_tables(folder, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def write_tree(root: Path, files: list[dict]) -> str:
+    """Unpack rows of `round_files` into real folders."""
+    for file in files:
+        if file["file_bytes"] is not None:
+            (root / file["file_path"]).parent.mkdir(parents=True, exist_ok=True)
+            (root / file["file_path"]).write_bytes(file["file_bytes"])
+    return str(root)
+
+
 def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

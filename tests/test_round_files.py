@@ -12,15 +12,7 @@ from roundstats.sources.raw_panel import NoReadableFilesError, RawPanel
 from roundstats.sources.stored import read_stored
 from tests import by_hand, made_up
 from tests.made_up import HEADER, RECORD, round_file
-from tests.support import Interrupted, assert_same_rows, interrupted_at, rows_of, run_sql, sql_of, table_rows, write_tables
-
-
-def write_tree(root, files) -> str:
-    for file in files:
-        if file["file_bytes"] is not None:
-            (root / file["file_path"]).parent.mkdir(parents=True, exist_ok=True)
-            (root / file["file_path"]).write_bytes(file["file_bytes"])
-    return str(root)
+from tests.support import Interrupted, assert_same_rows, interrupted_at, rows_of, run_sql, sql_of, table_rows, write_tables, write_tree
 
 
 def as_panel(folder, records) -> str:

@@ -11,7 +11,7 @@ from roundstats.sources.raw_panel import RawPanel
 from roundstats.sources.stored import read_stored
 from roundstats.streaming.running import Pace
 from tests import by_hand
-from tests.support import assert_same_rows, interrupted_at, rows_of, run_sql, sql_of, table_rows, write_tables
+from tests.support import assert_same_rows, interrupted_at, rows_of, run_sql, sql_of, table_rows, write_tables, write_tree
 
 
 def deliver_roughly(spark, tmp_path, job: str, data_dir: str, table: str, crash_at: int, **options):
@@ -53,6 +53,13 @@ def test_round_files_enter_the_panel_once(spark, data_dir, tmp_path):
     assert read_stored(spark, f"{tmp_path}/out/raw_panel_skipped_files").count() == skipped
 
 
+def test_files_landing_in_real_folders_are_ingested(spark, awkward_data, tmp_path):
+    files = table_rows(awkward_data, "round_files")
+    for half in (files[::2], files[1::2]):
+        JOBS["stream_round_files"](spark, write_tree(tmp_path / "root", half), output=f"{tmp_path}/out")
+    assert_same_rows(RawPanel(spark, f"{tmp_path}/out").records(), by_hand.file_records(awkward_data))
+
+
 def test_market_latest_keeps_the_newest_record(spark, data_dir, tmp_path):
     newest = deliver_roughly(spark, tmp_path, "stream_market_latest", data_dir, "market_payloads", crash_at=4)
     assert_same_rows(newest, by_hand.newest_records(data_dir))
@@ -72,7 +79,7 @@ def test_market_daily_counts_each_response_once(spark, data_dir, tmp_path):
     assert_same_rows(deliver_roughly(spark, tmp_path, "stream_market_daily", data_dir, "market_payloads", crash_at=6), expected)
 
 
-def test_price_history_is_repaired_by_late_responses(spark, data_dir, tmp_path, like_a_large_run):
+def periods_by_hand(data_dir):
     quotes = [r for r in by_hand.market_records(data_dir) if r["atleta_id"] is not None and r["preco_num"] is not None]
     expected = []
     for athlete, records in by_hand.grouped(quotes, lambda record: record["atleta_id"]).items():
@@ -88,7 +95,25 @@ def test_price_history_is_repaired_by_late_responses(spark, data_dir, tmp_path,
             }
             for number, run in enumerate(runs, 1)
         ]
-    assert_same_rows(deliver_roughly(spark, tmp_path, "stream_price_history", data_dir, "market_payloads", crash_at=6), expected)
+    return expected
+
+
+def test_price_history_is_repaired_by_late_responses(spark, data_dir, tmp_path, like_a_large_run):
+    periods = deliver_roughly(spark, tmp_path, "stream_price_history", data_dir, "market_payloads", crash_at=6)
+    assert_same_rows(periods, periods_by_hand(data_dir))
+
+
+def test_price_history_leaves_settled_weeks_alone(spark, data_dir, tmp_path):
+    rows = sorted(table_rows(data_dir, "market_payloads"), key=lambda row: row["fetched_at"])
+    middle, last = len(rows) // 2, len(rows) * 3 // 4
+    on_time, late = rows[middle:last:2], rows[middle + 1 : last : 2]
+    files_in_use = []
+    for arrivals in (rows[:middle], on_time, rows[last:], [], late + on_time[:3]):
+        source = write_tables(tmp_path / "in", market_payloads=arrivals)
+        periods = JOBS["stream_price_history"](spark, source, output=f"{tmp_path}/out")
+        files_in_use.append(set(periods.inputFiles()))
+    assert_same_rows(periods, periods_by_hand(data_dir))
+    assert set.intersection(*files_in_use)
 
 
 def test_lines_are_scored_as_in_a_batch(spark, awkward_data, saved_model, tmp_path):
