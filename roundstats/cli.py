@@ -25,7 +25,9 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("input", help="the folder of input tables, or the root of a tree of round files")
-        command.add_argument("--save-to", metavar="TABLE", help="store the result there instead of showing its first rows")
+        command.add_argument(
+            "--save-to", metavar="TABLE", help="store the result there instead of showing its first rows"
+        )
         for option in _options(job):
             if dataclasses.is_dataclass(option.default):
                 for field in dataclasses.fields(option.default):

@@ -40,10 +40,14 @@ def additive_effects(totals: DataFrame, penalty: float = RIDGE_PENALTY, toleranc
     mean = overall["mean"] or 0.0
     is_diagonal = F.col("term") == F.col("other")
     matrix = meetings.select("term", "other", (F.col("n_rows") + is_diagonal.cast("int") * penalty).alias("entry"))
-    target = meetings.where(is_diagonal).select("term", "n_rows", (F.col("points") - mean * F.col("n_rows")).alias("residual"))
+    surplus = (F.col("points") - mean * F.col("n_rows")).alias("residual")
+    target = meetings.where(is_diagonal).select("term", "n_rows", surplus)
     name = F.split("term", ":", 2)
     return _solve(matrix, target, penalty, tolerance).select(
-        name[0].alias("column_name"), name[1].alias("category"), "n_rows", (F.col("effect") + mean).alias("adjusted_points")
+        name[0].alias("column_name"),
+        name[1].alias("category"),
+        "n_rows",
+        (F.col("effect") + mean).alias("adjusted_points"),
     )
 
 
@@ -69,14 +73,16 @@ def _solve(matrix: DataFrame, target: DataFrame, penalty: float, tolerance: floa
         "error": F.coalesce(F.sqrt(F.sum(residual * residual)) / penalty, F.lit(0.0)),
     }
     # A term's own state reaches its row of the product through the diagonal entry, without a second join.
-    row_sums = [F.max(F.when(F.col("term") == F.col("other"), F.col(name))).alias(name) for name in ("n_rows", *_VECTORS)]
+    is_diagonal = F.col("term") == F.col("other")
+    row_sums = [F.max(F.when(is_diagonal, F.col(name))).alias(name) for name in ("n_rows", *_VECTORS)]
     row_sums.append(F.sum(F.col("entry") * scaled).alias("product"))
     start = Lookup.of(target.withColumns({name: F.lit(0.0) for name in _VECTORS if name != "residual"}))
     state, norm, stride = start.rows, None, None
     for _ in range(_MAX_STEPS):
         # Steps change the state's numbers but not its size.
         vectors = replace(start, rows=state.withColumnRenamed("term", "other"))
-        state, sums = materialize_with(join_lookup(matrix, vectors, ["other"]).groupBy("term").agg(*row_sums), **global_sums)
+        multiplied = join_lookup(matrix, vectors, ["other"]).groupBy("term").agg(*row_sums)
+        state, sums = materialize_with(multiplied, **global_sums)
         if sums["error"] <= tolerance:
             return state
         carry = sums["norm"] / norm if norm else 0.0

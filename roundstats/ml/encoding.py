@@ -43,7 +43,9 @@ def feature_name(column_name: Column, category: Column) -> Column:
 
 def count_categories(rows: DataFrame, weight: Column | None = None) -> DataFrame:
     """`n_rows` per `column_name` and `category`. `weight` is the number of lines that a row stands for."""
-    pairs = (F.struct(F.lit(name).alias("column_name"), category_of(name).alias("category")) for name in CATEGORICAL_FEATURES)
+    pairs = (
+        F.struct(F.lit(name).alias("column_name"), category_of(name).alias("category")) for name in CATEGORICAL_FEATURES
+    )
     stacked = rows.select(F.inline(F.array(*pairs)), (F.lit(1) if weight is None else weight).alias("weight"))
     return stacked.groupBy("column_name", "category").agg(F.sum("weight").alias("n_rows"))
 
@@ -57,7 +59,8 @@ def place_categories(counts: DataFrame) -> DataFrame:
         category.asc_nulls_last(),
     ]
     placed = number_rows(counts, order, "feature_index", first=len(NUMERIC_FEATURES))
-    named = placed.withColumns({"feature_index": F.col("feature_index").cast("int"), "feature_name": feature_name(column, category)})
+    named = placed.withColumn("feature_name", feature_name(column, category))
+    named = named.withColumn("feature_index", F.col("feature_index").cast("int"))
     return named.select(*VOCABULARY_COLUMNS)
 
 
@@ -96,7 +99,11 @@ class Vocabulary:
         entries = F.array_remove(F.array(*(value for _, value in slots)), 0.0)
         complete = all_filled(NUMERIC_FEATURES)
         return self.locate(rows).withColumns(
-            {"width": F.lit(self.width).cast("int"), "places": F.when(complete, places), "entries": F.when(complete, entries)}
+            {
+                "width": F.lit(self.width).cast("int"),
+                "places": F.when(complete, places),
+                "entries": F.when(complete, entries),
+            }
         )
 
 
@@ -138,7 +145,10 @@ def wide_table(appearances: DataFrame, categories: DataFrame, max_indicators: in
 def _distinct_names(entries: list[Row]) -> list[str]:
     """Append the place to names that Spark would take for one column, such as 'posicao_id_ATA' and 'posicao_id_ata'."""
     mentions = Counter(entry.feature_name.lower() for entry in entries)
-    return [e.feature_name if mentions[e.feature_name.lower()] == 1 else f"{e.feature_name} #{e.feature_index}" for e in entries]
+    return [
+        entry.feature_name + (f" #{entry.feature_index}" if mentions[entry.feature_name.lower()] > 1 else "")
+        for entry in entries
+    ]
 
 
 def slot_among(categories: list[str | None], category: Column) -> Column:

@@ -153,7 +153,9 @@ class PointsForest:
 class TrainingSet:
     """The usable rows as labelled vectors, dealt to groves and written once for any number of fits."""
 
-    def __init__(self, rows: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES, settings: ForestSettings = ForestSettings()):
+    def __init__(
+        self, rows: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES, settings: ForestSettings = ForestSettings()
+    ):
         rows = rows.where(is_usable(numeric))
         self.spark, self.settings = rows.sparkSession, settings
         self.summary = TrainingSummary.of(rows, numeric, settings)

@@ -43,8 +43,9 @@ class PointsModel:
         if not manifest:
             raise FileNotFoundError(f"No model has been saved at {path}")
         home = folder / manifest["folder"]
-        groves = [f"{home}/grove-{number}" for number in range(manifest["groves"])]
-        forest = PointsForest(side_by_side(spark, RandomForestRegressionModel.load, groves), TrainingSummary(**manifest["summary"]))
+        paths = [f"{home}/grove-{number}" for number in range(manifest["groves"])]
+        groves = side_by_side(spark, RandomForestRegressionModel.load, paths)
+        forest = PointsForest(groves, TrainingSummary(**manifest["summary"]))
         return cls(forest, spark.read.parquet(f"{home}/categories"))
 
     @staticmethod

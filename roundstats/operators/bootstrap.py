@@ -34,7 +34,8 @@ _SUMS = ("w", "wx", "wy", "wxx", "wxy")
 _ROWS_PER_BLOCK = 64
 _DRAWS_PER_HASH = 4
 # The cumulative Poisson(1) probabilities on a 16-bit scale: a draw counts the steps that it reaches.
-_POISSON_STEPS = tuple(round(p * (1 << 16)) for p in itertools.accumulate(1 / (math.e * math.factorial(k)) for k in range(8)))
+_POISSON_PROBABILITIES = [1 / (math.e * math.factorial(count)) for count in range(8)]
+_POISSON_STEPS = [round(total * (1 << 16)) for total in itertools.accumulate(_POISSON_PROBABILITIES)]
 # Below this share of the raw sum of squares, the spread of x is rounding noise: all x are equal.
 _NO_SPREAD = 1e-12
 
@@ -50,8 +51,10 @@ def bootstrap_bands(
     spark = rows.sparkSession
     fits = materialize(fit_lines(rows, lines))
     # Centring each line on its means keeps the raw sums free of cancellation.
-    centres = np.array([(fit.mean_x, fit.mean_y) for fit in sorted(fits.select("line", "mean_x", "mean_y").collect())], float)
-    parts = (point[part].alias(f"{part}_{n}") for n, point in enumerate(points_of_row(lines)) for part in ("line", "x", "y"))
+    means = sorted(fits.select("line", "mean_x", "mean_y").collect())
+    centres = np.array([(fit.mean_x, fit.mean_y) for fit in means], float)
+    points = enumerate(points_of_row(lines))
+    parts = [point[part].alias(f"{part}_{number}") for number, point in points for part in ("line", "x", "y")]
     partial_sums = rows.select(random_bits(row_key(rows), "bootstrap", seed).alias("bits"), *parts).mapInArrow(
         lambda batches: _resampled_sums(batches, centres, resamples),
         "line int, resample int, " + ", ".join(f"{name} double" for name in _SUMS),
@@ -60,9 +63,10 @@ def bootstrap_bands(
     # A line has one fit, and at most `resamples` refits.
     per_line = refits.groupBy("line").agg(F.collect_list(F.struct("level", "slope")).alias("refits"))
     offset = F.col("x") - F.col("mean_x")
-    values = F.sort_array(F.transform("refits", lambda refit: F.col("mean_y") + refit["level"] + refit["slope"] * offset))
-    grid = along_grid(per_line.join(F.broadcast(fits), "line"), grid_points).withColumn("values", values)
-    bands = grid.withColumns({"lower": _percentile(F.col("values"), 0.025), "upper": _percentile(F.col("values"), 0.975)})
+    refitted = F.transform("refits", lambda refit: F.col("mean_y") + refit["level"] + refit["slope"] * offset)
+    grid = along_grid(per_line.join(F.broadcast(fits), "line"), grid_points)
+    bounds = {"lower": _percentile(F.col("values"), 0.025), "upper": _percentile(F.col("values"), 0.975)}
+    bands = grid.withColumn("values", F.sort_array(refitted)).withColumns(bounds)
     return bands.select(*BAND_COLUMNS)
 
 

@@ -44,7 +44,10 @@ def absent_rounds(paths: DataFrame, seasons: Sequence[int]) -> DataFrame:
     )
     # The pattern admits only the rounds of one season, which bounds each set.
     per_season = (
-        F.struct(F.lit(season).alias("year"), F.collect_set(F.when(F.col("year") == season, F.col("round_no"))).alias("found"))
+        F.struct(
+            F.lit(season).alias("year"),
+            F.collect_set(F.when(F.col("year") == season, F.col("round_no"))).alias("found"),
+        )
         for season in seasons
     )
     roots = found.groupBy("root").agg(F.array(*per_season).alias("seasons")).select("root", F.inline("seasons"))
@@ -104,7 +107,9 @@ def unconvertible_cells(files: DataFrame) -> DataFrame:
     checks = (
         F.when(
             F.col(name).isNotNull() & typed_value(name).isNull(),
-            F.struct(F.lit(name).alias("column_name"), F.lit(expected).alias("expected"), F.col(name).alias("raw_value")),
+            F.struct(
+                F.lit(name).alias("column_name"), F.lit(expected).alias("expected"), F.col(name).alias("raw_value")
+            ),
         )
         for name, data_type in FEED_COLUMNS.items()
         if (expected := EXPECTED_CONTENT.get(data_type))

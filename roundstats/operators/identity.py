@@ -26,8 +26,8 @@ def shared_nicknames(panel: DataFrame) -> DataFrame:
     """Normalised nicknames of several athletes, with the athlete who holds most of their lines."""
     used = spellings(panel.where(F.col("atleta_id").isNotNull()), "atleta_id")
     # A row of this table stands either for one athlete or for one spelling of a nickname.
-    parts = used.groupingSets([["normalized", "atleta_id"], ["normalized", "apelido"]], "normalized", "atleta_id", "apelido")
-    parts = parts.agg(F.sum("n_rows").alias("lines"))
+    groupings = [["normalized", "atleta_id"], ["normalized", "apelido"]]
+    parts = used.groupingSets(groupings, "normalized", "atleta_id", "apelido").agg(F.sum("n_rows").alias("lines"))
     is_athlete = F.col("atleta_id").isNotNull()
     nicknames = parts.groupBy("normalized").agg(
         F.count("atleta_id").alias("n_athletes"),
@@ -82,6 +82,7 @@ def identity_groups(panel: DataFrame) -> DataFrame:
         .union(components.select("node", "component", F.lit(0)))
         .union(owners.rows.select("owner", "owner", F.lit(1)))
     )
-    athletes = materialize(facts.groupBy("atleta_id").agg(F.min("group_id").alias("group_id"), F.sum("owned").alias("owned")))
-    sizes = Lookup.of(athletes.groupBy("group_id").agg(F.count("*").alias("n_athletes"), F.sum("owned").alias("n_nicknames")))
-    return join_lookup(athletes.drop("owned"), sizes, ["group_id"])
+    athletes = facts.groupBy("atleta_id").agg(F.min("group_id").alias("group_id"), F.sum("owned").alias("owned"))
+    athletes = materialize(athletes)
+    sizes = athletes.groupBy("group_id").agg(F.count("*").alias("n_athletes"), F.sum("owned").alias("n_nicknames"))
+    return join_lookup(athletes.drop("owned"), Lookup.of(sizes), ["group_id"])

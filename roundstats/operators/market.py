@@ -24,7 +24,11 @@ def payload_statuses(payloads: DataFrame) -> DataFrame:
     """Each response's status and size. Copies are merged after decoding, so no body is shuffled."""
     n_records = F.array_size("records").cast("bigint")
     sized = decode_payloads(payloads, columns=()).select(
-        "payload_id", "fetched_at", "status", n_records.alias("n_records"), (F.col("n_elements") - n_records).alias("n_other")
+        "payload_id",
+        "fetched_at",
+        "status",
+        n_records.alias("n_records"),
+        (F.col("n_elements") - n_records).alias("n_other"),
     )
     counted = sized.groupBy(*sized.columns).agg(F.count("*").alias("n_copies"))
     return counted.select("payload_id", "fetched_at", "n_copies", "status", "n_records", "n_other")

@@ -60,7 +60,9 @@ def top_nicknames(totals: DataFrame, threshold: int = REGULAR_THRESHOLD, length:
     return top(nickname_means(totals).where(F.col("appearances") > threshold), best_value_first("apelido"), length)
 
 
-def rank_appearances(appearances: DataFrame, threshold: int = REGULAR_THRESHOLD, length: int = RANKING_LENGTH) -> DataFrame:
+def rank_appearances(
+    appearances: DataFrame, threshold: int = REGULAR_THRESHOLD, length: int = RANKING_LENGTH
+) -> DataFrame:
     """`top_nicknames` for rows that are already curated."""
     return top_nicknames(value_totals(appearances, ["apelido"]), threshold, length)
 
@@ -126,7 +128,10 @@ def backtest_picks(curation: Curation, season: int, threshold: int, length: int)
     then achieved. Every mean is over nicknames, so a common one does not outweigh the others.
     """
     picks = top_nicknames_by_round(curation, season, threshold, length).select(
-        F.try_add("after_round", F.lit(1)).alias("rodada_id"), "apelido", "rank", F.col("benefit_ratio").alias("promised")
+        F.try_add("after_round", F.lit(1)).alias("rodada_id"),
+        "apelido",
+        "rank",
+        F.col("benefit_ratio").alias("promised"),
     )
     played = curation.appearances().where(F.col("year") == season).dropna(subset=["rodada_id", "apelido"])
     outcomes = played.groupBy("rodada_id", "apelido").agg(F.avg("benefit_ratio").alias("achieved"))

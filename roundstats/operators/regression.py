@@ -99,8 +99,8 @@ def confidence_bands(fits: DataFrame, grid_points: int = GRID_POINTS) -> DataFra
     n, offset = F.col("n"), F.col("x") - F.col("mean_x")
     variance = F.when(n > 2, moments.squared_residuals() / (n - 2))
     margin = NORMAL_QUANTILE_95 * F.sqrt(variance * (1 / n + offset * offset / F.col("sxx")))
-    bands = along_grid(fits, grid_points).withColumns({"lower": F.col("fitted") - margin, "upper": F.col("fitted") + margin})
-    return bands.select(*BAND_COLUMNS)
+    bounds = {"lower": F.col("fitted") - margin, "upper": F.col("fitted") + margin}
+    return along_grid(fits, grid_points).withColumns(bounds).select(*BAND_COLUMNS)
 
 
 def surplus_over_price_line(appearances: DataFrame, threshold: int, least_surplus: float) -> DataFrame:
@@ -123,4 +123,5 @@ def surplus_over_price_line(appearances: DataFrame, threshold: int, least_surplu
 
 
 def _point(line: Column, y_column: str, x_column: str) -> Column:
-    return F.struct(line.alias("line"), F.col(x_column).cast("double").alias("x"), F.col(y_column).cast("double").alias("y"))
+    x, y = F.col(x_column).cast("double"), F.col(y_column).cast("double")
+    return F.struct(line.alias("line"), x.alias("x"), y.alias("y"))

@@ -68,7 +68,8 @@ def huber_lines(rows: DataFrame, lines: Sequence[Line], tuning: float = HUBER_TU
     finally:
         points.unpersist()
     results = [{"line": fit.line, "n": fit.n, **_outcome(searches.get(fit.line))} for fit in fits]
-    table = constant_table(rows.sparkSession, results, "line int, n bigint, threshold double, slope double, intercept double")
+    schema = "line int, n bigint, threshold double, slope double, intercept double"
+    table = constant_table(rows.sparkSession, results, schema)
     return name_lines(table, lines).select(*Line._fields, "n", "threshold", "slope", "intercept")
 
 

@@ -40,16 +40,19 @@ def with_ascii_form(rows: DataFrame, normalized: str, name: str) -> DataFrame:
     readings = ascii_readings(rows.sparkSession, [row[0] for row in foreign.collect()])
     table = [readings.get(chr(point)) for point in range(max(map(ord, readings), default=0) + 1)]
     by_code_point = constant(table, "array<string>")
-    pieces = F.transform(_characters(F.col(normalized), "(?s)."), lambda c: F.coalesce(F.get(by_code_point, F.ascii(c)), c))
+    characters = _characters(F.col(normalized), "(?s).")
+    pieces = F.transform(characters, lambda c: F.coalesce(F.get(by_code_point, F.ascii(c)), c))
+    spelled = underscore_spaces(F.array_join(pieces, ""))
     is_ascii = F.octet_length(normalized) == F.length(normalized)
-    return rows.withColumn(name, F.when(is_ascii, F.col(normalized)).otherwise(underscore_spaces(F.array_join(pieces, ""))))
+    return rows.withColumn(name, F.when(is_ascii, F.col(normalized)).otherwise(spelled))
 
 
 def ascii_readings(spark: SparkSession, characters: Sequence[str]) -> dict[str, str]:
     """The ASCII spelling of each of some non-ASCII characters."""
     icu = spark.sparkContext._jvm.com.ibm.icu.text.Transliterator.getInstance(_ICU_TRANSFORM)
     *romanised, _ = icu.transliterate("".join(c + _SEPARATOR for c in characters)).split(_SEPARATOR)
-    return {c: CUSTOMARY_READINGS.get(c) or _plain(c, reading) for c, reading in zip(characters, romanised, strict=True)}
+    readings = zip(characters, romanised, strict=True)
+    return {c: CUSTOMARY_READINGS.get(c) or _plain(c, reading) for c, reading in readings}
 
 
 def _plain(character: str, reading: str) -> str:

@@ -6,7 +6,6 @@ The rules are described in `roundstats.operators.curation`.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roundstats.operators import describe, panel_checks, ranking
 from roundstats.operators.curation import Curation, curate, funnel, player_means
@@ -40,7 +39,7 @@ def curation_rejects(
 ) -> DataFrame:
     """Store every line that curation drops, with the first rule that drops it."""
     verdicts = Curation(read_panel(spark, data_dir), seasons, current_season).verdicts()
-    rejects = verdicts.where(F.col("reason").isNotNull()).select("row_id", "year", "apelido", "atleta_id", "clube_id", "reason")
+    rejects = verdicts.select("row_id", "year", "apelido", "atleta_id", "clube_id", "reason").dropna(subset="reason")
     return store(rejects, f"{output_folder(spark, output)}/rejected_lines")
 
 

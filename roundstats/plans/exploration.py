@@ -27,9 +27,13 @@ class Report(NamedTuple):
 
 REPORTS = (
     Report("price_average_fit", regression.price_average_report, ("scope",), ("n", "slope", "intercept")),
-    Report("position_fits", regression.position_report, ("posicao_id", "y_column", "x_column"), ("n", "slope", "intercept")),
+    Report(
+        "position_fits", regression.position_report, ("posicao_id", "y_column", "x_column"), ("n", "slope", "intercept")
+    ),
     Report("correlation_matrix", describe.pairwise_correlations, ("col_a", "col_b"), ("corr",)),
-    Report("profile_columns", functools.partial(describe.profile, columns=CURATED_COLUMNS), ("column_name",), ("non_null",)),
+    Report(
+        "profile_columns", functools.partial(describe.profile, columns=CURATED_COLUMNS), ("column_name",), ("non_null",)
+    ),
     Report("value_ranking", ranking.rank_appearances, ("apelido",), ("rank", "benefit_ratio", "pontos_num")),
 )
 

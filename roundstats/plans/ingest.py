@@ -71,7 +71,12 @@ def resume_season_load(
 
 
 def prepare_current_round(
-    spark: SparkSession, root: str, *, season: int = CURRENT_SEASON, round_no: int = CURRENT_ROUND, output: str | None = None
+    spark: SparkSession,
+    root: str,
+    *,
+    season: int = CURRENT_SEASON,
+    round_no: int = CURRENT_ROUND,
+    output: str | None = None,
 ) -> DataFrame:
     """Read only the files of one round, and curate its records on their own for scoring."""
     lines = RawPanel(spark, output_folder(spark, output), "round_lines")

@@ -17,7 +17,8 @@ def normalize_nicknames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transliterate_nicknames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spell every published nickname in plain ASCII, so that other scripts group and encode like Latin."""
-    spelled = with_ascii_form(materialize(identity.spellings(read_panel(spark, data_dir))), "normalized", "transliterated")
+    spellings = materialize(identity.spellings(read_panel(spark, data_dir)))
+    spelled = with_ascii_form(spellings, "normalized", "transliterated")
     changed = (F.col("transliterated") != F.col("normalized")).alias("changed")
     return spelled.select("apelido", "normalized", "transliterated", changed, "n_rows")
 

@@ -24,7 +24,8 @@ today AS (
     SELECT atleta_id, last(apelido ORDER BY published_at, row_id) AS current_apelido
     FROM named WHERE year = 2024 GROUP BY ALL),
 lost AS (
-    SELECT atleta_id, apelido AS old_apelido, current_apelido, count(*) AS n_rows FROM named JOIN today USING (atleta_id)
+    SELECT atleta_id, apelido AS old_apelido, current_apelido, count(*) AS n_rows
+    FROM named JOIN today USING (atleta_id)
     WHERE year < 2024 AND entrou_em_campo AND apelido NOT IN (SELECT apelido FROM named WHERE year = 2024)
     GROUP BY ALL)
 SELECT *, {normalized("old_apelido")} = {normalized("current_apelido")} AS same_normalized FROM lost

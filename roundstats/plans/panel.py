@@ -54,14 +54,17 @@ def repeated_round_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel_checks.repeated_keys(read_panel(spark, data_dir))
 
 
-def price_continuity_breaks(spark: SparkSession, data_dir: str, *, tolerance: float = panel_checks.PRICE_TOLERANCE) -> DataFrame:
+def price_continuity_breaks(
+    spark: SparkSession, data_dir: str, *, tolerance: float = panel_checks.PRICE_TOLERANCE
+) -> DataFrame:
     """Check each derived opening price against the athlete's closing price in the round before."""
     return panel_checks.price_breaks(read_panel(spark, data_dir), tolerance)
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct nicknames, athletes and clubs of each season, to size the encoding before training."""
-    return describe.approximate_distinct_counts(read_panel(spark, data_dir), "year", ["apelido", "atleta_id", "clube_id"])
+    columns = ["apelido", "atleta_id", "clube_id"]
+    return describe.approximate_distinct_counts(read_panel(spark, data_dir), "year", columns)
 
 
 def frequent_nicknames(spark: SparkSession, data_dir: str, *, least_share: float = FREQUENT_SHARE) -> DataFrame:

@@ -33,7 +33,8 @@ def score_current_round(
     folder = output_folder(spark, output)
     saved = PointsModel.load(spark, model or ensure_model(spark, data_dir, seasons, f"{folder}/model"))
     scored = saved.score(read_round_appearances(spark, data_dir, max(seasons)))
-    return store(scored.select("row_id", "apelido", "atleta_id", LABEL, "unseen", "prediction"), f"{folder}/predictions")
+    predictions = scored.select("row_id", "apelido", "atleta_id", LABEL, "unseen", "prediction")
+    return store(predictions, f"{folder}/predictions")
 
 
 def score_market(
@@ -49,7 +50,8 @@ def score_market(
     An athlete's newest record gives the round that follows and, as its opening price, today's price.
     """
     forest = PointsForest.fit(materialize(read_appearances(spark, data_dir, seasons)), PRE_ROUND_FEATURES, settings)
-    on_offer = current_market(read_payloads(spark, data_dir), ["apelido", "clube_id", "posicao_id", "rodada_id", "preco_num"])
+    needed = ["apelido", "clube_id", "posicao_id", "rodada_id", "preco_num"]
+    on_offer = current_market(read_payloads(spark, data_dir), needed)
     upcoming = with_position_label(on_offer).withColumns(
         {
             "apelido": normalize_nickname(F.col("apelido")),

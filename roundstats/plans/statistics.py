@@ -78,8 +78,8 @@ def scatter_sample(
 ) -> DataFrame:
     """Draw an even, repeatable random sample of each position's appearances for the scatter charts."""
     drawable = read_appearances(spark, data_dir, seasons).dropna(subset=["preco_inicial", "pontos_num"])
-    charted = drawable.select("row_id", "year", "posicao_id", "preco_inicial", "pontos_num", "media_num", "variacao_num")
-    return scatter.sample_per_position(charted, size, seed)
+    charted = ("row_id", "year", "posicao_id", "preco_inicial", "pontos_num", "media_num", "variacao_num")
+    return scatter.sample_per_position(drawable.select(*charted), size, seed)
 
 
 def approx_ratio_quantiles(spark: SparkSession, data_dir: str, *, seasons: Sequence[int] = REPORT_SEASONS) -> DataFrame:

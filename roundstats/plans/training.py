@@ -72,7 +72,11 @@ def baseline_r2(spark: SparkSession, data_dir: str, *, seasons: Sequence[int] =
 
 
 def holdout_predictions(
-    spark: SparkSession, data_dir: str, *, seasons: Sequence[int] = TRAINING_SEASONS, settings: ForestSettings = ForestSettings()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    seasons: Sequence[int] = TRAINING_SEASONS,
+    settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Fit the points forest on the panel's training rows and predict every held-out one, for error analysis."""
     examples = read_examples(spark, data_dir, seasons).where(is_usable())
@@ -106,7 +110,11 @@ def cross_val_by_depth(
 
 
 def feature_importance(
-    spark: SparkSession, data_dir: str, *, seasons: Sequence[int] = TRAINING_SEASONS, settings: ForestSettings = ForestSettings()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    seasons: Sequence[int] = TRAINING_SEASONS,
+    settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Show which columns the points forest relies on, which exposes the features that leak the label."""
     examples = read_examples(spark, data_dir, seasons)
@@ -118,7 +126,11 @@ def feature_importance(
 
 
 def forecast_current_season(
-    spark: SparkSession, data_dir: str, *, seasons: Sequence[int] = TRAINING_SEASONS, settings: ForestSettings = FORECAST_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    seasons: Sequence[int] = TRAINING_SEASONS,
+    settings: ForestSettings = FORECAST_SETTINGS,
 ) -> DataFrame:
     """Train on the earlier seasons with only what is known before a round, and predict the current season.
 
@@ -135,8 +147,13 @@ def forecast_current_season(
 
 
 def category_point_effects(
-    spark: SparkSession, data_dir: str, *, seasons: Sequence[int] = TRAINING_SEASONS, penalty: float = effects.RIDGE_PENALTY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    seasons: Sequence[int] = TRAINING_SEASONS,
+    penalty: float = effects.RIDGE_PENALTY,
 ) -> DataFrame:
     """Separate a player's own effect on points from those of club and position, by one additive fit."""
-    totals = read_curation(spark, data_dir, seasons).totals("clube_id", "posicao_id", n_rows=F.count(LABEL), points=F.sum(LABEL))
+    curation = read_curation(spark, data_dir, seasons)
+    totals = curation.totals("clube_id", "posicao_id", n_rows=F.count(LABEL), points=F.sum(LABEL))
     return effects.additive_effects(totals.dropna(subset=[*CATEGORICAL_FEATURES, "points"]), penalty)

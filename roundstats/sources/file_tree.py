@@ -115,7 +115,8 @@ class FolderTree(FileTree):
         if handled is None:
             report = handled = materialize(report)
         unread = self.paths().join(handled.select("file_path"), "file_path", "left_anti")
-        return report.unionByName(unread.withColumn("status", F.lit("unread")), allowMissingColumns=True).select(report.columns)
+        unread = unread.withColumn("status", F.lit("unread"))
+        return report.unionByName(unread, allowMissingColumns=True).select(report.columns)
 
     def _as_files(self, scan: DataFrame) -> DataFrame:
         # A filter on _metadata prunes the listing, so files of other seasons are never opened.

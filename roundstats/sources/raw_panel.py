@@ -90,4 +90,5 @@ class RawPanel:
             .when(F.col("status") == LOADED, _LOADED_FILES["entry"])
             .otherwise(_SKIPPED_FILES["entry"])
         )
-        return self.table.stage(parse_files(files).withColumns({"run_no": F.lit(self.table.version + 1), "entry": entry}))
+        run_no = F.lit(self.table.version + 1)
+        return self.table.stage(parse_files(files).withColumns({"run_no": run_no, "entry": entry}))

@@ -51,7 +51,8 @@ def inspect_files(files: DataFrame) -> DataFrame:
     )
     loaded = F.col("status") == LOADED
     checked = split.withColumn("status", status).drop("file_bytes", "_read")
-    return checked.withColumns({"header": F.when(loaded, F.transform(first, _column_name)), "lines": F.when(loaded, lines)})
+    header = F.transform(first, _column_name)
+    return checked.withColumns({"header": F.when(loaded, header), "lines": F.when(loaded, lines)})
 
 
 def feed_cells(inspected: DataFrame) -> DataFrame:
@@ -60,7 +61,8 @@ def feed_cells(inspected: DataFrame) -> DataFrame:
     Every file, loaded or not, has a row with `record_no` 0. That row has no cells, and is the only
     one that carries the file's `header`.
     """
-    places = F.transform(constant(list(FEED_COLUMNS), "array<string>"), lambda name: F.array_position("header", name) - 1)
+    names = constant(list(FEED_COLUMNS), "array<string>")
+    places = F.transform(names, lambda name: F.array_position("header", name) - 1)
 
     def pick(fields: Column, number: Column) -> Column:
         quoted = F.transform("_places", lambda place: F.get(fields, place))

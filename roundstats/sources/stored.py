@@ -100,7 +100,8 @@ class StoredTable:
         folders = [f"{_WRITE}=w{uuid.uuid4().hex}"]
         rows.write.partitionBy(*self.partition_by).parquet(self._folder / folders[0])
         for column in self.partition_by:
-            folders = [f"{up}/{name}" for up in folders for name in self._folder.names(up) if name.startswith(f"{column}=")]
+            children = ((parent, name) for parent in folders for name in self._folder.names(parent))
+            folders = [f"{parent}/{name}" for parent, name in children if name.startswith(f"{column}=")]
         return StagedWrite(rows.schema, folders)
 
     def publish(self, staged: StagedWrite, replacing: Sequence[Partition], batch: int | None = None) -> None:

@@ -29,7 +29,9 @@ _DAYS_PER_WEEK = 7
 _NOT_ENDED = 2**31 - 1
 
 
-def stream_market_latest(spark: SparkSession, data_dir: str, *, pace: Pace = Pace(), output: str | None = None) -> DataFrame:
+def stream_market_latest(
+    spark: SparkSession, data_dir: str, *, pace: Pace = Pace(), output: str | None = None
+) -> DataFrame:
     """Keep `market_latest` at every athlete's newest record. Late and repeated responses change nothing."""
     table = StoredTable(spark, f"{output_folder(spark, output)}/market_latest", ["bucket"])
 
@@ -39,7 +41,9 @@ def stream_market_latest(spark: SparkSession, data_dir: str, *, pace: Pace = Pac
     return _follow_market(spark, data_dir, list(MARKET_COLUMNS), upsert, table, pace).drop("bucket")
 
 
-def stream_market_daily(spark: SparkSession, data_dir: str, *, pace: Pace = Pace(), output: str | None = None) -> DataFrame:
+def stream_market_daily(
+    spark: SparkSession, data_dir: str, *, pace: Pace = Pace(), output: str | None = None
+) -> DataFrame:
     """Keep `market_daily`, the price figures per day and position, current, counting each response once.
 
     Figures are first kept per response. A copy has the time of its original, so however late it
@@ -50,14 +54,17 @@ def stream_market_daily(spark: SparkSession, data_dir: str, *, pace: Pace = Pace
     daily = StoredTable(spark, f"{folder}/market_daily", ["week"])
 
     def update(records: DataFrame, batch: int | None) -> None:
-        merge_into(per_payload, _payload_prices(records), lambda rows: rows.dropDuplicates(["payload_id", "posicao_id"]), batch)
+        figures = _payload_prices(records)
+        merge_into(per_payload, figures, lambda rows: rows.dropDuplicates(["payload_id", "posicao_id"]), batch)
         weeks = per_payload.last_written
         daily.replace(_daily_prices(per_payload.read(weeks)), weeks)
 
     return _follow_market(spark, data_dir, ["posicao_id", "preco_num"], update, daily, pace).drop("week")
 
 
-def stream_price_history(spark: SparkSession, data_dir: str, *, pace: Pace = Pace(), output: str | None = None) -> DataFrame:
+def stream_price_history(
+    spark: SparkSession, data_dir: str, *, pace: Pace = Pace(), output: str | None = None
+) -> DataFrame:
     """Keep `price_periods`, each athlete's market price as periods of validity, current.
 
     A late response can split a period anywhere, so the quotes themselves are kept, by week, and
@@ -100,7 +107,9 @@ def _week_of(column: str) -> Column:
     return F.floor(F.unix_date(F.col(column).cast("date")) / _DAYS_PER_WEEK).cast("int")
 
 
-def _repaired_periods(periods: StoredTable, quotes: StoredTable, arrived: DataFrame) -> tuple[DataFrame, list[Partition]]:
+def _repaired_periods(
+    periods: StoredTable, quotes: StoredTable, arrived: DataFrame
+) -> tuple[DataFrame, list[Partition]]:
     """The periods of the weeks that new quotes reopen, and the stored partitions that they replace."""
     running, reopened = None, []
     first_week = arrived.agg(F.min("week")).first()[0] if periods.exists else None

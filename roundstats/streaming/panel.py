@@ -30,7 +30,9 @@ _LATEST_VALUES = ("preco_num", "pontos_num", "entrou_em_campo")
 _TALLY_KEY = (*PLAYER, "clube_id", "is_current", "played")
 
 
-def stream_latest_rounds(spark: SparkSession, data_dir: str, *, pace: Pace = Pace(), output: str | None = None) -> DataFrame:
+def stream_latest_rounds(
+    spark: SparkSession, data_dir: str, *, pace: Pace = Pace(), output: str | None = None
+) -> DataFrame:
     """Keep `latest_rounds` at the last published version of each athlete's round, as repeats and corrections arrive.
 
     An older version that arrives late only adds to `n_deliveries`.
@@ -41,7 +43,8 @@ def stream_latest_rounds(spark: SparkSession, data_dir: str, *, pace: Pace = Pac
         return latest_lines(versions, versions.columns, n_deliveries=F.sum("n_deliveries"))
 
     lines = pace.read(spark, data_dir, "player_rounds").where(has_round_key())
-    deliveries = with_round_block(lines.select(*ROUND_KEY, *LINE_VERSION, *_LATEST_VALUES, F.lit(1).alias("n_deliveries")))
+    versions = lines.select(*ROUND_KEY, *LINE_VERSION, *_LATEST_VALUES)
+    deliveries = with_round_block(versions.withColumn("n_deliveries", F.lit(1)))
     stored = pace.run(deliveries, lambda rows, batch: merge_into(table, rows, keep_latest, batch), table)
     return stored.select(*ROUND_KEY, "row_id", "published_at", *_LATEST_VALUES, "n_deliveries")
 
@@ -73,7 +76,9 @@ def stream_value_ranking(
     return pace.run(in_seasons(pace.read(spark, data_dir, "player_rounds"), seasons), refresh, best)
 
 
-def stream_position_fits(spark: SparkSession, data_dir: str, *, pace: Pace = Pace(), output: str | None = None) -> DataFrame:
+def stream_position_fits(
+    spark: SparkSession, data_dir: str, *, pace: Pace = Pace(), output: str | None = None
+) -> DataFrame:
     """Keep `season_position_fits`, each season's and position's line of points on opening price, current.
 
     The state is a handful of moments for each of six positions per season.
@@ -82,7 +87,8 @@ def stream_position_fits(spark: SparkSession, data_dir: str, *, pace: Pace = Pac
     played = in_positions(played_rows(pace.read(spark, data_dir, "player_rounds")))
     points = played.withColumnsRenamed({"preco_inicial": "x", "pontos_num": "y"}).dropna(subset=["x", "y"])
     summed = points.groupBy("year", "posicao_id").agg(*moments.pair_moments())
-    fits = summed.select("year", "posicao_id", "n", moments.slope().alias("slope"), moments.intercept().alias("intercept"))
+    line = (moments.slope().alias("slope"), moments.intercept().alias("intercept"))
+    fits = summed.select("year", "posicao_id", "n", *line)
     return pace.run(fits, lambda rows, batch: table.replace(rows), table, output_mode="complete")
 
 

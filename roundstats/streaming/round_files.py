@@ -16,7 +16,12 @@ from roundstats.workspace import output_folder
 
 
 def stream_round_files(
-    spark: SparkSession, root: str, *, seasons: Sequence[int] = TRAINING_SEASONS, pace: Pace = Pace(), output: str | None = None
+    spark: SparkSession,
+    root: str,
+    *,
+    seasons: Sequence[int] = TRAINING_SEASONS,
+    pace: Pace = Pace(),
+    output: str | None = None,
 ) -> DataFrame:
     """Append round files to the stored raw panel as they land, and keep the `round_totals` up to date.
 

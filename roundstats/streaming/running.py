@@ -32,7 +32,9 @@ class Pace:
     def read(self, spark: SparkSession, data_dir: str, table: str) -> DataFrame:
         return stream_table(spark, data_dir, table, self.files_per_batch)
 
-    def run(self, stream: DataFrame, handle: BatchHandler, table: StoredTable, output_mode: str = "append") -> DataFrame:
+    def run(
+        self, stream: DataFrame, handle: BatchHandler, table: StoredTable, output_mode: str = "append"
+    ) -> DataFrame:
         """Pass each micro-batch to `handle`, which maintains `table`, and return the table at the end.
 
         Progress is saved beside the table. After a stop, the last batch may be passed again.

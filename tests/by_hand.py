@@ -39,7 +39,8 @@ def parse_file(content: bytes | None) -> ParsedFile:
     header, *records = csv.reader(texts)
     if any(len(record) > len(header) for record in records):
         return ParsedFile("too_many_fields")
-    return ParsedFile("loaded", [name.replace("atletas.", "") or f"Unnamed: {n}" for n, name in enumerate(header)], records)
+    names = [name.replace("atletas.", "") or f"Unnamed: {place}" for place, name in enumerate(header)]
+    return ParsedFile("loaded", names, records)
 
 
 def parsed_files(data_dir: str, pattern: str = ROUND_FILE) -> list[tuple[dict, int, ParsedFile]]:
@@ -93,9 +94,13 @@ def flat_records(data_dir: str) -> list[tuple[dict, dict]]:
                 members = {}
                 for name in (name for name in element if name != "gato_mestre"):
                     value = element[name]
-                    members |= {f"{name}_{k}": v for k, v in value.items()} if isinstance(value, dict) else {name: value}
+                    if isinstance(value, dict):
+                        members.update({f"{name}_{inner}": leaf for inner, leaf in value.items()})
+                    else:
+                        members[name] = value
                 key = {"payload_id": row["payload_id"], "record_no": number, "fetched_at": row["fetched_at"]}
-                records.append((key | {n: _typed_member(kind, members.get(n)) for n, kind in MARKET_COLUMNS.items()}, members))
+                typed = {name: _typed_member(kind, members.get(name)) for name, kind in MARKET_COLUMNS.items()}
+                records.append((key | typed, members))
     return sorted(records, key=lambda pair: (pair[0]["fetched_at"], pair[0]["payload_id"], pair[0]["record_no"]))
 
 

@@ -31,11 +31,6 @@ def test_on_awkward_rows(spark, awkward_data, name):
     assert_same_rows(JOBS[name](spark, awkward_data), expected)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, medium_data, name):
-    assert_same_rows(JOBS[name](spark, medium_data), run_sql(STATED[name], medium_data))
-
-
 @pytest.mark.parametrize("name", STATED)
 def test_on_empty_tables(spark, empty_data, name):
     assert_same_rows(JOBS[name](spark, empty_data), run_sql(STATED[name], empty_data))

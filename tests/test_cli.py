@@ -35,5 +35,7 @@ def test_a_job_that_stores_tables_needs_an_output_folder(small_data, capsys):
 
 
 def test_none_can_be_given_where_it_is_allowed():
-    arguments = cli.build_parser().parse_args(["resume_season_load", "in", "--output", "out", "--cutoffs", "2024-01-01", "none"])
+    arguments = cli.build_parser().parse_args(
+        ["resume_season_load", "in", "--output", "out", "--cutoffs", "2024-01-01", "none"]
+    )
     assert arguments.cutoffs == ["2024-01-01", None]

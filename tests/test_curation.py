@@ -17,7 +17,14 @@ from tests.support import rows_of, write_tables
 CANCELLING = {"apelido": "Gonçalo", "atleta_id": 4}
 PANEL = lines(
     {"apelido": "João Pedro"},
-    {"apelido": "João Pedro", "year": 2023, "posicao_id": "ata", "preco_num": 7.0, "variacao_num": -1.0, "pontos_num": -2.0},
+    {
+        "apelido": "João Pedro",
+        "year": 2023,
+        "posicao_id": "ata",
+        "preco_num": 7.0,
+        "variacao_num": -1.0,
+        "pontos_num": -2.0,
+    },
     {"apelido": "João Pedro", "year": 2023, "atleta_id": 2, "clube_id": 263, "posicao_id": "3", "pontos_num": 2.5},
     {"apelido": "João Pedro", "year": 2023, "clube_id": 999},
     {"apelido": "Joao Pedro", "year": 2023},
@@ -41,7 +48,9 @@ def data_dir(tmp_path_factory):
 
 def test_what_curation_keeps(spark, data_dir, tmp_path):
     curate_appearances(spark, data_dir, output=str(tmp_path))
-    kept = read_stored(spark, f"{tmp_path}/appearances").select("row_id", "apelido", "posicao_id", "preco_inicial", "benefit_ratio")
+    kept = read_stored(spark, f"{tmp_path}/appearances").select(
+        "row_id", "apelido", "posicao_id", "preco_inicial", "benefit_ratio"
+    )
     assert sorted(map(tuple, kept.collect())) == [
         (1, "joao_pedro", "ata", 10.0, 0.5),
         (2, "joao_pedro", "ata", 8.0, -0.25),
@@ -89,14 +98,20 @@ def test_the_ranking_puts_unknown_value_last_and_breaks_ties_by_name(spark, data
 
 
 def test_a_loaded_round_with_prefixed_names_can_be_curated(spark, data_dir):
-    loaded = read_panel(spark, data_dir).where("row_id = 5").select(*(F.col(n).alias(f"atletas.{n}") for n in FEED_COLUMNS))
+    loaded = read_panel(spark, data_dir).where("row_id = 5").select(
+        *(F.col(n).alias(f"atletas.{n}") for n in FEED_COLUMNS)
+    )
     [row] = rows_of(curate_round(as_current_round(loaded.withColumn("atletas.clube.nota", F.lit(1.5)), 2031)))
     assert (row["year"], row["apelido"], row["benefit_ratio"]) == (2031, "joao_pedro", 0.5)
 
 
 def test_rounds_are_stacked_by_name(spark):
     first, second = spark.sql("SELECT 1 AS a, 2 AS b"), spark.sql("SELECT 3 AS c, 4 AS a")
-    assert list(map(tuple, union_rounds([first, second, first]).collect())) == [(1, 2, None), (4, None, 3), (1, 2, None)]
+    assert list(map(tuple, union_rounds([first, second, first]).collect())) == [
+        (1, 2, None),
+        (4, None, 3),
+        (1, 2, None),
+    ]
 
 
 def test_a_free_player_can_be_given_infinite_value(spark):

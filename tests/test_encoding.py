@@ -35,11 +35,23 @@ def test_saved_categories_encode_a_round_without_the_panel(spark, awkward_data,
 
 
 def test_the_wide_table_puts_the_label_first_and_orders_clubs_by_number(spark, tmp_path):
-    panel = lines({"apelido": "João Pedro"}, {"apelido": "Ñico", "clube_id": 1371, "posicao_id": None, "pontos_num": 2.0})
+    panel = lines(
+        {"apelido": "João Pedro"}, {"apelido": "Ñico", "clube_id": 1371, "posicao_id": None, "pontos_num": 2.0}
+    )
     wide = features.encode_wide_table(spark, write_tables(tmp_path, player_rounds=panel))
-    indicators = ["apelido_joao_pedro", "apelido_nico", "clube_id_262", "clube_id_1371", "posicao_id_ata", "posicao_id_nan"]
+    indicators = [
+        "apelido_joao_pedro",
+        "apelido_nico",
+        "clube_id_262",
+        "clube_id_1371",
+        "posicao_id_ata",
+        "posicao_id_nan",
+    ]
     assert wide.columns == [LABEL, *NUMERIC_FEATURES, *indicators]
-    assert sorted(map(tuple, wide.collect())) == [(2, 1, 2, 5, 10, 0.2, 0, 1, 0, 1, 0, 1), (5, 1, 2, 5, 10, 0.5, 1, 0, 1, 0, 1, 0)]
+    assert sorted(map(tuple, wide.collect())) == [
+        (2, 1, 2, 5, 10, 0.2, 0, 1, 0, 1, 0, 1),
+        (5, 1, 2, 5, 10, 0.5, 1, 0, 1, 0, 1, 0),
+    ]
 
 
 @pytest.mark.parametrize("max_indicators", [500, 7])

@@ -8,7 +8,15 @@ from tests import by_hand
 from tests.made_up import payload
 from tests.support import assert_same_rows, rows_of, table_rows, write_tables
 
-KINDS = {type(None): "null", bool: "boolean", int: "number", float: "number", str: "string", list: "array", dict: "object"}
+KINDS = {
+    type(None): "null",
+    bool: "boolean",
+    int: "number",
+    float: "number",
+    str: "string",
+    list: "array",
+    dict: "object",
+}
 
 
 def finite(number):
@@ -167,6 +175,11 @@ def test_reconciliation_covers_the_shared_rounds(spark, data_dir):
     for key in (key for key in panel.keys() | feed.keys() if key[1] in shared):
         a, b = feed.get(key), panel.get(key)
         same = a == b or (None not in (a, b) and abs(a - b) <= 0.005)
-        status = "market_only" if key not in panel else "panel_only" if key not in feed else "match" if same else "differs"
-        expected.append({"atleta_id": key[0], "rodada_id": key[1], "market_price": a, "panel_price": b, "status": status})
+        if key in panel and key in feed:
+            status = "match" if same else "differs"
+        else:
+            status = "market_only" if key in feed else "panel_only"
+        expected.append(
+            {"atleta_id": key[0], "rodada_id": key[1], "market_price": a, "panel_price": b, "status": status}
+        )
     assert_same_rows(market.market_panel_reconcile(spark, data_dir), expected)

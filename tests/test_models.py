@@ -98,7 +98,8 @@ def test_fitting_without_usable_rows_says_so(planted):
 
 
 def test_training_from_round_files(spark, medium_data, tmp_path):
-    scores = training.train_points_model(spark, medium_data, output=f"{tmp_path}/out").toPandas().set_index("evaluation")
+    scores = training.train_points_model(spark, medium_data, output=f"{tmp_path}/out")
+    scores = scores.toPandas().set_index("evaluation")
     records = [record | {"row_id": n} for n, record in enumerate(by_hand.file_records(medium_data))]
     curated = appearances(write_tables(tmp_path / "panel", player_rounds=records))
     n_usable = len(curated.dropna(subset=[LABEL, *NUMERIC]))
@@ -197,7 +198,11 @@ def test_market_forecasts_follow_price(spark, medium_data):
 
 
 def test_effects_solve_the_ridge_equations(spark, data_dir):
-    rows = [row for row in run_sql(CURATE_APPEARANCES_SQL, data_dir) if None not in map(row.get, (LABEL, *CATEGORICAL_FEATURES))]
+    rows = [
+        row
+        for row in run_sql(CURATE_APPEARANCES_SQL, data_dir)
+        if None not in map(row.get, (LABEL, *CATEGORICAL_FEATURES))
+    ]
     terms = sorted({(name, str(row[name])) for row in rows for name in CATEGORICAL_FEATURES})
     place = {term: number for number, term in enumerate(terms)}
     design = np.zeros((len(rows), len(terms)))
@@ -206,7 +211,12 @@ def test_effects_solve_the_ridge_equations(spark, data_dir):
     points = np.array([row[LABEL] for row in rows])
     effects = np.linalg.solve(design.T @ design + 15 * np.eye(len(terms)), design.T @ (points - points.mean()))
     expected = [
-        {"column_name": name, "category": category, "n_rows": int(count), "adjusted_points": float(points.mean() + effect)}
+        {
+            "column_name": name,
+            "category": category,
+            "n_rows": int(count),
+            "adjusted_points": float(points.mean() + effect),
+        }
         for (name, category), count, effect in zip(terms, design.sum(axis=0), effects)
     ]
     assert_same_rows(training.category_point_effects(spark, data_dir), expected, tolerance=0.002)
@@ -214,5 +224,7 @@ def test_effects_solve_the_ridge_equations(spark, data_dir):
 
 @pytest.mark.parametrize(("predictions", "expected"), [((0.1, 0.1, 0.1), 1.0), ((0.1, 0.1, 0.2), 0.0)])
 def test_r2_of_a_constant_label(spark, predictions, expected):
-    rows = spark.createDataFrame([("7", 0.1, value) for value in predictions], f"posicao_id string, {LABEL} double, guess double")
+    rows = spark.createDataFrame(
+        [("7", 0.1, value) for value in predictions], f"posicao_id string, {LABEL} double, guess double"
+    )
     assert [(row["scope"], row["r2"]) for row in rows_of(errors_by_position(rows, "guess"))] == [("all", expected)]

@@ -12,7 +12,17 @@ from roundstats.sources.raw_panel import NoReadableFilesError, RawPanel
 from roundstats.sources.stored import read_stored
 from tests import by_hand, made_up
 from tests.made_up import HEADER, RECORD, round_file
-from tests.support import Interrupted, assert_same_rows, interrupted_at, rows_of, run_sql, sql_of, table_rows, write_tables, write_tree
+from tests.support import (
+    Interrupted,
+    assert_same_rows,
+    interrupted_at,
+    rows_of,
+    run_sql,
+    sql_of,
+    table_rows,
+    write_tables,
+    write_tree,
+)
 
 
 def as_panel(folder, records) -> str:
@@ -50,7 +60,9 @@ def test_real_folders_load_like_the_packed_tree(spark, tmp_path):
 
 
 def test_a_file_that_fails_while_being_read_is_reported(spark, tmp_path):
-    root = write_tree(tmp_path / "root", [round_file(f"data/2024/rodada-{n}.csv", f"{HEADER}\n{RECORD}") for n in (1, 2)])
+    root = write_tree(
+        tmp_path / "root", [round_file(f"data/2024/rodada-{n}.csv", f"{HEADER}\n{RECORD}") for n in (1, 2)]
+    )
     # A checksum file that is wrong on purpose, so that reading round 2 fails.
     (tmp_path / "root/data/2024/.rodada-2.csv.crc").write_bytes(b"crc\0" + (512).to_bytes(4) + bytes(4))
     loaded = rows_of(ingest.load_seasons(spark, root, output=f"{tmp_path}/out"))
@@ -168,7 +180,12 @@ def test_missing_rounds_tell_gaps_from_the_future(spark, data_dir):
     matches = (re.match(f"(.*){by_hand.ROUND_FILE}", row["file_path"]) for row in table_rows(data_dir, "round_files"))
     found = {(match[1], int(match[2]), int(match[3])) for match in matches if match}
     expected = [
-        {"root": root, "year": year, "round_no": number, "is_gap": any((root, year, n) in found for n in range(number, 39))}
+        {
+            "root": root,
+            "year": year,
+            "round_no": number,
+            "is_gap": any((root, year, n) in found for n in range(number, 39)),
+        }
         for root in {root for root, _, _ in found}
         for year in (2022, 2023, 2024)
         for number in range(1, 39)
@@ -192,7 +209,14 @@ def test_header_drift_counts_files_and_places(spark, data_dir):
 
 def test_extra_columns_keep_every_published_value(spark, data_dir):
     expected = [
-        {"file_path": row["file_path"], "record_no": number, "field_no": place, "year": year, "column_name": name, "value": text}
+        {
+            "file_path": row["file_path"],
+            "record_no": number,
+            "field_no": place,
+            "year": year,
+            "column_name": name,
+            "value": text,
+        }
         for row, year, parsed in by_hand.parsed_files(data_dir)
         for number, record in enumerate(parsed.records, 1)
         for place, (name, text) in enumerate(zip(parsed.header, record))
@@ -204,7 +228,13 @@ def test_extra_columns_keep_every_published_value(spark, data_dir):
 def test_quarantine_holds_the_cells_that_do_not_convert(spark, data_dir):
     expectation = {"bigint": "integer", "double": "number", "boolean": "flag"}
     expected = [
-        {"file_path": row["file_path"], "record_no": number, "column_name": name, "expected": expectation[kind], "raw_value": text}
+        {
+            "file_path": row["file_path"],
+            "record_no": number,
+            "column_name": name,
+            "expected": expectation[kind],
+            "raw_value": text,
+        }
         for row, _, parsed in by_hand.parsed_files(data_dir)
         for number, record in enumerate(parsed.records, 1)
         for name, kind in FEED_COLUMNS.items()

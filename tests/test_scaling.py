@@ -67,7 +67,9 @@ def test_top_k_is_cut_before_the_shuffle_or_else_numbered_in_slices(spark, skewe
 
 def test_the_ranking_reads_only_what_it_needs(spark, small_data):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        [scan] = [step for step in executed_plan(JOBS["value_ranking"](spark, small_data)).splitlines() if "FileScan" in step]
+        [scan] = [
+            step for step in executed_plan(JOBS["value_ranking"](spark, small_data)).splitlines() if "FileScan" in step
+        ]
     assert "In(year, [2023,2024])" in scan and "EqualTo(entrou_em_campo,true)" in scan
     assert not any(name in scan for name in ("published_at", "status_id", "jogos_num", "posicao_id"))
 

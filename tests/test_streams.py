@@ -11,7 +11,16 @@ from roundstats.sources.raw_panel import RawPanel
 from roundstats.sources.stored import read_stored
 from roundstats.streaming.running import Pace
 from tests import by_hand
-from tests.support import assert_same_rows, interrupted_at, rows_of, run_sql, sql_of, table_rows, write_tables, write_tree
+from tests.support import (
+    assert_same_rows,
+    interrupted_at,
+    rows_of,
+    run_sql,
+    sql_of,
+    table_rows,
+    write_tables,
+    write_tree,
+)
 
 
 def deliver_roughly(spark, tmp_path, job: str, data_dir: str, table: str, crash_at: int, **options):
@@ -63,20 +72,26 @@ def test_files_landing_in_real_folders_are_ingested(spark, awkward_data, tmp_pat
 def test_market_latest_keeps_the_newest_record(spark, data_dir, tmp_path):
     newest = deliver_roughly(spark, tmp_path, "stream_market_latest", data_dir, "market_payloads", crash_at=4)
     assert_same_rows(newest, by_hand.newest_records(data_dir))
-    unusable = {row["payload_id"] for row in table_rows(data_dir, "market_payloads") if by_hand.open_payload(row)[0] != "ok"}
+    unusable = {
+        row["payload_id"] for row in table_rows(data_dir, "market_payloads") if by_hand.open_payload(row)[0] != "ok"
+    }
     reported = rows_of(read_stored(spark, f"{tmp_path}/out/market_latest_rejected_payloads"))
     assert {row["payload_id"] for row in reported} == unusable
 
 
 def test_market_daily_counts_each_response_once(spark, data_dir, tmp_path):
-    days = by_hand.grouped(by_hand.market_records(data_dir), lambda r: (r["fetched_at"].date(), by_hand.label(r["posicao_id"])))
+    days = by_hand.grouped(
+        by_hand.market_records(data_dir), lambda r: (r["fetched_at"].date(), by_hand.label(r["posicao_id"]))
+    )
     expected = []
     for (day, position), records in days.items():
         prices = by_hand.filled(records, "preco_num")
         figures = (min(prices), sum(prices) / len(prices), max(prices)) if prices else (None, None, None)
         named = dict(zip(("min_price", "mean_price", "max_price"), figures))
         expected.append({"market_day": day, "posicao_id": position, "n_records": len(records), **named})
-    assert_same_rows(deliver_roughly(spark, tmp_path, "stream_market_daily", data_dir, "market_payloads", crash_at=6), expected)
+    assert_same_rows(
+        deliver_roughly(spark, tmp_path, "stream_market_daily", data_dir, "market_payloads", crash_at=6), expected
+    )
 
 
 def periods_by_hand(data_dir):
@@ -117,7 +132,9 @@ def test_price_history_leaves_settled_weeks_alone(spark, data_dir, tmp_path):
 
 
 def test_lines_are_scored_as_in_a_batch(spark, awkward_data, saved_model, tmp_path):
-    streamed = deliver_roughly(spark, tmp_path, "stream_score_round", awkward_data, "current_round", 2, model=saved_model)
+    streamed = deliver_roughly(
+        spark, tmp_path, "stream_score_round", awkward_data, "current_round", 2, model=saved_model
+    )
     streamed = rows_of(streamed)
     played = [row["row_id"] for row in table_rows(awkward_data, "current_round") if row["entrou_em_campo"]]
     assert sorted(row["row_id"] for row in streamed) == sorted(played)

@@ -23,6 +23,10 @@ def test_merging_twice_changes_no_value_and_unkeyed_lines_are_set_aside(spark, a
     once, twice = (upsert_current_round(spark, awkward_data, output=str(tmp_path)).drop("action") for _ in range(2))
     assert_same_rows(twice, rows_of(once))
     for source, quarantine in (("player_rounds", "unkeyed_panel_lines"), ("current_round", "unkeyed_round_lines")):
-        unkeyed = [row["row_id"] for row in table_rows(awkward_data, source) if None in (row["rodada_id"], row["atleta_id"])]
+        unkeyed = [
+            row["row_id"] for row in table_rows(awkward_data, source) if None in (row["rodada_id"], row["atleta_id"])
+        ]
         assert unkeyed
-        assert sorted(row["row_id"] for row in rows_of(read_stored(spark, f"{tmp_path}/{quarantine}"))) == sorted(unkeyed)
+        assert sorted(row["row_id"] for row in rows_of(read_stored(spark, f"{tmp_path}/{quarantine}"))) == sorted(
+            unkeyed
+        )
