@@ -15,7 +15,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roundstats.ml.encoding import CATEGORICAL_FEATURES, category_of
+from roundstats.ml.encoding import CATEGORICAL_FEATURES, LABEL, category_of
 from roundstats.operators.joins import Lookup, join_lookup
 from roundstats.workspace import materialize_with
 
@@ -27,16 +27,15 @@ _MAX_STEPS = 500
 _VECTORS = ("effect", "residual", "direction", "image")
 
 
-def additive_effects(totals: DataFrame, penalty: float = RIDGE_PENALTY, tolerance: float = TOLERANCE) -> DataFrame:
+def additive_effects(rows: DataFrame, penalty: float = RIDGE_PENALTY, tolerance: float = TOLERANCE) -> DataFrame:
     """One row per category with `n_rows` and `adjusted_points`, the overall mean plus its effect.
 
-    `totals` has the three categorical columns, without nulls, and the `n_rows` and `points` that
-    each of its rows stands for. The penalty acts like that many extra appearances at the mean.
-    Every effect is within `tolerance` of the exact one.
+    Only rows with points and all three categories count. The penalty acts like that many extra
+    appearances at the mean. Every effect is within `tolerance` of the exact one.
     """
     if penalty <= 0:
         raise ValueError("The effects are unique only with a positive penalty")
-    meetings, overall = materialize_with(_meetings(totals), mean=F.try_divide(F.sum("points"), F.sum("n_rows")))
+    meetings, overall = materialize_with(_meetings(rows), mean=F.try_divide(F.sum("points"), F.sum("n_rows")))
     mean = overall["mean"] or 0.0
     is_diagonal = F.col("term") == F.col("other")
     matrix = meetings.select("term", "other", (F.col("n_rows") + is_diagonal.cast("int") * penalty).alias("entry"))
@@ -51,8 +50,10 @@ def additive_effects(totals: DataFrame, penalty: float = RIDGE_PENALTY, toleranc
     )
 
 
-def _meetings(totals: DataFrame) -> DataFrame:
+def _meetings(rows: DataFrame) -> DataFrame:
     """`n_rows` and `points` for each `term` and `other` that share rows; a term is '<column>:<category>'."""
+    complete = rows.dropna(subset=[LABEL, *CATEGORICAL_FEATURES])
+    totals = complete.groupBy(*CATEGORICAL_FEATURES).agg(F.count("*").alias("n_rows"), F.sum(LABEL).alias("points"))
     terms = [F.concat(F.lit(f"{name}:"), category_of(name)) for name in CATEGORICAL_FEATURES]
     pairs = F.array(*(F.struct(a.alias("term"), b.alias("other")) for a, b in itertools.product(terms, repeat=2)))
     stacked = totals.select(F.inline(pairs), "n_rows", "points")

@@ -41,24 +41,24 @@ def feature_name(column_name: Column, category: Column) -> Column:
     return F.concat_ws("_", column_name, F.coalesce(category, F.lit(NULL_CATEGORY_NAME)))
 
 
-def count_categories(rows: DataFrame, weight: Column | None = None) -> DataFrame:
-    """`n_rows` per `column_name` and `category`. `weight` is the number of lines that a row stands for."""
+def count_categories(rows: DataFrame) -> DataFrame:
+    """`n_rows` per `column_name` and `category`."""
     pairs = (
         F.struct(F.lit(name).alias("column_name"), category_of(name).alias("category")) for name in CATEGORICAL_FEATURES
     )
-    stacked = rows.select(F.inline(F.array(*pairs)), (F.lit(1) if weight is None else weight).alias("weight"))
-    return stacked.groupBy("column_name", "category").agg(F.sum("weight").alias("n_rows"))
+    stacked = rows.select(F.inline(F.array(*pairs)))
+    return stacked.groupBy("column_name", "category").agg(F.count("*").alias("n_rows"))
 
 
-def place_categories(counts: DataFrame) -> DataFrame:
-    """Give each counted category its `feature_index` and `feature_name`."""
+def learn_categories(rows: DataFrame) -> DataFrame:
+    """The categories of some rows, each with its `feature_index`, `feature_name` and `n_rows`."""
     column, category = F.col("column_name"), F.col("category")
     order = [
         F.array_position(F.lit(list(CATEGORICAL_FEATURES)), column),
         F.when(column == "clube_id", category.cast("bigint")).asc_nulls_last(),
         category.asc_nulls_last(),
     ]
-    placed = number_rows(counts, order, "feature_index", first=len(NUMERIC_FEATURES))
+    placed = number_rows(count_categories(rows), order, "feature_index", first=len(NUMERIC_FEATURES))
     named = placed.withColumn("feature_name", feature_name(column, category))
     named = named.withColumn("feature_index", F.col("feature_index").cast("int"))
     return named.select(*VOCABULARY_COLUMNS)
@@ -72,7 +72,7 @@ class Vocabulary:
 
     @classmethod
     def of(cls, categories: DataFrame) -> "Vocabulary":
-        """Use a table made by `place_categories`."""
+        """Use a table made by `learn_categories`."""
         places = categories.select("column_name", "category", "feature_index")
         return cls(Lookup.by_kind(places, "column_name", CATEGORICAL_FEATURES))
 
@@ -82,11 +82,12 @@ class Vocabulary:
 
     def locate(self, rows: DataFrame) -> DataFrame:
         """Add the places of a row's three indicators, null for an unseen category, and `n_unseen`."""
+        located, types = rows, dict(rows.dtypes)
         for column, place in PLACE_COLUMNS.items():
-            block = self.blocks[column].select("category", F.col("feature_index").alias(place))
-            rows = join_lookup(rows.withColumn("category", category_of(column)), block, ["category"], "left")
-        unseen = sum(F.col(place).isNull().cast("int") for place in PLACE_COLUMNS.values())
-        return rows.drop("category").withColumn("n_unseen", unseen)
+            value = F.col("category").cast(types[column]).alias(column)
+            block = self.blocks[column].select(value, F.col("feature_index").alias(place))
+            located = join_lookup(located, block, [column], "left", skewed_like=rows)
+        return located.withColumn("n_unseen", sum(F.isnull(place).cast("int") for place in PLACE_COLUMNS.values()))
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Like `locate`, and add the vector's `width`, its non-zero `places` and their `entries`.
@@ -120,13 +121,14 @@ def all_filled(columns: Sequence[str]) -> Column:
     return functools.reduce(operator.and_, (F.col(name).isNotNull() for name in columns))
 
 
-def wide_table(appearances: DataFrame, categories: DataFrame, max_indicators: int = MAX_WIDE_INDICATORS) -> DataFrame:
+def wide_table(appearances: DataFrame, max_indicators: int = MAX_WIDE_INDICATORS) -> DataFrame:
     """The label, the numeric features and one named 0/1 column per category, in vocabulary order.
 
     A table cannot have a column for each of millions of nicknames. If there are more than
     `max_indicators` categories, the most frequent get the columns, and the last column,
     `other_indicators`, names the row's remaining ones. No indicator is lost.
     """
+    categories = learn_categories(appearances)
     frequent = categories.orderBy(F.col("n_rows").desc(), "feature_index").limit(max_indicators + 1).collect()
     chosen = sorted(frequent[:max_indicators], key=lambda entry: entry.feature_index)
     slots, indicators, others = {}, [], []

@@ -122,7 +122,7 @@ class PointsForest:
     def fit(
         cls, rows: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES, settings: ForestSettings = ForestSettings()
     ) -> "PointsForest":
-        """Fit on the usable ones among `rows`, which are read three times and so should be checkpointed."""
+        """Fit on the usable ones among `rows`, which are read three times and so should be cheap to read."""
         return TrainingSet(rows, numeric, settings).fit()
 
     @property

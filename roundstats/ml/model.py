@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roundstats.concurrency import side_by_side
-from roundstats.ml.encoding import Vocabulary, count_categories, place_categories
+from roundstats.ml.encoding import Vocabulary, learn_categories
 from roundstats.ml.forest import ForestSettings, PointsForest, TrainingSummary
 from roundstats.ml.splitting import training_rows
 from roundstats.sources.folders import Folder, Versions
@@ -32,7 +32,7 @@ class PointsModel:
         """Learn the categories of all the split `examples`, and the forest from their training rows."""
         steps = (
             lambda: PointsForest.fit(training_rows(examples), settings=settings),
-            lambda: place_categories(count_categories(examples)),
+            lambda: learn_categories(examples),
         )
         return cls(*side_by_side(examples.sparkSession, lambda step: step(), steps))
 

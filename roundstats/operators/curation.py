@@ -69,10 +69,14 @@ class Curation:
         require_columns(panel.columns, ["year", *FEED_COLUMNS], "the panel")
         self._panel = panel if seasons is None else in_seasons(panel, seasons)
         self._current = CurrentKeys.of(in_seasons(self._panel, [current_season]))
-        self._candidates = self._current.at_current_club(played_rows(self._panel))
+        self._played = played_rows(self._panel)
+        self._candidates = self._current.at_current_club(self._played)
 
     def players(self, *by: Column | str, **measures: Column) -> DataFrame:
-        """Aggregate per spelling, athlete and `by` before the last rule, whose verdict is `zero_mean`."""
+        """Aggregate per spelling, athlete and `by` before the last rule, whose verdict is `zero_mean`.
+
+        A player's totals meet in one task, so `by` must have few values, as position and round do.
+        """
         named = [value.alias(name) for name, value in measures.items()]
         totals = self._candidates.groupBy(*PLAYER, *by).agg(media_sum().alias("media_sum"), *named)
         return self._current.judge_players(totals)
@@ -88,8 +92,8 @@ class Curation:
         """
         players = self.totals() if players is None else players
         added = [name for name in players.columns if name not in ("spelling", *PLAYER)]
-        lines = self._candidates.withColumnRenamed("apelido", "spelling")
-        kept = join_lookup(lines, Lookup.of(players), ["spelling", "atleta_id"])
+        lines, played = (rows.withColumnRenamed("apelido", "spelling") for rows in (self._candidates, self._played))
+        kept = join_lookup(lines, Lookup.of(players), ["spelling", "atleta_id"], skewed_like=played)
         return kept.select(*row_key(kept), "year", *CURATED_COLUMNS, *added)
 
     def verdicts(self) -> DataFrame:
@@ -102,7 +106,7 @@ class Curation:
             (self._current.nicknames, ["apelido"], "_nickname"),
             (Lookup.of(excluded), PLAYER, "_excluded"),
         ):
-            rows = join_lookup(rows, lookup.select(*on, found.alias(flag)), on, "left")
+            rows = join_lookup(rows, lookup.select(*on, found.alias(flag)), on, "left", self._panel)
         applies = {
             "club_not_current": F.col("_club").isNull(),
             "player_not_current": F.col("_nickname").isNull(),

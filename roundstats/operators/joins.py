@@ -65,16 +65,19 @@ class Lookup:
         return self.n_bytes <= int(limit)
 
 
-def join_lookup(rows: DataFrame, lookup: Lookup, on: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: Lookup, on: Sequence[str], how: str = "inner", skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Join `rows` to `lookup` on columns of the same names, with null matching null.
 
     `how` is inner, left, left_semi or left_anti. The result has the columns of `rows`, and for
-    the first two also the lookup's other columns.
+    the first two also the lookup's other columns. If `rows` come out of other joins, `skewed_like`
+    should be what went into those, so that finding the hot keys does not run them a second time.
     """
     side, keys = lookup.rows, list(on)
     broadcast = lookup.fits_broadcast
     if not broadcast:
-        rows, side = _salt_hot_keys(rows, side, keys)
+        rows, side = _salt_hot_keys(rows, side, keys, rows if skewed_like is None else skewed_like)
         keys.append("_salt")
     renamed = {key: f"_lookup_{key}" for key in keys}
     side = side.withColumnsRenamed(renamed)
@@ -88,7 +91,9 @@ def _row_bytes(rows: DataFrame) -> Column:
     return sum(texts, F.lit(_HASH_ENTRY_BYTES + 8 * len(rows.columns)).cast("bigint"))
 
 
-def _salt_hot_keys(rows: DataFrame, side: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+def _salt_hot_keys(
+    rows: DataFrame, side: DataFrame, keys: list[str], counted: DataFrame
+) -> tuple[DataFrame, DataFrame]:
     """Add `_salt` to both sides so that no join key has much more than one task's share of rows.
 
     Keys are counted in a fixed number of hash buckets, which bounds what is collected. Only the
@@ -97,7 +102,7 @@ def _salt_hot_keys(rows: DataFrame, side: DataFrame, keys: list[str]) -> tuple[D
     last digit when it is computed again.
     """
     bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
-    counts = dict(rows.groupBy(bucket).count().collect())
+    counts = dict(counted.groupBy(bucket).count().collect())
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Salted pieces land on tasks at random, so they are cut well below a task's share.
     piece = max(1, sum(counts.values()) // min(4 * tasks, _KEY_BUCKETS // 4))

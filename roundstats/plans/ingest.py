@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from roundstats.operators import file_checks
 from roundstats.operators.curation import curate_round
 from roundstats.schema import CURRENT_ROUND, CURRENT_SEASON, TRAINING_SEASONS
-from roundstats.sources.file_tree import open_tree, round_file_pattern, season_folder_pattern
+from roundstats.sources.file_tree import named_files_pattern, open_tree, round_file_pattern, season_folder_pattern
 from roundstats.sources.raw_panel import RawPanel
 from roundstats.sources.stored import store
 from roundstats.workspace import output_folder
@@ -76,11 +76,16 @@ def prepare_current_round(
     *,
     season: int = CURRENT_SEASON,
     round_no: int = CURRENT_ROUND,
+    files: Sequence[str] | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """Read only the files of one round, and curate its records on their own for scoring."""
+    """Read only the files of one round, and curate its records on their own for scoring.
+
+    By default these are each league's file for the round. `files` names others, by their paths from `root`.
+    """
+    pattern = named_files_pattern(files) if files else round_file_pattern([season], [round_no])
     lines = RawPanel(spark, output_folder(spark, output), "round_lines")
-    lines.load(open_tree(spark, root, round_file_pattern([season], [round_no])), seasons=None)
+    lines.load(open_tree(spark, root, pattern, season), seasons=None)
     lines.require_feed_columns([season])
     return curate_round(lines.records())
 

@@ -11,7 +11,7 @@ from roundstats.operators.panel import as_current_round
 from roundstats.sources.file_tree import open_tree, round_file_pattern
 from roundstats.sources.raw_panel import RawPanel
 from roundstats.sources.tables import read_panel, read_table
-from roundstats.workspace import materialize
+from roundstats.workspace import stage
 
 
 def read_curation(spark: SparkSession, data_dir: str, seasons: Sequence[int]) -> Curation:
@@ -24,8 +24,8 @@ def read_appearances(spark: SparkSession, data_dir: str, seasons: Sequence[int])
 
 
 def read_examples(spark: SparkSession, data_dir: str, seasons: Sequence[int]) -> DataFrame:
-    """The appearances with their `split` and `fold`, checkpointed for the many passes of a fit."""
-    return materialize(assign_split(read_appearances(spark, data_dir, seasons)))
+    """The appearances with their `split` and `fold`, computed once for the many passes of a fit."""
+    return stage(assign_split(read_appearances(spark, data_dir, seasons)))
 
 
 def read_round_appearances(spark: SparkSession, data_dir: str, season: int) -> DataFrame:

@@ -14,7 +14,7 @@ from roundstats.plans.inputs import ensure_model, read_appearances, read_round_a
 from roundstats.schema import TRAINING_SEASONS
 from roundstats.sources.market import current_market, read_payloads
 from roundstats.sources.stored import store
-from roundstats.workspace import materialize, output_folder
+from roundstats.workspace import output_folder, stage
 
 
 def score_current_round(
@@ -49,7 +49,7 @@ def score_market(
 
     An athlete's newest record gives the round that follows and, as its opening price, today's price.
     """
-    forest = PointsForest.fit(materialize(read_appearances(spark, data_dir, seasons)), PRE_ROUND_FEATURES, settings)
+    forest = PointsForest.fit(stage(read_appearances(spark, data_dir, seasons)), PRE_ROUND_FEATURES, settings)
     needed = ["apelido", "clube_id", "posicao_id", "rodada_id", "preco_num"]
     on_offer = current_market(read_payloads(spark, data_dir), needed)
     upcoming = with_position_label(on_offer).withColumns(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roundstats.functions.literals import constant, constant_table
 from roundstats.ml import effects, evaluation
-from roundstats.ml.encoding import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, count_categories, place_categories
+from roundstats.ml.encoding import LABEL, NUMERIC_FEATURES, count_categories, learn_categories
 from roundstats.ml.forest import (
     FORECAST_SETTINGS,
     PRE_ROUND_FEATURES,
@@ -27,10 +27,10 @@ from roundstats.ml.forest import (
 from roundstats.ml.model import PointsModel
 from roundstats.ml.splitting import assign_split, held_out_rows, training_rows
 from roundstats.operators.curation import curate
-from roundstats.plans.inputs import load_checked_seasons, read_appearances, read_curation, read_examples
+from roundstats.plans.inputs import load_checked_seasons, read_appearances, read_examples
 from roundstats.schema import TRAINING_SEASONS
 from roundstats.sources.stored import store
-from roundstats.workspace import materialize, materialize_with, output_folder
+from roundstats.workspace import output_folder, stage
 
 COMPARED_DEPTHS = (3, 6, 9)
 # Depths rank the same with few trees as with many.
@@ -52,11 +52,11 @@ def train_points_model(
     """
     folder = output_folder(spark, output)
     appearances = curate(load_checked_seasons(spark, root, seasons, folder), seasons, max(seasons))
-    examples, counts = materialize_with(
-        assign_split(appearances), n_usable=F.count(F.when(is_usable(), 1)), n_unusable=F.count(F.when(~is_usable(), 1))
-    )
+    examples = stage(assign_split(appearances))
+    counts = examples.agg(F.count_if(is_usable()).alias("n_usable"), F.count_if(~is_usable()).alias("n_unusable"))
+    counts = counts.first().asDict()
     training = TrainingSet(training_rows(examples), settings=settings)
-    model = PointsModel(training.fit(), place_categories(count_categories(examples)))
+    model = PointsModel(training.fit(), learn_categories(examples))
     scores = {"holdout": evaluation.score_forest(model.forest, held_out_rows(examples))}
     folds = evaluation.cross_validate(training, training_rows(examples), [settings.max_depth])
     scores.update({f"fold_{fold}": score for (_, fold), score in folds.items()})
@@ -136,7 +136,7 @@ def forecast_current_season(
 
     `baseline` is the mean training label. Without training rows there is no forecast.
     """
-    rows = materialize(read_appearances(spark, data_dir, seasons).where(is_usable(PRE_ROUND_FEATURES)))
+    rows = stage(read_appearances(spark, data_dir, seasons).where(is_usable(PRE_ROUND_FEATURES)))
     is_current = F.col("year") == max(seasons)
     try:
         forest = PointsForest.fit(rows.where(~is_current), PRE_ROUND_FEATURES, settings)
@@ -154,6 +154,4 @@ def category_point_effects(
     penalty: float = effects.RIDGE_PENALTY,
 ) -> DataFrame:
     """Separate a player's own effect on points from those of club and position, by one additive fit."""
-    curation = read_curation(spark, data_dir, seasons)
-    totals = curation.totals("clube_id", "posicao_id", n_rows=F.count(LABEL), points=F.sum(LABEL))
-    return effects.additive_effects(totals.dropna(subset=[*CATEGORICAL_FEATURES, "points"]), penalty)
+    return effects.additive_effects(read_appearances(spark, data_dir, seasons), penalty)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from roundstats.schema import ROUNDS_PER_SEASON
 from roundstats.sources.folders import Folder
-from roundstats.sources.tables import arriving_files, read_table, spread, stream_table
+from roundstats.sources.tables import arriving_files, has_table, modification_time, read_table, spread, stream_table
 from roundstats.workspace import materialize
 
 PACKED_TREE = "round_files"
@@ -35,10 +35,15 @@ def season_folder_pattern(seasons: Iterable[int] | None = None) -> str:
     return rf"/data/({'[0-9]{4}' if seasons is None else _one_of(seasons)})/[^/]+\z"
 
 
-def open_tree(spark: SparkSession, root: str, pattern: str = ANY_FILE) -> "FileTree":
-    """The files under `root` whose path matches `pattern`."""
-    kind = PackedTree if Folder(spark, root).contains(f"{PACKED_TREE}.parquet") else FolderTree
-    return kind(spark, root, pattern)
+def named_files_pattern(paths: Iterable[str]) -> str:
+    """Match exactly the given paths from the root."""
+    return rf"^(?:\./)?(?:{'|'.join(re.escape(path.removeprefix('./')) for path in paths)})\z"
+
+
+def open_tree(spark: SparkSession, root: str, pattern: str = ANY_FILE, season: int | None = None) -> "FileTree":
+    """The files under `root` whose path matches `pattern`. A file's season is that of its folder, unless given."""
+    kind = PackedTree if has_table(spark, root, PACKED_TREE) else FolderTree
+    return kind(spark, root, pattern, season)
 
 
 @dataclass
@@ -46,6 +51,7 @@ class FileTree(ABC):
     spark: SparkSession
     root: str
     pattern: str
+    season: int | None
 
     @abstractmethod
     def paths(self) -> DataFrame:
@@ -67,7 +73,8 @@ class FileTree(ABC):
         return report
 
     def _select(self, files: DataFrame) -> DataFrame:
-        season = F.regexp_extract("file_path", season_folder_pattern(), 1).try_cast("int")
+        of_folder = F.regexp_extract("file_path", season_folder_pattern(), 1).try_cast("int")
+        season = of_folder if self.season is None else F.lit(self.season)
         return files.where(F.col("file_path").rlike(self.pattern)).withColumn("year", season)
 
 
@@ -78,7 +85,7 @@ class PackedTree(FileTree):
         return self._select(read_table(self.spark, self.root, PACKED_TREE).select("file_path"))
 
     def files(self) -> DataFrame:
-        return spread(self._select(read_table(self.spark, self.root, PACKED_TREE)), "file_path")
+        return spread(self._select(read_table(self.spark, self.root, PACKED_TREE)))
 
     def stream(self, files_per_batch: int) -> DataFrame:
         return self._select(stream_table(self.spark, self.root, PACKED_TREE, files_per_batch))
@@ -121,8 +128,8 @@ class FolderTree(FileTree):
     def _as_files(self, scan: DataFrame) -> DataFrame:
         # A filter on _metadata prunes the listing, so files of other seasons are never opened.
         path = self._relative(F.col("_metadata.file_path"))
-        landed_at = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
-        return self._select(scan.select(path, landed_at.alias("landed_at"), F.col("content").alias("file_bytes")))
+        landed_at = modification_time().alias("landed_at")
+        return self._select(scan.select(path, landed_at, F.col("content").alias("file_bytes")))
 
     def _relative(self, uri: Column) -> Column:
         """Turn a file's URI into its `file_path` from the root; a root's own `data` folder becomes `./data`."""

@@ -32,7 +32,7 @@ from pyspark.sql.types import StructType
 
 from roundstats.operators.ordering import latest
 from roundstats.schema import MARKET_COLUMNS
-from roundstats.sources.tables import read_table, spread
+from roundstats.sources.tables import has_table, modification_time, read_table, spread
 
 # The decoder travels with its tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -51,8 +51,22 @@ _PAYLOADS_PER_BATCH = 256
 
 
 def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored responses, copies included."""
-    return spread(read_table(spark, data_dir, "market_payloads"), "payload_id")
+    """The stored responses, copies included.
+
+    If the folder has no table of them, each JSON file below it is taken for a successful response
+    that was fetched when the file was written.
+    """
+    if has_table(spark, data_dir, "market_payloads"):
+        return spread(read_table(spark, data_dir, "market_payloads"))
+    files = spark.read.load(data_dir, "binaryFile", pathGlobFilter="*.json", recursiveFileLookup=True)
+    if files.select("path").isEmpty():
+        raise FileNotFoundError(f"{data_dir} has neither a table market_payloads nor any JSON file")
+    return files.select(
+        F.xxhash64("path").alias("payload_id"),
+        modification_time().alias("fetched_at"),
+        F.lit(200).alias("http_status"),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
+    )
 
 
 def distinct_payloads(payloads: DataFrame) -> DataFrame:

@@ -1,15 +1,21 @@
 """The input tables of a data folder, each a Parquet file or folder named `<table>.parquet`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from roundstats.schema import TABLE_SCHEMAS
+from roundstats.sources.folders import Folder
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return Folder(spark, data_dir).contains(f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with the schema that it was written with, so that a missing column is an error."""
     return spark.read.parquet(table_path(data_dir, name))
@@ -31,10 +37,15 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return arriving_files(spark, TABLE_SCHEMAS[name], files_per_batch).parquet(table_path(data_dir, f"{{{name}}}"))
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def modification_time() -> Column:
+    """When a file of the `binaryFile` source was written, in UTC without a zone like the tables' times."""
+    return F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
+
+
+def spread(rows: DataFrame) -> DataFrame:
     """Give every core some rows of a scan that is costly per row but has few splits.
 
     A large input has enough splits already and is left where it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows

@@ -92,7 +92,7 @@ def _follow_market(
     rejected = StoredTable(spark, f"{table.path}_rejected_payloads")
 
     def decode(payloads: DataFrame, batch: int | None) -> None:
-        decoded = decode_payloads(distinct_payloads(spread(payloads, "payload_id")), columns).persist()
+        decoded = decode_payloads(distinct_payloads(spread(payloads)), columns).persist()
         try:
             if not rejected.has_batch(batch):
                 rejected.append(rejected_payloads(decoded), batch)

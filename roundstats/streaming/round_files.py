@@ -33,7 +33,7 @@ def stream_round_files(
 
     def ingest(files: DataFrame, batch: int | None) -> None:
         if not panel.table.has_batch(batch):
-            panel.add_new(spread(files, "file_path"), batch)
+            panel.add_new(spread(files), batch)
         panel.report_skipped()
         # A file belongs to exactly one batch, so even the counts of distinct files add up.
         merge_into(totals, _round_totals(panel.newest_records()), add_up("year", "rodada_id"), batch)

@@ -1,6 +1,8 @@
 import json
 import math
 
+import pytest
+
 from roundstats.plans import market
 from roundstats.schema import MARKET_COLUMNS
 from roundstats.sources.stored import read_stored
@@ -33,6 +35,15 @@ def test_load_market_stores_records_and_reports_rejects(spark, data_dir, tmp_pat
     assert_same_rows(read_stored(spark, f"{tmp_path}/rejected_payloads"), list(rejected.values()))
 
 
+def test_responses_saved_as_json_files_load_too(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        market.load_market(spark, str(tmp_path))
+    (tmp_path / "mercado.json").write_text('{\n "atletas": [{"atleta_id": 1, "apelido": "Zé", "clube": {"id": 2}}]\n}')
+    (tmp_path / "cortado.json").write_text('{"atletas": [')
+    [row] = rows_of(market.load_market(spark, str(tmp_path)))
+    assert (row["atleta_id"], row["apelido"], row["clube_id"]) == (1, "Zé", 2)
+
+
 def test_the_later_of_two_colliding_members_wins(spark, tmp_path):
     records = {
         '{"clube": {"id": 1}, "clube_id": 2}': 2,

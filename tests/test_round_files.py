@@ -137,6 +137,12 @@ def test_prepare_current_round_curates_that_round_alone(spark, data_dir, tmp_pat
     assert_same_rows(ingest.prepare_current_round(spark, data_dir), expected)
 
 
+def test_a_round_can_be_prepared_from_a_loose_file(spark, tmp_path):
+    root = write_tree(tmp_path, [round_file(name, f"{HEADER}\n{RECORD}") for name in ("nova (1).csv", "outra.csv")])
+    [row] = rows_of(ingest.prepare_current_round(spark, root, season=2025, files=["nova (1).csv"]))
+    assert (row["file_path"], row["year"], row["apelido"], row["benefit_ratio"]) == ("nova (1).csv", 2025, "ze", 0.5)
+
+
 def test_explore_seasons_stores_each_report_and_lists_all_figures(spark, data_dir, tmp_path):
     panel = as_panel(tmp_path / "panel", by_hand.file_records(data_dir))
     figures = explore_seasons(spark, data_dir, output=f"{tmp_path}/out")
