@@ -18,6 +18,8 @@ _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 # A quote counts only at the start of a field. One that never closes takes the rest of the line.
 _FIELD_AND_COMMA = rf'(?s)((?:{_QUOTED}|".*(?=,))?[^,]*+),'
+# Quoted text up to a doubled quote, or up to the closing one, after which anything is plain text.
+_UP_TO_A_QUOTE = r'(?s)(?:^"|\G)([^"]*+)"("|.*)'
 _DECIMAL_NUMBER = r"^\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+$"
 
 
@@ -41,7 +43,7 @@ def ends_inside_quote(fields: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """A field's text without its enclosing quotes, and with doubled quotes made single."""
-    return F.when(field.startswith('"'), F.regexp_replace(field, '^"|"("?)', "$1")).otherwise(field)
+    return F.when(field.startswith('"'), F.regexp_replace(field, _UP_TO_A_QUOTE, "$1$2")).otherwise(field)
 
 
 def unless_null_marker(text: Column) -> Column:

@@ -40,6 +40,8 @@ from roundstats.workspace import stage
 # round. A model on NUMERIC_FEATURES explains a round; only one on these can forecast it.
 PRE_ROUND_FEATURES = ("rodada_id", "preco_inicial")
 
+LEAST_LEAF_SHARE = 1e-4
+
 # A tree's sample may hold a category this many standard deviations more often than expected.
 _SAMPLING_DEVIATIONS = 4
 # Below this product of rows and trees, a grove spends more time on scheduling than on splits.
@@ -63,6 +65,10 @@ class ForestSettings:
     max_groves: int = 25
     seed: int = SEED
 
+    def __post_init__(self):
+        if self.min_leaf_share < LEAST_LEAF_SHARE:
+            raise ValueError(f"min_leaf_share must be at least {LEAST_LEAF_SHARE}: it bounds the vector's width")
+
     def grove_sizes(self, n_rows: int) -> list[int]:
         """The number of trees in each grove."""
         worthwhile = math.isqrt(n_rows * self.trees // _LEAST_GROVE_WORK)
@@ -166,8 +172,8 @@ class TrainingSet:
         dealt = rows.withColumn("grove", part % len(self._sizes)).repartitionById(n_parts, part)
         # MLlib draws its bootstrap by position, so a fixed order makes a fit repeatable.
         ordered = dealt.sortWithinPartitions("grove", *key).withColumn("features", self.summary.vector())
-        vectors = ordered.select("grove", LABEL, "features", *({"fold"} & set(rows.columns)))
-        self._vectors = stage(vectors, partition_by="grove")
+        fold = ["fold"] if "fold" in rows.columns else []
+        self._vectors = stage(ordered.select("grove", LABEL, "features", *fold), partition_by="grove")
 
     def fit(self, max_depth: int | None = None, without_fold: int | None = None) -> PointsForest:
         """Grow a forest, if need be to another depth than that of the settings, or without one fold's rows."""

@@ -101,7 +101,9 @@ def _salt_hot_keys(
     retried task sends it to the same place. That excludes doubles, since a sum may differ in its
     last digit when it is computed again.
     """
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
+    # Equal numbers of different types hash differently, so both sides are hashed in one side's types.
+    typed_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
+    bucket = F.pmod(F.xxhash64(*typed_keys), F.lit(_KEY_BUCKETS))
     counts = dict(counted.groupBy(bucket).count().collect())
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Salted pieces land on tasks at random, so they are cut well below a task's share.

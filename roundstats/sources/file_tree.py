@@ -24,6 +24,9 @@ PACKED_TREE = "round_files"
 ALL_ROUNDS = range(1, ROUNDS_PER_SEASON + 1)
 ANY_FILE = ""
 
+_FILES_PER_TASK = 2_000
+_BYTES_PER_TASK = 128 * 1024 * 1024
+
 
 def round_file_pattern(seasons: Iterable[int], rounds: Iterable[int] = ALL_ROUNDS) -> str:
     """Match the paths of the given rounds. Group 1 is the season and group 2 the round."""
@@ -109,10 +112,13 @@ class FolderTree(FileTree):
         return self._select(listing.select(self._relative(F.col("uri"))))
 
     def files(self) -> DataFrame:
-        found = self._as_files(self._scan)
+        found, sized = self._as_files(self._scan), self._as_files(self._scan, "length")
         # Spark gives a file of no bytes no split, and hence no row.
         empty = self.paths().join(found.select("file_path"), "file_path", "left_anti")
-        return found.unionByName(empty.withColumn("file_bytes", F.lit(b"")), allowMissingColumns=True)
+        # Spark puts a few dozen files in a split however small they are, and a load would write as little per task.
+        n_files, n_bytes = sized.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
+        tasks = max(self.spark.sparkContext.defaultParallelism, n_files // _FILES_PER_TASK, n_bytes // _BYTES_PER_TASK)
+        return found.coalesce(tasks).unionByName(empty.withColumn("file_bytes", F.lit(b"")), allowMissingColumns=True)
 
     def stream(self, files_per_batch: int) -> DataFrame:
         reader = arriving_files(self.spark, self._SCHEMA, files_per_batch)
@@ -125,11 +131,11 @@ class FolderTree(FileTree):
         unread = unread.withColumn("status", F.lit("unread"))
         return report.unionByName(unread, allowMissingColumns=True).select(report.columns)
 
-    def _as_files(self, scan: DataFrame) -> DataFrame:
+    def _as_files(self, scan: DataFrame, *extra: str) -> DataFrame:
         # A filter on _metadata prunes the listing, so files of other seasons are never opened.
         path = self._relative(F.col("_metadata.file_path"))
         landed_at = modification_time().alias("landed_at")
-        return self._select(scan.select(path, landed_at, F.col("content").alias("file_bytes")))
+        return self._select(scan.select(path, landed_at, F.col("content").alias("file_bytes"), *extra))
 
     def _relative(self, uri: Column) -> Column:
         """Turn a file's URI into its `file_path` from the root; a root's own `data` folder becomes `./data`."""

@@ -1,9 +1,11 @@
 """Every job whose result plain SQL can state is compared with that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from roundstats.catalog import JOBS
-from tests.support import assert_same_rows, run_sql, sql_of, write_tables
+from tests.support import assert_same_rows, rows_of, run_sql, sql_of, write_tables
 
 STATED = {name: sql for name in JOBS if (sql := sql_of(name))}
 # One job for each way of using a lookup or a distributed order.
@@ -24,16 +26,26 @@ def empty_data(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), player_rounds=[], current_round=[])
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, awkward_data, empty_data):
+    """The outcome of each selected job. On rows this few a job mostly waits for planning, so they run side by side."""
+    folders = {"test_on_awkward_rows": awkward_data, "test_on_empty_tables": empty_data}
+    selected = [item for item in request.session.items if item.originalname in folders]
+    runs = [(item.callspec.params["name"], folders[item.originalname]) for item in selected]
+    with ThreadPoolExecutor(6) as pool:
+        return {run: pool.submit(lambda name, folder: rows_of(JOBS[name](spark, folder)), *run) for run in runs}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows(spark, awkward_data, name):
+def test_on_awkward_rows(results, awkward_data, name):
     expected = run_sql(STATED[name], awkward_data)
     assert expected
-    assert_same_rows(JOBS[name](spark, awkward_data), expected)
+    assert_same_rows(results[name, awkward_data].result(), expected)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_data, name):
-    assert_same_rows(JOBS[name](spark, empty_data), run_sql(STATED[name], empty_data))
+def test_on_empty_tables(results, empty_data, name):
+    assert_same_rows(results[name, empty_data].result(), run_sql(STATED[name], empty_data))
 
 
 @pytest.mark.parametrize("name", JOINING)

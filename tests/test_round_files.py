@@ -1,3 +1,4 @@
+import random
 import re
 from datetime import datetime
 
@@ -42,6 +43,17 @@ def test_load_seasons_stores_records_and_reports_skipped_files(spark, data_dir,
     assert_same_rows(read_stored(spark, f"{tmp_path}/raw_panel_skipped_files"), skipped_by_hand(data_dir))
 
 
+def test_random_text_is_split_like_a_standard_csv_reader(spark, tmp_path):
+    # Made-up garbage: every arrangement of quotes, commas and line ends that short random texts reach.
+    rng = random.Random(6)
+    pieces = ["a", "é", " ", ",", ",", ',"', '",', '""', '","', "\n", "\r\n", '"\n']
+    texts = ["x,y,z,w\n" + "".join(rng.choices(pieces, k=rng.randrange(9))) for _ in range(3000)]
+    files = [round_file(f"{number}/data/2024/rodada-1.csv", text) for number, text in enumerate(texts)]
+    data_dir = write_tables(tmp_path, round_files=files)
+    test_audit_gives_every_file_a_status(spark, data_dir)
+    test_extra_columns_keep_every_published_value(spark, data_dir)
+
+
 def test_load_history_reads_any_file_name(spark, data_dir):
     assert_same_rows(ingest.load_history(spark, data_dir), by_hand.file_records(data_dir, r"/data/(\d{4})/[^/]+$"))
 

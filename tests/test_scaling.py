@@ -42,6 +42,10 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, like_a_large_run, how):
     assert_same_rows(join_lookup(skewed, Lookup.of(side), ["key"], how), rows_of(plain))
 
 
+def test_a_salted_join_matches_keys_of_different_integer_types(spark, skewed, like_a_large_run):
+    assert join_lookup(skewed, Lookup.of(spark.sql("SELECT int(0) AS key")), ["key"]).count() == 20_040
+
+
 def test_a_salted_join_spreads_hot_keys(spark, skewed, like_a_large_run):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
         assert largest_task_share(join_lookup(skewed, Lookup.of(skewed.select("key").distinct()), ["key"])) < 0.1
