@@ -66,18 +66,17 @@ def _options(job: Job) -> list[inspect.Parameter]:
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, annotation: Any, default: Any) -> None:
-    is_list = typing.get_origin(_without_none(annotation)) is Sequence
-    item = typing.get_args(_without_none(annotation))[0] if is_list else annotation
-    # Tables written without an output folder would be hard to find again after the process ends.
-    required = name == "output"
-    command.add_argument(
-        f"--{name.replace('_', '-')}",
-        type=_converter(item),
-        nargs="+" if is_list else None,
-        default=default,
-        required=required,
-        help="the folder that the job keeps its tables in" if required else f"default: {default}",
-    )
+    flag, about = f"--{name.replace('_', '-')}", f"default: {default}"
+    if name == "output":
+        # Tables written without an output folder would be hard to find again after the process ends.
+        command.add_argument(flag, required=True, help="the folder that the job keeps its tables in")
+    elif annotation is bool:
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default, help=about)
+    elif typing.get_origin(_without_none(annotation)) is Sequence:
+        [item] = typing.get_args(_without_none(annotation))
+        command.add_argument(flag, type=_converter(item), nargs="+", default=default, help=about)
+    else:
+        command.add_argument(flag, type=_converter(annotation), default=default, help=about)
 
 
 def _converter(annotation: Any) -> Callable[[str], Any]:

@@ -8,6 +8,7 @@ sort, rows find their places by joins, and vectors are sparse.
 
 import functools
 import operator
+import re
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -141,16 +142,22 @@ def wide_table(appearances: DataFrame, max_indicators: int = MAX_WIDE_INDICATORS
     slotted = appearances.withColumns(slots).withColumn("other_indicators", F.array_compact(F.array(*others)))
     numbers = [LABEL, *NUMERIC_FEATURES]
     overflow = ["other_indicators"] if len(frequent) > max_indicators else []
-    return slotted.selectExpr(*numbers, *indicators, *overflow).toDF(*numbers, *_distinct_names(chosen), *overflow)
+    return slotted.selectExpr(*numbers, *indicators, *overflow).toDF(*numbers, *_column_names(chosen), *overflow)
 
 
-def _distinct_names(entries: list[Row]) -> list[str]:
-    """Append the place to names that Spark would take for one column, such as 'posicao_id_ATA' and 'posicao_id_ata'."""
+def _column_names(entries: list[Row]) -> list[str]:
+    """The feature names, made fit for columns.
+
+    Spark reads a dot as a step into a struct, and takes 'posicao_id_ATA' and 'posicao_id_ata' for
+    one column. A name with such a fault loses its punctuation and gains '#<feature_index>'.
+    """
     mentions = Counter(entry.feature_name.lower() for entry in entries)
-    return [
-        entry.feature_name + (f" #{entry.feature_index}" if mentions[entry.feature_name.lower()] > 1 else "")
-        for entry in entries
-    ]
+    names = []
+    for entry in entries:
+        plain = re.sub(r"[^\w-]", "_", entry.feature_name)
+        is_fit = plain == entry.feature_name and mentions[plain.lower()] == 1
+        names.append(plain if is_fit else f"{plain}#{entry.feature_index}")
+    return names
 
 
 def slot_among(categories: list[str | None], category: Column) -> Column:

@@ -24,7 +24,9 @@ from roundstats.functions.names import normalize_nickname
 from roundstats.functions.values import exact_decimal
 from roundstats.operators.joins import Lookup, join_lookup
 from roundstats.operators.panel import in_seasons, played_rows
+from roundstats.operators.transliteration import with_ascii_form
 from roundstats.schema import CURATED_COLUMNS, CURRENT_SEASON, FEED_COLUMNS, require_columns, row_key
+from roundstats.workspace import materialize
 
 PLAYER = ("apelido", "atleta_id")
 REJECT_REASONS = ("club_not_current", "player_not_current", "not_played", "flag_missing", "zero_mean")
@@ -39,10 +41,12 @@ class CurrentKeys:
     nicknames: Lookup
 
     @classmethod
-    def of(cls, current_rows: DataFrame) -> "CurrentKeys":
+    def of(cls, current_rows: DataFrame, transliterate: bool = False) -> "CurrentKeys":
         kind = F.when(F.grouping("apelido") == 0, "apelido").otherwise("clube_id")
         keys = current_rows.groupingSets([["apelido"], ["clube_id"]], "apelido", "clube_id").agg(kind.alias("kind"))
         keys = keys.withColumn("normalized", normalize_nickname(F.col("apelido")))
+        if transliterate:
+            keys = with_ascii_form(materialize(keys), "normalized", "normalized")
         found = Lookup.by_kind(keys, "kind", ["apelido", "clube_id"])
         return cls(found["clube_id"].select("clube_id"), found["apelido"].select("apelido", "normalized"))
 
@@ -63,12 +67,21 @@ class CurrentKeys:
 
 
 class Curation:
-    """The curation of one panel, from which rows, totals and rejects can be drawn."""
-
-    def __init__(self, panel: DataFrame, seasons: Sequence[int] | None = None, current_season: int = CURRENT_SEASON):
+    """The curation of one panel, from which rows, totals and rejects can be drawn.
+
+    With `transliterate`, normalising also spells other scripts in ASCII, so that they merge with Latin spellings.
+    """
+
+    def __init__(
+        self,
+        panel: DataFrame,
+        seasons: Sequence[int] | None = None,
+        current_season: int = CURRENT_SEASON,
+        transliterate: bool = False,
+    ):
         require_columns(panel.columns, ["year", *FEED_COLUMNS], "the panel")
         self._panel = panel if seasons is None else in_seasons(panel, seasons)
-        self._current = CurrentKeys.of(in_seasons(self._panel, [current_season]))
+        self._current = CurrentKeys.of(in_seasons(self._panel, [current_season]), transliterate)
         self._played = played_rows(self._panel)
         self._candidates = self._current.at_current_club(self._played)
 

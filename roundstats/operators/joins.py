@@ -108,8 +108,9 @@ def _salt_hot_keys(
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Salted pieces land on tasks at random, so they are cut well below a task's share.
     piece = max(1, sum(counts.values()) // min(4 * tasks, _KEY_BUCKETS // 4))
-    hot = {str(number): math.ceil(count / piece) for number, count in counts.items() if count > piece}
-    ways = F.coalesce(F.try_element_at(constant(hot, "map<string,int>").cast("map<bigint,int>"), bucket), F.lit(1))
+    hot = {number: math.ceil(count / piece) for number, count in counts.items() if count > piece}
+    pieces = F.map_from_arrays(constant(list(hot), "array<bigint>"), constant(list(hot.values()), "array<int>"))
+    ways = F.coalesce(F.try_element_at(pieces, bucket), F.lit(1))
     identity = row_key(rows) or [rows[place] for place, (_, kind) in enumerate(rows.dtypes) if kind != "double"]
     salt = F.pmod(F.xxhash64(*identity), ways).cast("int")
     return rows.withColumn("_salt", salt), side.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from roundstats.operators import describe, panel_checks, ranking
-from roundstats.operators.curation import Curation, curate, funnel, player_means
+from roundstats.operators.curation import Curation, funnel, player_means
 from roundstats.plans.inputs import read_appearances, read_curation
 from roundstats.schema import CURATED_COLUMNS, CURRENT_SEASON, REGULAR_THRESHOLD, REPORT_SEASONS, TRAINING_SEASONS
 from roundstats.sources.stored import store
@@ -22,10 +22,14 @@ def curate_appearances(
     *,
     seasons: Sequence[int] = TRAINING_SEASONS,
     current_season: int = CURRENT_SEASON,
+    transliterate: bool = False,
     output: str | None = None,
 ) -> DataFrame:
-    """Store the appearances of current players at current clubs, with opening price and points per unit of price."""
-    appearances = curate(read_panel(spark, data_dir), seasons, current_season)
+    """Store the appearances of current players at current clubs, with opening price and points per unit of price.
+
+    With `transliterate`, nicknames in other scripts are spelled in ASCII too.
+    """
+    appearances = Curation(read_panel(spark, data_dir), seasons, current_season, transliterate).appearances()
     return store(appearances, f"{output_folder(spark, output)}/appearances", ["year"])
 
 

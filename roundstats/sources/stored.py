@@ -41,14 +41,14 @@ class StagedWrite:
 
 
 class StoredTable:
-    """A table at `path`. Partition columns hold non-null integers or plain words."""
+    """A table at `path`. Partition columns hold non-null integers or plain words; a table remembers its own."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.path = path
-        self.partition_by = tuple(partition_by)
         self._spark = spark
         self._folder = Folder(spark, path)
         self._versions = Versions(self._folder)
+        self.partition_by = list(partition_by) or self._versions.newest.get("partition_by", [])
 
     @property
     def version(self) -> int:
@@ -97,12 +97,9 @@ class StoredTable:
 
     def stage(self, rows: DataFrame) -> StagedWrite:
         """Write `rows` to a new folder that no reader sees yet."""
-        folders = [f"{_WRITE}=w{uuid.uuid4().hex}"]
-        rows.write.partitionBy(*self.partition_by).parquet(self._folder / folders[0])
-        for column in self.partition_by:
-            children = ((parent, name) for parent in folders for name in self._folder.names(parent))
-            folders = [f"{parent}/{name}" for parent, name in children if name.startswith(f"{column}=")]
-        return StagedWrite(rows.schema, folders)
+        write = f"{_WRITE}=w{uuid.uuid4().hex}"
+        rows.write.partitionBy(*self.partition_by).parquet(self._folder / write)
+        return StagedWrite(rows.schema, self._partition_folders(write))
 
     def publish(self, staged: StagedWrite, replacing: Sequence[Partition], batch: int | None = None) -> None:
         """Add a staged write and retire the partitions in `replacing`, in one step."""
@@ -110,15 +107,29 @@ class StoredTable:
         self._versions.publish(
             batch=self._versions.newest.get("batch") if batch is None else batch,
             schema=staged.schema.jsonValue(),
+            partition_by=self.partition_by,
             folders=kept + staged.folders,
             added=staged.folders,
         )
 
     def unused_folders(self) -> list[str]:
-        """The paths of superseded and abandoned writes, of which the newest version uses nothing."""
-        in_use = {name.split("/")[0] for name in self._versions.newest.get("folders", [])}
-        writes = (name for name in self._folder.names() if name.startswith(f"{_WRITE}="))
-        return [self._folder / name for name in writes if name not in in_use]
+        """The paths of abandoned writes and superseded partitions. Ask only while no job is writing."""
+        in_use = set(self._versions.newest.get("folders", []))
+        live_writes = {name.split("/")[0] for name in in_use}
+        unused = []
+        for write in self._folder.names():
+            if write in live_writes:
+                unused += [name for name in self._partition_folders(write) if name not in in_use]
+            elif write.startswith(f"{_WRITE}="):
+                unused.append(write)
+        return [self._folder / name for name in unused]
+
+    def _partition_folders(self, write: str) -> list[str]:
+        folders = [write]
+        for column in self.partition_by:
+            children = ((parent, name) for parent in folders for name in self._folder.names(parent))
+            folders = [f"{parent}/{name}" for parent, name in children if name.startswith(f"{column}=")]
+        return folders
 
     def _scan(self, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(self._versions.newest["schema"])

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from roundstats.catalog import JOBS
-from tests.support import assert_same_rows, rows_of, run_sql, sql_of, write_tables
+from tests.support import assert_same_rows, rows_of, run_sql, session_settings, sql_of, write_tables
 
 STATED = {name: sql for name in JOBS if (sql := sql_of(name))}
 # One job for each way of using a lookup or a distributed order.
@@ -51,3 +51,14 @@ def test_on_empty_tables(results, empty_data, name):
 @pytest.mark.parametrize("name", JOINING)
 def test_without_broadcasts(spark, awkward_data, like_a_large_run, name):
     assert_same_rows(JOBS[name](spark, awkward_data), run_sql(STATED[name], awkward_data))
+
+
+@pytest.mark.parametrize("name", ["assemble_round_features", "repeated_round_keys"])
+def test_in_a_session_with_other_conventions(spark, awkward_data, like_a_large_run, name):
+    conventions = {
+        "spark.sql.ansi.enabled": "false",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.session.timeZone": "America/Sao_Paulo",
+    }
+    with session_settings(spark, conventions):
+        assert_same_rows(JOBS[name](spark, awkward_data), run_sql(STATED[name], awkward_data))

@@ -39,3 +39,9 @@ def test_none_can_be_given_where_it_is_allowed():
         ["resume_season_load", "in", "--output", "out", "--cutoffs", "2024-01-01", "none"]
     )
     assert arguments.cutoffs == ["2024-01-01", None]
+
+
+def test_yes_or_no_options_are_flags():
+    command = ["curate_appearances", "in", "--output", "out"]
+    assert cli.build_parser().parse_args([*command, "--transliterate"]).transliterate
+    assert not cli.build_parser().parse_args(command).transliterate

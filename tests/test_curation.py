@@ -81,6 +81,12 @@ def test_nothing_survives_without_a_current_season(spark, data_dir):
     assert curate_appearances(spark, data_dir, seasons=[2023]).isEmpty()
 
 
+def test_other_scripts_can_be_merged_with_latin_spellings(spark, tmp_path):
+    panel = write_tables(tmp_path, player_rounds=lines({"apelido": "Жуков"}, {"apelido": "Zhukov"}, {"apelido": None}))
+    kept = curate_appearances(spark, panel, transliterate=True).orderBy("row_id")
+    assert [row["apelido"] for row in rows_of(kept)] == ["zhukov", "zhukov", None]
+
+
 def test_missing_columns_are_named(spark, data_dir):
     with pytest.raises(MissingColumnsError, match="preco_num, jogos_num"):
         curate(read_panel(spark, data_dir).drop("jogos_num", "preco_num"))

@@ -3,7 +3,7 @@ import pytest
 from roundstats.ml.encoding import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, PLACE_COLUMNS
 from roundstats.plans import features
 from roundstats.plans.curation_sql import CURATE_APPEARANCES_SQL
-from roundstats.plans.features_sql import ASSEMBLE_ROUND_FEATURES_SQL
+from roundstats.plans.features_sql import ASSEMBLE_ROUND_FEATURES_SQL, ONE_HOT_VOCABULARY_SQL
 from roundstats.sources.stored import read_stored, store
 from tests.made_up import lines
 from tests.support import assert_same_rows, rows_of, run_sql, table_rows, write_tables
@@ -60,9 +60,13 @@ def test_the_wide_table_loses_no_indicator(spark, awkward_data, tmp_path, max_in
     numbers = [LABEL, *NUMERIC_FEATURES]
     columns = [name for name in wide.columns[len(numbers) :] if name != "other_indicators"]
     assert len(columns) <= max_indicators
+    vocabulary = run_sql(ONE_HOT_VOCABULARY_SQL, awkward_data)
+    by_place = {str(entry["feature_index"]): entry["feature_name"] for entry in vocabulary}
+    meaning = {name: by_place.get(name.partition("#")[2], name) for name in columns}
+    assert wide.select(*columns).columns == columns
     decoded = [
         {name: row[name] for name in numbers}
-        | {"set": str(sorted([name.split(" #")[0] for name in columns if row[name]] + row.get("other_indicators", [])))}
+        | {"set": str(sorted([meaning[name] for name in columns if row[name]] + row.get("other_indicators", [])))}
         for row in rows_of(wide)
     ]
     expected = [

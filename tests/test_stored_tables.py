@@ -49,6 +49,7 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     merge_into(table, parts(spark, (1, 5), (3, 7)), add_up("part"))
     assert content(table.read()) == [(1, 15), (3, 7), (11, 20)]
     assert table.read([{"part": 11}]).inputFiles() == untouched
+    assert [Path(folder).name for folder in StoredTable(spark, str(tmp_path)).unused_folders()] == ["part=1"]
 
 
 def test_a_replayed_batch_is_not_added_twice(spark, tmp_path):
