@@ -6,6 +6,7 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What the feed puts before its column names.
 COLUMN_PREFIX = "atletas."
 
 # Latin letters that Unicode does not decompose, with their plain spellings.

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roundstats.ml.encoding import LABEL
+from roundstats.operators.joins import Lookup, join_lookup
 from roundstats.operators.panel import ROUND_KEY, latest_lines, played_rows
 
 RECENT_GAMES = 3
+FORM_FEATURES = ("earlier_games", "rounds_out", "last_points", "recent_points", "season_points")
 
 
 def form_before_round(panel: DataFrame, recent_games: int = RECENT_GAMES) -> DataFrame:
@@ -29,3 +31,8 @@ def form_before_round(panel: DataFrame, recent_games: int = RECENT_GAMES) -> Dat
         F.avg(LABEL).over(season.rowsBetween(-recent_games, -1)).alias("recent_points"),
         F.avg(LABEL).over(so_far).alias("season_points"),
     )
+
+
+def with_form(appearances: DataFrame, panel: DataFrame) -> DataFrame:
+    """Add the form features to the appearances that have an athlete and a round."""
+    return join_lookup(appearances, Lookup.of(form_before_round(panel).select(*ROUND_KEY, *FORM_FEATURES)), ROUND_KEY)

@@ -53,7 +53,7 @@ class CurrentKeys:
     def at_current_club(self, rows: DataFrame) -> DataFrame:
         return join_lookup(rows, self.clubs, ["clube_id"], "left_semi")
 
-    def judge_players(self, totals: DataFrame) -> DataFrame:
+    def screen_players(self, totals: DataFrame) -> DataFrame:
         """Apply the nickname rule to totals per published nickname and athlete, and mark `zero_mean`.
 
         `totals` needs `media_sum`, the decimal sum of `media_num`. In the result `apelido` is
@@ -92,7 +92,7 @@ class Curation:
         """
         named = [value.alias(name) for name, value in measures.items()]
         totals = self._candidates.groupBy(*PLAYER, *by).agg(media_sum().alias("media_sum"), *named)
-        return self._current.judge_players(totals)
+        return self._current.screen_players(totals)
 
     def totals(self, *by: Column | str, **measures: Column) -> DataFrame:
         """Aggregate the appearances per spelling, athlete and `by`, to be summed up further."""

@@ -42,7 +42,7 @@ def number_within(rows: DataFrame, groups: Sequence[str], order: Sequence[Column
 
 
 def top(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
-    """The first `k` rows with their `rank`. Each task keeps only its own best `k`."""
+    """The first `k` rows with their `rank`. Each task keeps its own best `k`, and the window sees just `k`."""
     best = rows.orderBy(*order).limit(k)
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
 

@@ -42,7 +42,7 @@ class _Search:
     damping: float = _LEAST_DAMPING
 
     def advance(self, sums: Row) -> bool:
-        """Judge the trial by its sums and choose the next. Return whether the search is over."""
+        """Accept or reject the trial by its sums and choose the next. Return whether the search is over."""
         if self.accepted is None or self.damping >= 1 or sums.loss <= self.accepted.loss * (1 + _LOSS_NOISE):
             self.position, self.accepted = self.trial, sums
             self.damping = max(self.damping / 10, _LEAST_DAMPING)

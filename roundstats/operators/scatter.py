@@ -34,6 +34,7 @@ def sample_per_position(rows: DataFrame, size: int = SAMPLE_SIZE, seed: int = SE
     dropped before anything is sorted; the chance that this leaves too few is below 1e-20.
     """
     candidates = in_positions(rows)
+    # One count for each of the six positions.
     counts = dict(candidates.groupBy("posicao_id").count().collect())
     key = row_key(rows)
     keyed = candidates.withColumns(

@@ -1,4 +1,4 @@
-"""Jobs that fit and judge models of points.
+"""Jobs that fit and evaluate models of points.
 
 They work on the curated appearances of `seasons`, of which the last is the current one. The points
 model's features include `benefit_ratio` and `preco_inicial`, whose product is the label, so its
@@ -12,6 +12,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roundstats.concurrency import side_by_side
 from roundstats.functions.literals import constant, constant_table
 from roundstats.ml import effects, evaluation
 from roundstats.ml.encoding import LABEL, NUMERIC_FEATURES, count_categories, learn_categories
@@ -24,12 +25,15 @@ from roundstats.ml.forest import (
     TrainingSet,
     is_usable,
 )
+from roundstats.ml.form import FORM_FEATURES, with_form
 from roundstats.ml.model import PointsModel
 from roundstats.ml.splitting import assign_split, held_out_rows, training_rows
 from roundstats.operators.curation import curate
+from roundstats.operators.panel import in_seasons
 from roundstats.plans.inputs import load_checked_seasons, read_appearances, read_examples
 from roundstats.schema import TRAINING_SEASONS
 from roundstats.sources.stored import store
+from roundstats.sources.tables import read_panel
 from roundstats.workspace import output_folder, stage
 
 COMPARED_DEPTHS = (3, 6, 9)
@@ -146,6 +150,31 @@ def forecast_current_season(
     return forest.predict(rows.where(is_current)).select("row_id", LABEL, baseline, "prediction")
 
 
+def forecast_with_form(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    seasons: Sequence[int] = TRAINING_SEASONS,
+    settings: ForestSettings = FORECAST_SETTINGS,
+) -> DataFrame:
+    """Measure whether an athlete's form tells more about the next round than the price already does.
+
+    Forests on the price, on form and on both are fitted on the earlier seasons and scored on the
+    current one. All use the same rows: those of athletes who have played before in that season.
+    """
+    feature_sets = {"price": PRE_ROUND_FEATURES, "form": FORM_FEATURES, "both": (*PRE_ROUND_FEATURES, *FORM_FEATURES)}
+    rows = with_form(read_appearances(spark, data_dir, seasons), in_seasons(read_panel(spark, data_dir), seasons))
+    rows = stage(rows.where(is_usable(feature_sets["both"])))
+    is_current = F.col("year") == max(seasons)
+
+    def forecast(name: str) -> dict:
+        forest = PointsForest.fit(rows.where(~is_current), feature_sets[name], settings)
+        return {"features": name, **asdict(evaluation.score_forest(forest, rows.where(is_current)))}
+
+    scores = side_by_side(spark, forecast, list(feature_sets))
+    return constant_table(spark, scores, "features string, n_fit bigint, n_scored bigint, r2 double")
+
+
 def category_point_effects(
     spark: SparkSession,
     data_dir: str,

@@ -62,7 +62,7 @@ def stream_value_ranking(
     """Refresh the stored `value_ranking` after each batch of lines, with the same curation as the batch ranking.
 
     One new line can make a club or nickname current, or tip a player into or out of the zero-sum
-    rule, so no line can be judged on arrival. `value_tallies` keeps uncurated sums per nickname,
+    rule, so no line can be curated on arrival. `value_tallies` keeps uncurated sums per nickname,
     athlete and club instead, and the rules are applied to those. Old lines are never read again.
     """
     folder = output_folder(spark, output)
@@ -105,4 +105,4 @@ def _tally(lines: DataFrame, current_season: int) -> DataFrame:
 def _curated_totals(tallies: DataFrame) -> DataFrame:
     current = CurrentKeys.of(tallies.where("is_current"))
     kept = current.at_current_club(tallies.where("played")).select(*PLAYER, "media_sum", *ranking.value_sums())
-    return current.judge_players(kept.transform(add_up(*PLAYER))).where(~F.col("zero_mean"))
+    return current.screen_players(kept.transform(add_up(*PLAYER))).where(~F.col("zero_mean"))

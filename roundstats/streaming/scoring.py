@@ -26,7 +26,7 @@ def stream_score_round(
 ) -> DataFrame:
     """Score each played line of the newest round with the saved model as it arrives, into `line_predictions`.
 
-    `model` and `seasons` are as in `score_current_round`. A line is judged on its own, so the
+    `model` and `seasons` are as in `score_current_round`. A line is prepared on its own, so the
     zero-sum rule, which needs all of a player's lines, does not apply.
     """
     folder = output_folder(spark, output)

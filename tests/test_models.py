@@ -151,6 +151,21 @@ def test_the_forecast_beats_the_mean(spark, medium_data):
     assert ((result.prediction - result[LABEL]) ** 2).mean() < 0.9 * ((result.baseline - result[LABEL]) ** 2).mean()
 
 
+def test_form_finds_skill_that_the_price_hides(spark, tmp_path):
+    rng = np.random.default_rng(2)
+    games = [
+        {"year": year, "atleta_id": athlete, "rodada_id": number, "pontos_num": athlete % 10 + rng.normal()}
+        for year in (2023, 2024)
+        for athlete in range(60)
+        for number in range(1, 11)
+    ]
+    data_dir = write_tables(tmp_path, player_rounds=lines(*games, *games[-5:], {"atleta_id": None}))
+    scores = training.forecast_with_form(spark, data_dir).toPandas().set_index("features")
+    assert set(scores.n_fit) == {540} and set(scores.n_scored) == {545}
+    # The noise alone caps r2 near 0.89, so a higher score would mean that a round saw its own points.
+    assert scores.r2["price"] < 0.05 and scores.r2[["form", "both"]].between(0.75, 0.9).all()
+
+
 def test_there_is_no_forecast_without_earlier_seasons(spark, tmp_path):
     assert training.forecast_current_season(spark, write_tables(tmp_path, player_rounds=lines({}, {}))).isEmpty()
 

@@ -2,6 +2,8 @@
 
 import itertools
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +13,7 @@ from roundstats.sources.raw_panel import RawPanel
 from roundstats.sources.stored import read_stored
 from roundstats.streaming.running import Pace
 from tests import by_hand
+from tests.made_up import line
 from tests.support import (
     assert_same_rows,
     interrupted_at,
@@ -150,3 +153,23 @@ def test_a_stream_can_start_before_any_file_has_arrived(spark, saved_model, tmp_
         (tmp_path / f"{table}.parquet").mkdir()
     options = {"model": saved_model} if job == "stream_score_round" else {}
     assert JOBS[job](spark, str(tmp_path), **options).isEmpty()
+
+
+def test_with_an_interval_a_stream_keeps_taking_new_files(spark, tmp_path):
+    data_dir = write_tables(tmp_path, player_rounds=[line(1)])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(JOBS["stream_latest_rounds"], spark, data_dir, pace=Pace(interval="100 milliseconds"))
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            write_tables(tmp_path / "staging", player_rounds=[line(2, pontos_num=9.0)])
+            [correction] = (tmp_path / "staging/player_rounds.parquet").iterdir()
+            (tmp_path / "player_rounds.parquet/correction.parquet").hardlink_to(correction)
+            # The first call may return on a look at the folder that began before the file appeared.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert [(row["pontos_num"], row["n_deliveries"]) for row in rows_of(job.result())] == [(9.0, 2)]
