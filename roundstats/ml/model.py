@@ -15,10 +15,13 @@ from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roundstats.concurrency import side_by_side
-from roundstats.ml.encoding import Vocabulary, learn_categories
+from roundstats.concurrency import side_by_side, together
+from roundstats.ml.encoding import LABEL, Vocabulary, learn_categories
 from roundstats.ml.forest import ForestSettings, PointsForest, TrainingSummary
 from roundstats.ml.splitting import training_rows
+from roundstats.operators.curation import curate_round
+from roundstats.operators.panel import as_current_round
+from roundstats.schema import CURRENT_SEASON, row_key
 from roundstats.sources.folders import Folder, Versions
 
 
@@ -30,11 +33,12 @@ class PointsModel:
     @classmethod
     def fit(cls, examples: DataFrame, settings: ForestSettings = ForestSettings()) -> "PointsModel":
         """Learn the categories of all the split `examples`, and the forest from their training rows."""
-        steps = (
+        forest, categories = together(
+            examples.sparkSession,
             lambda: PointsForest.fit(training_rows(examples), settings=settings),
             lambda: learn_categories(examples),
         )
-        return cls(*side_by_side(examples.sparkSession, lambda step: step(), steps))
+        return cls(forest, categories)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PointsModel":
@@ -66,3 +70,10 @@ class PointsModel:
         """Add `prediction`, and `unseen`: whether the nickname, club or position is new to the model."""
         located = Vocabulary.of(self.categories).locate(appearances)
         return self.forest.predict(located.select(*appearances.columns, (F.col("n_unseen") > 0).alias("unseen")))
+
+
+def score_round(lines: DataFrame, model_path: str, season: int = CURRENT_SEASON) -> DataFrame:
+    """Curate a round's lines on their own and score them with the saved model and its categories."""
+    model = PointsModel.load(lines.sparkSession, model_path)
+    scored = model.score(curate_round(as_current_round(lines, season)))
+    return scored.select(*row_key(scored), "apelido", "atleta_id", LABEL, "unseen", "prediction")

@@ -1 +1 @@
-"""DataFrame-to-DataFrame building blocks that know nothing about where data is kept."""
+"""The DataFrame transformations that the jobs are made of."""

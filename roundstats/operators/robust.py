@@ -25,7 +25,7 @@ HUBER_TUNING = 1.345
 
 _NEGLIGIBLE_THRESHOLD = 1e-9
 _TOLERANCE = 1e-8
-_LOSS_NOISE = 1e-12
+_ROUNDING_NOISE = 1e-12
 _LEAST_DAMPING = 1e-3
 _MAX_STEPS = 200
 
@@ -43,7 +43,7 @@ class _Search:
 
     def advance(self, sums: Row) -> bool:
         """Accept or reject the trial by its sums and choose the next. Return whether the search is over."""
-        if self.accepted is None or self.damping >= 1 or sums.loss <= self.accepted.loss * (1 + _LOSS_NOISE):
+        if self.accepted is None or self.damping >= 1 or sums.loss <= self.accepted.loss * (1 + _ROUNDING_NOISE):
             self.position, self.accepted = self.trial, sums
             self.damping = max(self.damping / 10, _LEAST_DAMPING)
         else:
@@ -51,7 +51,7 @@ class _Search:
         w, wx, wxx = np.array(self.accepted.inliers) + self.damping * np.array(self.accepted.outliers)
         step = np.linalg.solve([[w, wx], [wx, wxx]], self.accepted.pull)
         self.trial = self.position + step
-        return bool(np.abs(step).max() <= _TOLERANCE * max(1.0, np.abs(self.position).max()))
+        return bool(np.abs(step).max() <= _TOLERANCE + _ROUNDING_NOISE * np.abs(self.position).max())
 
 
 def huber_lines(rows: DataFrame, lines: Sequence[Line], tuning: float = HUBER_TUNING) -> DataFrame:

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roundstats.functions.names import normalize_nickname
-from roundstats.ml.encoding import LABEL
 from roundstats.ml.forest import FORECAST_SETTINGS, PRE_ROUND_FEATURES, ForestSettings, PointsForest
-from roundstats.ml.model import PointsModel
+from roundstats.ml.model import score_round
 from roundstats.operators.market import with_position_label
-from roundstats.plans.inputs import ensure_model, read_appearances, read_round_appearances
+from roundstats.plans.inputs import ensure_model, read_appearances
 from roundstats.schema import TRAINING_SEASONS
 from roundstats.sources.market import current_market, read_payloads
 from roundstats.sources.stored import store
+from roundstats.sources.tables import read_table
 from roundstats.workspace import output_folder, stage
 
 
@@ -31,9 +31,8 @@ def score_current_round(
     `seasons` and saves it beside the predictions. The round belongs to the last of `seasons`.
     """
     folder = output_folder(spark, output)
-    saved = PointsModel.load(spark, model or ensure_model(spark, data_dir, seasons, f"{folder}/model"))
-    scored = saved.score(read_round_appearances(spark, data_dir, max(seasons)))
-    predictions = scored.select("row_id", "apelido", "atleta_id", LABEL, "unseen", "prediction")
+    model = model or ensure_model(spark, data_dir, seasons, f"{folder}/model")
+    predictions = score_round(read_table(spark, data_dir, "current_round"), model, max(seasons))
     return store(predictions, f"{folder}/predictions")
 
 

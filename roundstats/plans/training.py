@@ -12,7 +12,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roundstats.concurrency import side_by_side
+from roundstats.concurrency import side_by_side, together
 from roundstats.functions.literals import constant, constant_table
 from roundstats.ml import effects, evaluation
 from roundstats.ml.encoding import LABEL, NUMERIC_FEATURES, count_categories, learn_categories
@@ -51,8 +51,9 @@ def train_points_model(
 ) -> DataFrame:
     """Train the points model from the round files under `root`, and save it as `model` with its `scores`.
 
-    The forest is fitted on 70% of the usable rows and scored on the rest ('holdout'). Five more
-    forests cross-validate it within those 70%. Rows without a label or a numeric feature are unusable.
+    The forest is fitted on 70% of the usable rows, saved, and scored as read back on the rest
+    ('holdout'). Five more forests cross-validate it within those 70%. Rows without a label or a
+    numeric feature are unusable.
     """
     folder = output_folder(spark, output)
     appearances = curate(load_checked_seasons(spark, root, seasons, folder), seasons, max(seasons))
@@ -60,11 +61,15 @@ def train_points_model(
     counts = examples.agg(F.count_if(is_usable()).alias("n_usable"), F.count_if(~is_usable()).alias("n_unusable"))
     counts = counts.first().asDict()
     training = TrainingSet(training_rows(examples), settings=settings)
-    model = PointsModel(training.fit(), learn_categories(examples))
-    scores = {"holdout": evaluation.score_forest(model.forest, held_out_rows(examples))}
-    folds = evaluation.cross_validate(training, training_rows(examples), [settings.max_depth])
-    scores.update({f"fold_{fold}": score for (_, fold), score in folds.items()})
-    model.save(f"{folder}/model")
+
+    def publish_model() -> evaluation.Score:
+        PointsModel(training.fit(), learn_categories(examples)).save(f"{folder}/model")
+        return evaluation.score_forest(PointsModel.load(spark, f"{folder}/model").forest, held_out_rows(examples))
+
+    holdout, folds = together(
+        spark, publish_model, lambda: evaluation.cross_validate(training, training_rows(examples), [settings.max_depth])
+    )
+    scores = {"holdout": holdout, **{f"fold_{fold}": score for (_, fold), score in folds.items()}}
     rows = [{"evaluation": name, **counts, **asdict(score)} for name, score in scores.items()]
     schema = "evaluation string, n_usable bigint, n_unusable bigint, n_fit bigint, n_scored bigint, r2 double"
     return store(constant_table(spark, rows, schema), f"{folder}/scores")

@@ -95,17 +95,18 @@ class PackedTree(FileTree):
 
 
 class FolderTree(FileTree):
-    """Real folders. `files` leaves out a file that fails or vanishes while being read, `stream` also one of no bytes.
+    """Real folders. As everywhere in Spark, names that start with a dot or an underscore are hidden.
 
-    As everywhere in Spark, names that start with a dot or an underscore are hidden.
+    `files` leaves out a file that fails or vanishes while being read, for `with_unread` to report. A
+    stream would never come back to such a file, so there the error stops the batch, to be retried.
     """
 
     _SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-    _OPTIONS = {"recursiveFileLookup": True, "ignoreMissingFiles": True, "ignoreCorruptFiles": True}
 
     @functools.cached_property
     def _scan(self) -> DataFrame:
-        return self.spark.read.load(self.root, "binaryFile", **self._OPTIONS)
+        reader = self.spark.read.options(ignoreMissingFiles=True, ignoreCorruptFiles=True)
+        return reader.load(self.root, "binaryFile", recursiveFileLookup=True)
 
     def paths(self) -> DataFrame:
         listing = self.spark.createDataFrame(pa.table({"uri": pa.array(self._scan.inputFiles(), pa.string())}))
@@ -122,7 +123,7 @@ class FolderTree(FileTree):
 
     def stream(self, files_per_batch: int) -> DataFrame:
         reader = arriving_files(self.spark, self._SCHEMA, files_per_batch)
-        return self._as_files(reader.load(self.root, "binaryFile", **self._OPTIONS))
+        return self._as_files(reader.load(self.root, "binaryFile", recursiveFileLookup=True))
 
     def with_unread(self, report: DataFrame, handled: DataFrame | None = None) -> DataFrame:
         if handled is None:
