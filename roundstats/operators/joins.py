@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roundstats.functions.literals import constant
@@ -61,8 +61,12 @@ class Lookup:
 
     @property
     def fits_broadcast(self) -> bool:
-        limit = self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        return self.n_bytes <= int(limit)
+        return self.n_bytes <= broadcast_limit(self.rows.sparkSession)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that one broadcast may hold."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
 def join_lookup(
@@ -87,7 +91,7 @@ def join_lookup(
 
 def _row_bytes(rows: DataFrame) -> Column:
     """The room that a row takes in the hash table of a broadcast join."""
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind in ("string", "binary")]
     return sum(texts, F.lit(_HASH_ENTRY_BYTES + 8 * len(rows.columns)).cast("bigint"))
 
 

@@ -28,10 +28,22 @@ def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 1) -> DataFrame:
     """Number all rows consecutively in a total order. Only one count per slice is collected."""
     sliced = sorted_slices(rows, order)
-    sizes = dict(sliced.groupBy("_slice").count().collect())
-    starts = itertools.accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=first)
-    start = constant(list(starts), "array<bigint>")[F.col("_slice")]
-    return sliced.withColumn(name, start + F.col("_place")).drop("_slice", "_place")
+    return sliced.withColumn(name, _before_slice(sliced, F.lit(1)) + F.col("_place") + first).drop("_slice", "_place")
+
+
+def running_total(rows: DataFrame, order: Sequence[Column | str], amount: str, name: str) -> DataFrame:
+    """Add the sum of a whole-number `amount` over all earlier rows. Only one sum per slice is collected."""
+    sliced = sorted_slices(rows, order)
+    earlier = Window.partitionBy("_slice").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    total = _before_slice(sliced, F.col(amount)) + F.coalesce(F.sum(amount).over(earlier), F.lit(0))
+    return sliced.withColumn(name, total).drop("_slice", "_place")
+
+
+def _before_slice(sliced: DataFrame, amount: Column) -> Column:
+    """The sum of `amount` over the slices before a row's own."""
+    sums = dict(sliced.groupBy("_slice").agg(F.sum(amount)).collect())
+    starts = itertools.accumulate((sums.get(number) or 0 for number in range(max(sums, default=0))), initial=0)
+    return constant(list(starts), "array<bigint>")[F.col("_slice")]
 
 
 def number_within(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:

@@ -41,12 +41,15 @@ class Folder:
             stream.close()
 
     def publish_text(self, relative: str, text: str) -> None:
+        self.publish_bytes(relative, text.encode())
+
+    def publish_bytes(self, relative: str, content: bytes) -> None:
         """Create a new file in one step: readers see all of it or nothing."""
         target = self._child(relative)
         draft = self._path_class(target.getParent(), f".draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):

@@ -1,17 +1,25 @@
 """Intermediate results, kept in the cluster's shared folder so that they survive lost executors."""
 
 import atexit
+import io
 import shutil
 import tempfile
 import uuid
+import weakref
+import zipfile
 from collections.abc import Sequence
+from pathlib import Path
 from typing import Any
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from roundstats.sources.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_HAVE_PACKAGE: weakref.WeakSet = weakref.WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under `spark.checkpoint.dir`.
@@ -55,5 +63,21 @@ def materialize_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame,
 def stage(rows: DataFrame, partition_by: str | Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once into a Parquet table. Unlike a checkpoint, it lets readers skip columns and partitions."""
     path = f"{shared_folder(rows.sparkSession)}/stage-{uuid.uuid4().hex}"
-    rows.write.partitionBy(partition_by).parquet(path)
+    rows.write.partitionBy(partition_by).parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers import this package even where it is not installed. Only the first call does anything."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    # A package that runs from an archive came with the application, and Spark has sent it already.
+    if context in _HAVE_PACKAGE or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    folder, name = Folder(spark, shared_folder(spark)), f"{package.name}-{uuid.uuid4().hex}.zip"
+    folder.publish_bytes(name, content.getvalue())
+    context.addPyFile(folder / name)
+    _HAVE_PACKAGE.add(context)
