@@ -97,8 +97,10 @@ def _broadcast_definition(tokenization: Tokenization):
     return SparkSession.active().sparkContext.broadcast(Path(tokenization.path).read_text(encoding="utf-8"))
 
 
-class _Encoder:
-    def __init__(self, definition: str, specials_as_text: bool):
+class Encoder:
+    """Encodes columns of texts in one process, given the content of a tokenizer file."""
+
+    def __init__(self, definition: str, specials_as_text: bool = False):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -149,9 +151,9 @@ class _Encoder:
 
 
 @functools.lru_cache(maxsize=1)
-def _encoder(definition: str, specials_as_text: bool) -> _Encoder:
+def _encoder(definition: str, specials_as_text: bool) -> Encoder:
     """Spark reuses its Python workers, so an encoder's memory of words serves many tasks."""
-    return _Encoder(definition, specials_as_text)
+    return Encoder(definition, specials_as_text)
 
 
 def _cuts_between_words(content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -159,6 +161,8 @@ def _cuts_between_words(content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     raw = content.tobytes()
     cut = np.zeros(len(raw) + 1, bool)
     cut[:-2] = among(raw, b" \n")[:-1] & among(raw, _VISIBLE)[1:]
+    # White space at the end of a text leads no word, whatever the next text begins with.
+    cut[offsets - 1] = False
     cut[1:-1] |= among(raw, _ASCII_LETTERS)[:-1] & among(raw, b".,;:!?")[1:]
     cut[offsets] = True
     return np.flatnonzero(cut)
