@@ -6,7 +6,9 @@ import numpy as np
 
 from roundstats.llm.arrays import offsets_of, owners, row_sums, take_rows
 
-_LEARNING_RATE = 0.2
+# A word has dozens of features but one transition, so transitions must move in longer steps.
+_FEATURE_RATE = 0.1
+_TRANSITION_RATE = 1.0
 _CHAINS_PER_STEP = 64
 # No single word can rule a label out completely, which also keeps the products within range.
 _LEAST_LOG_POTENTIAL = -30.0
@@ -72,7 +74,10 @@ def fit(
     """Feature weights and transitions that raise the likelihood of labelled chains of words, by AdaGrad steps."""
     weights = np.zeros((features.numbers.max(initial=0) + 1, n_labels))
     transitions, start = np.zeros((n_labels, n_labels)), np.zeros(n_labels)
-    parameters = [(weights, np.ones_like(weights)), (transitions, np.ones_like(transitions))]
+    parameters = [
+        (weights, np.ones_like(weights), _FEATURE_RATE),
+        (transitions, np.ones_like(transitions), _TRANSITION_RATE),
+    ]
     labelled, n_chains = np.column_stack([words, labels]), len(offsets) - 1
     for _ in range(epochs):
         for chains in np.array_split(random.permutation(n_chains), max(1, n_chains // _CHAINS_PER_STEP)):
@@ -83,9 +88,9 @@ def fit(
                 _per_feature(own, np.eye(n_labels)[batch[:, 1]] - posteriors, len(weights)),
                 _transition_counts(batch[:, 1], batch_offsets, n_labels) - expected,
             )
-            for (values, squares), gradient in zip(parameters, gradients):
+            for (values, squares, rate), gradient in zip(parameters, gradients):
                 squares += gradient**2
-                values += _LEARNING_RATE * gradient / np.sqrt(squares)
+                values += rate * gradient / np.sqrt(squares)
     return weights, transitions
 
 
