@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from roundstats.llm import varints
 from roundstats.llm.arrays import look_up, row_sums, run_heads, run_offsets
-from roundstats.llm.tasks import deal
 from roundstats.llm.words import NOT_ALPHANUMERIC, Words, window_hashes
 from roundstats.workspace import ship_package
 
@@ -94,7 +93,7 @@ def _blocks(rows: DataFrame, settings: Backoff) -> tuple[DataFrame, int]:
     n_bytes = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
     n_blocks = max(math.ceil(n_bytes / settings.block_bytes), rows.sparkSession.sparkContext.defaultParallelism)
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
-    return deal(rows.withColumn("block", block), "block", n_blocks), n_blocks
+    return rows.withColumn("block", block), n_blocks
 
 
 def _exploded(blocks: DataFrame, order: int, bucket_bits: int) -> DataFrame:
