@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from roundstats.catalog import JOBS, Job
 from roundstats.session import build_session
 from roundstats.sources.stored import store
+from roundstats.workspace import discard_stages
 
 SHOWN_ROWS = 20
 
@@ -58,7 +59,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("roundstats").setLevel(logging.INFO)
     with build_session() as spark:
-        run(spark, arguments)
+        try:
+            run(spark, arguments)
+        finally:
+            discard_stages(spark)
 
 
 def _options(job: Job) -> list[inspect.Parameter]:

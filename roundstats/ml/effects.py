@@ -10,13 +10,12 @@ global sums per step, with the diagonal as preconditioner.
 """
 
 import itertools
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roundstats.ml.encoding import CATEGORICAL_FEATURES, LABEL, category_of
-from roundstats.operators.joins import Lookup, join_lookup
+from roundstats.operators.joins import Lookup, repeated_join
 from roundstats.workspace import materialize_with
 
 RIDGE_PENALTY = 15.0
@@ -79,17 +78,17 @@ def _solve(matrix: DataFrame, target: DataFrame, penalty: float, tolerance: floa
     row_sums.append(F.sum(F.col("entry") * scaled).alias("product"))
     start = Lookup.of(target.withColumns({name: F.lit(0.0) for name in _VECTORS if name != "residual"}))
     state, norm, stride = start.rows, None, None
-    for _ in range(_MAX_STEPS):
-        # Steps change the state's numbers but not its size.
-        vectors = replace(start, rows=state.withColumnRenamed("term", "other"))
-        multiplied = join_lookup(matrix, vectors, ["other"]).groupBy("term").agg(*row_sums)
-        state, sums = materialize_with(multiplied, **global_sums)
-        if sums["error"] <= tolerance:
-            return state
-        carry = sums["norm"] / norm if norm else 0.0
-        norm = sums["norm"]
-        stride = norm / (sums["curvature"] - (carry * norm / stride if stride else 0.0))
-        state = _step(state, scaled, carry, stride)
+    # Steps change the state's numbers but not its size.
+    with repeated_join(matrix, start, ["other"]) as times:
+        for _ in range(_MAX_STEPS):
+            multiplied = times(state.withColumnRenamed("term", "other")).groupBy("term").agg(*row_sums)
+            state, sums = materialize_with(multiplied, **global_sums)
+            if sums["error"] <= tolerance:
+                return state
+            carry = sums["norm"] / norm if norm else 0.0
+            norm = sums["norm"]
+            stride = norm / (sums["curvature"] - (carry * norm / stride if stride else 0.0))
+            state = _step(state, scaled, carry, stride)
     raise RuntimeError(f"The effects did not converge in {_MAX_STEPS} steps")
 
 

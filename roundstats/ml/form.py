@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roundstats.ml.encoding import LABEL
-from roundstats.operators.joins import Lookup, join_lookup
 from roundstats.operators.panel import ROUND_KEY, latest_lines, played_rows
 
 RECENT_GAMES = 3
@@ -34,5 +33,5 @@ def form_before_round(panel: DataFrame, recent_games: int = RECENT_GAMES) -> Dat
 
 
 def with_form(appearances: DataFrame, panel: DataFrame) -> DataFrame:
-    """Add the form features to the appearances that have an athlete and a round."""
-    return join_lookup(appearances, Lookup.of(form_before_round(panel).select(*ROUND_KEY, *FORM_FEATURES)), ROUND_KEY)
+    """Add the form features to the appearances that have an athlete and a round. That key is all but unique."""
+    return appearances.join(form_before_round(panel).select(*ROUND_KEY, *FORM_FEATURES), list(ROUND_KEY))

@@ -5,10 +5,11 @@ computed once and measured. One that fits the limit is broadcast, and the large
 shuffled at all. Otherwise both sides are shuffled, and the hot keys are salted.
 """
 
+import contextlib
 import functools
 import math
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
 
@@ -81,14 +82,35 @@ def join_lookup(
     side, keys = lookup.rows, list(on)
     broadcast = lookup.fits_broadcast
     if not broadcast:
-        rows, side = _salt_hot_keys(rows, side, keys, rows if skewed_like is None else skewed_like)
-        keys.append("_salt")
+        rows, repeat = _salt_hot_keys(rows, keys, rows if skewed_like is None else skewed_like)
+        side, keys = repeat(side), [*keys, "_salt"]
     renamed = {key: f"_lookup_{key}" for key in keys}
     side = side.withColumnsRenamed(renamed)
     matches = functools.reduce(operator.and_, (F.col(a).eqNullSafe(F.col(b)) for a, b in renamed.items()))
     return rows.join(F.broadcast(side) if broadcast else side, matches, how).drop("_salt", *renamed.values())
 
 
+@contextlib.contextmanager
+def repeated_join(rows: DataFrame, like: Lookup, on: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins `rows` on non-null keys to any table of the size of `like`, for iterative jobs.
+
+    If that is too large to broadcast, `rows` are salted, shuffled and sorted once and kept where they
+    are, so that each join moves only the other table. They should come from a checkpoint, from which
+    Spark restores what a lost executor held.
+    """
+    if like.fits_broadcast:
+        yield lambda side: rows.join(F.broadcast(side), list(on))
+        return
+    salted, repeat = _salt_hot_keys(rows, list(on), rows)
+    keys, tasks = [*on, "_salt"], int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = salted.repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
+    try:
+        placed.count()
+        yield lambda side: placed.join(repeat(side), keys).drop("_salt")
+    finally:
+        placed.unpersist()
+
+
 def _row_bytes(rows: DataFrame) -> Column:
     """The room that a row takes in the hash table of a broadcast join."""
     texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind in ("string", "binary")]
@@ -96,9 +118,9 @@ def _row_bytes(rows: DataFrame) -> Column:
 
 
 def _salt_hot_keys(
-    rows: DataFrame, side: DataFrame, keys: list[str], counted: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Add `_salt` to both sides so that no join key has much more than one task's share of rows.
+    rows: DataFrame, keys: list[str], counted: DataFrame
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """Add `_salt` so that no join key has much more than one task's share of rows, and tell how a lookup gets it.
 
     Keys are counted in a fixed number of hash buckets, which bounds what is collected. Only the
     lookup rows of overfull buckets are repeated. A row's salt is a hash of what identifies it, so a
@@ -117,4 +139,5 @@ def _salt_hot_keys(
     ways = F.coalesce(F.try_element_at(pieces, bucket), F.lit(1))
     identity = row_key(rows) or [rows[place] for place, (_, kind) in enumerate(rows.dtypes) if kind != "double"]
     salt = F.pmod(F.xxhash64(*identity), ways).cast("int")
-    return rows.withColumn("_salt", salt), side.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    salts = F.explode(F.sequence(F.lit(0), ways - 1))
+    return rows.withColumn("_salt", salt), lambda side: side.withColumn("_salt", salts)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from roundstats.functions import moments
 from roundstats.functions.literals import constant
 from roundstats.schema import POSITIONS
+from roundstats.workspace import stage
 
 ALL_POSITIONS = "all"
 GRID_POINTS = 100
@@ -106,7 +107,7 @@ def confidence_bands(fits: DataFrame, grid_points: int = GRID_POINTS) -> DataFra
 def surplus_over_price_line(appearances: DataFrame, threshold: int, least_surplus: float) -> DataFrame:
     """Regular athletes whose mean points beat their position's line of points on price."""
     lines = [Line(position, "pontos_num", "preco_inicial") for position in POSITIONS]
-    points = line_points(appearances, lines, "atleta_id")
+    points = stage(line_points(appearances, lines, "atleta_id"))
     fits = fit_points(points, lines).select("line", F.col("scope").alias("posicao_id"), "slope", "intercept")
     athletes = (
         points.where(F.col("atleta_id").isNotNull())

@@ -92,5 +92,5 @@ def require_columns(present: Iterable[str], required: Iterable[str], source: str
 
 
 def row_key(rows: DataFrame) -> list[str]:
-    """Name the columns that identify a line: its number in a table, or its place in a file."""
-    return [name for name in ("row_id", "file_path", "record_no") if name in rows.columns]
+    """Name the columns that identify a line: its number in a table, or its place in a file or response."""
+    return [name for name in ("row_id", "file_path", "payload_id", "record_no") if name in rows.columns]

@@ -1,12 +1,17 @@
 """The few file-system calls that Spark's readers and writers lack, on any Hadoop-compatible store."""
 
 import json
+import re
 import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
+def escape_glob(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on the file system that the session's Hadoop configuration selects for its path."""
 
@@ -33,6 +38,20 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._child(relative)))
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether a glob below this folder matches anything. The matches themselves stay in the JVM."""
+        return bool(self._fs.globStatus(self._path_class(self.glob(pattern))))
+
+    def glob(self, pattern: str) -> str:
+        """A glob below this folder, in the form that Spark's readers take."""
+        return f"{escape_glob(self._root.toString())}/{pattern}"
+
+    def n_bytes(self, relative: str) -> int:
+        return self._fs.getContentSummary(self._child(relative)).getLength()
+
+    def remove(self) -> None:
+        self._fs.delete(self._root, True)
+
     def read_text(self, relative: str) -> str:
         stream = self._fs.open(self._child(relative))
         try:

@@ -1,13 +1,14 @@
 """Intermediate results, kept in the cluster's shared folder so that they survive lost executors."""
 
 import atexit
+import contextlib
 import io
 import shutil
 import tempfile
 import uuid
 import weakref
 import zipfile
-from collections.abc import Sequence
+from collections.abc import Iterator
 from pathlib import Path
 from typing import Any
 from urllib.parse import urlparse
@@ -18,6 +19,8 @@ from roundstats.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The only folders that are ever removed: those that `_new_stage` has named in this process.
+_OWN_STAGES: set[str] = set()
 _HAVE_PACKAGE: weakref.WeakSet = weakref.WeakSet()
 
 
@@ -60,13 +63,43 @@ def materialize_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     return stored, observation.get
 
 
-def stage(rows: DataFrame, partition_by: str | Sequence[str] = ()) -> DataFrame:
-    """Compute `rows` once into a Parquet table. Unlike a checkpoint, it lets readers skip columns and partitions."""
-    path = f"{shared_folder(rows.sparkSession)}/stage-{uuid.uuid4().hex}"
-    rows.write.partitionBy(partition_by).parquet(path, compression="zstd")
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a Parquet table. Unlike a checkpoint, it is compressed and lets readers skip columns."""
+    return _write_stage(rows, _new_stage(rows.sparkSession))
+
+
+@contextlib.contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `stage`, for rows that are not needed after the block. Their table is then removed."""
+    path = _new_stage(rows.sparkSession)
+    try:
+        yield _write_stage(rows, path)
+    finally:
+        _remove_stage(rows.sparkSession, path)
+
+
+def discard_stages(spark: SparkSession) -> None:
+    """Remove the tables that this process has staged. Call it once every result that rests on them is stored."""
+    for path in list(_OWN_STAGES):
+        _remove_stage(spark, path)
+
+
+def _new_stage(spark: SparkSession) -> str:
+    path = f"{shared_folder(spark)}/stage-{uuid.uuid4().hex}"
+    _OWN_STAGES.add(path)
+    return path
+
+
+def _write_stage(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _remove_stage(spark: SparkSession, path: str) -> None:
+    _OWN_STAGES.remove(path)
+    Folder(spark, path).remove()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Let Python workers import this package even where it is not installed. Only the first call does anything."""
     context, package = spark.sparkContext, Path(__file__).parent
