@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from roundstats.functions.values import decode_position, finite
 from roundstats.operators.joins import Lookup, join_lookup
 from roundstats.operators.ordering import latest, number_within
-from roundstats.operators.panel import latest_lines
+from roundstats.operators.panel import LINE_VERSION, latest_lines, union_rounds
 from roundstats.operators.panel_checks import PRICE_TOLERANCE
 from roundstats.operators.ranking import best_value_first
 from roundstats.schema import MARKET_COLUMNS, REGULAR_THRESHOLD
-from roundstats.sources.market import RECORD_VERSION, current_market, decode_payloads, market_records
-from roundstats.workspace import materialize, materialize_with
+from roundstats.sources.market import current_market, decode_payloads, latest_per_round, market_records
+from roundstats.workspace import materialize, materialize_with, stage
 
 SCOUT_PREFIX = "scout_"
 
@@ -96,8 +96,7 @@ def reconcile_prices(records: DataFrame, season_panel: DataFrame, tolerance: flo
     """Compare each source's newest price per athlete and round, in the rounds that both sources cover."""
     key = ["atleta_id", "rodada_id"]
     present = F.lit(True)
-    market = latest(records.dropna(subset=key), key, RECORD_VERSION)
-    market = market.select(*key, F.col("preco_num").alias("market_price"), present.alias("in_market"))
+    market = latest_per_round(records).select(*key, F.col("preco_num").alias("market_price"), present.alias("in_market"))
     panel = latest_lines(season_panel, ["preco_num"])
     panel = panel.select(*key, F.col("preco_num").alias("panel_price"), present.alias("in_panel"))
     pairs = materialize(market.join(panel, key, "full"))
@@ -112,3 +111,35 @@ def reconcile_prices(records: DataFrame, season_panel: DataFrame, tolerance: flo
     )
     compared = join_lookup(pairs, shared_rounds, ["rodada_id"], "left_semi")
     return compared.select(*key, "market_price", "panel_price", status.alias("status"))
+
+
+def lines_of_records(records: DataFrame) -> DataFrame:
+    """A line per athlete and round, with the played flag that the feed lacks: whether `jogos_num` has grown.
+
+    A season starts at no games. The flag is null if the count, or that of exactly the round before, is unknown.
+    """
+    lines = stage(latest_per_round(records))
+    following = F.try_add("rodada_id", F.lit(1)).alias("rodada_id")
+    before = lines.select("atleta_id", following, F.col("jogos_num").alias("earlier"))
+    earlier = F.when(F.col("rodada_id") == 1, 0).otherwise(F.col("earlier"))
+    compared = lines.join(before, ["atleta_id", "rodada_id"], "left")
+    return compared.withColumn("entrou_em_campo", F.col("jogos_num") > earlier).drop("earlier")
+
+
+def play_rates(records: DataFrame, season_panel: DataFrame, newest_round: DataFrame) -> DataFrame:
+    """For each `status_id`, what became of the athletes listed with it: whether they played the next round.
+
+    The outcome is the last line of `newest_round` for that athlete and round, or else the panel's last published.
+    """
+    key, played = ["atleta_id", "rodada_id"], F.col("entrou_em_campo")
+    listings = latest_per_round(records).withColumn("rodada_id", F.try_add("rodada_id", F.lit(1)))
+    published = season_panel.select(*key, played, *LINE_VERSION, F.lit(False).alias("is_newest"))
+    newest = newest_round.select(*key, played, "row_id", F.lit(True).alias("is_newest"))
+    outcomes = latest(union_rounds([published, newest]).dropna(subset=key), key, ["is_newest", *LINE_VERSION])
+    counts = listings.join(outcomes, key, "left").groupBy("status_id").agg(
+        F.count("*").alias("n_listed"),
+        F.count_if(played).alias("n_played"),
+        F.count_if(~played).alias("n_not_played"),
+        F.count_if(played.isNull()).alias("n_unknown"),
+    )
+    return counts.withColumn("play_rate", F.try_divide("n_played", F.col("n_played") + F.col("n_not_played")))

@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from roundstats.operators import market
-from roundstats.operators.panel import in_seasons
+from roundstats.operators.curation import curate_round
+from roundstats.operators.panel import in_seasons, tag_season
 from roundstats.schema import CURRENT_SEASON, REGULAR_THRESHOLD, REPORT_SEASONS
 from roundstats.sources.market import (
     current_market,
@@ -19,7 +20,7 @@ from roundstats.sources.market import (
     rejected_payloads,
 )
 from roundstats.sources.stored import store
-from roundstats.sources.tables import read_panel
+from roundstats.sources.tables import read_panel, read_table
 from roundstats.workspace import materialize, output_folder
 
 
@@ -63,3 +64,21 @@ def market_panel_reconcile(spark: SparkSession, data_dir: str, *, season: int =
     """Compare the feed's prices with the panel's, by athlete and round, and show what only one source has."""
     decoded = decode_payloads(read_payloads(spark, data_dir), ["atleta_id", "rodada_id", "preco_num"])
     return market.reconcile_prices(explode_records(decoded), in_seasons(read_panel(spark, data_dir), [season]))
+
+
+def curate_market_rounds(
+    spark: SparkSession, data_dir: str, *, season: int = CURRENT_SEASON, output: str | None = None
+) -> DataFrame:
+    """Store the season's `market_appearances` from the feed alone, deriving who played from the count of games."""
+    folder = output_folder(spark, output)
+    decoded = materialize(decode_payloads(read_payloads(spark, data_dir)))
+    store(rejected_payloads(decoded), f"{folder}/rejected_payloads")
+    lines = tag_season(market.lines_of_records(explode_records(decoded)), season)
+    return store(curate_round(lines), f"{folder}/market_appearances")
+
+
+def status_play_rates(spark: SparkSession, data_dir: str, *, season: int = CURRENT_SEASON) -> DataFrame:
+    """Show how often athletes with each availability status on the market go on to play the next round."""
+    decoded = decode_payloads(read_payloads(spark, data_dir), ["atleta_id", "rodada_id", "status_id"])
+    panel = in_seasons(read_panel(spark, data_dir), [season])
+    return market.play_rates(explode_records(decoded), panel, read_table(spark, data_dir, "current_round"))

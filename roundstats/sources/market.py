@@ -9,34 +9,22 @@ A response is used whole or not at all. Its `status` is the first of these that
     ok           none of the above
 
 Records are flattened by one level, so `clube: {"id": 1}` gives `clube_id`, and of two members
-with one name the later in the text wins. Spark's JSON functions cannot tell that: variants sort
-their keys and reject repeated ones, `from_json` loses the difference between 5 and "5", and both
-accept text after the closing brace. Bodies are therefore decoded in Arrow batches, and the rest
-is built-in Spark.
+with one name the later in the text wins. All of it is done by built-in expressions, in the task
+that reads the response.
 """
 
-import json
-import math
-import re
-import sys
-from collections.abc import Iterator, Sequence
-from decimal import Decimal
-from typing import Any
-
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from roundstats.functions import json_values
+from roundstats.functions.json_values import once
 from roundstats.operators.ordering import latest
 from roundstats.schema import MARKET_COLUMNS
+from roundstats.sources.stored import read_stored
 from roundstats.sources.tables import has_table, modification_time, read_table, spread
 
-# The decoder travels with its tasks, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 OK = "ok"
 RECORD_VERSION = ("fetched_at", "payload_id", "record_no")
 
@@ -44,10 +32,7 @@ RECORD_VERSION = ("fetched_at", "payload_id", "record_no")
 ATHLETE_LIST = "atletas"
 DROPPED_MEMBER = "gato_mestre"
 
-_MEMBER = "struct<name string, kind string, text_value string, number_value double, json_value string>"
-_NUMBER = re.compile(r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]{1,9})?")
-_BIGINT_BOUND = 1 << 63
-_PAYLOADS_PER_BATCH = 256
+_CONVERTERS = {"bigint": json_values.as_bigint, "double": json_values.as_double, "string": json_values.as_text}
 
 
 def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,37 +67,31 @@ def decode_payloads(
     A record has its `record_no` and the typed `columns`. With `member_prefix` it also has
     `members`, all flattened members whose name starts with the prefix.
     """
-    fields = ["record_no int", *(f"{name} {MARKET_COLUMNS[name]}" for name in columns)]
-    if member_prefix is not None:
-        fields.append(f"members array<{_MEMBER}>")
-    schema = StructType.fromDDL(
-        "payload_id bigint, fetched_at timestamp_ntz, status string, n_elements bigint, "
-        f"records array<struct<{', '.join(fields)}>>"
+    body, answered = F.col("body"), F.col("http_status") < 400
+    elements = json_values.elements_of(json_values.last_named(json_values.members_of_text(body), ATHLETE_LIST))
+    # A generator is evaluated once, whereas Spark would copy a plain column's parsing into every filter on it.
+    opened = payloads.withColumn("elements", F.explode(F.array(F.when(answered, elements))))
+    status = (
+        F.when(F.col("elements").isNotNull(), OK)
+        .when(F.col("http_status").isNull(), "no_response")
+        .when(~answered, "http_error")
+        .when(json_values.is_valid(body), "no_list")
+        .otherwise("bad_json")
     )
-    arrow_schema = to_arrow_schema(schema)
-    converters = [(name, _CONVERTERS[MARKET_COLUMNS[name]]) for name in columns]
 
-    def to_record(number: int, element: dict) -> tuple:
-        flat = _flatten(element)
-        values = [convert(flat.get(name)) for name, convert in converters]
-        if member_prefix is not None:
-            values.append([_describe(*member) for member in flat.items() if member[0].startswith(member_prefix)])
-        return (number, *values)
+    def record(element: Column) -> Column:
+        def pick(flat: Column) -> Column:
+            fields = [_typed(flat, name).alias(name) for name in columns]
+            if member_prefix is not None:
+                fields.append(_described(flat, member_prefix).alias("members"))
+            return F.struct(element["record_no"].alias("record_no"), *fields)
 
-    def to_row(http_status: int | None, body: str | None) -> tuple:
-        status, elements = _open(http_status, body)
-        if status != OK:
-            return status, None, None
-        return status, len(elements), [to_record(n, e) for n, e in enumerate(elements, 1) if isinstance(e, dict)]
+        return once(_flattened(element["value"]) if columns or member_prefix is not None else F.lit(0), pick)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _PAYLOADS_PER_BATCH):
-                ids, times, statuses, bodies = batch.slice(start, _PAYLOADS_PER_BATCH).columns
-                decoded = zip(*map(to_row, statuses.to_pylist(), bodies.to_pylist()))
-                yield pa.record_batch([ids, times, *decoded], schema=arrow_schema)
-
-    return payloads.select("payload_id", "fetched_at", "http_status", "body").mapInArrow(decode, schema)
+    numbered = F.transform("elements", lambda value, n: F.struct((n + 1).alias("record_no"), value.alias("value")))
+    records = F.transform(F.filter(numbered, lambda element: json_values.is_object(element["value"])), record)
+    sizes = F.array_size("elements").cast("bigint").alias("n_elements")
+    return opened.select("payload_id", "fetched_at", status.alias("status"), sizes, records.alias("records"))
 
 
 def rejected_payloads(decoded: DataFrame) -> DataFrame:
@@ -143,79 +122,50 @@ def current_market(payloads: DataFrame, columns: Sequence[str], member_prefix: s
     return latest_per_athlete(explode_records(decode_payloads(payloads, ["atleta_id", *columns], member_prefix)))
 
 
-def _open(http_status: int | None, body: str | None) -> tuple[str, list | None]:
-    if http_status is None:
-        return "no_response", None
-    if http_status >= 400:
-        return "http_error", None
-    try:
-        document = json.loads(body or "", object_pairs_hook=_later_member_wins, parse_constant=_refuse)
-    except (ValueError, RecursionError):
-        return "bad_json", None
-    elements = document.get(ATHLETE_LIST) if isinstance(document, dict) else None
-    return (OK, elements) if isinstance(elements, list) else ("no_list", None)
-
-
-def _refuse(word: str) -> None:
-    raise ValueError(f"{word} is not JSON")
-
-
-def _later_member_wins(pairs: list[tuple[str, Any]]) -> dict:
-    """Build an object in which a repeated name has the value and the place of its last mention."""
-    members = dict(pairs)
-    if len(members) == len(pairs):
-        return members
-    return {name: members[name] for name in reversed(dict(reversed(pairs)))}
+def latest_per_round(records: DataFrame) -> DataFrame:
+    """Each athlete's newest record of each round, whole."""
+    key = ["atleta_id", "rodada_id"]
+    return latest(records.dropna(subset=key), key, RECORD_VERSION)
 
 
-def _flatten(record: dict) -> dict:
-    record.pop(DROPPED_MEMBER, None)
-    return {
-        name if inner is None else f"{name}_{inner}": leaf
-        for name, value in record.items()
-        for inner, leaf in (value.items() if isinstance(value, dict) else ((None, value),))
-    }
+def read_market_latest(spark: SparkSession, output: str) -> DataFrame:
+    """Each athlete's newest record among those that `stream_market_latest` has stored under `output`."""
+    return latest_per_athlete(read_stored(spark, f"{output}/market_latest"))
 
 
-def _describe(name: str, value: Any) -> tuple:
-    name = _as_text(name)
-    match value:
-        case None:
-            return name, "null", None, None, None
-        case bool():
-            return name, "boolean", str(value).lower(), None, None
-        case int() | float():
-            return name, "number", None, _as_double(value), None
-        case str():
-            return name, "string", _as_text(value), None, None
-    return name, "array" if isinstance(value, list) else "object", None, None, json.dumps(value)
+def _flattened(record: Column) -> Column:
+    """The `names` and `values` of a record's flattened members, the last first, so that a search finds the winner."""
 
+    def spliced(member: Column) -> Column:
+        def renamed(inner: Column) -> Column:
+            return F.struct(F.concat_ws("_", member["key"], inner["key"]).alias("key"), inner["value"].alias("value"))
 
-def _as_number(value: Any) -> int | float | Decimal | None:
-    if isinstance(value, str):
-        return Decimal(value) if _NUMBER.fullmatch(value) else None
-    return value if type(value) in (int, float) else None
+        inside = F.transform(json_values.members_of(member["value"]), renamed)
+        return F.when(json_values.is_object(member["value"]), inside).otherwise(F.array(member))
 
+    kept = F.filter(json_values.members_of(record), lambda member: member["key"] != DROPPED_MEMBER)
+    members = F.reverse(F.flatten(F.transform(kept, spliced)))
+    return once(members, lambda flat: F.struct(flat["key"].alias("names"), flat["value"].alias("values")))
 
-def _as_double(value: Any) -> float | None:
-    number = _as_number(value)
-    try:
-        return float(number) if number is not None and math.isfinite(number) else None
-    except OverflowError:
-        return None
 
+def _value_of(flat: Column, name: Column | str) -> Column:
+    return F.get(flat["values"], F.array_position(flat["names"], name).cast("int") - 1)
 
-def _as_bigint(value: Any) -> int | None:
-    number = _as_number(value)
-    in_range = number is not None and -_BIGINT_BOUND <= number < _BIGINT_BOUND
-    return int(number) if in_range and number == int(number) else None
 
+def _typed(flat: Column, name: str) -> Column:
+    return once(_value_of(flat, name), _CONVERTERS[MARKET_COLUMNS[name]])
 
-def _as_text(value: Any) -> str | None:
-    if isinstance(value, str):
-        # An escape can name half a surrogate pair, which UTF-8 cannot hold.
-        return value if value.isascii() else value.encode(errors="replace").decode()
-    return str(value) if type(value) is int else None
 
+def _described(flat: Column, prefix: str) -> Column:
+    def describe(name: Column, value: Column) -> Column:
+        kind = json_values.kind_of(value)
+        return F.struct(
+            name.alias("name"),
+            kind.alias("kind"),
+            F.when(value.isin("true", "false"), value).otherwise(json_values.as_string(value)).alias("text_value"),
+            F.when(kind == "number", json_values.as_double(value)).alias("number_value"),
+            json_values.as_json(value).alias("json_value"),
+        )
 
-_CONVERTERS = {"bigint": _as_bigint, "double": _as_double, "string": _as_text}
+    names = F.array_distinct(F.filter(flat["names"], lambda name: name.startswith(prefix)))
+    return F.zip_with(names, F.transform(names, lambda name: _value_of(flat, name)), describe)

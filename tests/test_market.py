@@ -1,14 +1,16 @@
 import json
 import math
+import random
 
 import pytest
 
 from roundstats.plans import market
-from roundstats.schema import MARKET_COLUMNS
+from roundstats.schema import CURATED_COLUMNS, MARKET_COLUMNS
+from roundstats.sources.market import market_records, read_payloads
 from roundstats.sources.stored import read_stored
 from tests import by_hand
-from tests.made_up import payload
-from tests.support import assert_same_rows, rows_of, table_rows, write_tables
+from tests.made_up import lines, payload
+from tests.support import assert_same_rows, executed_plan, rows_of, table_rows, write_tables
 
 KINDS = {
     type(None): "null",
@@ -68,6 +70,67 @@ def test_extreme_values_spoil_only_themselves(spark, tmp_path):
     assert market.flatten_market_records(spark, data_dir).count() == 4
 
 
+def test_numbers_are_read_as_written(spark, tmp_path):
+    record = f'{{"atleta_id": 9007199254740993.0, "jogos_num": {"7" * 4400}, "rodada_id": 1.4E1, "clube_id": 1e-30, '
+    record += '"status_id": -0.0, "apelido": "|5|", "posicao_id": -4, "tags": [1e400, "1|", {"|": "\\"|"}]}'
+    data_dir = write_tables(tmp_path, market_payloads=[payload(1, f'{{"atletas": [{record}]}}')])
+    [row] = rows_of(market.load_market(spark, data_dir))
+    names = ("atleta_id", "jogos_num", "rodada_id", "clube_id", "status_id", "apelido", "posicao_id")
+    assert [row[name] for name in names] == [9007199254740993, None, 14, None, 0, "|5|", "-4"]
+    [tags] = rows_of(market.flatten_market_records(spark, data_dir).where("name = 'tags'"))
+    assert tags["json_value"] == '[1e400,"1|",{"|":"\\"|"}]'
+
+
+def test_damaged_bodies_are_judged_like_a_strict_parser(spark, tmp_path):
+    # Made-up damage: sound bodies with random characters inserted, replaced or cut off.
+    rng, sound = random.Random(4), ['{"atletas": [{"a": -1.5e1, "b": "x\\"y"}, 10, null], "c": {}}', '"text"', "10", "[]"]
+    bodies = ['{"atletas": []}]', '{"atletas": []}, {"end": null}', '{"atletas": [], 1: 2}', '{"atletas": [], "atletas": 1}']
+    for _ in range(3000):
+        body = rng.choices(sound, [10, 1, 1, 1])[0]
+        place, noise = rng.randrange(len(body) + 1), "".join(rng.choices("{}[]\"'\\,:|-+.0e \n\f/", k=rng.randrange(3)))
+        bodies.append(body[:place] + noise + body[place + rng.choice([0, 0, 1, 2, 99]) :])
+    data_dir = write_tables(tmp_path, market_payloads=[payload(number, body) for number, body in enumerate(bodies)])
+    test_audit_gives_every_response_a_status(spark, data_dir)
+
+
+def test_bodies_are_parsed_once_and_without_python(spark, small_data):
+    plan = executed_plan(market_records(read_payloads(spark, small_data), member_prefix="").where("atleta_id > 0"))
+    assert plan.count("from_json(ArrayType(MapType") == 1
+    assert not any(step in plan for step in ("Python", "Pandas", "Arrow"))
+
+
+def test_the_played_flag_is_derived_from_the_count_of_games(spark, tmp_path):
+    def record(athlete, number, games, **others):
+        prices = {"preco_num": 12, "variacao_num": 2, "pontos_num": 5, "media_num": 5}
+        return {"atleta_id": athlete, "apelido": "Zé", "rodada_id": number, "jogos_num": games, **prices, **others}
+
+    first = [record(1, 1, 1), record(1, 2, 2), record(1, 3, 2), record(1, 5, 3), record(2, 1, None), record(2, 2, 1)]
+    later = [record(1, 2, 1), record(3, 1, 1, media_num=0), record(None, 1, 1)]
+    data_dir = write_tables(tmp_path, market_payloads=[payload(2, later, 5), payload(1, first), payload(1, first)])
+    found = market.curate_market_rounds(spark, data_dir)
+    shown = found.select("payload_id", "record_no", "year", "apelido", "rodada_id", "benefit_ratio")
+    assert sorted(map(tuple, shown.collect())) == [(1, 1, 2024, "ze", 1, 0.5), (1, 3, 2024, "ze", 3, 0.5)]
+    assert found.columns == ["payload_id", "record_no", "year", *CURATED_COLUMNS]
+
+
+def test_play_rates_follow_the_last_word_on_the_next_round(spark, tmp_path):
+    listed = [{"atleta_id": athlete, "rodada_id": 1, "status_id": 7} for athlete in range(1, 6)]
+    corrected = [{"atleta_id": 5, "rodada_id": 1, "status_id": None}]
+    panel = lines(
+        {"atleta_id": 1, "rodada_id": 2, "entrou_em_campo": False},
+        {"atleta_id": 1, "rodada_id": 2},
+        {"atleta_id": 2, "rodada_id": 2},
+        {"atleta_id": 3, "rodada_id": 2},
+        {"atleta_id": 4, "rodada_id": 3},
+        {"atleta_id": 5, "rodada_id": 2, "year": 2023},
+    )
+    newest = lines({"atleta_id": 2, "rodada_id": 2, "entrou_em_campo": False})
+    payloads = [payload(1, listed), payload(1, listed), payload(2, corrected, 1)]
+    data_dir = write_tables(tmp_path, market_payloads=payloads, player_rounds=panel, current_round=newest)
+    found = market.status_play_rates(spark, data_dir).orderBy("status_id")
+    assert list(map(tuple, found.collect())) == [(None, 1, 0, 0, 1, None), (7, 4, 2, 1, 1, 2 / 3)]
+
+
 def test_audit_gives_every_response_a_status(spark, data_dir):
     expected = []
     for copies in by_hand.grouped(table_rows(data_dir, "market_payloads"), lambda row: row["payload_id"]).values():
@@ -100,7 +163,9 @@ def test_flattening_keeps_every_member(spark, data_dir):
         for record, members in by_hand.flat_records(data_dir)
         for name, value in members.items()
     ]
-    assert_same_rows(market.flatten_market_records(spark, data_dir), expected)
+    found = rows_of(market.flatten_market_records(spark, data_dir))
+    relaid = [row | {"json_value": row["json_value"] and json.dumps(json.loads(row["json_value"]))} for row in found]
+    assert_same_rows(relaid, expected)
 
 
 def test_key_drift_counts_members_by_kind(spark, data_dir):
