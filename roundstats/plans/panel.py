@@ -15,7 +15,7 @@ from roundstats.operators.panel import (
     with_round_block,
 )
 from roundstats.schema import CURRENT_SEASON, FEED_COLUMNS
-from roundstats.sources.merging import clustered, merge_into
+from roundstats.sources.merging import append_batch, clustered, merge_into
 from roundstats.sources.stored import StoredTable, store
 from roundstats.sources.tables import read_panel, read_table
 from roundstats.workspace import output_folder
@@ -33,7 +33,7 @@ def upsert_current_round(
     The first run builds `merged_panel` from the last published version of each line. The round's
     last line for a key then replaces the stored row whole ('updated') or is added ('inserted').
     Only the blocks of rounds that it touches are rewritten, in one step, so a merge can be run
-    again at any time. Lines with a null in the key go to the `unkeyed_*` tables.
+    again at any time. Lines with a null in the key are added to the `unkeyed_*` tables, each once.
     """
     folder = output_folder(spark, output)
     merged = StoredTable(spark, f"{folder}/merged_panel", ROUND_PARTITION)
@@ -43,7 +43,8 @@ def upsert_current_round(
         start = latest_lines(panel, list(FEED_COLUMNS)).withColumn("action", F.lit("kept"))
         merged.replace(clustered(with_round_block(start.select(*_MERGED_COLUMNS)), merged))
     lines = as_current_round(read_table(spark, data_dir, "current_round"), season)
-    store(lines.where(~has_round_key()), f"{folder}/unkeyed_round_lines")
+    quarantine, unkeyed = StoredTable(spark, f"{folder}/unkeyed_round_lines"), lines.where(~has_round_key())
+    append_batch(quarantine, unkeyed.subtract(quarantine.read()) if quarantine.exists else unkeyed)
     keyed = with_finite_numbers(lines.where(has_round_key()).select("row_id", "year", *FEED_COLUMNS))
     merge_into(merged, with_round_block(keyed), _apply_round)
     return merged.read().select(*_MERGED_COLUMNS)

@@ -1,14 +1,26 @@
-"""Merging updates into a partitioned table by rewriting only the partitions that they touch."""
+"""Updating stored tables at a cost that follows the update and not the table.
+
+Updates that fall into few partitions are merged by rewriting just those. Updates that are scattered over
+all keys are appended instead, reduced by the reader, and compacted now and then.
+"""
 
 import json
+import math
+from collections import defaultdict
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roundstats.sources.folders import Folder
 from roundstats.sources.stored import WHOLE_TABLE, Partition, StoredTable
 from roundstats.workspace import materialize_with
 
+# So many writes of like size to one partition are compacted into one.
+COMPACTION_FAN_IN = 8
+
+Reduce = Callable[[DataFrame], DataFrame]
+
 
 def clustered(rows: DataFrame, table: StoredTable) -> DataFrame:
     """Arrange rows for few, even files. Adaptive execution splits a large partition over many tasks."""
@@ -21,9 +33,7 @@ def with_touched_partitions(updates: DataFrame, table: StoredTable) -> tuple[Dat
     return updates, json.loads(seen["partitions"])
 
 
-def merge_into(
-    table: StoredTable, updates: DataFrame, reduce: Callable[[DataFrame], DataFrame], batch: int | None = None
-) -> None:
+def merge_into(table: StoredTable, updates: DataFrame, reduce: Reduce, batch: int | None = None) -> None:
     """Replace the touched partitions by `reduce` of their stored rows stacked with the updates.
 
     A micro-batch that the table already holds is skipped, so replaying it after a stop is harmless.
@@ -37,6 +47,31 @@ def merge_into(
     table.replace(clustered(reduce(updates), table), touched, batch)
 
 
-def add_up(*keys: str) -> Callable[[DataFrame], DataFrame]:
+def append_batch(
+    table: StoredTable, rows: DataFrame, batch: int | None = None, reduce: Reduce = lambda rows: rows
+) -> None:
+    """Append the reduced rows, unless the table already holds this micro-batch. Earlier writes are compacted first."""
+    if not table.has_batch(batch):
+        compact(table, reduce)
+        table.append(reduce(rows), batch)
+
+
+def compact(table: StoredTable, reduce: Reduce = lambda rows: rows) -> None:
+    """Combine the folders of a partition that are of like size, wherever there are enough of them.
+
+    A large folder waits until others have grown as large. A row is thus rewritten, and a partition
+    keeps folders, only in proportion to the logarithm of the table's size.
+    """
+    if len(table.folders) < COMPACTION_FAN_IN:
+        return
+    home, tiers = Folder(table.spark, table.path), defaultdict(list)
+    for name in table.folders:
+        partition, size = name.partition("/")[2], max(home.n_bytes(name), 1)
+        tiers[partition, int(math.log(size, COMPACTION_FAN_IN))].append(name)
+    if crowded := {name for tier in tiers.values() if len(tier) >= COMPACTION_FAN_IN for name in tier}:
+        table.rewrite(crowded, lambda rows: clustered(reduce(rows), table))
+
+
+def add_up(*keys: str) -> Reduce:
     """The `reduce` of a table in which every column but the keys is a sum or a count."""
     return lambda rows: rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))

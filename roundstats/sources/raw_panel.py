@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from roundstats.operators.joins import Lookup, join_lookup
 from roundstats.schema import FEED_COLUMNS, require_columns
 from roundstats.sources.file_tree import FileTree
+from roundstats.sources.merging import append_batch, compact
 from roundstats.sources.round_files import LOADED, RECORD_COLUMNS, parse_files
 from roundstats.sources.stored import WHOLE_TABLE, StagedWrite, StoredTable, store
 
@@ -32,6 +33,7 @@ class RawPanel:
 
     def __init__(self, spark: SparkSession, folder: str, name: str = "raw_panel"):
         self.table = StoredTable(spark, f"{folder}/{name}", ["entry", "year"])
+        self._report_path = f"{folder}/{name}_skipped_files"
 
     def records(self, *extra: str) -> DataFrame:
         """The typed records. `extra` may name `run_no`, the write that added a record."""
@@ -41,9 +43,11 @@ class RawPanel:
         """The records that the last run added."""
         return self.table.read_last_write([_RECORDS]).select(*RECORD_COLUMNS)
 
-    def handled_files(self) -> DataFrame:
-        """Every file that a run has loaded or skipped."""
-        return self.table.read([_LOADED_FILES, _SKIPPED_FILES]).select("file_path", "year", "status", "run_no")
+    def handled_files(self, seasons: Sequence[int] | None = None) -> DataFrame:
+        """Every file that a run has loaded or skipped, or only those of some seasons."""
+        kinds = [_LOADED_FILES, _SKIPPED_FILES]
+        wanted = kinds if seasons is None else [{**kind, "year": season} for kind in kinds for season in seasons]
+        return self.table.read(wanted).select("file_path", "year", "status", "run_no")
 
     def load(self, tree: FileTree, seasons: Sequence[int] | None) -> None:
         """Replace the given seasons, or the whole panel, by the tree's files."""
@@ -57,6 +61,14 @@ class RawPanel:
         """Append the files that no earlier run has handled."""
         self.table.publish(self._stage(self._unhandled(files) if self.table.exists else files), [], batch)
 
+    def add_batch(self, files: DataFrame, batch: int | None) -> None:
+        """Append a micro-batch's new files, and add those it skips to the report. A replay changes nothing."""
+        if not self.table.has_batch(batch):
+            compact(self.table)
+            self.add_new(files, batch)
+        skipped = self.table.read_last_write([_SKIPPED_FILES]).select("file_path", "year", "status")
+        append_batch(StoredTable(self.table.spark, self._report_path), skipped, batch)
+
     def report_skipped(self, covered: FileTree | None = None) -> None:
         """Store the list of skipped files with their `status`.
 
@@ -64,9 +76,8 @@ class RawPanel:
         being read are listed too, but do not count as handled, so the next run tries them again.
         """
         skipped = self.table.read([_SKIPPED_FILES]).select("file_path", "year", "status")
-        path = f"{self.table.path}_skipped_files"
-        log.info("Skipped files are listed in %s", path)
-        store(skipped if covered is None else covered.with_unread(skipped, self.handled_files()), path)
+        log.info("Skipped files are listed in %s", self._report_path)
+        store(skipped if covered is None else covered.with_unread(skipped, self.handled_files()), self._report_path)
 
     def require_feed_columns(self, seasons: Sequence[int]) -> None:
         """Fail if some feed column is in no loaded file of these seasons, and so would be all null."""
@@ -75,8 +86,9 @@ class RawPanel:
         require_columns(names.agg(F.collect_set("name")).first()[0], FEED_COLUMNS, "every round file")
 
     def _unhandled(self, files: DataFrame) -> DataFrame:
-        """Compare paths only, then read bytes from the time of the earliest new file onwards."""
-        new_paths = files.select("file_path", "landed_at").join(self.handled_files(), "file_path", "left_anti")
+        """Compare paths within the files' seasons, then read bytes from the time of the earliest new file onwards."""
+        seasons = files.agg(F.collect_set("year")).first()[0]
+        new_paths = files.select("file_path", "landed_at").join(self.handled_files(seasons), "file_path", "left_anti")
         new = Lookup.of(new_paths, since=F.min("landed_at").cast("string"))
         if not new.n_rows:
             return files.limit(0)

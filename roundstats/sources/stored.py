@@ -13,7 +13,7 @@ writer at a time.
 """
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +45,7 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.path = path
-        self._spark = spark
+        self.spark = spark
         self._folder = Folder(spark, path)
         self._versions = Versions(self._folder)
         self.partition_by = list(partition_by) or self._versions.newest.get("partition_by", [])
@@ -59,10 +59,15 @@ class StoredTable:
     def exists(self) -> bool:
         return self.version > 0
 
+    @property
+    def folders(self) -> list[str]:
+        """The folders that make up the table, by their paths from it."""
+        return self._versions.newest.get("folders", [])
+
     @property
     def partitions(self) -> list[Partition]:
         """The partitions that hold rows, with their values as text."""
-        return [_partition_of(name) for name in self._versions.newest.get("folders", [])]
+        return [_partition_of(name) for name in self.folders]
 
     @property
     def last_written(self) -> list[Partition]:
@@ -82,7 +87,7 @@ class StoredTable:
         """The table's rows, or only those of some partitions."""
         if not self.exists:
             raise FileNotFoundError(f"No table has been published at {self.path}")
-        return self._scan([name for name in self._versions.newest["folders"] if _belongs(name, partitions)])
+        return self._scan([name for name in self.folders if _belongs(name, partitions)])
 
     def read_last_write(self, partitions: Sequence[Partition]) -> DataFrame:
         """The rows that the newest version added to some partitions."""
@@ -103,7 +108,14 @@ class StoredTable:
 
     def publish(self, staged: StagedWrite, replacing: Sequence[Partition], batch: int | None = None) -> None:
         """Add a staged write and retire the partitions in `replacing`, in one step."""
-        kept = [name for name in self._versions.newest.get("folders", []) if not _belongs(name, replacing)]
+        self._publish(staged, [name for name in self.folders if not _belongs(name, replacing)], batch)
+
+    def rewrite(self, folders: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace some of the table's folders by what `change` makes of their rows."""
+        staged = self.stage(change(self._scan(list(folders))))
+        self._publish(staged, [name for name in self.folders if name not in folders], None)
+
+    def _publish(self, staged: StagedWrite, kept: list[str], batch: int | None) -> None:
         self._versions.publish(
             batch=self._versions.newest.get("batch") if batch is None else batch,
             schema=staged.schema.jsonValue(),
@@ -114,7 +126,7 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """The paths of abandoned writes and superseded partitions. Ask only while no job is writing."""
-        in_use = set(self._versions.newest.get("folders", []))
+        in_use = set(self.folders)
         live_writes = {name.split("/")[0] for name in in_use}
         unused = []
         for write in self._folder.names():
@@ -134,8 +146,8 @@ class StoredTable:
     def _scan(self, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(self._versions.newest["schema"])
         if not folders:
-            return no_rows(self._spark, schema)
-        reader = self._spark.read.schema(schema).option("basePath", self.path)
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
         rows = reader.parquet(*(self._folder / name for name in folders)).drop(_WRITE)
         # Partition discovery moves the partition columns to the end.
         return rows if rows.columns == schema.names else rows.to(schema.toNullable())

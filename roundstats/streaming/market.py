@@ -16,12 +16,13 @@ from roundstats.sources.market import (
     distinct_payloads,
     explode_records,
     latest_per_athlete,
+    read_market_latest,
     rejected_payloads,
 )
-from roundstats.sources.merging import clustered, merge_into
+from roundstats.sources.merging import append_batch, clustered, merge_into
 from roundstats.sources.stored import Partition, StoredTable
 from roundstats.sources.tables import spread
-from roundstats.streaming.running import BatchHandler, Pace, athlete_bucket
+from roundstats.streaming.running import BatchHandler, Pace
 from roundstats.workspace import output_folder
 
 _DAYS_PER_WEEK = 7
@@ -32,13 +33,19 @@ _NOT_ENDED = 2**31 - 1
 def stream_market_latest(
     spark: SparkSession, data_dir: str, *, pace: Pace = Pace(), output: str | None = None
 ) -> DataFrame:
-    """Keep `market_latest` at every athlete's newest record. Late and repeated responses change nothing."""
-    table = StoredTable(spark, f"{output_folder(spark, output)}/market_latest", ["bucket"])
+    """Keep `market_latest` at every athlete's newest record. Late and repeated responses change nothing.
+
+    A batch writes only its own athletes. Until compaction drops them, the table also holds records
+    that these supersede, so read it with `roundstats.sources.market.read_market_latest`.
+    """
+    folder = output_folder(spark, output)
+    table = StoredTable(spark, f"{folder}/market_latest")
 
     def upsert(records: DataFrame, batch: int | None) -> None:
-        merge_into(table, records.withColumn("bucket", athlete_bucket()), latest_per_athlete, batch)
+        append_batch(table, records, batch, latest_per_athlete)
 
-    return _follow_market(spark, data_dir, list(MARKET_COLUMNS), upsert, table, pace).drop("bucket")
+    _follow_market(spark, data_dir, list(MARKET_COLUMNS), upsert, table, pace)
+    return read_market_latest(spark, folder)
 
 
 def stream_market_daily(
@@ -94,8 +101,7 @@ def _follow_market(
     def decode(payloads: DataFrame, batch: int | None) -> None:
         decoded = decode_payloads(distinct_payloads(spread(payloads)), columns).persist()
         try:
-            if not rejected.has_batch(batch):
-                rejected.append(rejected_payloads(decoded), batch)
+            append_batch(rejected, rejected_payloads(decoded), batch)
             handle(explode_records(decoded), batch)
         finally:
             decoded.unpersist()

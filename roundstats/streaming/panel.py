@@ -21,9 +21,9 @@ from roundstats.operators.panel import (
     with_round_block,
 )
 from roundstats.schema import RANKING_LENGTH, REGULAR_THRESHOLD, REPORT_SEASONS
-from roundstats.sources.merging import add_up, merge_into
+from roundstats.sources.merging import add_up, append_batch, merge_into
 from roundstats.sources.stored import StoredTable
-from roundstats.streaming.running import Pace, athlete_bucket
+from roundstats.streaming.running import Pace
 from roundstats.workspace import output_folder
 
 _LATEST_VALUES = ("preco_num", "pontos_num", "entrou_em_campo")
@@ -63,14 +63,15 @@ def stream_value_ranking(
 
     One new line can make a club or nickname current, or tip a player into or out of the zero-sum
     rule, so no line can be curated on arrival. `value_tallies` keeps uncurated sums per nickname,
-    athlete and club instead, and the rules are applied to those. Old lines are never read again.
+    athlete and club instead, and the rules are applied to those. Old lines are never read again,
+    and a batch appends only its own sums.
     """
     folder = output_folder(spark, output)
-    tallies = StoredTable(spark, f"{folder}/value_tallies", ["bucket"])
+    tallies = StoredTable(spark, f"{folder}/value_tallies")
     best = StoredTable(spark, f"{folder}/value_ranking")
 
     def refresh(lines: DataFrame, batch: int | None) -> None:
-        merge_into(tallies, _tally(lines, max(seasons)), add_up(*_TALLY_KEY, "bucket"), batch)
+        append_batch(tallies, _tally(lines, max(seasons)), batch, add_up(*_TALLY_KEY))
         best.replace(ranking.top_nicknames(_curated_totals(tallies.read()), threshold, length))
 
     return pace.run(in_seasons(pace.read(spark, data_dir, "player_rounds"), seasons), refresh, best)
@@ -98,8 +99,7 @@ def _tally(lines: DataFrame, current_season: int) -> DataFrame:
     )
     sums = {"media_sum": media_sum(), **ranking.value_sums()}
     relevant = flagged.where(F.col("is_current") | F.col("played"))
-    summed = relevant.groupBy(*_TALLY_KEY).agg(*(value.alias(name) for name, value in sums.items()))
-    return summed.withColumn("bucket", athlete_bucket())
+    return relevant.groupBy(*_TALLY_KEY).agg(*(value.alias(name) for name, value in sums.items()))
 
 
 def _curated_totals(tallies: DataFrame) -> DataFrame:

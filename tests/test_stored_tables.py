@@ -2,8 +2,8 @@ from pathlib import Path
 
 import pytest
 
-from roundstats.sources.merging import add_up, merge_into
-from roundstats.sources.stored import StoredTable, read_stored, store
+from roundstats.sources.merging import COMPACTION_FAN_IN, add_up, append_batch, merge_into
+from roundstats.sources.stored import WHOLE_TABLE, StoredTable, read_stored, store
 from tests.support import Interrupted, interrupted_at
 
 
@@ -58,6 +58,17 @@ def test_a_replayed_batch_is_not_added_twice(spark, tmp_path):
     assert content(read_stored(spark, str(tmp_path))) == [(1, 20)]
 
 
+def test_fifty_small_batches_leave_few_folders_and_never_rewrite_a_large_one(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    append_batch(table, spark.range(50_000).selectExpr("int(id) AS part", "1L AS n"), 0, add_up("part"))
+    [large] = table.folders
+    for batch in (*range(1, 51), 50):
+        append_batch(table, parts(spark, (batch % 5, 10)), batch, add_up("part"))
+    assert large in table.folders and len(table.folders) <= COMPACTION_FAN_IN + 1
+    assert table.read_last_write(WHOLE_TABLE).count() == 1
+    assert content(add_up("part")(table.read()).where("n > 1")) == [(part, 101) for part in range(5)]
+
+
 def test_a_stream_that_lost_its_progress_is_refused(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.append(parts(spark, (1, 10)), batch=5)

@@ -10,10 +10,10 @@ from pyspark.errors import StreamingQueryException
 
 from roundstats.catalog import JOBS
 from roundstats.sources.raw_panel import RawPanel
-from roundstats.sources.stored import read_stored
+from roundstats.sources.stored import WHOLE_TABLE, StoredTable, read_stored
 from roundstats.streaming.running import Pace
 from tests import by_hand
-from tests.made_up import line
+from tests.made_up import line, payload, round_file
 from tests.support import (
     assert_same_rows,
     interrupted_at,
@@ -82,6 +82,23 @@ def test_market_latest_keeps_the_newest_record(spark, data_dir, tmp_path):
     assert {row["payload_id"] for row in reported} == unusable
 
 
+@pytest.mark.parametrize(
+    ("job", "source", "state", "arrival"),
+    [
+        ("stream_market_latest", "market_payloads", "market_latest", payload(999, [{"atleta_id": 1}], hours=999)),
+        ("stream_value_ranking", "player_rounds", "value_tallies", line(99_999)),
+        ("stream_round_files", "round_files", "raw_panel_skipped_files", round_file("z/data/2024/rodada-1.csv", b"")),
+    ],
+)
+def test_a_small_batch_writes_only_what_it_brings(spark, awkward_data, tmp_path, job, source, state, arrival):
+    versions = []
+    for rows in (table_rows(awkward_data, source), [arrival]):
+        JOBS[job](spark, write_tables(tmp_path / "in", **{source: rows}), output=f"{tmp_path}/out")
+        versions.append(StoredTable(spark, f"{tmp_path}/out/{state}"))
+    before, after = versions
+    assert set(before.folders) < set(after.folders) and after.read_last_write(WHOLE_TABLE).count() == 1
+
+
 def test_market_daily_counts_each_response_once(spark, data_dir, tmp_path):
     days = by_hand.grouped(
         by_hand.market_records(data_dir), lambda r: (r["fetched_at"].date(), by_hand.label(r["posicao_id"]))

@@ -3,7 +3,8 @@ import pytest
 from roundstats.plans.panel import upsert_current_round
 from roundstats.plans.panel_sql import UPSERT_CURRENT_ROUND_SQL
 from roundstats.sources.stored import StoredTable, read_stored
-from tests.support import Interrupted, assert_same_rows, interrupted_at, rows_of, run_sql, table_rows
+from tests.made_up import lines
+from tests.support import Interrupted, assert_same_rows, interrupted_at, rows_of, run_sql, table_rows, write_tables
 
 
 def test_a_stopped_merge_can_be_run_again_and_spares_other_seasons(spark, awkward_data, tmp_path):
@@ -30,3 +31,11 @@ def test_merging_twice_changes_no_value_and_unkeyed_lines_are_set_aside(spark, a
         assert sorted(row["row_id"] for row in rows_of(read_stored(spark, f"{tmp_path}/{quarantine}"))) == sorted(
             unkeyed
         )
+
+
+def test_a_later_round_adds_to_the_quarantine(spark, tmp_path):
+    for number in (14, 15):
+        newest = lines({"rodada_id": number, "atleta_id": None})
+        data_dir = write_tables(tmp_path / str(number), player_rounds=lines({}), current_round=newest)
+        upsert_current_round(spark, data_dir, output=f"{tmp_path}/out")
+    assert sorted(row["rodada_id"] for row in rows_of(read_stored(spark, f"{tmp_path}/out/unkeyed_round_lines"))) == [14, 15]
