@@ -2,39 +2,47 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 
 def numeric_drift(training: DataFrame, newest: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per feature, both sides' shares of nulls and means, and two measures of the difference.
+    """Per feature, both sides' numbers of rows, shares of nulls and means, and two measures of the difference.
 
     `mean_shift` is in standard deviations of the training rows. `outside_share` is the share of the
     newest values beyond the training range, where a forest can only repeat its outermost leaf.
+    Every feature has its row even if a side is empty, which is the worst drift of all.
     """
-    value = F.col("value")
-    known = _stacked(training, features).groupBy("feature").agg(
-        _share(value.isNull()).alias("training_null_share"),
-        F.avg(value).alias("training_mean"),
+    known = training.agg(*(_profile(F.col(name).cast("double")).alias(name) for name in features)).first()
+    compared = newest.agg(F.array(*(_compare(name, known[name]) for name in features)).alias("features"))
+    return compared.select(F.inline("features"))
+
+
+def _profile(value: Column) -> Column:
+    return F.struct(
+        F.count("*").alias("n_rows"),
+        _share(value.isNull()).alias("null_share"),
+        F.avg(value).alias("mean"),
         F.when(F.min(value) < F.max(value), F.stddev_pop(value)).alias("deviation"),
         F.min(value).alias("lowest"),
         F.max(value).alias("highest"),
     )
-    # There is one row of training figures per feature.
-    compared = _stacked(newest, features).join(F.broadcast(known), "feature").groupBy(*known.columns)
-    figures = compared.agg(
+
+
+def _compare(feature: str, profile: Row) -> Column:
+    value = F.col(feature).cast("double")
+    known = {name: F.lit(figure).cast("double") for name, figure in profile.asDict().items()}
+    return F.struct(
+        F.lit(feature).alias("feature"),
+        F.lit(profile.n_rows).cast("bigint").alias("n_training_rows"),
+        F.count("*").alias("n_round_rows"),
+        known["null_share"].alias("training_null_share"),
         _share(value.isNull()).alias("round_null_share"),
+        known["mean"].alias("training_mean"),
         F.avg(value).alias("round_mean"),
-        _share(~value.between(F.col("lowest"), F.col("highest"))).alias("outside_share"),
+        ((F.avg(value) - known["mean"]) / known["deviation"]).alias("mean_shift"),
+        _share(~value.between(known["lowest"], known["highest"])).alias("outside_share"),
     )
-    shift = ((F.col("round_mean") - F.col("training_mean")) / F.col("deviation")).alias("mean_shift")
-    return figures.select(
-        "feature", "training_null_share", "round_null_share", "training_mean", "round_mean", shift, "outside_share"
-    )
-
-
-def _stacked(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    return rows.select(*(F.col(name).cast("double") for name in features)).unpivot([], None, "feature", "value")
 
 
 def _share(condition: Column) -> Column:

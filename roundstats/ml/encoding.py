@@ -7,6 +7,7 @@ sort, rows find their places by joins, and vectors are sparse.
 """
 
 import functools
+import itertools
 import operator
 import re
 from collections import Counter
@@ -16,11 +17,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from roundstats.functions.literals import constant
+from roundstats.functions.literals import constant_table
 from roundstats.functions.vectors import sparse_vector_parts, with_vector_type
 from roundstats.operators.joins import Lookup, join_lookup
 from roundstats.operators.ordering import number_rows
-from roundstats.sources.stored import WHOLE_TABLE, StoredTable
+from roundstats.schema import row_key
+from roundstats.sources.stored import WHOLE_TABLE, StoredTable, store
 
 LABEL = "pontos_num"
 NUMERIC_FEATURES = ("rodada_id", "variacao_num", "media_num", "preco_inicial", "benefit_ratio")
@@ -30,7 +32,12 @@ CATEGORICAL_FEATURES = tuple(PLACE_COLUMNS)
 VOCABULARY_COLUMNS = ("feature_index", "column_name", "category", "feature_name", "n_rows")
 
 NULL_CATEGORY_NAME = "nan"
-MAX_WIDE_INDICATORS = 500
+# Spark plans every column on its own, and becomes unusable at some tens of thousands.
+MAX_WIDE_COLUMNS = 20_000
+
+
+class TooWideError(ValueError):
+    """There are more categories than a table can have columns."""
 
 
 def category_of(column: str) -> Column:
@@ -81,6 +88,12 @@ class Vocabulary:
     def width(self) -> int:
         return len(NUMERIC_FEATURES) + sum(block.n_rows for block in self.blocks.values())
 
+    @property
+    def first_places(self) -> list[int]:
+        """The place at which each block of indicators begins."""
+        sizes = (block.n_rows for block in self.blocks.values())
+        return list(itertools.accumulate(sizes, initial=len(NUMERIC_FEATURES)))[:-1]
+
     def locate(self, rows: DataFrame) -> DataFrame:
         """Add the places of a row's three indicators, null for an unseen category, and `n_unseen`."""
         located, types = rows, dict(rows.dtypes)
@@ -109,7 +122,21 @@ class Vocabulary:
         )
 
 
-def store_encoded(encoded: DataFrame, path: str) -> DataFrame:
+def encode_appearances(appearances: DataFrame, folder: str, transliterated: bool = False) -> DataFrame:
+    """Learn the categories of some appearances and store `categories`, `columns` and the returned `encoded`.
+
+    The appearances are read twice. `transliterated` says how their nicknames were spelled, and is
+    kept with the categories so that later rows can be spelled alike.
+    """
+    learned = learn_categories(appearances).withColumn("transliterated", F.lit(transliterated))
+    categories = store(learned, f"{folder}/categories")
+    store(column_list(categories), f"{folder}/columns")
+    shown = (*row_key(appearances), LABEL, *NUMERIC_FEATURES, *CATEGORICAL_FEATURES, *PLACE_COLUMNS.values(), "width")
+    encoded = Vocabulary.of(categories).encode(appearances).select(*shown, "places", "entries")
+    return _store_vectors(encoded, f"{folder}/encoded")
+
+
+def _store_vectors(encoded: DataFrame, path: str) -> DataFrame:
     """Store rows from `Vocabulary.encode` with their places and entries as `features`, a sparse MLlib vector."""
     features = sparse_vector_parts(F.col("width"), F.col("places"), F.col("entries"))
     table = StoredTable(encoded.sparkSession, path)
@@ -122,27 +149,42 @@ def all_filled(columns: Sequence[str]) -> Column:
     return functools.reduce(operator.and_, (F.col(name).isNotNull() for name in columns))
 
 
-def wide_table(appearances: DataFrame, max_indicators: int = MAX_WIDE_INDICATORS) -> DataFrame:
-    """The label, the numeric features and one named 0/1 column per category, in vocabulary order.
+def wide_table(appearances: DataFrame, max_columns: int = MAX_WIDE_COLUMNS) -> DataFrame:
+    """The label, the numeric features and one named 0/1 column for every category, in vocabulary order.
 
-    A table cannot have a column for each of millions of nicknames. If there are more than
-    `max_indicators` categories, the most frequent get the columns, and the last column,
-    `other_indicators`, names the row's remaining ones. No indicator is lost.
+    If that would be more than `max_columns`, it raises `TooWideError` rather than leave any out.
     """
     categories = learn_categories(appearances)
-    frequent = categories.orderBy(F.col("n_rows").desc(), "feature_index").limit(max_indicators + 1).collect()
-    chosen = sorted(frequent[:max_indicators], key=lambda entry: entry.feature_index)
-    slots, indicators, others = {}, [], []
-    for column in CATEGORICAL_FEATURES:
-        own = [entry.category for entry in chosen if entry.column_name == column]
-        slot = f"_{column}_slot"
-        slots[slot] = slot_among(own, category_of(column))
-        indicators += [f"tinyint({slot} = {number + 1})" for number in range(len(own))]
-        others.append(F.when(F.col(slot) == 0, feature_name(F.lit(column), category_of(column))))
-    slotted = appearances.withColumns(slots).withColumn("other_indicators", F.array_compact(F.array(*others)))
-    numbers = [LABEL, *NUMERIC_FEATURES]
-    overflow = ["other_indicators"] if len(frequent) > max_indicators else []
-    return slotted.selectExpr(*numbers, *indicators, *overflow).toDF(*numbers, *_column_names(chosen), *overflow)
+    vocabulary = Vocabulary.of(categories)
+    if vocabulary.width + 1 > max_columns:
+        raise TooWideError(
+            f"The wide table would have {vocabulary.width + 1} columns, more than {max_columns}. "
+            "Use encode_features, which stores the same table as sparse vectors."
+        )
+    entries = sorted(categories.collect(), key=lambda entry: entry.feature_index)
+    indicators = (f"tinyint({PLACE_COLUMNS[entry.column_name]} <=> {entry.feature_index})" for entry in entries)
+    named = ", ".join(f"{value} AS `{name}`" for value, name in zip(indicators, _column_names(entries)))
+    columns = ", ".join(filter(None, [LABEL, *NUMERIC_FEATURES, named]))
+    return appearances.sparkSession.sql(f"SELECT {columns} FROM {{rows}}", rows=vocabulary.locate(appearances))
+
+
+def column_list(categories: DataFrame) -> DataFrame:
+    """The `column_no` and `column_name` of every column of the encoded table. The label is column 0."""
+    numbers = [{"column_no": number, "column_name": name} for number, name in enumerate([LABEL, *NUMERIC_FEATURES])]
+    first = constant_table(categories.sparkSession, numbers, "column_no int, column_name string")
+    return first.union(categories.select(F.col("feature_index") + 1, "feature_name"))
+
+
+def cells_of(encoded: DataFrame) -> DataFrame:
+    """The encoded table in long form, which has room for any width: a row's label, numbers and three ones."""
+    cells = [(F.lit(number), F.lit(name), F.col(name)) for number, name in enumerate([LABEL, *NUMERIC_FEATURES])]
+    for column, place in PLACE_COLUMNS.items():
+        cells.append((F.col(place) + 1, feature_name(F.lit(column), category_of(column)), F.lit(1)))
+    structs = (
+        F.struct(number.alias("column_no"), name.alias("column_name"), value.cast("double").alias("value"))
+        for number, name, value in cells
+    )
+    return encoded.select(*row_key(encoded), F.inline(F.array(*structs)), (F.col("width") + 1).alias("n_columns"))
 
 
 def _column_names(entries: list[Row]) -> list[str]:
@@ -158,9 +200,3 @@ def _column_names(entries: list[Row]) -> list[str]:
         is_fit = plain == entry.feature_name and mentions[plain.lower()] == 1
         names.append(plain if is_fit else f"{plain}#{entry.feature_index}")
     return names
-
-
-def slot_among(categories: list[str | None], category: Column) -> Column:
-    """The place of a category in a short list, from 1, or 0 if it is not listed."""
-    null_slot = categories.index(None) + 1 if None in categories else 0
-    return F.coalesce(F.array_position(constant(categories, "array<string>"), category), F.lit(null_slot)).cast("int")

@@ -1,16 +1,15 @@
 """Scores of predictions, on held-out rows and across folds."""
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roundstats.concurrency import side_by_side
 from roundstats.ml.encoding import LABEL
-from roundstats.ml.forest import PointsForest, TrainingSet, is_usable
-from roundstats.ml.splitting import FOLDS
+from roundstats.ml.forest import PointsForest, is_usable
+from roundstats.ml.splitting import ALL_FOLDS
 from roundstats.operators.regression import ALL_POSITIONS
 from roundstats.schema import POSITIONS
 
@@ -24,7 +23,7 @@ class Score:
     r2: float | None
 
 
-def error_measures(prediction: str) -> list[Column]:
+def error_measures(prediction: str = "prediction") -> list[Column]:
     """The aggregates `n`, `r2`, `rmse` and `mae` over rows that have a label and a prediction.
 
     r2 is 1 - SSE/SST. For a constant label it is 1 if every prediction is right, and else 0.
@@ -51,24 +50,29 @@ def errors_by_position(rows: DataFrame, prediction: str) -> DataFrame:
 
 def score_forest(forest: PointsForest, rows: DataFrame) -> Score:
     """Score a forest on the usable ones among `rows`."""
-    measures = forest.predict(rows.where(is_usable(forest.summary.numeric))).agg(*error_measures("prediction")).first()
+    measures = forest.predict(rows.where(is_usable(forest.summary.numeric))).agg(*error_measures()).first()
     return Score(forest.summary.n_rows, measures.n, measures.r2)
 
 
 def cross_validate(
-    training: TrainingSet, rows: DataFrame, depths: Sequence[int], folds: int = FOLDS
+    forests: Mapping[int, PointsForest], rows: DataFrame, depths: Sequence[int], folds: Sequence[int] = ALL_FOLDS
 ) -> dict[tuple[int, int], Score]:
-    """Score each depth and fold with a forest fitted on the other folds. `training` was made from `rows`."""
-    sizes = dict(rows.where(is_usable(training.summary.numeric)).groupBy("fold").count().collect())
+    """Score each depth and fold, in one pass, with the forest that was fitted on `rows` without that fold.
 
-    def validate(trial: tuple[int, int]) -> Score:
-        depth, fold = trial
+    The upper levels of a deep forest are the forest of a smaller depth, so none is grown twice.
+    """
+    forests = {fold: forests[fold] for fold in folds if fold in forests}
+    some = next(iter(forests.values()))
+    located = some.vocabulary.locate(rows.where(is_usable(some.summary.numeric)))
+    by_depth = (
+        F.coalesce(*(forest.prediction(depth, F.col("fold") == fold) for fold, forest in forests.items()))
+        for depth in depths
+    )
+    predicted = located.select("fold", LABEL, F.posexplode(F.array(*by_depth)).alias("trial", "prediction"))
+    measured = {(row.trial, row.fold): row for row in predicted.groupBy("trial", "fold").agg(*error_measures()).collect()}
+    sizes = {fold: row.n for (_, fold), row in measured.items()}
+    scores = {}
+    for (trial, depth), fold in itertools.product(enumerate(depths), folds):
         n_scored = sizes.get(fold, 0)
-        n_fit = training.summary.n_rows - n_scored
-        if not (n_fit and n_scored):
-            return Score(n_fit, n_scored, None)
-        forest = training.fit(depth, without_fold=fold)
-        return Score(n_fit, n_scored, score_forest(forest, rows.where(F.col("fold") == fold)).r2)
-
-    trials = list(itertools.product(depths, range(1, folds + 1)))
-    return dict(zip(trials, side_by_side(rows.sparkSession, validate, trials)))
+        scores[depth, fold] = Score(sum(sizes.values()) - n_scored, n_scored, measured[trial, fold].r2 if n_scored else None)
+    return scores

@@ -1,198 +1,159 @@
-"""The random forest for points, on the numeric features and the one-hot indicators.
+"""The random forest for points, on the numeric features and every one-hot indicator.
 
-The trees are MLlib's. Two things keep them affordable on a large panel.
-
-Rare indicators. MLlib expands every row to its full width, which is hopeless with a place per
-nickname. But a split on an indicator puts only that category's rows on one side, so a category
-rarer than the smallest allowed leaf can never be split on. Leaving those indicators out of the
-vector takes no choice from any tree, and leaves about 1 / `min_leaf_share` per column at most,
-whatever the size of the data.
-
-Groves. MLlib passes every row through every tree at every level. A large training set is therefore
-dealt into disjoint random shares, and each share grows its part of the trees, a grove, on bootstrap
-samples of its own rows. Every row is used, and the work is divided by the number of groves.
+MLlib's forest expands each row to its full width, which is hopeless with a place per nickname. These
+trees are grown from sparse sums instead; `roundstats.ml.growing` tells how.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from roundstats.concurrency import side_by_side
-from roundstats.functions.draws import uniform
+from roundstats.concurrency import together
+from roundstats.functions.draws import random_bits
 from roundstats.ml.encoding import (
     CATEGORICAL_FEATURES,
     LABEL,
     NUMERIC_FEATURES,
+    PLACE_COLUMNS,
+    Vocabulary,
     all_filled,
-    category_of,
-    count_categories,
-    slot_among,
+    learn_categories,
 )
-from roundstats.schema import SEED, row_key
-from roundstats.workspace import stage
+from roundstats.ml.growing import ForestSettings, Growth, find_cuts
+from roundstats.ml.trees import Trees
+from roundstats.schema import row_key
+from roundstats.workspace import ship_package, staged
 
 # benefit_ratio times preco_inicial is the label, and variacao_num and media_num are set after the
 # round. A model on NUMERIC_FEATURES explains a round; only one on these can forecast it.
 PRE_ROUND_FEATURES = ("rodada_id", "preco_inicial")
+# Points are mostly luck before the round, so a forecast gains nothing from small leaves.
+FORECAST_SETTINGS = ForestSettings(trees=30, max_depth=6, min_leaf_rows=10)
 
-LEAST_LEAF_SHARE = 1e-4
+# Stands for no fold among those that forests leave out.
+NO_FOLD = 0
 
-# A tree's sample may hold a category this many standard deviations more often than expected.
-_SAMPLING_DEVIATIONS = 4
-# Below this product of rows and trees, a grove spends more time on scheduling than on splits.
-_LEAST_GROVE_WORK = 150_000
-_MIN_ROWS_PER_TASK = 20_000
-_MAX_ROWS_PER_TASK = 1_000_000
+_LEAST_ROWS_PER_TASK = 5_000
+_MOST_ROWS_PER_TASK = 1_000_000
 
 
 class NoTrainingRowsError(ValueError):
     """There is no row with a label and all numeric features to fit on."""
 
 
-@dataclass(frozen=True)
-class ForestSettings:
-    """Every feature is tried at each split. With `max_groves=1` every tree samples all rows."""
-
-    trees: int = 100
-    max_depth: int = 6
-    min_leaf_share: float = 0.02
-    max_bins: int = 32
-    max_groves: int = 25
-    seed: int = SEED
-
-    def __post_init__(self):
-        if self.min_leaf_share < LEAST_LEAF_SHARE:
-            raise ValueError(f"min_leaf_share must be at least {LEAST_LEAF_SHARE}: it bounds the vector's width")
-
-    def grove_sizes(self, n_rows: int) -> list[int]:
-        """The number of trees in each grove."""
-        worthwhile = math.isqrt(n_rows * self.trees // _LEAST_GROVE_WORK)
-        groves = max(1, min(worthwhile, self.max_groves, self.trees))
-        return [len(range(grove, self.trees, groves)) for grove in range(groves)]
-
-
-# Points are mostly luck before the round, so a forecast gains nothing from deep trees.
-FORECAST_SETTINGS = ForestSettings(trees=30, max_depth=5)
-
-
 @dataclass(frozen=True)
 class TrainingSummary:
-    """What a forest knows about its training rows besides its trees."""
+    """What a forest knows about the rows that it was fitted on, besides its trees."""
 
     numeric: list[str]
-    indicators: dict[str, list[str | None]]
+    max_depth: int
     n_rows: int
     mean_label: float
     min_label: float
     max_label: float
 
     @classmethod
-    def of(cls, rows: DataFrame, numeric: Sequence[str], settings: ForestSettings) -> "TrainingSummary":
-        n_rows, *labels = rows.agg(F.count("*"), F.avg(LABEL), F.min(LABEL), F.max(LABEL)).first()
-        if not n_rows:
-            raise NoTrainingRowsError("No row has a label and all numeric features")
-        # Dealing rows to groves and bootstrapping them each add their variance to a category's count.
-        deviation = F.sqrt(F.col("n_rows") * (2 * len(settings.grove_sizes(n_rows)) - 1))
-        fills_a_leaf = F.col("n_rows") + _SAMPLING_DEVIATIONS * deviation >= settings.min_leaf_share * n_rows
-        splittable = count_categories(rows).where(fills_a_leaf).collect()
-        splittable.sort(key=lambda entry: (entry.category is None, entry.category))
-        indicators = {name: [e.category for e in splittable if e.column_name == name] for name in CATEGORICAL_FEATURES}
-        return cls(list(numeric), indicators, n_rows, *labels)
-
-    @property
-    def source_columns(self) -> list[str]:
-        """The column that each place of the vector comes from."""
-        return self.numeric + [name for name, categories in self.indicators.items() for _ in categories]
-
-    def vector(self) -> Column:
-        """The numeric features, with zero for null, and the indicators that a tree could split on."""
-        blocks = [F.array(*(F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in self.numeric))]
-        for name, categories in self.indicators.items():
-            slot, width = slot_among(categories, category_of(name)), len(categories)
-            one_hot = F.concat(_zeros(slot - 1), F.array(F.lit(1.0)), _zeros(width - slot))
-            blocks.append(F.when(slot > 0, one_hot).otherwise(_zeros(width)))
-        return array_to_vector(F.concat(*blocks))
+    def of(cls, folds: Sequence[Row], numeric: Sequence[str], max_depth: int) -> "TrainingSummary":
+        _, sizes, totals, lows, highs = zip(*folds)
+        return cls(list(numeric), max_depth, sum(sizes), math.fsum(totals) / sum(sizes), min(lows), max(highs))
 
 
 @dataclass(frozen=True)
 class PointsForest:
-    groves: list[RandomForestRegressionModel]
+    trees: Trees
     summary: TrainingSummary
+    vocabulary: Vocabulary
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES, settings: ForestSettings = ForestSettings()
+        cls,
+        rows: DataFrame,
+        numeric: Sequence[str] = NUMERIC_FEATURES,
+        settings: ForestSettings = ForestSettings(),
+        vocabulary: Vocabulary | None = None,
     ) -> "PointsForest":
-        """Fit on the usable ones among `rows`, which are read three times and so should be cheap to read."""
-        return TrainingSet(rows, numeric, settings).fit()
+        """Fit on the usable ones among `rows`. See `fit_forests`."""
+        return fit_forests(rows, [NO_FOLD], numeric, settings, vocabulary)[NO_FOLD]
 
     @property
     def n_trees(self) -> int:
-        return sum(grove.getNumTrees for grove in self.groves)
+        return len(self.trees)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add `prediction`, the mean of all trees, or null where a numeric feature is. Works on a stream."""
-        scored = rows.withColumn("features", self.summary.vector())
-        for grove in self.groves:
-            scored = grove.transform(scored)
-        mean = sum(F.col(grove.getPredictionCol()) * grove.getNumTrees for grove in self.groves) / self.n_trees
-        # A mean of leaf means can leave the labels' range by a rounding error.
-        bounded = F.greatest(F.lit(self.summary.min_label), F.least(F.lit(self.summary.max_label), mean))
-        return scored.select(*rows.columns, F.when(all_filled(self.summary.numeric), bounded).alias("prediction"))
+        """Add `prediction`, the mean of all trees, or null where a numeric feature is."""
+        return self.vocabulary.locate(rows).select(*rows.columns, self.prediction().alias("prediction"))
+
+    def prediction(self, depth: int | None = None, where: Column | None = None) -> Column:
+        """The prediction for rows that the vocabulary has located. An unseen category sets no indicator.
+
+        With `depth`, it is that of the forest that would have been grown with this limit. With
+        `where`, other rows get null and cost nothing.
+        """
+        spark, summary = SparkSession.active(), self.summary
+        ship_package(spark)
+        shared = spark.sparkContext.broadcast(self.trees)
+
+        def predict(wanted: pa.Array, *columns: pa.Array) -> pa.Array:
+            rows = np.column_stack([column.filter(wanted).to_numpy() for column in columns]).astype(float)
+            mean = shared.value.mean(rows, len(summary.numeric), summary.max_depth if depth is None else depth)
+            wanted, predictions = wanted.to_numpy(zero_copy_only=False), np.zeros(len(wanted))
+            # A mean of leaf means can leave the labels' range by a rounding error.
+            predictions[wanted] = mean.clip(summary.min_label, summary.max_label)
+            return pa.array(predictions, mask=~wanted)
+
+        wanted = all_filled(summary.numeric) & (F.lit(True) if where is None else where.eqNullSafe(True))
+        return F.arrow_udf(predict, "double")(wanted, *_sparse_row(summary.numeric))
 
     def importance_by_column(self) -> dict[str, float]:
         """Each column's share of the reduction in squared error, its indicators taken together."""
-        gains = dict.fromkeys([*self.summary.numeric, *CATEGORICAL_FEATURES], 0.0)
-        for grove in self.groves:
-            weighted = grove.featureImportances.toArray() * grove.getNumTrees
-            for name, gain in zip(self.summary.source_columns, weighted, strict=True):
-                gains[name] += float(gain)
-        total = sum(gains.values()) or 1.0
-        return {name: gain / total for name, gain in gains.items()}
-
-
-class TrainingSet:
-    """The usable rows as labelled vectors, dealt to groves and written once for any number of fits."""
-
-    def __init__(
-        self, rows: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES, settings: ForestSettings = ForestSettings()
-    ):
-        rows = rows.where(is_usable(numeric))
-        self.spark, self.settings = rows.sparkSession, settings
-        self.summary = TrainingSummary.of(rows, numeric, settings)
-        self._sizes = settings.grove_sizes(self.summary.n_rows)
-        tasks = _tasks_per_grove(self.summary.n_rows, len(self._sizes), self.spark.sparkContext.defaultParallelism)
-        key, n_parts = row_key(rows), tasks * len(self._sizes)
-        part = F.floor(uniform(key, "grove", settings.seed) * n_parts).cast("int")
-        dealt = rows.withColumn("grove", part % len(self._sizes)).repartitionById(n_parts, part)
-        # MLlib draws its bootstrap by position, so a fixed order makes a fit repeatable.
-        ordered = dealt.sortWithinPartitions("grove", *key).withColumn("features", self.summary.vector())
-        fold = ["fold"] if "fold" in rows.columns else []
-        self._vectors = stage(ordered.select("grove", LABEL, "features", *fold), partition_by="grove")
-
-    def fit(self, max_depth: int | None = None, without_fold: int | None = None) -> PointsForest:
-        """Grow a forest, if need be to another depth than that of the settings, or without one fold's rows."""
-        settings = self.settings
-        vectors = self._vectors if without_fold is None else self._vectors.where(F.col("fold") != without_fold)
-
-        def grow(grove: int) -> RandomForestRegressionModel:
-            return RandomForestRegressor(
-                labelCol=LABEL,
-                predictionCol=f"_grove_{grove}",
-                numTrees=self._sizes[grove],
-                maxDepth=settings.max_depth if max_depth is None else max_depth,
-                maxBins=settings.max_bins,
-                minWeightFractionPerNode=settings.min_leaf_share,
-                featureSubsetStrategy="all",
-                seed=settings.seed + grove,
-            ).fit(vectors.where(F.col("grove") == grove))
-
-        return PointsForest(side_by_side(self.spark, grow, range(len(self._sizes))), self.summary)
+        names = [*self.summary.numeric, *CATEGORICAL_FEATURES]
+        gains = np.bincount(np.maximum(self.trees.columns, 0), self.trees.gains, len(names))
+        return dict(zip(names, (gains / (gains.sum() or 1)).tolist()))
+
+
+def fit_forests(
+    rows: DataFrame,
+    left_out: Sequence[int],
+    numeric: Sequence[str] = NUMERIC_FEATURES,
+    settings: ForestSettings = ForestSettings(),
+    vocabulary: Vocabulary | None = None,
+) -> dict[int, PointsForest]:
+    """Fit a forest without each of some values of `fold`, all in the same passes. One that gets no rows is omitted.
+
+    `rows` are read several times and so should be cheap to read. The `vocabulary` must know all their
+    categories; without one, it is learned from them. The forests share it and the thresholds to choose
+    from, neither of which looks at a label.
+    """
+    spark, rows = rows.sparkSession, rows.where(is_usable(numeric))
+    fold = F.coalesce("fold", F.lit(NO_FOLD)) if "fold" in rows.columns else F.lit(NO_FOLD)
+    rows = rows.withColumn("fold", fold)
+    folds, cuts, vocabulary = together(
+        spark,
+        rows.groupBy("fold").agg(F.count("*"), F.sum(LABEL), F.min(LABEL), F.max(LABEL)).collect,
+        lambda: find_cuts(rows, numeric, settings.max_bins),
+        lambda: vocabulary or Vocabulary.of(learn_categories(rows)),
+    )
+    if not folds:
+        raise NoTrainingRowsError("No row has a label and all numeric features")
+    seen = {without: [own for own in folds if without == NO_FOLD or own.fold != without] for without in left_out}
+    summaries = {without: TrainingSummary.of(own, numeric, settings.max_depth) for without, own in seen.items() if own}
+    if not summaries:
+        return {}
+
+    shift, n_rows = len(numeric) - len(NUMERIC_FEATURES), sum(own[1] for own in folds)
+    first_places = [*range(len(numeric)), *(place + shift for place in vocabulary.first_places)]
+    growth = Growth(cuts, first_places, vocabulary.width + shift, list(summaries), settings)
+    with staged(_examples(vocabulary.locate(rows), numeric, n_rows, settings.seed)) as examples:
+        trees = growth.grow(examples, n_rows, [summary.mean_label for summary in summaries.values()])
+    return {
+        without: PointsForest(trees.part(number * settings.trees, settings.trees), summary, vocabulary)
+        for number, (without, summary) in enumerate(summaries.items())
+    }
 
 
 def is_usable(numeric: Sequence[str] = NUMERIC_FEATURES) -> Column:
@@ -200,11 +161,18 @@ def is_usable(numeric: Sequence[str] = NUMERIC_FEATURES) -> Column:
     return all_filled([LABEL, *numeric])
 
 
-def _zeros(count: Column | int) -> Column:
-    return F.array_repeat(F.lit(0.0), count)
+def _sparse_row(numeric: Sequence[str]) -> list[Column]:
+    """The numeric features, and the places of the indicators, which follow however many of those there are."""
+    shift = len(numeric) - len(NUMERIC_FEATURES)
+    places = (F.coalesce(F.col(place) + shift, F.lit(-1)).alias(place) for place in PLACE_COLUMNS.values())
+    return [*(F.col(name).cast("double") for name in numeric), *places]
 
 
-def _tasks_per_grove(n_rows: int, groves: int, cores: int) -> int:
-    """Enough tasks to use every core, but no more: each one shuffles a histogram per node and level."""
-    tasks = max(min(cores, n_rows // _MIN_ROWS_PER_TASK), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
-    return max(1, tasks // groves)
+def _examples(located: DataFrame, numeric: Sequence[str], n_rows: int, seed: int) -> DataFrame:
+    """The rows for `Growth`, in even tasks that each hold few categories and so have few sums to shuffle."""
+    draw = random_bits(row_key(located), "bootstrap", seed).alias("draw")
+    examples = located.select(F.col(LABEL).cast("double").alias("label"), "fold", draw, *_sparse_row(numeric))
+    cores = located.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, n_rows // _LEAST_ROWS_PER_TASK), math.ceil(n_rows / _MOST_ROWS_PER_TASK))
+    order = [PLACE_COLUMNS["clube_id"], PLACE_COLUMNS["apelido"], "draw"]
+    return examples.repartitionByRange(tasks, *order).sortWithinPartitions(*order)

@@ -1,8 +1,8 @@
 """The saved points model: a forest together with the categories that it was trained among.
 
-    <model>/model-<id>/grove-<n>/     MLlib's own format
+    <model>/model-<id>/nodes/         the nodes of all trees, as Parquet
     <model>/model-<id>/categories/    the vocabulary table
-    <model>/_versions/<number>.json   the folder in force and its training summary
+    <model>/_versions/<number>.json   the folder in force, its training summary and how nicknames are spelled
 
 Saving writes a new folder and then points to it, so scoring never meets half a model, or the
 trees of one training run with the categories of another.
@@ -11,15 +11,18 @@ trees of one training run with the categories of another.
 import uuid
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.regression import RandomForestRegressionModel
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roundstats.concurrency import side_by_side, together
+from roundstats.functions.literals import constant
 from roundstats.ml.encoding import LABEL, Vocabulary, learn_categories
 from roundstats.ml.forest import ForestSettings, PointsForest, TrainingSummary
 from roundstats.ml.splitting import training_rows
+from roundstats.ml.trees import LEAF, NODE, Trees
 from roundstats.operators.curation import curate_round
+from roundstats.operators.joins import Lookup, join_lookup
 from roundstats.operators.panel import as_current_round
 from roundstats.schema import CURRENT_SEASON, row_key
 from roundstats.sources.folders import Folder, Versions
@@ -27,30 +30,35 @@ from roundstats.sources.folders import Folder, Versions
 
 @dataclass(frozen=True)
 class PointsModel:
+    """`transliterate` tells whether training spelled nicknames of other scripts in ASCII, as scoring then must."""
+
     forest: PointsForest
     categories: DataFrame
+    transliterate: bool = False
 
     @classmethod
-    def fit(cls, examples: DataFrame, settings: ForestSettings = ForestSettings()) -> "PointsModel":
+    def fit(
+        cls, examples: DataFrame, settings: ForestSettings = ForestSettings(), transliterate: bool = False
+    ) -> "PointsModel":
         """Learn the categories of all the split `examples`, and the forest from their training rows."""
-        forest, categories = together(
-            examples.sparkSession,
-            lambda: PointsForest.fit(training_rows(examples), settings=settings),
-            lambda: learn_categories(examples),
-        )
-        return cls(forest, categories)
+        categories = learn_categories(examples)
+        forest = PointsForest.fit(training_rows(examples), settings=settings, vocabulary=Vocabulary.of(categories))
+        return cls(forest, categories, transliterate)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PointsModel":
         folder = Folder(spark, path)
         manifest = Versions(folder).newest
-        if not manifest:
-            raise FileNotFoundError(f"No model has been saved at {path}")
+        if "first_places" not in manifest:
+            raise FileNotFoundError(f"No model that this version can read has been saved at {path}")
         home = folder / manifest["folder"]
-        paths = [f"{home}/grove-{number}" for number in range(manifest["groves"])]
-        groves = side_by_side(spark, RandomForestRegressionModel.load, paths)
-        forest = PointsForest(groves, TrainingSummary(**manifest["summary"]))
-        return cls(forest, spark.read.parquet(f"{home}/categories"))
+        table = spark.read.parquet(f"{home}/nodes").toArrow().sort_by("node")
+        nodes = np.zeros(len(table), NODE)
+        for name in NODE.names:
+            nodes[name] = table[name].to_numpy()
+        categories = spark.read.parquet(f"{home}/categories")
+        trees, summary = Trees(nodes, manifest["first_places"]), TrainingSummary(**manifest["summary"])
+        return cls(PointsForest(trees, summary, Vocabulary.of(categories)), categories, manifest["transliterate"])
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
@@ -58,22 +66,52 @@ class PointsModel:
 
     def save(self, path: str) -> None:
         """Make this the model at `path`, in place of any earlier one."""
-        spark = self.categories.sparkSession
-        folder = Folder(spark, path)
-        name = f"model-{uuid.uuid4().hex}"
-        home, groves = folder / name, self.forest.groves
-        side_by_side(spark, lambda number: groves[number].save(f"{home}/grove-{number}"), range(len(groves)))
-        self.categories.write.parquet(f"{home}/categories")
-        Versions(folder).publish(folder=name, groves=len(groves), summary=asdict(self.forest.summary))
+        spark, trees = self.categories.sparkSession, self.forest.trees
+        folder, name = Folder(spark, path), f"model-{uuid.uuid4().hex}"
+        nodes = pa.table({"node": np.arange(len(trees.nodes))} | {field: trees.nodes[field] for field in NODE.names})
+        spark.createDataFrame(nodes).coalesce(1).write.parquet(f"{folder / name}/nodes")
+        self.categories.write.parquet(f"{folder / name}/categories")
+        Versions(folder).publish(
+            folder=name,
+            first_places=trees.first_places,
+            summary=asdict(self.forest.summary),
+            transliterate=self.transliterate,
+        )
 
     def score(self, appearances: DataFrame) -> DataFrame:
-        """Add `prediction`, and `unseen`: whether the nickname, club or position is new to the model."""
-        located = Vocabulary.of(self.categories).locate(appearances)
-        return self.forest.predict(located.select(*appearances.columns, (F.col("n_unseen") > 0).alias("unseen")))
+        """Add `unseen`, whether the nickname, club or position is new to the model, and `prediction`."""
+        added = (F.col("n_unseen") > 0).alias("unseen"), self.forest.prediction().alias("prediction")
+        return self.forest.vocabulary.locate(appearances).select(*appearances.columns, *added)
+
+    def node_table(self) -> DataFrame:
+        """All nodes, with the names of their features: enough to apply the forest with SQL.
+
+        Trees count from 1, and a tree's nodes from its root, 0. Rows whose feature is at most the
+        `threshold` go left. `weight` counts the draws that reach a node, and `value` is their mean label.
+        """
+        nodes = self.forest.trees.nodes
+        by_tree, numbers = np.argsort(nodes["tree"], kind="stable"), np.empty(len(nodes), np.int64)
+        numbers[by_tree] = np.arange(len(nodes)) - np.searchsorted(nodes["tree"][by_tree], nodes["tree"][by_tree])
+        is_leaf = nodes["place"] == LEAF
+        columns = {
+            "tree_no": nodes["tree"] + 1,
+            "node_no": numbers,
+            "feature_index": pa.array(nodes["place"], mask=is_leaf),
+            "threshold": pa.array(nodes["threshold"], mask=is_leaf),
+            "left_node": pa.array(numbers[nodes["left"]], mask=is_leaf),
+            "right_node": pa.array(numbers[nodes["left"]] + 1, mask=is_leaf),
+            "weight": nodes["weight"].astype(np.int64),
+            "value": nodes["total"] / nodes["weight"],
+        }
+        table = self.categories.sparkSession.createDataFrame(pa.table(columns))
+        names = Lookup.of(self.categories.select("feature_index", "feature_name"))
+        numeric_name = F.get(constant(self.forest.summary.numeric, "array<string>"), F.col("feature_index"))
+        name = F.coalesce("feature_name", numeric_name).alias("feature_name")
+        return join_lookup(table, names, ["feature_index"], "left").select(*table.columns[:3], name, *table.columns[3:])
 
 
 def score_round(lines: DataFrame, model_path: str, season: int = CURRENT_SEASON) -> DataFrame:
     """Curate a round's lines on their own and score them with the saved model and its categories."""
     model = PointsModel.load(lines.sparkSession, model_path)
-    scored = model.score(curate_round(as_current_round(lines, season)))
+    scored = model.score(curate_round(as_current_round(lines, season), model.transliterate))
     return scored.select(*row_key(scored), "apelido", "atleta_id", LABEL, "unseen", "prediction")

@@ -8,6 +8,7 @@ from roundstats.schema import SEED, row_key
 
 TEST_SHARE = 0.3
 FOLDS = 5
+ALL_FOLDS = range(1, FOLDS + 1)
 
 
 def assign_split(rows: DataFrame, test_share: float = TEST_SHARE, folds: int = FOLDS, seed: int = SEED) -> DataFrame:

@@ -63,7 +63,7 @@ class CurrentKeys:
         named = join_lookup(totals, self.nicknames, ["apelido"])
         named = named.withColumnRenamed("apelido", "spelling").withColumnRenamed("normalized", "apelido")
         overall = F.try_sum("media_sum").over(Window.partitionBy(*PLAYER))
-        return named.withColumn("zero_mean", _is_zero_mean(overall)).drop("media_sum")
+        return named.withColumn("zero_mean", is_zero_mean(overall)).drop("media_sum")
 
 
 class Curation:
@@ -84,6 +84,7 @@ class Curation:
         self._current = CurrentKeys.of(in_seasons(self._panel, [current_season]), transliterate)
         self._played = played_rows(self._panel)
         self._candidates = self._current.at_current_club(self._played)
+        self.line_order = _line_order(panel)
 
     def players(self, *by: Column | str, **measures: Column) -> DataFrame:
         """Aggregate per spelling, athlete and `by` before the last rule, whose verdict is `zero_mean`.
@@ -131,9 +132,28 @@ class Curation:
         return rows.withColumn("reason", reason).drop("_club", "_nickname", "_excluded")
 
 
-def curate(panel: DataFrame, seasons: Sequence[int] | None = None, current_season: int = CURRENT_SEASON) -> DataFrame:
+class Curated:
+    """Appearances that have been curated before, with the methods by which reports draw on a `Curation`."""
+
+    def __init__(self, appearances: DataFrame, transliterate: bool = False):
+        self._rows = with_ascii_form(appearances, "apelido", "apelido") if transliterate else appearances
+        self.line_order = _line_order(appearances)
+
+    def totals(self, *by: Column | str, **measures: Column) -> DataFrame:
+        return self._rows.groupBy(*PLAYER, *by).agg(*(value.alias(name) for name, value in measures.items()))
+
+    def appearances(self, players: DataFrame | None = None) -> DataFrame:
+        return self._rows if players is None else join_lookup(self._rows, Lookup.of(players), PLAYER)
+
+
+def curate(
+    panel: DataFrame,
+    seasons: Sequence[int] | None = None,
+    current_season: int = CURRENT_SEASON,
+    transliterate: bool = False,
+) -> DataFrame:
     """The appearances of a panel."""
-    return Curation(panel, seasons, current_season).appearances()
+    return Curation(panel, seasons, current_season, transliterate).appearances()
 
 
 def funnel(curation: Curation) -> DataFrame:
@@ -162,18 +182,20 @@ def player_means(curation: Curation) -> DataFrame:
     return players.groupBy(*PLAYER).agg(F.sum("lines").alias("n_rows"), *means, F.max("zero_mean").alias("zero_mean"))
 
 
-def prepare_lines(lines: DataFrame) -> DataFrame:
-    """Apply the rules that look at one line only. This also works on a stream."""
+def prepare_lines(lines: DataFrame, transliterate: bool = False) -> DataFrame:
+    """Apply the rules that look at one line only."""
     require_columns(lines.columns, ["year", *FEED_COLUMNS], "the round")
     named = played_rows(lines).withColumn("apelido", normalize_nickname(F.col("apelido")))
+    if transliterate:
+        named = with_ascii_form(named, "apelido", "apelido")
     return named.select(*row_key(named), "year", *CURATED_COLUMNS)
 
 
-def curate_round(lines: DataFrame) -> DataFrame:
+def curate_round(lines: DataFrame, transliterate: bool = False) -> DataFrame:
     """Curate lines that all belong to the current season, whose clubs and nicknames need no test."""
-    rows = prepare_lines(lines)
+    rows = prepare_lines(lines, transliterate)
     sums = rows.groupBy(*PLAYER).agg(media_sum().alias("media_sum"))
-    excluded = Lookup.of(sums.where(_is_zero_mean(F.col("media_sum"))).select(*PLAYER))
+    excluded = Lookup.of(sums.where(is_zero_mean(F.col("media_sum"))).select(*PLAYER))
     return join_lookup(rows, excluded, PLAYER, "left_anti")
 
 
@@ -182,5 +204,11 @@ def media_sum() -> Column:
     return F.try_sum(exact_decimal(F.col("media_num")))
 
 
-def _is_zero_mean(total: Column) -> Column:
+def is_zero_mean(total: Column) -> Column:
+    """The verdict of the last rule on a player's `media_sum`."""
     return total.eqNullSafe(0) & F.col("apelido").isNotNull() & F.col("atleta_id").isNotNull()
+
+
+def _line_order(lines: DataFrame) -> Column:
+    """What grows from earlier lines to later ones: the number given on arrival, or else season and round."""
+    return F.col("row_id") if "row_id" in lines.columns else F.struct("year", "rodada_id", *row_key(lines))

@@ -10,15 +10,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roundstats.functions.literals import constant
-from roundstats.operators.curation import Curation
+from roundstats.operators.curation import Curated, Curation
 from roundstats.operators.joins import Lookup, join_lookup
 from roundstats.operators.ordering import number_rows, top, top_per_group
 from roundstats.operators.panel import in_positions
 from roundstats.schema import RANKING_LENGTH, REGULAR_THRESHOLD
-from roundstats.workspace import materialize, materialize_with
+from roundstats.workspace import materialize
 
 # Means are compared at this many decimals, so that the order of additions cannot break a tie.
 _RANKED_DECIMALS = 9
+_MOST_ROUNDS = 10_000
 
 
 def value_sums() -> dict[str, Column]:
@@ -74,9 +75,9 @@ def leaderboard(totals: DataFrame, threshold: int = REGULAR_THRESHOLD) -> DataFr
     return ranked.select("rank", "apelido", "appearances", "benefit_ratio", "pontos_num", regular)
 
 
-def top_athletes_by_position(curation: Curation, threshold: int, length: int) -> DataFrame:
+def top_athletes_by_position(curation: Curation | Curated, threshold: int, length: int) -> DataFrame:
     """The best-value regular athletes of each position, under the last nickname they had there."""
-    named_row = F.max(F.when(F.col("apelido").isNotNull(), F.col("row_id")))
+    named_row = F.max(F.when(F.col("apelido").isNotNull(), curation.line_order))
     totals = in_positions(curation.totals("posicao_id", named_row=named_row, **value_sums()))
     athletes = value_means(
         totals.where(F.col("atleta_id").isNotNull()),
@@ -88,7 +89,7 @@ def top_athletes_by_position(curation: Curation, threshold: int, length: int) ->
     return best.select("posicao_id", "rank", "atleta_id", "apelido", "appearances", "benefit_ratio", "pontos_num")
 
 
-def top_nicknames_by_round(curation: Curation, season: int, threshold: int, length: int) -> DataFrame:
+def top_nicknames_by_round(curation: Curation | Curated, season: int, threshold: int, length: int) -> DataFrame:
     """The ranking as it stood after each round of `season`, on top of the earlier seasons.
 
     A nickname's running total holds from a round it played until the next one it played, and is
@@ -98,17 +99,17 @@ def top_nicknames_by_round(curation: Curation, season: int, threshold: int, leng
     totals = curation.totals("year", F.when(in_season, F.col("rodada_id")).alias("round"), **value_sums())
     totals = totals.where((F.col("year") < season) | F.col("round").isNotNull())
     sums = ("appearances", "ratio_sum", "ratio_count")
-    steps, seen = materialize_with(
-        totals.groupBy("apelido", "round").agg(*(F.sum(name).alias(name) for name in sums)),
-        rounds=F.collect_set("round"),
-    )
+    steps = materialize(totals.groupBy("apelido", "round").agg(*(F.sum(name).alias(name) for name in sums)))
+    rounds = sorted(row[0] for row in steps.select("round").dropna().distinct().take(_MOST_ROUNDS + 1))
+    if len(rounds) > _MOST_ROUNDS:
+        raise ValueError(f"Season {season} has over {_MOST_ROUNDS} values of rodada_id, which cannot be its rounds")
     in_order = Window.partitionBy("apelido").orderBy(F.col("round").asc_nulls_first())
     running = steps.where(F.col("apelido").isNotNull()).withColumns(
         {"until": F.lead("round").over(in_order), **{name: F.sum(name).over(in_order) for name in sums}}
     )
     since, until = F.col("round"), F.col("until")
     valid_after = F.filter(
-        constant(sorted(seen["rounds"]), "array<bigint>"),
+        constant(rounds, "array<bigint>"),
         lambda number: (since.isNull() | (since <= number)) & (until.isNull() | (number < until)),
     )
     standings = running.where(F.col("appearances") > threshold).select(
@@ -121,31 +122,7 @@ def top_nicknames_by_round(curation: Curation, season: int, threshold: int, leng
     return best.select("after_round", "rank", "apelido", "appearances", "benefit_ratio")
 
 
-def backtest_picks(curation: Curation, season: int, threshold: int, length: int) -> DataFrame:
-    """For each round, how the ranking after the round before paid off, beside everyone who played.
-
-    `promised_ratio` is the ranked mean ratio of the picks that played, and `picked_ratio` what they
-    then achieved. Every mean is over nicknames, so a common one does not outweigh the others.
-    """
-    picks = top_nicknames_by_round(curation, season, threshold, length).select(
-        F.try_add("after_round", F.lit(1)).alias("rodada_id"),
-        "apelido",
-        "rank",
-        F.col("benefit_ratio").alias("promised"),
-    )
-    played = curation.appearances().where(F.col("year") == season).dropna(subset=["rodada_id", "apelido"])
-    outcomes = played.groupBy("rodada_id", "apelido").agg(F.avg("benefit_ratio").alias("achieved"))
-    rounds = join_lookup(outcomes, Lookup.of(picks), ["rodada_id", "apelido"], "left").groupBy("rodada_id")
-    compared = rounds.agg(
-        F.count("rank").alias("n_picks_played"),
-        F.avg("promised").alias("promised_ratio"),
-        F.avg(F.when(F.col("rank").isNotNull(), F.col("achieved"))).alias("picked_ratio"),
-        F.avg("achieved").alias("field_ratio"),
-    )
-    return compared.where(F.col("n_picks_played") > 0).withColumn("edge", F.col("picked_ratio") - F.col("field_ratio"))
-
-
-def appearances_of_regulars(curation: Curation, threshold: int = REGULAR_THRESHOLD) -> DataFrame:
+def appearances_of_regulars(curation: Curation | Curated, threshold: int = REGULAR_THRESHOLD) -> DataFrame:
     """The appearances of nicknames with more than `threshold` of them, each tagged with that count.
 
     The count is attached to per-athlete totals first, so lines are joined by athlete and no task

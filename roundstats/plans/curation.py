@@ -6,15 +6,27 @@ The rules are described in `roundstats.operators.curation`.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roundstats.operators import describe, panel_checks, ranking
-from roundstats.operators.curation import Curation, funnel, player_means
-from roundstats.plans.inputs import read_appearances, read_curation
-from roundstats.schema import CURATED_COLUMNS, CURRENT_SEASON, REGULAR_THRESHOLD, REPORT_SEASONS, TRAINING_SEASONS
+from roundstats.operators.curation import Curation, curate, funnel, player_means
+from roundstats.plans.inputs import read_appearances, read_curated, read_curation, read_lines
+from roundstats.schema import (
+    CURATED_COLUMNS,
+    CURRENT_SEASON,
+    REGULAR_THRESHOLD,
+    REPORT_SEASONS,
+    TRAINING_SEASONS,
+    row_key,
+)
+from roundstats.sources.curated_table import CuratedTable
 from roundstats.sources.stored import store
 from roundstats.sources.tables import read_panel
 from roundstats.workspace import output_folder
 
+# Before the season, a few rounds into it, and now.
+REFRESH_CUTOFFS = ("2024-04-13 00:00:00", "2024-05-01 00:00:00", None)
+
 
 def curate_appearances(
     spark: SparkSession,
@@ -29,10 +41,31 @@ def curate_appearances(
 
     With `transliterate`, nicknames in other scripts are spelled in ASCII too.
     """
-    appearances = Curation(read_panel(spark, data_dir), seasons, current_season, transliterate).appearances()
+    appearances = Curation(read_lines(spark, data_dir), seasons, current_season, transliterate).appearances()
     return store(appearances, f"{output_folder(spark, output)}/appearances", ["year"])
 
 
+def refresh_curated_table(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    seasons: Sequence[int] = TRAINING_SEASONS,
+    cutoffs: Sequence[str | None] = REFRESH_CUTOFFS,
+    output: str | None = None,
+) -> DataFrame:
+    """Keep the stored `appearances` current, and log in `appearance_changes` what each run adds or removes.
+
+    Run n sees the lines published before the n-th cutoff, a UTC time, or all for None. Runs that
+    are already logged are not repeated; once all are, each call is one more run at the last cutoff.
+    A new line can change earlier seasons too, by making a club or nickname current.
+    """
+    curated, panel = CuratedTable(spark, output_folder(spark, output)), read_panel(spark, data_dir)
+    for cutoff in cutoffs[curated.n_runs :] or cutoffs[-1:]:
+        seen = panel if cutoff is None else panel.where(F.col("published_at") < F.to_timestamp_ntz(F.lit(cutoff)))
+        curated.refresh(curate(seen, seasons, max(seasons)))
+    return curated.log.read().select("run_no", "row_id", "change", "year", "apelido", "atleta_id", "benefit_ratio")
+
+
 def curation_rejects(
     spark: SparkSession,
     data_dir: str,
@@ -42,9 +75,9 @@ def curation_rejects(
     output: str | None = None,
 ) -> DataFrame:
     """Store every line that curation drops, with the first rule that drops it."""
-    verdicts = Curation(read_panel(spark, data_dir), seasons, current_season).verdicts()
-    rejects = verdicts.select("row_id", "year", "apelido", "atleta_id", "clube_id", "reason").dropna(subset="reason")
-    return store(rejects, f"{output_folder(spark, output)}/rejected_lines")
+    verdicts = Curation(read_lines(spark, data_dir), seasons, current_season).verdicts()
+    rejects = verdicts.select(*row_key(verdicts), "year", "apelido", "atleta_id", "clube_id", "reason")
+    return store(rejects.dropna(subset="reason"), f"{output_folder(spark, output)}/rejected_lines")
 
 
 def curation_funnel(spark: SparkSession, data_dir: str, *, seasons: Sequence[int] = TRAINING_SEASONS) -> DataFrame:
@@ -54,7 +87,7 @@ def curation_funnel(spark: SparkSession, data_dir: str, *, seasons: Sequence[int
 
 def current_keys(spark: SparkSession, data_dir: str, *, current_season: int = CURRENT_SEASON) -> DataFrame:
     """List the nicknames and clubs of the current season, with how much history each one brings along."""
-    return panel_checks.current_key_history(read_panel(spark, data_dir), current_season)
+    return panel_checks.current_key_history(read_lines(spark, data_dir), current_season)
 
 
 def player_numeric_means(spark: SparkSession, data_dir: str, *, seasons: Sequence[int] = TRAINING_SEASONS) -> DataFrame:
@@ -66,8 +99,8 @@ def regular_appearances(
     spark: SparkSession, data_dir: str, *, seasons: Sequence[int] = REPORT_SEASONS, threshold: int = REGULAR_THRESHOLD
 ) -> DataFrame:
     """Keep the appearances of regular players, each tagged with its nickname's number of appearances."""
-    regular = ranking.appearances_of_regulars(read_curation(spark, data_dir, seasons), threshold)
-    return regular.select("row_id", "apelido", "atleta_id", "pontos_num", "benefit_ratio", "appearances")
+    regular = ranking.appearances_of_regulars(read_curated(spark, data_dir, seasons), threshold)
+    return regular.select(*row_key(regular), "apelido", "atleta_id", "pontos_num", "benefit_ratio", "appearances")
 
 
 def profile_columns(spark: SparkSession, data_dir: str, *, seasons: Sequence[int] = REPORT_SEASONS) -> DataFrame:

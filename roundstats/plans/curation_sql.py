@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of the curation jobs."""
 
-from roundstats.plans.inputs_sql import REPORT_APPEARANCES, TRAINING_APPEARANCES
+from roundstats.plans.inputs_sql import REPORT_APPEARANCES, TRAINING_APPEARANCES, curation
 
 CURATE_APPEARANCES_SQL = f"WITH {TRAINING_APPEARANCES} SELECT * FROM appearances"
 
@@ -63,3 +63,15 @@ SELECT unnest(range(10))::INT AS column_no,
         AS non_null
 FROM appearances
 """
+
+_SEEN = "FROM player_rounds WHERE year BETWEEN 2022 AND 2024 AND published_at <"
+
+REFRESH_CURATED_TABLE_SQL = f"""
+WITH {curation(f"{_SEEN} '2024-04-13'", "first")}, {curation(f"{_SEEN} '2024-05-01'", "second")},
+{TRAINING_APPEARANCES},
+after AS (SELECT 1 AS run_no, * FROM first UNION ALL SELECT 2, * FROM second UNION ALL SELECT 3, * FROM appearances),
+before AS (SELECT * REPLACE (run_no + 1 AS run_no) FROM after WHERE run_no < 3)
+SELECT run_no, row_id, change, year, apelido, atleta_id, benefit_ratio FROM (
+    SELECT *, 'added' AS change FROM after ANTI JOIN before USING (run_no, row_id)
+    UNION ALL SELECT *, 'removed' FROM before ANTI JOIN after USING (run_no, row_id))
+"""

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from roundstats.concurrency import side_by_side
 from roundstats.operators import describe, ranking, regression
-from roundstats.operators.curation import curate
-from roundstats.plans.inputs import load_checked_seasons
+from roundstats.operators.charts import chart_appearances
+from roundstats.plans.inputs import load_appearances, read_appearances
 from roundstats.schema import CURATED_COLUMNS, REPORT_SEASONS
+from roundstats.sources.file_tree import Selection
 from roundstats.sources.stored import store
 from roundstats.workspace import output_folder
 
@@ -39,7 +40,12 @@ REPORTS = (
 
 
 def explore_seasons(
-    spark: SparkSession, root: str, *, seasons: Sequence[int] = REPORT_SEASONS, output: str | None = None
+    spark: SparkSession,
+    root: str,
+    *,
+    seasons: Sequence[int] = REPORT_SEASONS,
+    transliterate: bool = False,
+    output: str | None = None,
 ) -> DataFrame:
     """Load and curate the round files under `root`, and store lines, correlations, profile and value ranking.
 
@@ -47,8 +53,7 @@ def explore_seasons(
     of its own, is drawn from them. The result lists all their figures in long form.
     """
     folder = output_folder(spark, output)
-    panel = load_checked_seasons(spark, root, seasons, folder)
-    appearances = store(curate(panel, seasons, max(seasons)), f"{folder}/appearances")
+    appearances = load_appearances(spark, root, Selection.of_rounds(seasons), folder, transliterate)
 
     def publish(report: Report) -> DataFrame:
         return _figures(report, store(report.build(appearances), f"{folder}/{report.name}"))
@@ -56,6 +61,27 @@ def explore_seasons(
     return functools.reduce(DataFrame.union, side_by_side(spark, publish, REPORTS))
 
 
+def chart_loaded_seasons(
+    spark: SparkSession,
+    root: str,
+    *,
+    seasons: Sequence[int] = REPORT_SEASONS,
+    load: bool = True,
+    transliterate: bool = False,
+    output: str | None = None,
+) -> DataFrame:
+    """Load and curate round files, and store the data of the charts: bands, scatter grids and the value ranking.
+
+    Without `load`, no file is read: `root` is then a folder in which a job has stored `appearances`.
+    """
+    folder = output_folder(spark, output)
+    if load:
+        appearances = load_appearances(spark, root, Selection.of_rounds(seasons), folder, transliterate)
+    else:
+        appearances = read_appearances(spark, root, seasons, transliterate)
+    return chart_appearances(appearances, folder)
+
+
 def _figures(report: Report, table: DataFrame) -> DataFrame:
     named = table.select(
         F.lit(report.name).alias("report"),

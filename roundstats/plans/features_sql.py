@@ -44,19 +44,22 @@ SELECT row_id, pontos_num AS label, {_WIDTH}, (3 - len(ones))::INT AS n_unseen,
 FROM parts
 """
 
-_FEATURES = """unnest(['rodada_id', 'variacao_num', 'media_num', 'preco_inicial', 'benefit_ratio']) AS feature,
+_FEATURE_NAMES = "unnest(['rodada_id', 'variacao_num', 'media_num', 'preco_inicial', 'benefit_ratio']) AS feature"
+_FEATURES = f"""row_id, {_FEATURE_NAMES},
     unnest([rodada_id, variacao_num, media_num, preco_inicial, benefit_ratio]) AS value"""
 
 ROUND_FEATURE_DRIFT_SQL = f"""
 WITH {TRAINING_APPEARANCES}, {ROUND_APPEARANCES},
 known AS (
-    SELECT feature, 1 - count(value) / count(*) AS training_null_share, avg(value) AS training_mean,
-        nullif(stddev_pop(value), 0) AS deviation, min(value) AS lowest, max(value) AS highest
-    FROM (SELECT {_FEATURES} FROM appearances) GROUP BY ALL)
-SELECT feature, training_null_share, 1 - count(value) / count(*) AS round_null_share, training_mean,
+    SELECT feature, count(row_id) AS n_training_rows, 1 - count(value) / nullif(count(row_id), 0) AS training_null_share,
+        avg(value) AS training_mean, nullif(stddev_pop(value), 0) AS deviation,
+        min(value) AS lowest, max(value) AS highest
+    FROM (SELECT {_FEATURE_NAMES}) LEFT JOIN (SELECT {_FEATURES} FROM appearances) USING (feature) GROUP BY ALL)
+SELECT feature, n_training_rows, count(row_id) AS n_round_rows, training_null_share,
+    1 - count(value) / nullif(count(row_id), 0) AS round_null_share, training_mean,
     avg(value) AS round_mean, avg((value - training_mean) / deviation) AS mean_shift,
-    count(*) FILTER (value < lowest OR value > highest) / nullif(count(value), 0) AS outside_share
-FROM (SELECT {_FEATURES} FROM round_appearances) JOIN known USING (feature) GROUP BY ALL
+    avg((value < lowest OR value > highest)::INT) AS outside_share
+FROM known LEFT JOIN (SELECT {_FEATURES} FROM round_appearances) USING (feature) GROUP BY ALL
 """
 
 PRE_ROUND_FORM_SQL = f"""

@@ -1,7 +1,7 @@
 """Jobs that load round files and check the tree they lie in.
 
 `root` is a folder with `data/<season>/` folders at any depth below it, or one that holds such a
-tree packed into the table `round_files`.
+tree packed: as the table `round_files`, or as the archive of `pack_round_files`.
 """
 
 from collections.abc import Sequence
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from roundstats.operators import file_checks
 from roundstats.operators.curation import curate_round
+from roundstats.plans.inputs import load_round, round_selection
 from roundstats.schema import CURRENT_ROUND, CURRENT_SEASON, TRAINING_SEASONS
-from roundstats.sources.file_tree import named_files_pattern, open_tree, round_file_pattern, season_folder_pattern
+from roundstats.sources.file_tree import Selection, open_tree, pack_files, round_file_pattern
 from roundstats.sources.raw_panel import RawPanel
 from roundstats.sources.stored import store
 from roundstats.workspace import output_folder
@@ -30,7 +31,7 @@ def load_seasons(
     whole and listed in `raw_panel_skipped_files`; the job fails only if none can be read.
     """
     panel = RawPanel(spark, output_folder(spark, output))
-    panel.load(open_tree(spark, root, round_file_pattern(seasons)), seasons)
+    panel.load(open_tree(spark, root, Selection.of_rounds(seasons)), seasons)
     return panel.records()
 
 
@@ -42,7 +43,7 @@ def load_history(
     With `seasons`, only those folders are read and replaced.
     """
     history = RawPanel(spark, output_folder(spark, output), "history")
-    history.load(open_tree(spark, root, season_folder_pattern(seasons)), seasons)
+    history.load(open_tree(spark, root, Selection.of_folders(seasons)), seasons)
     return history.records()
 
 
@@ -61,7 +62,7 @@ def resume_season_load(
     added nothing and can simply be started again.
     """
     panel = RawPanel(spark, output_folder(spark, output))
-    tree = open_tree(spark, root, round_file_pattern(seasons))
+    tree = open_tree(spark, root, Selection.of_rounds(seasons))
     files = tree.files()
     for cutoff in cutoffs:
         panel.add_new(files if cutoff is None else files.where(F.col("landed_at") < F.to_timestamp_ntz(F.lit(cutoff))))
@@ -77,17 +78,25 @@ def prepare_current_round(
     season: int = CURRENT_SEASON,
     round_no: int = CURRENT_ROUND,
     files: Sequence[str] | None = None,
+    transliterate: bool = False,
     output: str | None = None,
 ) -> DataFrame:
     """Read only the files of one round, and curate its records on their own for scoring.
 
     By default these are each league's file for the round. `files` names others, by their paths from `root`.
     """
-    pattern = named_files_pattern(files) if files else round_file_pattern([season], [round_no])
-    lines = RawPanel(spark, output_folder(spark, output), "round_lines")
-    lines.load(open_tree(spark, root, pattern, season), seasons=None)
-    lines.require_feed_columns([season])
-    return curate_round(lines.records())
+    wanted = round_selection(season, round_no, files)
+    return curate_round(load_round(spark, root, wanted, season, output_folder(spark, output)), transliterate)
+
+
+def pack_round_files(spark: SparkSession, root: str, *, output: str | None = None) -> DataFrame:
+    """Pack a tree of many small files into `round_archive`, from which a season or round loads without the rest.
+
+    The output folder can then be the root of any load. A rerun adds what has landed since. The result
+    lists the archive's files with the size and digest of what it holds.
+    """
+    archived = pack_files(open_tree(spark, root), output_folder(spark, output))
+    return archived.withColumn("sha256", F.sha2("file_bytes", 256)).drop("file_bytes")
 
 
 def audit_round_files(spark: SparkSession, root: str, *, seasons: Sequence[int] = TRAINING_SEASONS) -> DataFrame:
@@ -102,17 +111,17 @@ def missing_round_files(spark: SparkSession, root: str, *, seasons: Sequence[int
 
 def header_drift(spark: SparkSession, root: str, *, seasons: Sequence[int] = TRAINING_SEASONS) -> DataFrame:
     """Show how the columns of round files differ by season, and where required ones are missing."""
-    return file_checks.column_usage(open_tree(spark, root, round_file_pattern(seasons)).files())
+    return file_checks.column_usage(open_tree(spark, root, Selection.of_rounds(seasons)).files())
 
 
 def union_extra_columns(spark: SparkSession, root: str, *, seasons: Sequence[int] = TRAINING_SEASONS) -> DataFrame:
     """Stack the columns that only some round files have, in long form, so that no published value is lost."""
-    return file_checks.extra_fields(open_tree(spark, root, round_file_pattern(seasons)).files())
+    return file_checks.extra_fields(open_tree(spark, root, Selection.of_rounds(seasons)).files())
 
 
 def quarantine_bad_cells(
     spark: SparkSession, root: str, *, seasons: Sequence[int] = TRAINING_SEASONS, output: str | None = None
 ) -> DataFrame:
     """Store the cells that the season load turns into null because they do not fit their column's type."""
-    bad_cells = file_checks.unconvertible_cells(open_tree(spark, root, round_file_pattern(seasons)).files())
+    bad_cells = file_checks.unconvertible_cells(open_tree(spark, root, Selection.of_rounds(seasons)).files())
     return store(bad_cells, f"{output_folder(spark, output)}/bad_cells")

@@ -1,4 +1,8 @@
-"""The inputs that many jobs start from."""
+"""The inputs that many jobs start from.
+
+A data folder normally has the table `player_rounds`. Without it, it may be the output folder of an
+earlier job: reports then take its stored `appearances` as they are, or else curate its `raw_panel`.
+"""
 
 from collections.abc import Sequence
 
@@ -6,43 +10,83 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roundstats.ml.model import PointsModel
 from roundstats.ml.splitting import assign_split
-from roundstats.operators.curation import Curation, curate_round
-from roundstats.operators.panel import as_current_round
-from roundstats.sources.file_tree import open_tree, round_file_pattern
+from roundstats.operators.curation import Curated, Curation, curate, curate_round
+from roundstats.operators.panel import as_current_round, in_seasons
+from roundstats.sources.file_tree import Selection, open_tree
 from roundstats.sources.raw_panel import RawPanel
-from roundstats.sources.tables import read_panel, read_table
+from roundstats.sources.stored import StoredTable, store
+from roundstats.sources.tables import has_table, read_panel, read_table
 from roundstats.workspace import stage
 
+APPEARANCES = "appearances"
+
+
+def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines of `player_rounds`, or else of the panel that a load has stored in the folder."""
+    if has_table(spark, data_dir, "player_rounds") or not RawPanel(spark, data_dir).table.exists:
+        return read_panel(spark, data_dir)
+    return RawPanel(spark, data_dir).records()
 
-def read_curation(spark: SparkSession, data_dir: str, seasons: Sequence[int]) -> Curation:
+
+def read_curation(spark: SparkSession, data_dir: str, seasons: Sequence[int], transliterate: bool = False) -> Curation:
     """The curation of some seasons of the panel, of which the last is the current one."""
-    return Curation(read_panel(spark, data_dir), seasons, max(seasons))
+    return Curation(read_lines(spark, data_dir), seasons, max(seasons), transliterate)
+
 
+def read_curated(
+    spark: SparkSession, data_dir: str, seasons: Sequence[int], transliterate: bool = False
+) -> Curation | Curated:
+    """A source of the seasons' appearances and their totals: the stored ones if possible, or else a curation."""
+    if not has_table(spark, data_dir, "player_rounds"):
+        stored = StoredTable(spark, f"{data_dir}/{APPEARANCES}")
+        if stored.exists:
+            return Curated(in_seasons(stored.read(), seasons), transliterate)
+    return read_curation(spark, data_dir, seasons, transliterate)
 
-def read_appearances(spark: SparkSession, data_dir: str, seasons: Sequence[int]) -> DataFrame:
-    return read_curation(spark, data_dir, seasons).appearances()
 
+def read_appearances(
+    spark: SparkSession, data_dir: str, seasons: Sequence[int], transliterate: bool = False
+) -> DataFrame:
+    return read_curated(spark, data_dir, seasons, transliterate).appearances()
 
-def read_examples(spark: SparkSession, data_dir: str, seasons: Sequence[int]) -> DataFrame:
+
+def read_examples(spark: SparkSession, data_dir: str, seasons: Sequence[int], transliterate: bool = False) -> DataFrame:
     """The appearances with their `split` and `fold`, computed once for the many passes of a fit."""
-    return stage(assign_split(read_appearances(spark, data_dir, seasons)))
+    return stage(assign_split(read_appearances(spark, data_dir, seasons, transliterate)))
 
 
-def read_round_appearances(spark: SparkSession, data_dir: str, season: int) -> DataFrame:
+def read_round_appearances(spark: SparkSession, data_dir: str, season: int, transliterate: bool = False) -> DataFrame:
     """The newest round, curated on its own."""
-    return curate_round(as_current_round(read_table(spark, data_dir, "current_round"), season))
+    return curate_round(as_current_round(read_table(spark, data_dir, "current_round"), season), transliterate)
 
 
-def load_checked_seasons(spark: SparkSession, root: str, seasons: Sequence[int], folder: str) -> DataFrame:
-    """Load seasons for a job that goes on to curate them, and so needs every feed column."""
-    panel = RawPanel(spark, folder)
-    panel.load(open_tree(spark, root, round_file_pattern(seasons)), seasons)
+def load_appearances(
+    spark: SparkSession, root: str, wanted: Selection, folder: str, transliterate: bool = False
+) -> DataFrame:
+    """Load some seasons' round files into the folder's `raw_panel`, and curate that into its `appearances`."""
+    panel, seasons = RawPanel(spark, folder), wanted.seasons
+    panel.load(open_tree(spark, root, wanted), seasons)
     panel.require_feed_columns(seasons)
-    return panel.records()
+    return store(curate(panel.records(), seasons, max(seasons), transliterate), f"{folder}/{APPEARANCES}")
+
+
+def round_selection(season: int, round_no: int, files: Sequence[str] | None) -> Selection:
+    """Each league's file for a round, unless `files` names others by their paths from the root."""
+    return Selection.of_paths(files) if files else Selection.of_rounds([season], [round_no])
+
+
+def load_round(spark: SparkSession, root: str, wanted: Selection, season: int, folder: str) -> DataFrame:
+    """Load only the files of one round into the folder's `round_lines`, and require every feed column."""
+    lines = RawPanel(spark, folder, "round_lines")
+    lines.load(open_tree(spark, root, wanted, season), seasons=None)
+    lines.require_feed_columns([season])
+    return lines.records()
 
 
-def ensure_model(spark: SparkSession, data_dir: str, seasons: Sequence[int], path: str) -> str:
+def ensure_model(
+    spark: SparkSession, data_dir: str, seasons: Sequence[int], path: str, transliterate: bool = False
+) -> str:
     """Fit the points model on the panel and save it at `path`, unless one is there already."""
     if not PointsModel.is_saved(spark, path):
-        PointsModel.fit(read_examples(spark, data_dir, seasons)).save(path)
+        PointsModel.fit(read_examples(spark, data_dir, seasons, transliterate), transliterate=transliterate).save(path)
     return path

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from roundstats.functions.names import normalize_nickname
 from roundstats.ml.forest import FORECAST_SETTINGS, PRE_ROUND_FEATURES, ForestSettings, PointsForest
-from roundstats.ml.model import score_round
+from roundstats.ml.model import PointsModel, score_round
+from roundstats.ml.splitting import assign_split
 from roundstats.operators.market import with_position_label
-from roundstats.plans.inputs import ensure_model, read_appearances
-from roundstats.schema import TRAINING_SEASONS
+from roundstats.plans.inputs import ensure_model, load_appearances, load_round, read_appearances, round_selection
+from roundstats.schema import CURRENT_ROUND, TRAINING_SEASONS
+from roundstats.sources.file_tree import Selection
 from roundstats.sources.market import current_market, read_payloads
 from roundstats.sources.stored import store
 from roundstats.sources.tables import read_table
@@ -23,19 +25,47 @@ def score_current_round(
     *,
     model: str | None = None,
     seasons: Sequence[int] = TRAINING_SEASONS,
+    transliterate: bool = False,
     output: str | None = None,
 ) -> DataFrame:
     """Apply the saved points model to the newest round and store the `predictions`, also for unseen players and clubs.
 
     `model` is a folder that training has saved. Without it, the first run fits one on the panel's
-    `seasons` and saves it beside the predictions. The round belongs to the last of `seasons`.
+    `seasons`, with `transliterate` if wanted, and saves it beside the predictions. The round belongs to
+    the last of `seasons`, and its nicknames are spelled as the model's were.
     """
     folder = output_folder(spark, output)
-    model = model or ensure_model(spark, data_dir, seasons, f"{folder}/model")
+    model = model or ensure_model(spark, data_dir, seasons, f"{folder}/model", transliterate)
     predictions = score_round(read_table(spark, data_dir, "current_round"), model, max(seasons))
     return store(predictions, f"{folder}/predictions")
 
 
+def score_round_files(
+    spark: SparkSession,
+    root: str,
+    *,
+    model: str | None = None,
+    seasons: Sequence[int] = TRAINING_SEASONS,
+    round_no: int = CURRENT_ROUND,
+    files: Sequence[str] | None = None,
+    transliterate: bool = False,
+    output: str | None = None,
+) -> DataFrame:
+    """Score a round straight from its CSV files with the saved points model, and store the `predictions`.
+
+    The round belongs to the last of `seasons`; `files` may name its files by their paths from `root`.
+    With `model`, only those files are read. Without it, the first run trains one on all the other
+    round files, with `transliterate` if wanted, and saves it beside the predictions.
+    """
+    folder, season = output_folder(spark, output), max(seasons)
+    wanted, path = round_selection(season, round_no, files), model or f"{folder}/model"
+    lines = load_round(spark, root, wanted, season, folder)
+    if not (model or PointsModel.is_saved(spark, path)):
+        earlier = load_appearances(spark, root, Selection.of_rounds(seasons).without(wanted), folder, transliterate)
+        PointsModel.fit(assign_split(earlier), transliterate=transliterate).save(path)
+    return store(score_round(lines, path, season), f"{folder}/predictions")
+
+
 def score_market(
     spark: SparkSession,
     data_dir: str,

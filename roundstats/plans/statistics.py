@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from roundstats.operators import bootstrap, describe, regression, robust, scatter
 from roundstats.operators.panel import in_positions, played_rows
 from roundstats.operators.regression import BAND_LINES, POSITION_LINES
-from roundstats.plans.inputs import read_appearances
-from roundstats.schema import REPORT_SEASONS, SEED
-from roundstats.sources.tables import read_panel
+from roundstats.plans.inputs import read_appearances, read_lines
+from roundstats.schema import REPORT_SEASONS, SEED, row_key
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str, *, seasons: Sequence[int] = REPORT_SEASONS) -> DataFrame:
@@ -22,7 +21,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str, *, seasons: Sequence[
 
 def correlations_by_season_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how closely points follow round, average, price and price change in each season and position."""
-    played = in_positions(played_rows(read_panel(spark, data_dir)))
+    played = in_positions(played_rows(read_lines(spark, data_dir)))
     factors = ["rodada_id", "media_num", "preco_inicial", "variacao_num"]
     return describe.correlations_with(played, ["year", "posicao_id"], "pontos_num", factors)
 
@@ -78,7 +77,7 @@ def scatter_sample(
 ) -> DataFrame:
     """Draw an even, repeatable random sample of each position's appearances for the scatter charts."""
     drawable = read_appearances(spark, data_dir, seasons).dropna(subset=["preco_inicial", "pontos_num"])
-    charted = ("row_id", "year", "posicao_id", "preco_inicial", "pontos_num", "media_num", "variacao_num")
+    charted = (*row_key(drawable), "year", "posicao_id", "preco_inicial", "pontos_num", "media_num", "variacao_num")
     return scatter.sample_per_position(drawable.select(*charted), size, seed)
 
 

@@ -7,31 +7,32 @@ scores say how well it explains a played round. `forecast_current_season` measur
 
 import statistics
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roundstats.concurrency import side_by_side, together
-from roundstats.functions.literals import constant, constant_table
+from roundstats.functions.literals import constant_table
 from roundstats.ml import effects, evaluation
-from roundstats.ml.encoding import LABEL, NUMERIC_FEATURES, count_categories, learn_categories
+from roundstats.ml.encoding import LABEL, Vocabulary, learn_categories
 from roundstats.ml.forest import (
     FORECAST_SETTINGS,
+    NO_FOLD,
     PRE_ROUND_FEATURES,
     ForestSettings,
     NoTrainingRowsError,
     PointsForest,
-    TrainingSet,
+    fit_forests,
     is_usable,
 )
 from roundstats.ml.form import FORM_FEATURES, with_form
 from roundstats.ml.model import PointsModel
-from roundstats.ml.splitting import assign_split, held_out_rows, training_rows
-from roundstats.operators.curation import curate
+from roundstats.ml.splitting import ALL_FOLDS, assign_split, held_out_rows, training_rows
 from roundstats.operators.panel import in_seasons
-from roundstats.plans.inputs import load_checked_seasons, read_appearances, read_examples
-from roundstats.schema import TRAINING_SEASONS
+from roundstats.plans.inputs import ensure_model, load_appearances, read_appearances, read_examples
+from roundstats.schema import TRAINING_SEASONS, row_key
+from roundstats.sources.file_tree import Selection
 from roundstats.sources.stored import store
 from roundstats.sources.tables import read_panel
 from roundstats.workspace import output_folder, stage
@@ -47,27 +48,27 @@ def train_points_model(
     *,
     seasons: Sequence[int] = TRAINING_SEASONS,
     settings: ForestSettings = ForestSettings(),
+    transliterate: bool = False,
     output: str | None = None,
 ) -> DataFrame:
     """Train the points model from the round files under `root`, and save it as `model` with its `scores`.
 
     The forest is fitted on 70% of the usable rows, saved, and scored as read back on the rest
-    ('holdout'). Five more forests cross-validate it within those 70%. Rows without a label or a
-    numeric feature are unusable.
+    ('holdout'). Five more forests, grown in the same passes, cross-validate it within those 70%. Rows
+    without a label or a numeric feature are unusable. `transliterate` is saved with the model.
     """
     folder = output_folder(spark, output)
-    appearances = curate(load_checked_seasons(spark, root, seasons, folder), seasons, max(seasons))
-    examples = stage(assign_split(appearances))
+    examples = assign_split(load_appearances(spark, root, Selection.of_rounds(seasons), folder, transliterate))
     counts = examples.agg(F.count_if(is_usable()).alias("n_usable"), F.count_if(~is_usable()).alias("n_unusable"))
-    counts = counts.first().asDict()
-    training = TrainingSet(training_rows(examples), settings=settings)
+    counts, categories, training = counts.first().asDict(), learn_categories(examples), training_rows(examples)
+    forests = fit_forests(training, [NO_FOLD, *ALL_FOLDS], settings=settings, vocabulary=Vocabulary.of(categories))
 
     def publish_model() -> evaluation.Score:
-        PointsModel(training.fit(), learn_categories(examples)).save(f"{folder}/model")
+        PointsModel(forests[NO_FOLD], categories, transliterate).save(f"{folder}/model")
         return evaluation.score_forest(PointsModel.load(spark, f"{folder}/model").forest, held_out_rows(examples))
 
     holdout, folds = together(
-        spark, publish_model, lambda: evaluation.cross_validate(training, training_rows(examples), [settings.max_depth])
+        spark, publish_model, lambda: evaluation.cross_validate(forests, training, [settings.max_depth])
     )
     scores = {"holdout": holdout, **{f"fold_{fold}": score for (_, fold), score in folds.items()}}
     rows = [{"evaluation": name, **counts, **asdict(score)} for name, score in scores.items()]
@@ -88,10 +89,10 @@ def holdout_predictions(
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Fit the points forest on the panel's training rows and predict every held-out one, for error analysis."""
-    examples = read_examples(spark, data_dir, seasons).where(is_usable())
-    forest = PointsForest.fit(training_rows(examples), settings=settings)
-    both = training_rows(examples).unionByName(forest.predict(held_out_rows(examples)), allowMissingColumns=True)
-    return both.select("row_id", "split", LABEL, "prediction")
+    examples = read_examples(spark, data_dir, seasons)
+    forest, usable = PointsModel.fit(examples, settings).forest, examples.where(is_usable())
+    both = training_rows(usable).unionByName(forest.predict(held_out_rows(usable)), allowMissingColumns=True)
+    return both.select(*row_key(both), "split", LABEL, "prediction")
 
 
 def cross_val_by_depth(
@@ -104,7 +105,8 @@ def cross_val_by_depth(
 ) -> DataFrame:
     """Cross-validate the points forest at several depths, and mark the best; of equals, the shallowest."""
     rows = training_rows(read_examples(spark, data_dir, seasons))
-    scores = evaluation.cross_validate(TrainingSet(rows, settings=settings), rows, depths)
+    forests = fit_forests(rows, ALL_FOLDS, settings=replace(settings, max_depth=max(depths)))
+    scores = evaluation.cross_validate(forests, rows, depths)
     means = {}
     for depth in sorted(depths):
         if known := [score.r2 for (at, _), score in scores.items() if at == depth and score.r2 is not None]:
@@ -126,12 +128,30 @@ def feature_importance(
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Show which columns the points forest relies on, which exposes the features that leak the label."""
-    examples = read_examples(spark, data_dir, seasons)
-    shares = PointsForest.fit(training_rows(examples), settings=settings).importance_by_column()
-    numeric = constant_table(spark, [{"column_name": name} for name in NUMERIC_FEATURES], "column_name string")
-    features = numeric.union(count_categories(examples).select("column_name"))
-    columns = features.groupBy("column_name").agg(F.count("*").alias("n_features"))
-    return columns.withColumn("importance", constant(shares, "map<string,double>")[F.col("column_name")])
+    forest = PointsModel.fit(read_examples(spark, data_dir, seasons), settings).forest
+    sizes = {name: block.n_rows for name, block in forest.vocabulary.blocks.items()}
+    columns = [
+        {"column_name": name, "n_features": sizes.get(name, 1), "importance": share}
+        for name, share in forest.importance_by_column().items()
+    ]
+    return constant_table(spark, columns, "column_name string, n_features bigint, importance double")
+
+
+def export_forest_nodes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: str | None = None,
+    seasons: Sequence[int] = TRAINING_SEASONS,
+    output: str | None = None,
+) -> DataFrame:
+    """Store the saved forest as the table `forest_nodes`, to show whom it knows and to apply it with plain SQL.
+
+    `model` is a folder that training has saved. Without it, the first run fits one on the panel's `seasons`.
+    """
+    folder = output_folder(spark, output)
+    saved = PointsModel.load(spark, model or ensure_model(spark, data_dir, seasons, f"{folder}/model"))
+    return store(saved.node_table(), f"{folder}/forest_nodes")
 
 
 def forecast_current_season(
@@ -152,7 +172,7 @@ def forecast_current_season(
     except NoTrainingRowsError:
         return constant_table(spark, [], "row_id bigint, pontos_num double, baseline double, prediction double")
     baseline = F.lit(forest.summary.mean_label).alias("baseline")
-    return forest.predict(rows.where(is_current)).select("row_id", LABEL, baseline, "prediction")
+    return forest.predict(rows.where(is_current)).select(*row_key(rows), LABEL, baseline, "prediction")
 
 
 def forecast_with_form(
@@ -171,9 +191,10 @@ def forecast_with_form(
     rows = with_form(read_appearances(spark, data_dir, seasons), in_seasons(read_panel(spark, data_dir), seasons))
     rows = stage(rows.where(is_usable(feature_sets["both"])))
     is_current = F.col("year") == max(seasons)
+    vocabulary = Vocabulary.of(learn_categories(rows.where(~is_current)))
 
     def forecast(name: str) -> dict:
-        forest = PointsForest.fit(rows.where(~is_current), feature_sets[name], settings)
+        forest = PointsForest.fit(rows.where(~is_current), feature_sets[name], settings, vocabulary)
         return {"features": name, **asdict(evaluation.score_forest(forest, rows.where(is_current)))}
 
     scores = side_by_side(spark, forecast, list(feature_sets))

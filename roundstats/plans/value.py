@@ -1,7 +1,8 @@
 """Jobs that answer a manager's question: who gives the most points for the price?
 
 Jobs that take `seasons` work on their curated appearances; the last of them is the current one. A
-regular has more than `threshold` appearances.
+regular has more than `threshold` appearances. With `transliterate`, nicknames in other scripts are
+spelled in ASCII and so merge with their Latin spellings.
 """
 
 from collections.abc import Sequence
@@ -9,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from roundstats.operators import ranking, regression
-from roundstats.operators.panel import played_rows
-from roundstats.plans.inputs import read_appearances, read_curation
+from roundstats.operators.backtest import backtest_picks
+from roundstats.operators.panel import in_seasons, played_rows
+from roundstats.plans.inputs import read_appearances, read_curated, read_lines
 from roundstats.schema import RANKING_LENGTH, REGULAR_THRESHOLD, REPORT_SEASONS
-from roundstats.sources.tables import read_panel
 
 # A smaller surplus is rounding error around an athlete who lies on the line.
 LEAST_SURPLUS = 1e-6
@@ -25,17 +26,24 @@ def value_ranking(
     seasons: Sequence[int] = REPORT_SEASONS,
     threshold: int = REGULAR_THRESHOLD,
     length: int = RANKING_LENGTH,
+    transliterate: bool = False,
 ) -> DataFrame:
     """Find the regular players, by nickname, with the highest mean points per unit of opening price."""
-    totals = read_curation(spark, data_dir, seasons).totals(**ranking.value_sums())
+    totals = read_curated(spark, data_dir, seasons, transliterate).totals(**ranking.value_sums())
     return ranking.top_nicknames(totals, threshold, length)
 
 
 def value_leaderboard(
-    spark: SparkSession, data_dir: str, *, seasons: Sequence[int] = REPORT_SEASONS, threshold: int = REGULAR_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    seasons: Sequence[int] = REPORT_SEASONS,
+    threshold: int = REGULAR_THRESHOLD,
+    transliterate: bool = False,
 ) -> DataFrame:
     """Rank every nickname by value in one complete order, and mark the regulars."""
-    return ranking.leaderboard(read_curation(spark, data_dir, seasons).totals(**ranking.value_sums()), threshold)
+    totals = read_curated(spark, data_dir, seasons, transliterate).totals(**ranking.value_sums())
+    return ranking.leaderboard(totals, threshold)
 
 
 def value_ranking_by_position(
@@ -47,7 +55,7 @@ def value_ranking_by_position(
     length: int = RANKING_LENGTH,
 ) -> DataFrame:
     """Find the best-value regular athletes in each position, keeping namesakes apart."""
-    return ranking.top_athletes_by_position(read_curation(spark, data_dir, seasons), threshold, length)
+    return ranking.top_athletes_by_position(read_curated(spark, data_dir, seasons), threshold, length)
 
 
 def value_ranking_by_round(
@@ -59,7 +67,7 @@ def value_ranking_by_round(
     length: int = RANKING_LENGTH,
 ) -> DataFrame:
     """Show the value ranking as it stood after each round of the current season."""
-    return ranking.top_nicknames_by_round(read_curation(spark, data_dir, seasons), max(seasons), threshold, length)
+    return ranking.top_nicknames_by_round(read_curated(spark, data_dir, seasons), max(seasons), threshold, length)
 
 
 def value_pick_backtest(
@@ -71,7 +79,7 @@ def value_pick_backtest(
     length: int = RANKING_LENGTH,
 ) -> DataFrame:
     """Test the value ranking as advice: did its picks after each round beat the field in the next one?"""
-    return ranking.backtest_picks(read_curation(spark, data_dir, seasons), max(seasons), threshold, length)
+    return backtest_picks(in_seasons(read_lines(spark, data_dir), seasons), max(seasons), threshold, length)
 
 
 def underpriced_players(
@@ -83,9 +91,9 @@ def underpriced_players(
 
 def season_value_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each athlete's value from season to season, over all played lines, to see whether good value lasts."""
-    return ranking.value_by_season(played_rows(read_panel(spark, data_dir)))
+    return ranking.value_by_season(played_rows(read_lines(spark, data_dir)))
 
 
 def club_position_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise points and value of all played lines by season, club and position, with subtotals."""
-    return ranking.value_by_club_and_position(played_rows(read_panel(spark, data_dir)))
+    return ranking.value_by_club_and_position(played_rows(read_lines(spark, data_dir)))

@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of the value jobs."""
 
-from roundstats.plans.inputs_sql import POSITIONS, REPORT_APPEARANCES, played_lines
+from roundstats.plans.inputs_sql import POSITIONS, REPORT_APPEARANCES, normalized, played_lines
 from roundstats.plans.statistics_sql import LINE
 
 _MEANS = "count(*) AS appearances, avg(benefit_ratio) AS benefit_ratio, avg(pontos_num) AS pontos_num"
@@ -41,15 +41,27 @@ FROM standings QUALIFY rank <= 20
 """
 
 VALUE_PICK_BACKTEST_SQL = f"""
-WITH picks AS ({VALUE_RANKING_BY_ROUND_SQL}), {REPORT_APPEARANCES},
+WITH rounds AS (SELECT DISTINCT rodada_id AS tested FROM player_rounds WHERE year = 2024 AND rodada_id BETWEEN 2 AND 38),
+known AS (FROM rounds JOIN player_rounds ON year = 2023 OR year = 2024 AND rodada_id < tested),
+spellings AS (SELECT apelido, {normalized("apelido")} AS plain FROM (SELECT DISTINCT apelido FROM player_rounds)),
+curated AS (
+    SELECT p.* REPLACE (plain AS apelido) FROM {played_lines("known")} p JOIN spellings USING (apelido)
+    WHERE EXISTS (FROM known c WHERE c.tested = p.tested AND c.year = 2024 AND c.apelido = p.apelido)
+      AND EXISTS (
+        FROM known c WHERE c.tested = p.tested AND c.year = 2024 AND c.clube_id IS NOT DISTINCT FROM p.clube_id)
+    QUALIFY atleta_id IS NULL
+        OR sum(media_num::DECIMAL(38, 10)) OVER (PARTITION BY tested, plain, atleta_id) IS DISTINCT FROM 0),
+picks AS (
+    FROM (SELECT tested, apelido, {_MEANS} FROM curated GROUP BY ALL HAVING count(*) > 15)
+    QUALIFY row_number() OVER (PARTITION BY tested {_BEST_FIRST}, apelido) <= 20),
 outcomes AS (
-    SELECT rodada_id, apelido, avg(benefit_ratio) AS achieved FROM appearances
-    WHERE year = 2024 AND apelido IS NOT NULL GROUP BY ALL)
-SELECT rodada_id, count(rank) AS n_picks_played, avg(benefit_ratio) AS promised_ratio,
-    avg(achieved) FILTER (rank IS NOT NULL) AS picked_ratio, avg(achieved) AS field_ratio,
+    SELECT rodada_id AS tested, plain AS apelido, avg(benefit_ratio) AS achieved
+    FROM {played_lines("player_rounds")} JOIN spellings USING (apelido) WHERE year = 2024 GROUP BY 1, 2)
+SELECT tested AS rodada_id, count(appearances) AS n_picks_played, avg(benefit_ratio) AS promised_ratio,
+    avg(achieved) FILTER (appearances IS NOT NULL) AS picked_ratio, avg(achieved) AS field_ratio,
     picked_ratio - field_ratio AS edge
-FROM outcomes o LEFT JOIN picks p ON o.apelido = p.apelido AND rodada_id = after_round + 1
-GROUP BY rodada_id HAVING n_picks_played > 0
+FROM rounds LEFT JOIN outcomes USING (tested) LEFT JOIN picks USING (tested, apelido)
+GROUP BY tested
 """
 
 UNDERPRICED_PLAYERS_SQL = f"""

@@ -1,64 +1,138 @@
 """Finding round files, which lie at `<any folders>/data/<season>/rodada-<round>.csv`.
 
-A tree is either real folders under a root, or packed into the root's table `round_files`, one row
-per file, which spares a large archive millions of small reads. Both give the same rows:
-`file_path`, `landed_at`, `file_bytes` and the season `year`.
+A root holds a tree in one of three forms: an archive that `pack_files` has made, a flat table
+`round_files` with one row per file, or real folders. All give the same rows: `file_path`,
+`landed_at`, `file_bytes` and the season `year`. Each skips as much as it can of what is not selected.
 """
 
 import functools
+import operator
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from roundstats.schema import ROUNDS_PER_SEASON
-from roundstats.sources.folders import Folder
+from pyspark.sql.types import StructType
+
+from roundstats.functions.literals import no_rows
+from roundstats.operators.joins import Lookup, join_lookup
+from roundstats.operators.ordering import latest
+from roundstats.schema import ROUNDS_PER_SEASON, TABLE_SCHEMAS
+from roundstats.sources.folders import Folder, escape_glob
+from roundstats.sources.merging import clustered, merge_into
+from roundstats.sources.stored import WHOLE_TABLE, StoredTable
 from roundstats.sources.tables import arriving_files, has_table, modification_time, read_table, spread, stream_table
 from roundstats.workspace import materialize
 
 PACKED_TREE = "round_files"
+ARCHIVE = "round_archive"
 ALL_ROUNDS = range(1, ROUNDS_PER_SEASON + 1)
-ANY_FILE = ""
 
 _FILES_PER_TASK = 2_000
 _BYTES_PER_TASK = 128 * 1024 * 1024
+# The archive's partition for files outside a season folder, or not named like a round.
+_NO_NUMBER = -1
+# Beyond this many rounds, a filter on their season folder is cheaper than one on each name.
+_MOST_PUSHED_ROUNDS = 4
+# Globs have no "not". These are the names that begin with a d, other than `data`.
+_OTHER_D_NAMES = "d,d[!a]*,da,da[!t]*,dat,dat[!a]*,data?*"
 
 
-def round_file_pattern(seasons: Iterable[int], rounds: Iterable[int] = ALL_ROUNDS) -> str:
+def round_file_pattern(seasons: Iterable[int] | None, rounds: Iterable[int] = ALL_ROUNDS) -> str:
     """Match the paths of the given rounds. Group 1 is the season and group 2 the round."""
     return rf"/data/({_one_of(seasons)})/rodada-({_one_of(rounds)})\.csv\z"
 
 
 def season_folder_pattern(seasons: Iterable[int] | None = None) -> str:
     """Match every file of the given season folders, or of all. Group 1 is the season."""
-    return rf"/data/({'[0-9]{4}' if seasons is None else _one_of(seasons)})/[^/]+\z"
-
-
-def named_files_pattern(paths: Iterable[str]) -> str:
-    """Match exactly the given paths from the root."""
-    return rf"^(?:\./)?(?:{'|'.join(re.escape(path.removeprefix('./')) for path in paths)})\z"
-
-
-def open_tree(spark: SparkSession, root: str, pattern: str = ANY_FILE, season: int | None = None) -> "FileTree":
-    """The files under `root` whose path matches `pattern`. A file's season is that of its folder, unless given."""
-    kind = PackedTree if has_table(spark, root, PACKED_TREE) else FolderTree
-    return kind(spark, root, pattern, season)
+    return rf"/data/({_one_of(seasons)})/[^/]+\z"
+
+
+@dataclass(frozen=True)
+class Selection:
+    """The files whose path matches `pattern`; by default all. The other fields tell a tree where to look."""
+
+    pattern: str = ""
+    seasons: Sequence[int] | None = None
+    rounds: Sequence[int] | None = None
+    paths: Sequence[str] | None = None
+
+    @classmethod
+    def of_rounds(cls, seasons: Sequence[int], rounds: Sequence[int] = ALL_ROUNDS) -> "Selection":
+        return cls(round_file_pattern(seasons, rounds), seasons, rounds)
+
+    @classmethod
+    def of_folders(cls, seasons: Sequence[int] | None = None) -> "Selection":
+        """Every file of some season folders, or of all, whatever its name."""
+        return cls(season_folder_pattern(seasons), seasons)
+
+    @classmethod
+    def of_paths(cls, paths: Iterable[str]) -> "Selection":
+        """Exactly the given paths from the root."""
+        paths = [path.removeprefix("./") for path in paths]
+        return cls(rf"^(?:\./)?(?:{'|'.join(map(re.escape, paths))})\z", paths=paths)
+
+    def without(self, other: "Selection") -> "Selection":
+        return Selection(rf"(?s)^(?!.*?(?:{other.pattern})).*?(?:{self.pattern})", self.seasons, self.rounds, self.paths)
+
+    def coarse_filter(self) -> Column:
+        """A condition that all selected files meet and that, unlike the pattern, Parquet can apply while reading."""
+        path = F.col("file_path")
+        if self.paths is not None:
+            return path.isin(*self.paths, *(f"./{name}" for name in self.paths))
+        if self.seasons is None:
+            return F.lit(True)
+        if self.rounds is None or len(self.rounds) > _MOST_PUSHED_ROUNDS:
+            tests = [path.contains(f"/data/{season}/") for season in self.seasons]
+        else:
+            tests = [path.endswith(f"/data/{season}/rodada-{n}.csv") for season in self.seasons for n in self.rounds]
+        return functools.reduce(operator.or_, tests, F.lit(False))
+
+
+def open_tree(spark: SparkSession, root: str, wanted: Selection = Selection(), season: int | None = None) -> "FileTree":
+    """The wanted files under `root`. A file's season is that of its folder, unless given."""
+    if StoredTable(spark, f"{root}/{ARCHIVE}").exists:
+        return ArchivedTree(spark, root, wanted, season)
+    return (PackedTree if has_table(spark, root, PACKED_TREE) else FolderTree)(spark, root, wanted, season)
+
+
+def pack_files(tree: "FileTree", folder: str) -> DataFrame:
+    """Bring the archive in `folder` up to date with a tree, and return its rows with `year`, `round_no` and `n_bytes`.
+
+    Only files that are new, have landed again or could not be read before are fetched, and only
+    their partitions are rewritten. A file stays in the archive when it leaves the tree.
+    """
+    archive = StoredTable(tree.spark, f"{folder}/{ARCHIVE}", ["season", "round"])
+    files = tree.files()
+    if archive.exists:
+        held = archive.read().where("readable").select("file_path", "landed_at")
+        known = tree.arrivals().join(held, ["file_path", "landed_at"], "left_semi").select("file_path")
+        new = Lookup.of(tree.paths().join(known, "file_path", "left_anti").select("file_path"))
+        fetched = tree.with_unread(join_lookup(files, new, ["file_path"], "left_semi"))
+        rows = _archive_rows(join_lookup(fetched, new, ["file_path"], "left_semi"))
+        merge_into(archive, rows, lambda versions: latest(versions, ["file_path"], ["readable", "landed_at"]))
+    else:
+        archive.replace(clustered(_archive_rows(tree.with_unread(files)), archive))
+    numbers = {name: F.nullif(own, F.lit(_NO_NUMBER)) for name, own in (("year", "season"), ("round_no", "round"))}
+    return archive.read().withColumns(numbers).select("file_path", "landed_at", *numbers, "n_bytes", "file_bytes")
 
 
 @dataclass
 class FileTree(ABC):
     spark: SparkSession
     root: str
-    pattern: str
+    wanted: Selection
     season: int | None
 
     @abstractmethod
+    def arrivals(self) -> DataFrame:
+        """`file_path`, `landed_at` and `year` of the files, without reading any content."""
+
     def paths(self) -> DataFrame:
         """`file_path` and `year` of every file, without reading any content."""
+        return self.arrivals().drop("landed_at")
 
     @abstractmethod
     def files(self) -> DataFrame:
@@ -69,7 +143,7 @@ class FileTree(ABC):
         """The rows of `files` as they land."""
 
     def with_unread(self, report: DataFrame, handled: DataFrame | None = None) -> DataFrame:
-        """Add the files that `files` had to leave out to a report, with the `status` 'unread'.
+        """Add the files that `files` had to leave out to a report, with the `status` 'unread' if it has one.
 
         `handled` has the `file_path` of every file that a full pass saw, unless the report itself has.
         """
@@ -78,46 +152,68 @@ class FileTree(ABC):
     def _select(self, files: DataFrame) -> DataFrame:
         of_folder = F.regexp_extract("file_path", season_folder_pattern(), 1).try_cast("int")
         season = of_folder if self.season is None else F.lit(self.season)
-        return files.where(F.col("file_path").rlike(self.pattern)).withColumn("year", season)
+        selected = files.where(self.wanted.coarse_filter() & F.col("file_path").rlike(self.wanted.pattern))
+        return selected.withColumn("year", season)
 
 
 class PackedTree(FileTree):
-    """A table of files. One that could not be read when the tree was packed has null bytes."""
+    """A flat table of files. One that could not be read when the tree was packed has null bytes."""
 
-    def paths(self) -> DataFrame:
-        return self._select(read_table(self.spark, self.root, PACKED_TREE).select("file_path"))
+    def arrivals(self) -> DataFrame:
+        return self._select(self._table().select("file_path", "landed_at"))
 
     def files(self) -> DataFrame:
-        return spread(self._select(read_table(self.spark, self.root, PACKED_TREE)))
+        return spread(self._select(self._table()))
 
     def stream(self, files_per_batch: int) -> DataFrame:
         return self._select(stream_table(self.spark, self.root, PACKED_TREE, files_per_batch))
 
+    def _table(self) -> DataFrame:
+        return read_table(self.spark, self.root, PACKED_TREE)
+
+
+class ArchivedTree(PackedTree):
+    """A stored table partitioned by season and round, of which only the wanted partitions are listed and read."""
+
+    def stream(self, files_per_batch: int) -> DataFrame:
+        raise ValueError(f"Files do not land in the archive at {self.root}. Stream the tree that it was packed from.")
+
+    def _table(self) -> DataFrame:
+        seasons, rounds = self.wanted.seasons, self.wanted.rounds
+        partitions = WHOLE_TABLE if seasons is None else [{"season": season} for season in seasons]
+        if rounds is not None:
+            partitions = [{**partition, "round": number} for partition in partitions for number in rounds]
+        archive = StoredTable(self.spark, f"{self.root}/{ARCHIVE}")
+        return archive.read(partitions).select("file_path", "landed_at", "file_bytes")
+
 
 class FolderTree(FileTree):
     """Real folders. As everywhere in Spark, names that start with a dot or an underscore are hidden.
 
     `files` leaves out a file that fails or vanishes while being read, for `with_unread` to report. A
     stream would never come back to such a file, so there the error stops the batch, to be retried.
+    Spark gives a file of no bytes no row, so that one is known by its path alone, without a time.
     """
 
     _SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-    @functools.cached_property
-    def _scan(self) -> DataFrame:
-        reader = self.spark.read.options(ignoreMissingFiles=True, ignoreCorruptFiles=True)
-        return reader.load(self.root, "binaryFile", recursiveFileLookup=True)
+    def arrivals(self) -> DataFrame:
+        return self._found.select("file_path", "landed_at", "year")
 
     def paths(self) -> DataFrame:
-        listing = self.spark.createDataFrame(pa.table({"uri": pa.array(self._scan.inputFiles(), pa.string())}))
-        return self._select(listing.select(self._relative(F.col("uri"))))
+        if self._scan is None:
+            return super().paths()
+        # The names go from Spark's own file index into a table without leaving the JVM.
+        jvm = self.spark._jvm
+        names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(self._scan._jdf.inputFiles())
+        listing = self.spark._jsparkSession.createDataset(names, jvm.org.apache.spark.sql.Encoders.STRING())
+        return self._select(DataFrame(listing.toDF(), self.spark).select(self._relative(F.col("value"))))
 
     def files(self) -> DataFrame:
-        found, sized = self._as_files(self._scan), self._as_files(self._scan, "length")
-        # Spark gives a file of no bytes no split, and hence no row.
+        found = self._found.drop("length")
         empty = self.paths().join(found.select("file_path"), "file_path", "left_anti")
         # Spark puts a few dozen files in a split however small they are, and a load would write as little per task.
-        n_files, n_bytes = sized.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
+        n_files, n_bytes = self._found.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
         tasks = max(self.spark.sparkContext.defaultParallelism, n_files // _FILES_PER_TASK, n_bytes // _BYTES_PER_TASK)
         return found.coalesce(tasks).unionByName(empty.withColumn("file_bytes", F.lit(b"")), allowMissingColumns=True)
 
@@ -132,19 +228,70 @@ class FolderTree(FileTree):
         unread = unread.withColumn("status", F.lit("unread"))
         return report.unionByName(unread, allowMissingColumns=True).select(report.columns)
 
+    @functools.cached_property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.root)
+
+    @functools.cached_property
+    def _scan(self) -> DataFrame | None:
+        """The files of the places where wanted ones may lie, or None if there is no such place."""
+        reader = self.spark.read.options(ignoreMissingFiles=True, ignoreCorruptFiles=True)
+        if not self.wanted.pattern:
+            return reader.load(self.root, "binaryFile", recursiveFileLookup=True)
+        named = self.wanted.paths
+        patterns = self._season_folders() if named is None else map(escape_glob, named)
+        places = [self._folder.glob(pattern) for pattern in patterns if self._folder.has_match(pattern)]
+        return reader.load(places, "binaryFile", recursiveFileLookup=True) if places else None
+
+    @property
+    def _found(self) -> DataFrame:
+        if self._scan is None:
+            return self._select(no_rows(self.spark, StructType.fromDDL(f"{TABLE_SCHEMAS[PACKED_TREE]}, length bigint")))
+        return self._as_files(self._scan, "length")
+
+    def _season_folders(self) -> Iterable[str]:
+        """One glob of the wanted season folders for each depth at which the tree has a `data` folder.
+
+        The search never enters a folder of `data` whose name begins with a digit, so other seasons are not listed.
+        """
+        seasons = self.wanted.seasons
+        wanted = "[0-9]" * 4 if seasons is None else f"{{{','.join(map(str, seasons))}}}"
+        frontier = [""]
+        while frontier:
+            prefix = frontier.pop()
+            in_data = prefix.endswith("data/")
+            if in_data:
+                yield prefix + wanted
+            others = f"{{[!d._{'0-9' if in_data else ''}]*,{_OTHER_D_NAMES}}}"
+            frontier += [f"{prefix}{step}/" for step in ("data", others) if self._folder.has_match(prefix + step)]
+
     def _as_files(self, scan: DataFrame, *extra: str) -> DataFrame:
-        # A filter on _metadata prunes the listing, so files of other seasons are never opened.
+        # A filter on _metadata prunes the listing, so files of other rounds are never opened.
         path = self._relative(F.col("_metadata.file_path"))
         landed_at = modification_time().alias("landed_at")
         return self._select(scan.select(path, landed_at, F.col("content").alias("file_bytes"), *extra))
 
     def _relative(self, uri: Column) -> Column:
         """Turn a file's URI into its `file_path` from the root; a root's own `data` folder becomes `./data`."""
-        root = re.escape(Folder(self.spark, self.root).absolute_path)
+        root = re.escape(self._folder.absolute_path)
         decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
         below = F.regexp_replace(decoded, rf"^[^:/]+:(?://[^/]*)?{root}/", "")
         return F.regexp_replace(below, "^data/", "./data/").alias("file_path")
 
 
-def _one_of(numbers: Iterable[int]) -> str:
-    return "|".join(str(int(number)) for number in numbers) or "(?!)"
+def _archive_rows(files: DataFrame) -> DataFrame:
+    round_no = F.regexp_extract("file_path", round_file_pattern(None), 2).try_cast("int")
+    return files.select(
+        "file_path",
+        "landed_at",
+        F.col("file_bytes").isNotNull().alias("readable"),
+        F.octet_length("file_bytes").cast("bigint").alias("n_bytes"),
+        "file_bytes",
+        F.coalesce("year", F.lit(_NO_NUMBER)).alias("season"),
+        F.coalesce(round_no, F.lit(_NO_NUMBER)).alias("round"),
+    )
+
+
+def _one_of(numbers: Iterable[int] | None) -> str:
+    """Match some numbers, or any season."""
+    return "[0-9]{4}" if numbers is None else "|".join(str(int(number)) for number in numbers) or "(?!)"

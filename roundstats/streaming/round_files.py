@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roundstats.schema import TRAINING_SEASONS
-from roundstats.sources.file_tree import open_tree, round_file_pattern
+from roundstats.sources.file_tree import Selection, open_tree
 from roundstats.sources.merging import add_up, merge_into
 from roundstats.sources.raw_panel import RawPanel
 from roundstats.sources.stored import StoredTable
@@ -32,13 +32,11 @@ def stream_round_files(
     totals = StoredTable(spark, f"{folder}/round_totals", ["year"])
 
     def ingest(files: DataFrame, batch: int | None) -> None:
-        if not panel.table.has_batch(batch):
-            panel.add_new(spread(files), batch)
-        panel.report_skipped()
+        panel.add_batch(spread(files), batch)
         # A file belongs to exactly one batch, so even the counts of distinct files add up.
         merge_into(totals, _round_totals(panel.newest_records()), add_up("year", "rodada_id"), batch)
 
-    landed = open_tree(spark, root, round_file_pattern(seasons)).stream(pace.files_per_batch)
+    landed = open_tree(spark, root, Selection.of_rounds(seasons)).stream(pace.files_per_batch)
     return pace.run(landed, ingest, totals)
 
 

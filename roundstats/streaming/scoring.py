@@ -10,6 +10,7 @@ from roundstats.operators.curation import prepare_lines
 from roundstats.operators.panel import as_current_round
 from roundstats.plans.inputs import ensure_model
 from roundstats.schema import TRAINING_SEASONS
+from roundstats.sources.merging import append_batch
 from roundstats.sources.stored import StoredTable
 from roundstats.streaming.running import Pace
 from roundstats.workspace import output_folder
@@ -33,10 +34,9 @@ def stream_score_round(
     saved = PointsModel.load(spark, model or ensure_model(spark, data_dir, seasons, f"{folder}/model"))
     table = StoredTable(spark, f"{folder}/line_predictions")
 
-    def append(predictions: DataFrame, batch: int | None) -> None:
-        if not table.has_batch(batch):
-            table.append(predictions, batch)
+    def score(lines: DataFrame, batch: int | None) -> None:
+        prepared = prepare_lines(as_current_round(lines, max(seasons)), saved.transliterate)
+        predictions = saved.forest.predict(prepared).select("row_id", "apelido", "atleta_id", LABEL, "prediction")
+        append_batch(table, predictions, batch)
 
-    lines = prepare_lines(as_current_round(pace.read(spark, data_dir, "current_round"), max(seasons)))
-    scored = saved.forest.predict(lines).select("row_id", "apelido", "atleta_id", LABEL, "prediction")
-    return pace.run(scored, append, table)
+    return pace.run(pace.read(spark, data_dir, "current_round"), score, table)

@@ -1,6 +1,6 @@
 import pytest
 
-from roundstats.ml.encoding import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, PLACE_COLUMNS
+from roundstats.ml.encoding import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, PLACE_COLUMNS, TooWideError
 from roundstats.plans import features
 from roundstats.plans.curation_sql import CURATE_APPEARANCES_SQL
 from roundstats.plans.features_sql import ASSEMBLE_ROUND_FEATURES_SQL, ONE_HOT_VOCABULARY_SQL
@@ -54,19 +54,26 @@ def test_the_wide_table_puts_the_label_first_and_orders_clubs_by_number(spark, t
     ]
 
 
-@pytest.mark.parametrize("max_indicators", [500, 7])
-def test_the_wide_table_loses_no_indicator(spark, awkward_data, tmp_path, max_indicators):
-    wide = store(features.encode_wide_table(spark, awkward_data, max_indicators=max_indicators), str(tmp_path))
+def test_every_one_of_many_categories_has_a_column_or_the_job_fails(spark, tmp_path):
+    data_dir = write_tables(tmp_path, player_rounds=lines(*({"apelido": f"a{n}", "clube_id": n % 50} for n in range(600))))
+    wide = features.encode_wide_table(spark, data_dir).toPandas().iloc[:, 6:]
+    assert set(wide) == {"posicao_id_ata", *(f"apelido_a{n}" for n in range(600)), *(f"clube_id_{n}" for n in range(50))}
+    assert (wide.sum(axis=1) == 3).all() and (wide.filter(like="apelido").sum() == 1).all()
+    with pytest.raises(TooWideError, match="encode_features"):
+        features.encode_wide_table(spark, data_dir, max_columns=656)
+
+
+def test_the_wide_table_loses_no_indicator(spark, awkward_data, tmp_path):
+    wide = store(features.encode_wide_table(spark, awkward_data), str(tmp_path))
     numbers = [LABEL, *NUMERIC_FEATURES]
-    columns = [name for name in wide.columns[len(numbers) :] if name != "other_indicators"]
-    assert len(columns) <= max_indicators
+    columns = wide.columns[len(numbers) :]
     vocabulary = run_sql(ONE_HOT_VOCABULARY_SQL, awkward_data)
     by_place = {str(entry["feature_index"]): entry["feature_name"] for entry in vocabulary}
     meaning = {name: by_place.get(name.partition("#")[2], name) for name in columns}
     assert wide.select(*columns).columns == columns
     decoded = [
         {name: row[name] for name in numbers}
-        | {"set": str(sorted([meaning[name] for name in columns if row[name]] + row.get("other_indicators", [])))}
+        | {"set": str(sorted(meaning[name] for name in columns if row[name]))}
         for row in rows_of(wide)
     ]
     expected = [

@@ -67,10 +67,9 @@ def test_a_row_keeps_its_side_whatever_rows_come_with_it(spark, split):
     assert len(again.merge(some, on=["row_id", "split", "fold"])) == 200
 
 
-def test_the_forest_splits_on_indicators_without_listing_rare_ones(planted):
+def test_the_forest_splits_on_indicators_among_thousands(planted):
     forest = PointsForest.fit(planted, settings=ForestSettings(trees=21, max_depth=3))
-    assert len(forest.groves) > 1 and forest.n_trees == 21
-    assert forest.summary.indicators["apelido"] == ["craque"]
+    assert forest.n_trees == 21 and forest.vocabulary.width == 5 + 20_001 + 5 + 1
     assert r2(forest.predict(planted).toPandas()) > 0.999
     importance = forest.importance_by_column()
     assert importance["apelido"] > 0.9 and importance["apelido"] + importance["clube_id"] == pytest.approx(1)
@@ -130,7 +129,7 @@ def test_cross_validation_prefers_the_best_depth(spark, medium_data, usable):
     means = result.groupby("max_depth").r2.mean()
     assert result.mean_r2.to_numpy() == pytest.approx(result.max_depth.map(means).to_numpy())
     assert (result.best == (result.max_depth == means.idxmax())).all()
-    assert means[3] < means[6] and means.max() > 0.85
+    assert means[3] < means[6] < means[9] and means[9] > 0.95
 
 
 def test_importance_exposes_the_leaking_features(spark, medium_data):
@@ -151,6 +150,17 @@ def test_the_forecast_beats_the_mean(spark, medium_data):
     assert ((result.prediction - result[LABEL]) ** 2).mean() < 0.9 * ((result.baseline - result[LABEL]) ** 2).mean()
 
 
+def test_the_forecast_learns_four_stars_among_a_hundred_equally_frequent_players(spark, tmp_path):
+    games = [
+        {"year": year, "apelido": f"p{n}", "atleta_id": n, "rodada_id": number, "pontos_num": 20.0 if n < 4 else 2.0}
+        for year in (2022, 2023, 2024)
+        for n in range(100)
+        for number in range(1, 31)
+    ]
+    result = training.forecast_current_season(spark, write_tables(tmp_path, player_rounds=lines(*games))).toPandas()
+    assert ((result.prediction - result[LABEL]) ** 2).mean() < 0.01 * ((result.baseline - result[LABEL]) ** 2).mean()
+
+
 def test_form_finds_skill_that_the_price_hides(spark, tmp_path):
     rng = np.random.default_rng(2)
     games = [

@@ -1,17 +1,19 @@
 """What keeps the jobs workable on large, skewed data, as far as small data can show it."""
 
+from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from roundstats.catalog import JOBS
-from roundstats.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, join_lookup
+from roundstats.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, join_lookup, repeated_join
 from roundstats.operators.ordering import number_within, sorted_slices, top_per_group
-from roundstats.sources.file_tree import open_tree, round_file_pattern
+from roundstats.sources.file_tree import Selection, open_tree
 from roundstats.sources.round_files import parse_files
 from roundstats.sources.tables import read_table
-from roundstats.workspace import materialize, output_folder, shared_folder
+from roundstats.workspace import materialize, output_folder, shared_folder, staged
 from tests.made_up import round_file
 from tests.support import assert_same_rows, executed_plan, rows_of, session_settings, write_tree
 
@@ -84,12 +86,43 @@ def test_the_list_of_missing_files_reads_no_content(spark, small_data):
 
 def test_files_of_other_seasons_are_never_opened(spark, tmp_path):
     files = [round_file("data/2024/rodada-1.csv", "apelido\nZé"), round_file("data/2021/rodada-1.csv", "x" * 1000)]
-    tree = open_tree(spark, write_tree(tmp_path, files), round_file_pattern([2024]))
+    tree = open_tree(spark, write_tree(tmp_path, files), Selection.of_rounds([2024]))
     # Opening the longer file would now raise an error.
     with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "100"}):
         assert [row["file_bytes"] for row in rows_of(tree.files())] == [files[0]["file_bytes"]]
 
 
+def test_a_round_is_picked_from_a_flat_table_by_a_pushed_filter(spark, small_data):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = executed_plan(open_tree(spark, small_data, Selection.of_rounds([2024], [14])).files())
+    assert "StringEndsWith(file_path,/data/2024/rodada-14.csv)" in plan
+
+
+def test_only_the_wanted_season_folders_are_listed_at_any_depth(spark, tmp_path):
+    leagues = ("", "a/", "dat/b/c/d/", "data/x/", "data/", "2021/", "odd [name]{1}/")
+    paths = {year: [f"{league}data/{year}/rodada-1.csv" for league in leagues] for year in (2021, 2024)}
+    root = write_tree(tmp_path / "root[1]", [round_file(path, "x") for own in paths.values() for path in own])
+    tree = open_tree(spark, root, Selection.of_rounds([2024]))
+    assert len(tree.files().inputFiles()) == len(leagues)
+    assert sorted(row.file_path.removeprefix("./") for row in tree.paths().collect()) == sorted(paths[2024])
+    assert open_tree(spark, root, Selection.of_rounds([2019])).files().isEmpty()
+
+
+def test_a_repeated_join_moves_only_the_side_that_changes(spark, skewed, like_a_large_run):
+    rows, side = materialize(skewed.dropna()), spark.range(500).selectExpr("id AS key", "id * 2 AS payload")
+    with repeated_join(rows, Lookup.of(side), ["key"]) as join:
+        joined = join(side)
+        assert executed_plan(joined).count("ENSURE_REQUIREMENTS") == 1
+        assert_same_rows(joined, rows_of(rows.join(side, "key")))
+
+
+def test_staged_tables_are_removed_when_they_are_done_with(spark):
+    with staged(spark.range(3)) as rows:
+        folder = Path(urlparse(rows.inputFiles()[0]).path).parent
+        assert folder.exists()
+    assert not folder.exists() and folder.parent.exists()
+
+
 def test_files_are_parsed_once_without_a_shuffle_or_python(spark, small_data):
     plan = executed_plan(parse_files(read_table(spark, small_data, "round_files").withColumn("year", F.lit(2024))))
     assert plan.count("regexp_extract_all") == 1
