@@ -24,18 +24,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roundstats.llm import stream_vbyte
-from roundstats.llm.arrays import binary_column, bytes_of, offsets_of, slices, struct_column
+from roundstats.llm.arrays import binary_column, bytes_of, list_column, offsets_of, slices, struct_column
 from roundstats.llm.tasks import over_texts
 from roundstats.llm.tokens import ID_TYPE
 from roundstats.operators.ordering import running_total
 from roundstats.sources.folders import Folder
-from roundstats.workspace import ship_package, stage
+from roundstats.workspace import ship_package, stage, staged
 
 MAGIC = b"SVBTOK01"
 INDEX_ENTRY = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4"), ("data_bytes", "<u4")])
 
 _HEADER_BYTES = len(MAGIC) + 8
 _TOKENS_AT_ONCE = 1 << 19
+_COUNTED_BYTES = 1 << 23
 
 
 def write_token_files(
@@ -44,7 +45,7 @@ def write_token_files(
     *,
     doc_id: Column | str = "doc_id",
     ids: Column | str = "ids",
-    file_tokens: int = 1 << 25,
+    file_tokens: int = 1 << 24,
 ) -> None:
     """Write each row's token ids (see `tokens`) into the new corpus folder `path`.
 
@@ -57,24 +58,12 @@ def write_token_files(
     folder = Folder(spark, path)
     if folder.names():
         raise FileExistsError(f"{path} is not empty")
-    rows = documents.select(doc_id, ids).toDF("doc_id", "ids")
-    rows = stage(rows.withColumn("doc_id", F.col("doc_id").cast("long")))
-    ranking = _by_frequency(rows)
-    ranks = pa.table({"rank": np.arange(len(ranking)), "token_id": ranking})
-    spark.createDataFrame(ranks).coalesce(1).write.parquet(folder / "ranking")
-
-    coded = rows.select("doc_id", F.xxhash64("ids").alias("tie"), _coded("ids", ranking).alias("coded"))
-    ordered = coded.select("doc_id", "tie", "coded.*").repartitionByRange("doc_id", "tie")
-    files_uri = folder / "files"
-
-    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, parts in enumerate(_fill_files(batches, file_tokens)):
-            yield pa.RecordBatch.from_pylist([{"number": number, **_write_file(files_uri, parts)}])
-
-    written = ordered.sortWithinPartitions("doc_id", "tie").mapInArrow(
-        write, "number long, file string, n_documents long, n_tokens long"
-    )
-    files = stage(written.withColumn("task", F.spark_partition_id()))
+    rows = documents.select(doc_id, _narrowed(ids)).toDF("doc_id", "narrow")
+    with staged(rows.select(F.col("doc_id").cast("long"), "narrow.*")) as tokenized:
+        ranking = _by_frequency(tokenized)
+        ranks = pa.table({"rank": np.arange(len(ranking)), "token_id": ranking})
+        spark.createDataFrame(ranks).coalesce(1).write.parquet(folder / "ranking")
+        files = stage(_write_files(tokenized, ranking, folder / "files", file_tokens))
     manifest = running_total(files, ["task", "number"], "n_tokens", "start")
     manifest.drop("task", "number").write.parquet(folder / "manifest")
 
@@ -116,33 +105,61 @@ def decode_file(content: bytes, ranking: np.ndarray, start: int = 0) -> Iterator
         yield pa.record_batch({"doc_id": doc_ids, "start": start + tokens[part], "ids": ids_column})
 
 
-def _by_frequency(rows: DataFrame) -> np.ndarray:
-    """The ids that occur, the most frequent first and equally frequent ones by id. The vocabulary bounds them."""
+def _narrowed(ids: Column | str) -> Column:
+    """The ids in as few bytes as a chunk of rows allows. A chunk's first row also has the `counts` of all its ids."""
+
+    def narrow(column: pa.Array) -> pa.Array:
+        content, offsets = bytes_of(column)
+        values, offsets = content.view(ID_TYPE), offsets // ID_TYPE.itemsize
+        counts = np.bincount(values)
+        present, kind = np.flatnonzero(counts), np.min_scalar_type(len(counts)).newbyteorder("<")
+        first_row_only = np.minimum(np.arange(len(offsets)), 1) * len(present)
+        return struct_column(
+            n_tokens=np.diff(offsets),
+            ids=binary_column(values.astype(kind), offsets),
+            counts=list_column(struct_column(token_id=present, n=counts[present]), first_row_only),
+        )
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(0, np.int64)
-        for batch in batches:
-            ids = bytes_of(batch["ids"])[0].view(ID_TYPE)
-            for first in range(0, len(ids), _TOKENS_AT_ONCE):
-                earlier, counts = counts, np.bincount(ids[first : first + _TOKENS_AT_ONCE], minlength=len(counts))
-                counts[: len(earlier)] += earlier
-        yield pa.record_batch({"token_id": np.flatnonzero(counts), "n": counts[counts > 0]})
+    schema = "n_tokens long, ids binary, counts array<struct<token_id: long, n: long>>"
+    return over_texts(narrow, schema, ids, chunk_bytes=_COUNTED_BYTES)
 
-    counts = rows.select("ids").mapInArrow(count, "token_id long, n long").groupBy("token_id").sum("n").toArrow()
-    return counts.sort_by([("sum(n)", "descending"), ("token_id", "ascending")])["token_id"].to_numpy()
+
+def _by_frequency(tokenized: DataFrame) -> np.ndarray:
+    """The ids that occur, the most frequent first and equally frequent ones by id. The vocabulary bounds them."""
+    counts = tokenized.select(F.inline("counts")).groupBy("token_id").agg(F.sum("n").alias("n")).toArrow()
+    return counts.sort_by([("n", "descending"), ("token_id", "ascending")])["token_id"].to_numpy()
 
 
-def _coded(ids: str, ranking: np.ndarray) -> Column:
+def _write_files(tokenized: DataFrame, ranking: np.ndarray, folder_uri: str, file_tokens: int) -> DataFrame:
+    """Code the documents, shuffle them in that form to a task per file, and describe the files written."""
+    borders = _file_borders(tokenized, file_tokens)
     rank_of = np.zeros(ranking.max(initial=0) + 1, ID_TYPE)
     rank_of[ranking] = np.arange(len(ranking))
 
-    def encode(column: pa.Array) -> pa.Array:
-        content, offsets = bytes_of(column)
-        offsets //= ID_TYPE.itemsize
-        control, data = stream_vbyte.encode(rank_of.take(content.view(ID_TYPE)), offsets)
-        return struct_column(n_tokens=np.diff(offsets), control=control, data=data)
+    def encode(narrow: pa.Array, n_tokens: pa.Array, doc_ids: pa.Array) -> pa.Array:
+        counts = n_tokens.to_numpy()
+        rows = [np.frombuffer(row, f"<u{len(row) // n if n else 1}") for row, n in zip(narrow.to_pylist(), counts)]
+        control, data = stream_vbyte.encode(rank_of.take(np.concatenate(rows)), offsets_of(counts))
+        tasks = np.searchsorted(borders, doc_ids.fill_null(np.iinfo(np.int64).min).to_numpy(), "right")
+        return struct_column(task=tasks.astype(np.int32), control=control, data=data)
+
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, parts in enumerate(_fill_files(batches, file_tokens)):
+            place = {"task": parts[0]["task"][0].as_py(), "number": number}
+            yield pa.RecordBatch.from_pylist([place | _write_file(folder_uri, parts)])
+
+    coded = over_texts(encode, "task int, control binary, data binary", "ids", F.col("n_tokens"), F.col("doc_id"))
+    documents = tokenized.withColumn("coded", coded).select("doc_id", "n_tokens", "coded.*")
+    dealt = documents.repartitionById(len(borders) + 1, F.col("task"))
+    ordered = dealt.sortWithinPartitions("doc_id", "n_tokens", "control", "data")
+    return ordered.mapInArrow(write, "task long, number long, file string, n_documents long, n_tokens long")
+
 
-    return over_texts(encode, "n_tokens long, control binary, data binary", ids)
+def _file_borders(tokenized: DataFrame, file_tokens: int) -> np.ndarray:
+    """The `doc_id` at which each file after the first begins. Spark's range partitioning would read all ids for it."""
+    placed = running_total(tokenized.select("doc_id", "n_tokens"), ["doc_id", "n_tokens"], "n_tokens", "start")
+    later = placed.where(F.col("start") >= file_tokens).groupBy(F.floor(F.col("start") / file_tokens))
+    return np.unique(later.agg(F.min("doc_id").alias("first")).toArrow()["first"].drop_null().to_numpy())
 
 
 def _fill_files(batches: Iterable[pa.RecordBatch], file_tokens: int) -> Iterator[list[pa.RecordBatch]]:
