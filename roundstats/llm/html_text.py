@@ -4,10 +4,12 @@ See Pasternack and Roth, "Extracting Article Text from the Web with Maximum Subs
 Segmentation" (2009). Words score positive and tags negative, and one linear scan finds the
 contiguous region with the greatest sum. Furniture inside it, such as an advert, is left out.
 
-Weights come from labelled pages. A tag scores the logarithm of the chance that its kind lies in the
-article, and a word minus the logarithm of the chance that its kind does not. A page is labelled by
-its known text, or else by its own markup if that declares the article. Each token is counted both
-with and without regard to that declaration, so pages that have none are served too.
+Weights come from labelled pages. A tag scores the logarithm of the chance that its like lies in the
+article, and a word minus the logarithm of the chance that its like does not. Tokens are alike if they
+have the same kind, such as link text in a list, and lie in the same zone of their page.
+
+A page is labelled by its known text, or else by its own markup if that declares the article. It is
+counted twice, as it is and as if it named none of its parts, so that it also teaches about pages that do not.
 """
 
 import itertools
@@ -15,35 +17,48 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roundstats.llm.html_tokens import BLOCKS, Page
+from roundstats.llm.html_tokens import BLOCKS, HEADINGS, Element, Page
 from roundstats.llm.tasks import over_texts
 from roundstats.workspace import ship_package
 
-# Where a token lies relative to the article that the page declares.
-INSIDE, OUTSIDE, UNDECLARED = "inside", "outside", "undeclared"
 FURNITURE = "<furniture>"
 
-# The chances of lying in the article that hold until labelled pages say otherwise, and what they count for.
-_PRIOR_BY_ZONE = {INSIDE: 0.99, OUTSIDE: 0.01}
+
+class Zone(NamedTuple):
+    """A part of a page, the chance of lying in the article that holds there until labelled pages say otherwise,
+    how sure they can make it, and how many words' evidence weighs as much as one tag's.
+    """
+
+    name: str
+    prior: float
+    surest: float
+    words_per_tag: int
+
+
+# In and around the article that a page declares.
+INSIDE, OUTSIDE = Zone("inside", 0.99, 0.9999, 1), Zone("outside", 0.01, 0.9999, 1)
+# On a page that declares none, in and around the element with the most prose.
+NEAR, FAR = Zone("near", 0.9, 0.98, 2), Zone("far", 0.5, 0.98, 8)
+
 _PRIOR_TOKENS = 20
-_PROSE_BLOCKS = frozenset("blockquote br h1 h2 h3 h4 h5 h6 p pre".split())
-# No token is ever certain, or a single one could outweigh a whole article.
-_SUREST = {INSIDE: 0.9999, OUTSIDE: 0.9999, UNDECLARED: 0.98}
+# Before any training, links and layout are this much less likely to belong to the article than prose is.
+_LINK_FACTOR, _LAYOUT_FACTOR = 0.2, 0.4
+_PROSE_BLOCKS = HEADINGS | {"blockquote", "br", "li", "p", "pre"}
 _LONG_RUN_WORDS = 12
-# On a page without a declaration, the evidence of this many words weighs as much as that of one tag.
-_WORDS_PER_TAG = 8
+_HEADLINE_WORDS = 40
 
 
 @dataclass(frozen=True)
 class ContentModel:
     """How many tokens of each zone and kind lay in the article, and how many there were.
 
-    Kinds are made from a fixed set of element names, so there are a few hundred at most. A model
+    Kinds are made from a fixed set of element names, so there are a thousand at most. A model
     without counts goes by the priors.
     """
 
@@ -51,16 +66,16 @@ class ContentModel:
 
     @classmethod
     def fit(
-        cls, pages: DataFrame, *, html: str = "html", known_text: str | None = None, max_pages: int = 5000
+        cls, pages: DataFrame, *, html: str = "html", known_text: str | None = None, sample_pages: int = 5000
     ) -> "ContentModel":
-        """Count the tokens of a sample of about `max_pages` pages at most, drawn by a hash of their markup.
+        """Count the tokens of about `sample_pages` distinct pages at most, drawn by a hash of their markup.
 
         `known_text` may name a column with the right result. Where there is none or it is null, the
         page's own declaration is the label, and a page without either is skipped.
         """
         ship_package(pages.sparkSession)
-        rows = pages.select(html, known_text or F.lit(None).cast("string")).toDF("html", "known")
-        drawn = F.pmod(F.xxhash64("html"), F.lit(max(rows.count(), 1))) < max_pages
+        rows = pages.select(F.make_valid_utf8(html), known_text or F.lit(None).cast("string")).toDF("html", "known")
+        drawn = F.pmod(F.xxhash64("html"), F.lit(max(rows.count(), 1))) < sample_pages
         partial = rows.where(drawn).distinct().mapInArrow(_count_tokens, "zone string, kind string, hits long, n long")
         totals = partial.groupBy("zone", "kind").sum("hits", "n").collect()
         return cls({(zone, kind): (hits, n) for zone, kind, hits, n in totals})
@@ -75,24 +90,21 @@ class ContentModel:
         def extract(pages: pa.Array) -> pa.Array:
             return pa.array([self.extract(markup or "") for markup in pages.to_pylist()], pa.string())
 
-        return over_texts(extract, "string", html)
+        return over_texts(extract, "string", F.make_valid_utf8(html))
 
     def extract(self, markup: str) -> str:
         page = Page(markup)
-        kinds, amounts = _kinds(page)
-        zones = _zones(page, amounts)
-        weights = {key: self.weight(*key) for key in set(zip(zones, kinds))}
-        first, end = best_region(weights[key] * amount for key, amount in zip(zip(zones, kinds), amounts))
+        likes, amounts = _likes(page)
+        weights = {like: self.weight(*like) for like in set(likes)}
+        first, end = best_region(weights[like] * amount for like, amount in zip(likes, amounts))
         return "\n".join(text for _, _, text in _blocks(page, first, end))
 
-    def weight(self, zone: str, kind: str) -> float:
+    def weight(self, zone: Zone, kind: str) -> float:
         """The score of one tag, which is negative, or of one word, which is positive."""
-        hits, n = self.counts.get((zone, kind), (0, 0))
+        hits, n = self.counts.get((zone.name, kind), (0, 0))
         chance = (hits + _PRIOR_TOKENS * _prior(zone, kind)) / (n + _PRIOR_TOKENS)
-        chance = min(max(chance, 1 - _SUREST[zone]), _SUREST[zone])
-        if kind.startswith("<"):
-            return math.log(chance)
-        return -math.log(1 - chance) / (_WORDS_PER_TAG if zone == UNDECLARED else 1)
+        chance = min(max(chance, 1 - zone.surest), zone.surest)
+        return math.log(chance) if kind.startswith("<") else -math.log(1 - chance) / zone.words_per_tag
 
 
 def best_region(scores: Iterable[float]) -> tuple[int, int]:
@@ -107,49 +119,60 @@ def best_region(scores: Iterable[float]) -> tuple[int, int]:
     return region
 
 
-def _prior(zone: str, kind: str) -> float:
-    if zone in _PRIOR_BY_ZONE:
-        return _PRIOR_BY_ZONE[zone]
-    if kind == FURNITURE:
-        return 0.3
+def _prior(zone: Zone, kind: str) -> float:
     *traits, block = kind.strip("<>").split()
-    if block in _PROSE_BLOCKS or traits == ["long"]:
-        return 0.9
-    return 0.1 if traits == ["link"] else 0.4
+    if zone in (INSIDE, OUTSIDE) or "long" in traits:
+        return zone.prior
+    if "link" in traits:
+        return zone.prior * _LINK_FACTOR
+    return zone.prior * (_LAYOUT_FACTOR if zone == FAR and block not in _PROSE_BLOCKS else 1)
 
 
-def _kinds(page: Page) -> tuple[list[str], list[int]]:
-    """The kind of each token, and how often it counts: a text by its words, a piece of furniture once."""
-    kinds, amounts = [], []
+def _likes(page: Page, heed_names: bool = True) -> tuple[list[tuple[Zone, str]], list[int]]:
+    """The zone and kind of each token, and how often it counts: a text by its words, a piece of furniture once."""
+    kinds, amounts, prose = [], [], []
     for place, (element, text) in enumerate(page.tokens):
-        if element.in_furniture:
+        if heed_names and element.in_furniture:
             kind, amount = FURNITURE, int(place == element.first and not element.parent.in_furniture)
         elif text is None:
             trait = "" if element.name in BLOCKS else "link " if element.in_link else "inline "
-            kind, amount = f"<{trait}{element.block}>", 1
+            kind, amount = f"<{trait}{element.block.name}>", 1
         else:
             amount = len(text.split())
             trait = "link" if element.in_link else "long" if amount >= _LONG_RUN_WORDS else "short"
-            kind = f"{trait} {element.block}"
+            kind = f"{trait} {element.block.name}"
         kinds.append(kind)
         amounts.append(amount)
-    return kinds, amounts
+        prose.append(amount if text and not element.in_link else 0)
+    before = [0, *itertools.accumulate(prose)]
+    sizes = {element: before[element.end] - before[element.first] for element in page.elements}
+    declared = _declared(sizes) if heed_names else None
+    centre, within, around = (declared, INSIDE, OUTSIDE) if declared else (_densest(page, prose, sizes), NEAR, FAR)
+    return [(within if centre.first <= n < centre.end else around, kind) for n, kind in enumerate(kinds)], amounts
 
 
-def _zones(page: Page, amounts: list[int]) -> list[str]:
-    """The declared article is the element with the strongest claim, and of several the one with most words.
+def _declared(sizes: dict[Element, int]) -> Element | None:
+    """The element with the strongest claim to be the article, and of several the one with most words.
 
-    A claim is not believed if another claimant has ten times the words, as beside a mere teaser.
+    A claimant without the headline is not believed if the page has ten times its words, like a mere teaser.
     """
-    words = [amount if token.text and not token.element.in_link else 0 for token, amount in zip(page.tokens, amounts)]
-    before = [0, *itertools.accumulate(words)]
-    sizes = {element: before[element.end] - before[element.first] for element in page.elements if element.content_rank}
-    most = max(sizes.values(), default=0)
-    credible = [element for element, size in sizes.items() if size > 0 and (element.holds_headline or 10 * size > most)]
-    if not credible:
-        return [UNDECLARED] * len(amounts)
-    article = max(credible, key=lambda element: (element.content_rank, element.holds_headline, sizes[element]))
-    return [INSIDE if article.first <= place < article.end else OUTSIDE for place in range(len(amounts))]
+    claimants = [element for element, size in sizes.items() if element.content_rank and size]
+    total = max(sizes.values())
+    credible = [element for element in claimants if element.holds_headline or 10 * sizes[element] > total]
+    return max(credible, key=lambda each: (each.content_rank, each.holds_headline, sizes[each]), default=None)
+
+
+def _densest(page: Page, prose: list[int], sizes: dict[Element, int]) -> Element:
+    """The element with most words in its own paragraphs, or its parent if that adds little but a headline."""
+    headed = {element.parent for element in page.elements if element.name == "h1"}
+    own = Counter({page.elements[0]: 0})
+    for (element, _), words in zip(page.tokens, prose):
+        if words:
+            container = element.block.parent if element.block.name in _PROSE_BLOCKS else element.block
+            own[container] += 2 * words if container in headed else words
+    best = max(own, key=own.get)
+    lacks_headline = best not in headed and best.parent in headed
+    return best.parent if lacks_headline and sizes[best.parent] <= sizes[best] + _HEADLINE_WORDS else best
 
 
 def _blocks(page: Page, first: int, end: int) -> Iterator[tuple[int, int, str]]:
@@ -162,13 +185,13 @@ def _blocks(page: Page, first: int, end: int) -> Iterator[tuple[int, int, str]]:
                 yield before + 1, stop, text
 
 
-def _labels(page: Page, zones: list[str], known: str | None) -> list[bool] | None:
-    """Whether each token lies in the article's region, if that can be told."""
+def _labels(page: Page, likes: list[tuple[Zone, str]], known: str | None) -> list[bool]:
+    """Whether each token lies in the article's region, or nothing if that cannot be told."""
     if known is None:
-        return None if UNDECLARED in zones else [zone == INSIDE for zone in zones]
+        return [zone is INSIDE for zone, _ in likes if zone in (INSIDE, OUTSIDE)]
     lines = set(known.split("\n"))
-    found = [(first, end) for first, end, text in _blocks(page, 0, len(zones)) if text in lines]
-    return [bool(found) and found[0][0] <= place < found[-1][1] for place in range(len(zones))]
+    found = [(first, end) for first, end, text in _blocks(page, 0, len(likes)) if text in lines]
+    return [bool(found) and found[0][0] <= place < found[-1][1] for place in range(len(likes))]
 
 
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,12 +199,12 @@ def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for markup, known in zip(batch["html"], batch["known"]):
             page = Page(markup.as_py() or "")
-            kinds, amounts = _kinds(page)
-            zones = _zones(page, amounts)
-            for zone, kind, amount, in_article in zip(zones, kinds, amounts, _labels(page, zones, known.as_py()) or ()):
-                for key in {(zone, kind), (UNDECLARED, kind)}:
-                    totals[key] += amount
-                    hits[key] += amount * in_article
+            named = _likes(page)
+            labels = _labels(page, named[0], known.as_py())
+            for likes, amounts in (named, _likes(page, heed_names=False)):
+                for (zone, kind), amount, in_article in zip(likes, amounts, labels):
+                    totals[zone.name, kind] += amount
+                    hits[zone.name, kind] += amount * in_article
     if totals:
         rows = [{"zone": zone, "kind": kind, "hits": hits[zone, kind], "n": n} for (zone, kind), n in totals.items()]
         yield pa.RecordBatch.from_pylist(rows)

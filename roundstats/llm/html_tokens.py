@@ -19,6 +19,7 @@ BLOCKS = frozenset(
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody "
     "td tfoot th thead tr ul".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements whose end tag may be left out, with the start tags that end them.
 ENDED_BY = {
     "p": BLOCKS - {"br"},
@@ -61,7 +62,7 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element, whose tokens are those from `first` to before `end`."""
+    """An element, whose tokens are those from `first` to before `end`. Its `block` is itself or an ancestor."""
 
     name: str
     parent: "Element | None"
@@ -73,7 +74,7 @@ class Element:
     in_furniture: bool = False
     in_article: bool = False
     in_link: bool = False
-    block: str = "body"
+    block: "Element | None" = None
 
 
 class Token(NamedTuple):
@@ -86,7 +87,7 @@ class Token(NamedTuple):
 class Page:
     def __init__(self, markup: str):
         self.tokens: list[Token] = []
-        self.elements = [Element("", None, 0)]
+        self.elements = [Element("html", None, 0)]
         self._open, self._n_open = self.elements[:], Counter()
         place = 0
         while found := _MARKUP.search(markup, place):
@@ -117,7 +118,7 @@ class Page:
             self._close("p")
         while name in ENDED_BY.get(self._open[-1].name, ()):
             self._close(self._open[-1].name)
-        element = Element(name, self._open[-1], len(self.tokens))
+        element = Element(name, self._open[-1], len(self.tokens), end=len(self.tokens) + 1)
         in_article = element.parent.in_article
         element.marked_furniture, element.content_rank = _classify(name, attributes, in_article)
         element.in_article = in_article or element.content_rank > 1
@@ -141,11 +142,14 @@ class Page:
         for element in reversed(self.elements[1:]):
             element.holds_headline |= element.name == "main" or (element.name == "h1" and element.in_article)
             element.parent.holds_headline |= element.holds_headline
+        self.elements[0].block = self.elements[0]
         for element in self.elements[1:]:
             parent = element.parent
-            element.in_furniture = parent.in_furniture or (element.marked_furniture and not element.holds_headline)
+            # In a listing, classes name the parts of a program and not of the page.
+            exempt = element.holds_headline or parent.block.name == "pre"
+            element.in_furniture = parent.in_furniture or (element.marked_furniture and not exempt)
             element.in_link = parent.in_link or element.name == "a"
-            element.block = element.name if element.name in BLOCKS else parent.block
+            element.block = element if element.name in BLOCKS else parent.block
 
 
 @functools.lru_cache(maxsize=4096)
@@ -154,7 +158,8 @@ def _classify(name: str, attributes: str, in_article: bool) -> tuple[bool, int]:
     if name in ("html", "body"):
         return False, 0
     values = {key.lower(): value for key, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop"))
+    # A heading's id is made from its own words.
+    names = " ".join(values.get(key, "") for key in ("class", "role", "itemprop", *["id"] * (name not in HEADINGS)))
     words = {word.lower() for word in _NAME_WORD.findall(names)}
     hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     if hidden or name in FURNITURE_ELEMENTS or words & FURNITURE_WORDS:

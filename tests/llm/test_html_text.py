@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from roundstats.llm.html_text import UNDECLARED, ContentModel, best_region
+from roundstats.llm.html_text import FAR, INSIDE, NEAR, OUTSIDE, ContentModel, best_region
 from roundstats.llm.reports import page_texts
 from roundstats.sources.tables import read_table
 from tests.llm.corpus import prose
@@ -20,6 +20,8 @@ LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><main><article>{BODY}</article></main><aside><p>{OTHER}</p></aside>",
     "named": f'<div id="menu">{LINKS}</div><div class="post-content">{BODY}</div><div class="sideBar">{OTHER}</div>',
     "unnamed": f"<div><ul>{LINKS}</ul></div><div>{BODY}</div><div><ul>{LINKS}</ul><div>All rights reserved.</div></div>",
+    "unnamed prose": f"<div><p>{prose(25, 4)}</div><div>{BODY}</div><div>" + f"<div><b>Ann</b><p>{B}</div>" * 9,
+    "headline apart": f"<ul>{LINKS}</ul><div><h1>Title</h1><div><p>{A}<p>{B}<p>End.</div></div><p>Made by us.",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<tr><td><a href=/>Home</a> | Contact</table>",
     "comments": f'<article>{BODY}<section id="comments"><article><p>{OTHER} {OTHER}</p></article></section></article>',
     "advert within": f'<article><h1>Title</h1><p>{A}<div class="ad-slot"><p>{OTHER}</div><p>{B}<p>End.</article>',
@@ -60,6 +62,12 @@ def test_the_article_is_found_in_other_layouts(model, layout):
     assert model.extract(LAYOUTS[layout]) == TEXT
 
 
+def test_an_undeclared_article_may_span_several_containers(model):
+    sections = [[prose(60, 10 * section + number) for number in range(2 + section)] for section in range(3)]
+    page = f"<ul>{LINKS}</ul>" + "".join(f"<div><p>{'<p>'.join(section)}</div>" for section in sections) + "<div>Contact"
+    assert model.extract(page) == "\n".join(sum(sections, []))
+
+
 def test_blocks_references_and_white_space(model):
     page = "<article><p> a&amp;lt;b\n\t<b>bo</b>ld <a href=x>link</a> 1 < 2&#33; &#x1F600;<ul><li>x<li>y</ul>z<br>w</article>"
     assert model.extract(page) == "a&lt;b bold link 1 < 2! 😀\nx\ny\nz\nw"
@@ -75,13 +83,14 @@ def test_very_long_pages_and_references_stay_whole():
 
 
 def test_words_score_positive_and_tags_negative(model):
-    for zone, kind in [*model.counts, (UNDECLARED, "<div>"), (UNDECLARED, "link li")]:
-        assert (model.weight(zone, kind) < 0) == kind.startswith("<")
+    for zone in (INSIDE, OUTSIDE, NEAR, FAR):
+        for kind in ["<div>", "link li", *(kind for _, kind in model.counts)]:
+            assert (model.weight(zone, kind) < 0) == kind.startswith("<")
 
 
 def test_known_texts_teach_what_the_priors_get_wrong(spark):
     def page(seed: int) -> tuple[str, str]:
-        return f"<div>{prose(50, seed)}</div><blockquote>{prose(8, -seed)}</blockquote>", prose(50, seed)
+        return f"<p>{prose(50, seed)}</p><blockquote>{prose(8, -seed)}</blockquote>", prose(50, seed)
 
     pages = spark.createDataFrame([*map(page, range(1, 200)), (None, None)], "html string, text string")
     unseen, wanted = page(500)
