@@ -10,8 +10,11 @@ Sizes are rounded up to `_SIZE_BITS` significant bits. That bounds the histogram
 entries for any table, and leaves at most 0.05% of a shard unused.
 """
 
+import bisect
+import functools
 import math
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -40,12 +43,16 @@ class Packing:
     n_shards: int = 0
 
 
-def best_fit_decreasing(histogram: Histogram, capacity: int) -> Packing:
-    """Pack into few shards of a fixed capacity. A group that exceeds it gets a shard to itself."""
+def best_fit_decreasing(histogram: Histogram, *capacities: int) -> Packing:
+    """Pack into few shards of a fixed capacity. A group that exceeds it gets a shard to itself.
+
+    If several capacities are given, they are those of the first shards, and the last holds for the rest.
+    """
     packing, rooms, rank = Packing(), SearchTree(), 0
     for size, waiting in histogram:
         while waiting:
-            room, shard = rooms.pop_ceiling((size, 0)) or (capacity, packing.n_shards)
+            unopened = capacities[min(packing.n_shards, len(capacities) - 1)], packing.n_shards
+            room, shard = rooms.pop_ceiling((size, 0)) or unopened
             packing.n_shards = max(packing.n_shards, shard + 1)
             taken = min(waiting, max(room // size, 1))
             if room > taken * size:
@@ -57,27 +64,34 @@ def best_fit_decreasing(histogram: Histogram, capacity: int) -> Packing:
     return packing
 
 
-def least_capacity(histogram: Histogram, n_shards: int) -> int:
-    """Search for the smallest capacity at which the packing needs no more than `n_shards`, as MULTIFIT does."""
+def even_packing(histogram: Histogram, n_shards: int) -> Packing:
+    """Pack at the smallest capacity that needs no more than `n_shards`, found by search as in MULTIFIT."""
     # A group above the mean of the others fills a shard alone, and must not raise the bound for the rest.
     total, free = sum(size * count for size, count in histogram), n_shards
     for size, count in histogram:
         if size * free <= total or count >= free:
             break
         total, free = total - size * count, free - count
-    too_small = max(math.ceil(total / free), 1) - 1
-    precision = step = max(1, int(too_small * _CAPACITY_PRECISION))
+    bound = max(math.ceil(total / free), 1)
+    step = math.ceil(bound * _CAPACITY_PRECISION)
+    pack = functools.cache(functools.partial(best_fit_decreasing, histogram))
+    capacity = bound - 1 + step * _least(lambda steps: pack(bound - 1 + step * steps).n_shards <= n_shards)
+    if capacity < bound + step:
+        return pack(capacity)
+
+    # The groups are coarse. If all shards had this much room, the last ones would get little or nothing.
+    def with_roomy(count: int) -> Packing:
+        return pack(*[capacity] * min(count, n_shards), capacity - step)
+
+    return with_roomy(_least(lambda count: with_roomy(count).n_shards <= n_shards))
 
-    def suffices(capacity: int) -> bool:
-        return best_fit_decreasing(histogram, capacity).n_shards <= n_shards
 
-    while not suffices(too_small + step):
-        too_small, step = too_small + step, 2 * step
-    enough = too_small + step
-    while enough - too_small > precision:
-        middle = (too_small + enough) // 2
-        too_small, enough = (too_small, middle) if suffices(middle) else (middle, enough)
-    return enough
+def _least(suffices: Callable[[int], bool]) -> int:
+    """The least positive number that suffices, by doubling and then halving."""
+    enough = 1
+    while not suffices(enough):
+        enough *= 2
+    return bisect.bisect_left(range(enough), True, enough // 2 + 1, key=suffices)
 
 
 def assign_shards(
@@ -106,7 +120,7 @@ def assign_shards(
     total = F.greatest(F.sum(F.greatest(size, F.lit(0)).cast("long")), F.lit(1))
     groups = materialize(keyed.groupBy(key).agg(_rounded_up(total).alias("size")))
     histogram = sorted(map(tuple, groups.groupBy("size").count().collect()), reverse=True)
-    packing = best_fit_decreasing(histogram, capacity or least_capacity(histogram, n_shards))
+    packing = best_fit_decreasing(histogram, capacity) if capacity else even_packing(histogram, n_shards)
 
     ranked = number_rows(groups, [F.desc("size"), key], "rank", first=0)
     homes = Lookup.of(ranked.select(key, _shard_of("rank", packing).alias("shard")))

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from roundstats.llm.reports import document_shards
 from roundstats.llm.search_tree import SearchTree
-from roundstats.llm.sharding import assign_shards, best_fit_decreasing, write_shards
+from roundstats.llm.sharding import assign_shards, best_fit_decreasing, even_packing, write_shards
 from tests.by_hand import grouped
 from tests.support import assert_same_rows, rows_of, table_rows
 
@@ -56,6 +56,13 @@ def test_packing_a_histogram_equals_packing_group_by_group(sizes, capacity):
     assert shards == one_by_one(sizes, capacity) and packing.n_shards == len(set(shards))
 
 
+@pytest.mark.parametrize("count", [8, 9, 23, 1001])
+def test_groups_that_all_tie_are_dealt_evenly(count):
+    packing = even_packing([(3000, count)], 8)
+    dealt = [end - first for first, end in zip(packing.first_ranks, [*packing.first_ranks[1:], count])]
+    assert packing.shards == list(range(8)) and max(dealt) - min(dealt) <= 1
+
+
 def test_equal_texts_share_a_shard_and_sizes_are_near_equal(spark, corpus_dir):
     documents, found = table_rows(corpus_dir, "documents"), rows_of(document_shards(spark, corpus_dir))
     texts = {row["doc_id"]: (row["text"] or "").encode() for row in documents}
