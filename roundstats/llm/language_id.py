@@ -99,7 +99,7 @@ class LanguageModel:
         Without any such row the model knows no language. The result does not depend on partitioning.
         """
         ship_package(labelled.sparkSession)
-        rows = labelled.select(text, F.col(lang).cast("string")).toDF("text", "lang")
+        rows = labelled.select(F.make_valid_utf8(text), F.col(lang).cast("string")).toDF("text", "lang")
         rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
         sizes = dict(rows.groupBy("lang").agg(F.approx_count_distinct("text")).collect())
         languages = sorted(sizes)
@@ -119,7 +119,7 @@ class LanguageModel:
         letter is `UNDETERMINED` with score 0 and no spans, and so is any text if no language is known.
         """
         model = SparkSession.active().sparkContext.broadcast(self)
-        return over_texts(lambda texts: model.value._label(texts), LANGUAGE_SCHEMA, text)
+        return over_texts(lambda texts: model.value._label(texts), LANGUAGE_SCHEMA, F.make_valid_utf8(text))
 
     def _label(self, texts: pa.Array) -> pa.Array:
         words = Words(texts)
