@@ -65,10 +65,8 @@ def sql_of(job: str) -> str | None:
 def run_sql(sql: str, data_dir: str) -> list[dict]:
     """Run DuckDB SQL in this process, over views of a data folder's tables."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         result = connection.sql(sql)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
