@@ -30,7 +30,7 @@ FILE_TOKENIZER = "byte_bpe_50k.json"
 
 def packed_pieces(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 4,096 tokens, and tell where each piece of each one went."""
-    return pieces_of(pack_documents(read_table(spark, data_dir, "documents"), tokenizer_dir=tokenizer_dir))
+    return pieces_of(pack_documents(read_table(spark, data_dir, "documents"), tokenizer_dir=tokenizer_dir)).drop("ids")
 
 
 def pack_documents(
@@ -42,14 +42,15 @@ def pack_documents(
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
-    """A row for each piece of packed sequences, with the checksum of the ids that lie at its place."""
+    """A row for each piece of packed sequences, with the `ids` that lie at its place and their checksum."""
 
-    def with_checksum(piece: Column) -> Column:
-        ids = F.substring("ids", piece["offset"] * ID_TYPE.itemsize + 1, piece["length"] * ID_TYPE.itemsize)
-        return piece.withField("ids_crc32", F.crc32(ids))
+    def with_ids(piece: Column) -> Column:
+        first, length = piece["offset"] * ID_TYPE.itemsize + 1, piece["length"] * ID_TYPE.itemsize
+        return piece.withField("ids", F.substring("ids", first, length))
 
-    pieces = sequences.select("sequence_id", F.inline(F.transform("pieces", with_checksum)))
-    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    pieces = sequences.select("sequence_id", F.inline(F.transform("pieces", with_ids)))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
