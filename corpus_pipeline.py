@@ -48,7 +48,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 4,096 tokens, and list the pieces. A null text is one end token."""
+    """Pack the documents into sequences of 4,096 tokens: a row per piece, with its ids. A null text is one end id."""
     return pieces_of(pack_documents(docs))
 
 
