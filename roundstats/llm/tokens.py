@@ -27,8 +27,12 @@ ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_PIECES = 680_000
 _LONGEST_REMEMBERED_BYTES = 48
-_PIECES_PER_CALL = 512
+_PIECES_PER_CALL = 256
+# Larger than usual, because a word is looked up once in each chunk.
+_CHUNK_BYTES = 1 << 22
 
+# How byte-level and SentencePiece vocabularies spell a blank.
+_BLANKS = ("Ġ", "▁")
 _ASCII_LETTERS = bytes(code for code in range(128) if chr(code).isalpha())
 # First bytes of UTF-8 characters that cannot be white space.
 _VISIBLE = bytes({*range(0x21, 0x7F), *range(0xC3, 0xF5)} - {0xE1, 0xE2, 0xE3})
@@ -58,7 +62,7 @@ def token_ids(text: Column | str, tokenization: Tokenization) -> Column:
         ids, offsets = _encoder(definition.value, tokenization.specials_as_text).encode(texts)
         return binary_column(np.insert(ids, offsets[1:], tokenization.end_id), offsets + np.arange(len(offsets)))
 
-    return over_texts(encode, "binary", text)
+    return over_texts(encode, "binary", text, chunk_bytes=_CHUNK_BYTES)
 
 
 def masked_token_ids(text: Column | str, loss_spans: Column | str, tokenization: Tokenization) -> Column:
@@ -106,6 +110,12 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = specials_as_text
         self._known: dict[bytes, bytes] = {}
+        # Tokenizers mark either the last token of a word, or the first.
+        self._word_end = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        self._marks_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        for token, number in vocabulary.items():
+            self._marks_word[number] = token.endswith(self._word_end) if self._word_end else token.startswith(_BLANKS)
         self._may_cut = self._allows_cuts()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -125,34 +135,51 @@ class Encoder:
         # Frequent words come early, so the latest arrivals are the ones to forget.
         for _ in range(min(len(known), len(known) + len(new) - _REMEMBERED_PIECES)):
             known.popitem()
-        for first in range(0, len(new), _PIECES_PER_CALL):
-            places = new[first : first + _PIECES_PER_CALL]
-            asked = pieces[places]
-            for place, piece, ids in zip(places, asked, self._ask(asked)):
-                encoded[place] = ids
-                if len(piece) <= _LONGEST_REMEMBERED_BYTES:
-                    known[piece] = ids
+        for place, piece, ids in zip(new, pieces[new], self._ask(pieces[new])):
+            encoded[place] = ids
+            if len(piece) <= _LONGEST_REMEMBERED_BYTES:
+                known[piece] = ids
         return pa.array(encoded, pa.large_binary())
 
     def _ask(self, pieces: np.ndarray) -> np.ndarray:
-        """Have the library encode each piece on its own."""
-        words = [piece.decode(errors="replace") for piece in pieces]
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(words) + 1))
-        return binary_column(np.array(encoding.ids, ID_TYPE), offsets).to_numpy(zero_copy_only=False)
+        """The library's ids for each piece."""
+        texts = np.array([piece.decode(errors="replace") for piece in pieces], object)
+        is_word = np.array([text[0] == " " and text[1:].isalpha() for text in texts], bool)
+        encoded = np.empty(len(texts), object)
+        for encode, chosen in ((self._in_one_text, is_word), (self._one_by_one, ~is_word)):
+            places = np.flatnonzero(chosen)
+            for first in range(0, len(places), _PIECES_PER_CALL):
+                some = places[first : first + _PIECES_PER_CALL]
+                encoded[some] = binary_column(*encode(texts[some].tolist())).to_numpy(zero_copy_only=False)
+        return encoded
+
+    def _one_by_one(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoding = self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+        offsets = np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(pieces) + 1))
+        return np.array(encoding.ids, ID_TYPE), offsets
+
+    def _in_one_text(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Plain words encode faster in a row, if the tokens then show exactly one border for each."""
+        [encoding] = self._tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)
+        ids = np.array(encoding.ids, ID_TYPE)
+        marked = np.flatnonzero(self._marks_word[ids])
+        offsets = np.append(0, marked + 1) if self._word_end else np.append(marked, len(ids))
+        is_clear = len(marked) == len(words) and offsets[0] == 0 and offsets[-1] == len(ids)
+        return (ids, offsets) if is_clear and self._may_cut else self._one_by_one(words)
 
     def _allows_cuts(self) -> bool:
         added = [f"a  {token.content}  a" for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = "".join([*map("".join, itertools.product(_PROBES, repeat=3)), *added])
         content, offsets = bytes_of(pa.array([probe]))
-        pieces = binary_column(content, _cuts_between_words(content, offsets)).to_numpy(zero_copy_only=False)
-        whole = np.array(self._tokenizer.encode(probe, add_special_tokens=False).ids, ID_TYPE)
-        return b"".join(self._ask(pieces)) == whole.tobytes()
+        pieces = binary_column(content, _cuts_between_words(content, offsets)).cast(pa.string()).to_pylist()
+        return self._one_by_one(pieces)[0].tolist() == self._tokenizer.encode(probe, add_special_tokens=False).ids
 
 
 @functools.lru_cache(maxsize=1)
 def _encoder(definition: str, specials_as_text: bool) -> Encoder:
     """Spark reuses its Python workers, so an encoder's memory of words serves many tasks."""
+    # Spark already runs a worker on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition, specials_as_text)
 
 
