@@ -32,6 +32,7 @@ SEQUENCE_SCHEMA = (
 
 # A pool with more tokens than this, or with many more examples than planned, is packed in several lots.
 _LOT_TOKENS = 1 << 22
+_CLOSE_ENOUGH = 1.01
 
 
 @dataclass(frozen=True)
@@ -95,24 +96,37 @@ def pack_examples(
 
 
 def fill_bins(demands: np.ndarray, capacity: np.ndarray) -> list[list[int]]:
-    """Place items, one row of `demands` each and none above `capacity`, by the dot-product heuristic.
+    """Place items, one non-zero row of `demands` each, by the dot-product heuristic.
 
     A dimension weighs as much as its share of the total demand, so the scarcest room is matched
-    first. Of equally good items the first is taken.
+    first. Of equally good items the first is taken. The plain product favours large items, and can
+    leave a heap of small ones that is short of segments. If it clearly misses the lower bound, the
+    product with unit-length demands, which goes by shape alone, is tried too.
     """
     shares = demands / capacity
-    weighted = shares * shares.mean(axis=0) / capacity
-    needs = demands.T.astype(float)
+    if (shares > 1).any():
+        raise ValueError("An item exceeds the capacity.")
+    weighted = shares * shares.mean(axis=0)
+    bins = _fill_greedily(demands, capacity, weighted)
+    if len(bins) > _CLOSE_ENOUGH * math.ceil(shares.sum(axis=0).max()):
+        by_shape = _fill_greedily(demands, capacity, weighted / np.sqrt((weighted * shares).sum(axis=1, keepdims=True)))
+        bins = min(bins, by_shape, key=len)
+    return bins
+
+
+def _fill_greedily(demands: np.ndarray, capacity: np.ndarray, vectors: np.ndarray) -> list[list[int]]:
+    needs, vectors = demands.T.astype(float, order="C"), (vectors / capacity).T.copy()
     bins, waiting = [], len(demands)
     while waiting:
         room, placed = capacity.astype(float), []
-        while (fitting := np.flatnonzero((needs <= room[:, None]).all(axis=0))).size:
-            best = int(fitting[(weighted[fitting] @ room).argmax()])
+        while True:
+            products = (room @ vectors) * (needs <= room[:, None]).all(axis=0)
+            best = int(products.argmax())
+            if not products[best]:
+                break
             placed.append(best)
-            room -= demands[best]
+            room -= needs[:, best]
             needs[0, best] = math.inf
-        if not placed:
-            raise ValueError("An item exceeds the capacity.")
         bins.append(placed)
         waiting -= len(placed)
     return bins
