@@ -52,8 +52,8 @@ class QualityRules:
     min_words: int = 50
     max_window_percent: int = 50
     min_repeat: int = 10
-    max_covered_fraction: float = 0.4
-    max_longest_repeat: int = 300
+    max_covered_fraction: float = 0.3
+    max_longest_repeat: int = 100
 
 
 def quality(text: Column | str, rules: QualityRules = QualityRules()) -> Column:

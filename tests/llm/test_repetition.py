@@ -55,21 +55,22 @@ def test_longest_repeats_equal_a_comparison_of_all_suffixes(rows):
 
 def test_measures_equal_plain_counting(spark, corpus_dir):
     verdicts = repetition_verdicts(spark, corpus_dir)
-    assert_same_rows(verdicts.drop("kept", "longest_repeat"), [measured(row) for row in table_rows(corpus_dir, "documents")])
+    expected = [measured(row) for row in table_rows(corpus_dir, "documents")]
+    assert_same_rows(verdicts.drop("kept", "longest_repeat"), expected)
     assert verdicts.where("kept AND base_failed").isEmpty()
 
 
 def test_each_rule_on_maximal_repeats_rejects_on_its_own(spark):
-    short, long = unique_words(23, "r"), unique_words(301, "r")
+    short, long = unique_words(23, "r"), unique_words(101, "r")
     texts = [
         f"{short} {unique_words(54, 'a')} {short}",
-        f"{short} {unique_words(69, 'a')} {short}",
+        f"{short} {unique_words(108, 'a')} {short}",
         f"{long} {unique_words(2000, 'a')} {long}",
         unique_words(50, "a"),
     ]
     found = [row["q"] for row in rows_of(corpus.frame(spark, texts).select(quality("text").alias("q")))]
     assert not any(row["base_failed"] for row in found)
-    assert [(row["kept"], row["longest_repeat"]) for row in found] == [(False, 23), (True, 23), (False, 301), (True, 0)]
+    assert [(row["kept"], row["longest_repeat"]) for row in found] == [(False, 23), (True, 23), (False, 101), (True, 0)]
     assert found[0]["covered_fraction"] == 0.46
     assert found[0]["repeats"] == [{"start": 0, "end": 23}, {"start": 77, "end": 100}]
 
