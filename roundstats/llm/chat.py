@@ -161,4 +161,4 @@ def _spans(pieces: Column) -> Column:
         span = F.array(F.struct(before["place"].alias("start"), end.alias("end")))
         return state(end, F.when(piece["bears_loss"], F.concat(before["spans"], span)).otherwise(before["spans"]))
 
-    return F.aggregate(pieces, state(F.lit(0).cast("long"), F.array().cast(_SPANS)), advance, lambda last: last["spans"])
+    return F.aggregate(pieces, state(F.lit(0).cast("long"), F.array().cast(_SPANS)), advance)["spans"]

@@ -102,7 +102,7 @@ def chat_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
 
     SHA-256 cannot be computed in parts, so the parts of a very long conversation meet again here.
     """
-    lines = F.transform(template.turns_of("text"), lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform(template.turns_of("text"), lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
     parts = format_conversations(turns, template).select(
         "conv_id", "part", lines.alias("lines"), template.loss_text("text", "loss_spans").alias("loss"), "text"
     )

@@ -53,7 +53,7 @@ def odd_documents() -> list[dict]:
         "ONE",
         "a b c d",
         "a b c d e",
-        "Ärger ÄRGER ärger nbsp  em 語語 😀 é ́x \x00 İ ΟΔΟΣ it's  two\n\n\nlines \n",
+        "Ärger ÄRGER ärger\u00a0nbsp \u2003em 語語 😀 e\u0301 \u0301x \x00 İ ΟΔΟΣ it's  two\n\n\nlines \n",
         "<|endoftext|> a<|endoftext|>b  <|startoftext|>\n",
         "x" * 30_000,
         "spam " * 5_000,

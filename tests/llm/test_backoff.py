@@ -44,7 +44,8 @@ def scored_by_the_others(rows: list[dict], order: int) -> list[dict]:
 
 
 def test_a_case_worked_by_hand(spark):
-    [row] = rows_of(score_documents(corpus.frame(spark, ["A b, d c z"]), corpus.frame(spark, ["a b c", "a b a", "b d"])))
+    known = corpus.frame(spark, ["a b c", "a b a", "b d"])
+    [row] = rows_of(score_documents(corpus.frame(spark, ["A b, d c z"]), known))
     # "a" is 3 of 8 words, and "b" follows 2 of those 3. "b d" is one step back, "c" two, and "z" is unknown.
     expected = (3 / 8) * (2 / 3) * (0.4 * 1 / 3) * (0.4**2 * 1 / 8) * (0.4**3 / 9)
     assert (row["n_words"], row["n_backed_off"], row["n_unknown"]) == (5, 3, 1)

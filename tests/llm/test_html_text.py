@@ -19,7 +19,7 @@ LINKS = "".join(f'<li><a href="/{number}">Link {number}</a></li>' for number in
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><main><article>{BODY}</article></main><aside><p>{OTHER}</p></aside>",
     "named": f'<div id="menu">{LINKS}</div><div class="post-content">{BODY}</div><div class="sideBar">{OTHER}</div>',
-    "unnamed": f"<div><ul>{LINKS}</ul></div><div>{BODY}</div><div><ul>{LINKS}</ul><div>All rights reserved.</div></div>",
+    "unnamed": f"<div><ul>{LINKS}</ul></div><div>{BODY}</div><div><ul>{LINKS}</ul><div>All rights reserved.</div>",
     "unnamed prose": f"<div><p>{prose(25, 4)}</div><div>{BODY}</div><div>" + f"<div><b>Ann</b><p>{B}</div>" * 9,
     "headline apart": f"<ul>{LINKS}</ul><div><h1>Title</h1><div><p>{A}<p>{B}<p>End.</div></div><p>Made by us.",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<tr><td><a href=/>Home</a> | Contact</table>",
@@ -29,7 +29,7 @@ LAYOUTS = {
     "wrapped in a form": f'<form><div class="with-sidebar"><article>{BODY}</article><input value="a>b"></div></form>',
     "teasers": f"<article><p>Read this too</p></article><article>{BODY}</article><article>And this</article>",
     "notice": f'<div class="cookie-notice"><p>{OTHER}</p></div><div>{BODY}</div><form><p>{OTHER}</p></form>',
-    "hidden": f'<main>{BODY}<p hidden>{OTHER}</p><div style="display: none">{OTHER}</div><noscript>No</noscript></main>',
+    "hidden": f'<main>{BODY}<p hidden>{OTHER}</p><div style="display: none">{OTHER}</div><noscript>No</noscript>',
     "scripts": f'<title>T</title><SCRIPT>a = "<p>{OTHER}</p>"</script ><!-- <p>{OTHER}</p> -->{BODY}<style>p {{',
     "cut off": f"<html><head><meta charset=utf-8><body><ARTICLE>{BODY}<p class=",
 }
@@ -64,18 +64,19 @@ def test_the_article_is_found_in_other_layouts(model, layout):
 
 def test_an_undeclared_article_may_span_several_containers(model):
     sections = [[prose(60, 10 * section + number) for number in range(2 + section)] for section in range(3)]
-    page = f"<ul>{LINKS}</ul>" + "".join(f"<div><p>{'<p>'.join(section)}</div>" for section in sections) + "<div>Contact"
+    article = "".join(f"<div><p>{'<p>'.join(section)}</div>" for section in sections)
+    page = f"<ul>{LINKS}</ul>{article}<div>Contact"
     assert model.extract(page) == "\n".join(sum(sections, []))
 
 
 def test_blocks_references_and_white_space(model):
-    page = "<article><p> a&amp;lt;b\n\t<b>bo</b>ld <a href=x>link</a> 1 < 2&#33; &#x1F600;<ul><li>x<li>y</ul>z<br>w</article>"
+    page = "<article><p> a&amp;lt;b\n\t<b>bo</b>ld <a href=x>link</a> 1 < 2&#33; &#x1F600;<ul><li>x<li>y</ul>z<br>w"
     assert model.extract(page) == "a&lt;b bold link 1 < 2! 😀\nx\ny\nz\nw"
 
 
-@pytest.mark.parametrize("page", ["", "<", "<nav>Only a menu</nav>", "<p></p>", "<!--", "<a " * 50_000, "<div>" * 50_000])
-def test_pages_without_an_article(page):
-    assert ContentModel().extract(page) in ("", "<")
+@pytest.mark.parametrize("part", ["", "<nav>Only a menu</nav>", "<p></p>", "<!--", "<a ", "<div>", "</b>", '<a b="'])
+def test_pages_without_an_article_take_linear_time(part):
+    assert ContentModel().extract(part) == ContentModel().extract(part * 30_000) == ""
 
 
 def test_very_long_pages_and_references_stay_whole():

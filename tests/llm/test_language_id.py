@@ -53,7 +53,7 @@ def test_held_out_documents_are_identified(spark, medium_data):
     assert np.mean([row["lang_pred"] == truth[row["doc_id"]] for row in found if row["held_out"]]) >= 0.99
 
 
-def test_exactly_the_texts_without_a_letter_are_undetermined_and_held_out_labels_are_unused(spark, odd_corpus, tmp_path):
+def test_only_letterless_texts_are_undetermined_and_held_out_labels_are_unused(spark, odd_corpus, tmp_path):
     texts = {row["doc_id"]: row["text"] or "" for row in corpus.odd_documents()}
     found = rows_of(predicted_languages(spark, odd_corpus))
     for row in found:

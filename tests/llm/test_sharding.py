@@ -77,7 +77,7 @@ def test_equal_texts_share_a_shard_and_sizes_are_near_equal(spark, corpus_dir):
 
 
 def test_a_fixed_capacity_gives_the_shards_of_best_fit_decreasing(spark, like_a_large_run):
-    rows = spark.range(3000).selectExpr("id AS doc_id", "nullif(id % 700, 3) AS host", "pmod(hash(id), 200) + 1 AS size")
+    rows = spark.range(3000).selectExpr("id doc_id", "nullif(id % 700, 3) host", "pmod(hash(id), 200) + 1 size")
     found = rows_of(assign_shards(rows, "host", "size", capacity=1500))
     sizes = sorted((sum(row["size"] for row in own) for own in grouped(found, lambda row: row["host"]).values()))[::-1]
     expected = Counter()
@@ -88,7 +88,7 @@ def test_a_fixed_capacity_gives_the_shards_of_best_fit_decreasing(spark, like_a_
 
 
 def test_a_group_with_a_third_of_the_rows_leaves_the_other_shards_even(spark, tmp_path, like_a_large_run):
-    columns = ("id AS doc_id", "if(id % 3 = 0, -1, id) AS host", "nullif(id, 1) * 7 AS size", "'old' AS shard", "1 AS row")
+    columns = ("id doc_id", "if(id % 3 = 0, -1, id) host", "nullif(id, 1) * 7 size", "'old' shard", "1 AS row")
     sharded = assign_shards(spark.range(6000).selectExpr(*columns), "host", "size", n_shards=8)
     hot, *others = (size for _, size in sorted(loads(rows_of(sharded)).items()))
     assert len(others) == 7 and hot > 3 * max(others) and max(others) < 1.002 * min(others)

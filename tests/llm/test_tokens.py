@@ -12,7 +12,7 @@ from roundstats.llm.reports import FILE_TOKENIZER, PACKING_TOKENIZER
 from roundstats.llm.tokens import Encoder, Tokenization, masked_token_ids
 from tests.llm import slow
 
-FRAGMENTS = [*" \n\t\r.,!?'sA1é語Σİ́\u0085  　\x1c😀", "  ", "the", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,!?'sA1é語Σİ\u0301\u0085\u00a0\u2003\u3000\x1c😀", "  ", "the", "'ll", "<|endoftext|>"]
 TEXTS = st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)
 
 
