@@ -1,6 +1,7 @@
 """Scores of predictions, on held-out rows and across folds."""
 
 import itertools
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -69,10 +70,9 @@ def cross_validate(
         for depth in depths
     )
     predicted = located.select("fold", LABEL, F.posexplode(F.array(*by_depth)).alias("trial", "prediction"))
-    measured = {(row.trial, row.fold): row for row in predicted.groupBy("trial", "fold").agg(*error_measures()).collect()}
-    sizes = {fold: row.n for (_, fold), row in measured.items()}
-    scores = {}
-    for (trial, depth), fold in itertools.product(enumerate(depths), folds):
-        n_scored = sizes.get(fold, 0)
-        scores[depth, fold] = Score(sum(sizes.values()) - n_scored, n_scored, measured[trial, fold].r2 if n_scored else None)
-    return scores
+    measured = predicted.groupBy("trial", "fold").agg(*error_measures()).collect()
+    sizes, r2 = Counter({row.fold: row.n for row in measured}), {(row.trial, row.fold): row.r2 for row in measured}
+    return {
+        (depth, fold): Score(sizes.total() - sizes[fold], sizes[fold], r2.get((trial, fold)))
+        for (trial, depth), fold in itertools.product(enumerate(depths), folds)
+    }

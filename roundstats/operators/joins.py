@@ -9,6 +9,8 @@ import contextlib
 import functools
 import math
 import operator
+import re
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
@@ -25,6 +27,8 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 _HASH_ENTRY_BYTES = 48
 _KEY_BUCKETS = 1 << 16
+# A name that no column of the caller has.
+_SALT = f"_salt_{uuid.uuid4().hex[:8]}"
 
 
 @dataclass(frozen=True)
@@ -83,11 +87,11 @@ def join_lookup(
     broadcast = lookup.fits_broadcast
     if not broadcast:
         rows, repeat = _salt_hot_keys(rows, keys, rows if skewed_like is None else skewed_like)
-        side, keys = repeat(side), [*keys, "_salt"]
+        side, keys = repeat(side), [*keys, _SALT]
     renamed = {key: f"_lookup_{key}" for key in keys}
     side = side.withColumnsRenamed(renamed)
     matches = functools.reduce(operator.and_, (F.col(a).eqNullSafe(F.col(b)) for a, b in renamed.items()))
-    return rows.join(F.broadcast(side) if broadcast else side, matches, how).drop("_salt", *renamed.values())
+    return rows.join(F.broadcast(side) if broadcast else side, matches, how).drop(_SALT, *renamed.values())
 
 
 @contextlib.contextmanager
@@ -102,11 +106,11 @@ def repeated_join(rows: DataFrame, like: Lookup, on: Sequence[str]) -> Iterator[
         yield lambda side: rows.join(F.broadcast(side), list(on))
         return
     salted, repeat = _salt_hot_keys(rows, list(on), rows)
-    keys, tasks = [*on, "_salt"], int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys, tasks = [*on, _SALT], int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = salted.repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
     try:
         placed.count()
-        yield lambda side: placed.join(repeat(side), keys).drop("_salt")
+        yield lambda side: placed.join(repeat(side), keys).drop(_SALT)
     finally:
         placed.unpersist()
 
@@ -120,12 +124,12 @@ def _row_bytes(rows: DataFrame) -> Column:
 def _salt_hot_keys(
     rows: DataFrame, keys: list[str], counted: DataFrame
 ) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
-    """Add `_salt` so that no join key has much more than one task's share of rows, and tell how a lookup gets it.
+    """Add a salt so that no join key has much more than one task's share of rows, and tell how a lookup gets it.
 
     Keys are counted in a fixed number of hash buckets, which bounds what is collected. Only the
     lookup rows of overfull buckets are repeated. A row's salt is a hash of what identifies it, so a
     retried task sends it to the same place. That excludes doubles, since a sum may differ in its
-    last digit when it is computed again.
+    last digit when it is computed again, and the types that Spark cannot hash.
     """
     # Equal numbers of different types hash differently, so both sides are hashed in one side's types.
     typed_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
@@ -137,7 +141,8 @@ def _salt_hot_keys(
     hot = {number: math.ceil(count / piece) for number, count in counts.items() if count > piece}
     pieces = F.map_from_arrays(constant(list(hot), "array<bigint>"), constant(list(hot.values()), "array<int>"))
     ways = F.coalesce(F.try_element_at(pieces, bucket), F.lit(1))
-    identity = row_key(rows) or [rows[place] for place, (_, kind) in enumerate(rows.dtypes) if kind != "double"]
+    steady = (place for place, (_, kind) in enumerate(rows.dtypes) if not re.search("double|map<|variant", kind))
+    identity = row_key(rows) or [f"`{rows.columns[place].replace('`', '``')}`" for place in steady]
     salt = F.pmod(F.xxhash64(*identity), ways).cast("int")
     salts = F.explode(F.sequence(F.lit(0), ways - 1))
-    return rows.withColumn("_salt", salt), lambda side: side.withColumn("_salt", salts)
+    return rows.withColumn(_SALT, salt), lambda side: side.withColumn(_SALT, salts)

@@ -96,7 +96,8 @@ def reconcile_prices(records: DataFrame, season_panel: DataFrame, tolerance: flo
     """Compare each source's newest price per athlete and round, in the rounds that both sources cover."""
     key = ["atleta_id", "rodada_id"]
     present = F.lit(True)
-    market = latest_per_round(records).select(*key, F.col("preco_num").alias("market_price"), present.alias("in_market"))
+    market = latest_per_round(records)
+    market = market.select(*key, F.col("preco_num").alias("market_price"), present.alias("in_market"))
     panel = latest_lines(season_panel, ["preco_num"])
     panel = panel.select(*key, F.col("preco_num").alias("panel_price"), present.alias("in_panel"))
     pairs = materialize(market.join(panel, key, "full"))

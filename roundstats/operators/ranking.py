@@ -22,12 +22,12 @@ _RANKED_DECIMALS = 9
 _MOST_ROUNDS = 10_000
 
 
-def value_sums() -> dict[str, Column]:
+def value_sums(ratio: Column | str = "benefit_ratio") -> dict[str, Column]:
     """The aggregates over appearances from which mean ratio and mean points follow."""
     return {
         "appearances": F.count("*"),
-        "ratio_sum": F.sum("benefit_ratio"),
-        "ratio_count": F.count("benefit_ratio"),
+        "ratio_sum": F.sum(ratio),
+        "ratio_count": F.count(ratio),
         "points_sum": F.sum("pontos_num"),
         "points_count": F.count("pontos_num"),
     }
@@ -53,7 +53,8 @@ def nickname_means(totals: DataFrame) -> DataFrame:
 
 
 def best_value_first(tie_break: str, ratio: str = "benefit_ratio") -> list[Column]:
-    return [F.round(ratio, _RANKED_DECIMALS).desc_nulls_last(), F.col(tie_break).asc()]
+    """A ratio that is missing, or undefined because infinities of both signs went into it, comes last."""
+    return [F.when(~F.isnan(ratio), F.round(ratio, _RANKED_DECIMALS)).desc_nulls_last(), F.col(tie_break).asc()]
 
 
 def top_nicknames(totals: DataFrame, threshold: int = REGULAR_THRESHOLD, length: int = RANKING_LENGTH) -> DataFrame:

@@ -51,7 +51,8 @@ _FEATURES = f"""row_id, {_FEATURE_NAMES},
 ROUND_FEATURE_DRIFT_SQL = f"""
 WITH {TRAINING_APPEARANCES}, {ROUND_APPEARANCES},
 known AS (
-    SELECT feature, count(row_id) AS n_training_rows, 1 - count(value) / nullif(count(row_id), 0) AS training_null_share,
+    SELECT feature, count(row_id) AS n_training_rows,
+        1 - count(value) / nullif(count(row_id), 0) AS training_null_share,
         avg(value) AS training_mean, nullif(stddev_pop(value), 0) AS deviation,
         min(value) AS lowest, max(value) AS highest
     FROM (SELECT {_FEATURE_NAMES}) LEFT JOIN (SELECT {_FEATURES} FROM appearances) USING (feature) GROUP BY ALL)

@@ -8,7 +8,9 @@ spelled in ASCII and so merge with their Latin spellings.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from roundstats.functions.values import benefit_ratio
 from roundstats.operators import ranking, regression
 from roundstats.operators.backtest import backtest_picks
 from roundstats.operators.panel import in_seasons, played_rows
@@ -27,9 +29,14 @@ def value_ranking(
     threshold: int = REGULAR_THRESHOLD,
     length: int = RANKING_LENGTH,
     transliterate: bool = False,
+    infinite_when_free: bool = False,
 ) -> DataFrame:
-    """Find the regular players, by nickname, with the highest mean points per unit of opening price."""
-    totals = read_curated(spark, data_dir, seasons, transliterate).totals(**ranking.value_sums())
+    """Find the regular players, by nickname, with the highest mean points per unit of opening price.
+
+    Points at an opening price of zero are left out of the mean, unless `infinite_when_free` lets them decide it.
+    """
+    ratio = benefit_ratio(F.col("pontos_num"), F.col("preco_inicial"), infinite_when_free)
+    totals = read_curated(spark, data_dir, seasons, transliterate).totals(**ranking.value_sums(ratio))
     return ranking.top_nicknames(totals, threshold, length)
 
 

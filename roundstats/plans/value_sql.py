@@ -41,7 +41,8 @@ FROM standings QUALIFY rank <= 20
 """
 
 VALUE_PICK_BACKTEST_SQL = f"""
-WITH rounds AS (SELECT DISTINCT rodada_id AS tested FROM player_rounds WHERE year = 2024 AND rodada_id BETWEEN 2 AND 38),
+WITH rounds AS (
+    SELECT DISTINCT rodada_id AS tested FROM player_rounds WHERE year = 2024 AND rodada_id BETWEEN 2 AND 38),
 known AS (FROM rounds JOIN player_rounds ON year = 2023 OR year = 2024 AND rodada_id < tested),
 spellings AS (SELECT apelido, {normalized("apelido")} AS plain FROM (SELECT DISTINCT apelido FROM player_rounds)),
 curated AS (

@@ -10,7 +10,7 @@ import operator
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,7 +75,7 @@ class Selection:
         return cls(rf"^(?:\./)?(?:{'|'.join(map(re.escape, paths))})\z", paths=paths)
 
     def without(self, other: "Selection") -> "Selection":
-        return Selection(rf"(?s)^(?!.*?(?:{other.pattern})).*?(?:{self.pattern})", self.seasons, self.rounds, self.paths)
+        return replace(self, pattern=rf"(?s)^(?!.*?(?:{other.pattern})).*?(?:{self.pattern})")
 
     def coarse_filter(self) -> Column:
         """A condition that all selected files meet and that, unlike the pattern, Parquet can apply while reading."""

@@ -50,6 +50,7 @@ class Folder:
         return self._fs.getContentSummary(self._child(relative)).getLength()
 
     def remove(self) -> None:
+        """Only for a folder that this process has named and made itself."""
         self._fs.delete(self._root, True)
 
     def read_text(self, relative: str) -> str:

@@ -55,9 +55,10 @@ def test_the_wide_table_puts_the_label_first_and_orders_clubs_by_number(spark, t
 
 
 def test_every_one_of_many_categories_has_a_column_or_the_job_fails(spark, tmp_path):
-    data_dir = write_tables(tmp_path, player_rounds=lines(*({"apelido": f"a{n}", "clube_id": n % 50} for n in range(600))))
+    panel = lines(*({"apelido": f"a{n}", "clube_id": n % 50} for n in range(600)))
+    data_dir = write_tables(tmp_path, player_rounds=panel)
     wide = features.encode_wide_table(spark, data_dir).toPandas().iloc[:, 6:]
-    assert set(wide) == {"posicao_id_ata", *(f"apelido_a{n}" for n in range(600)), *(f"clube_id_{n}" for n in range(50))}
+    assert set(wide) == {"posicao_id_ata"} | {f"{n}_{row[n]}" for row in panel for n in ("apelido", "clube_id")}
     assert (wide.sum(axis=1) == 3).all() and (wide.filter(like="apelido").sum() == 1).all()
     with pytest.raises(TooWideError, match="encode_features"):
         features.encode_wide_table(spark, data_dir, max_columns=656)

@@ -83,8 +83,9 @@ def test_numbers_are_read_as_written(spark, tmp_path):
 
 def test_damaged_bodies_are_judged_like_a_strict_parser(spark, tmp_path):
     # Made-up damage: sound bodies with random characters inserted, replaced or cut off.
-    rng, sound = random.Random(4), ['{"atletas": [{"a": -1.5e1, "b": "x\\"y"}, 10, null], "c": {}}', '"text"', "10", "[]"]
-    bodies = ['{"atletas": []}]', '{"atletas": []}, {"end": null}', '{"atletas": [], 1: 2}', '{"atletas": [], "atletas": 1}']
+    rng = random.Random(4)
+    sound = ['{"atletas": [{"a": -1.5e1, "b": "x\\"y"}, 10, null], "c": {}}', '"text"', "10", "[]"]
+    bodies = ['{"atletas": []' + rest for rest in ("}]", '}, {"end": null}', ", 1: 2}", ', "atletas": 1}')]
     for _ in range(3000):
         body = rng.choices(sound, [10, 1, 1, 1])[0]
         place, noise = rng.randrange(len(body) + 1), "".join(rng.choices("{}[]\"'\\,:|-+.0e \n\f/", k=rng.randrange(3)))

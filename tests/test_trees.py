@@ -55,10 +55,11 @@ def test_every_split_is_the_best_of_all_features_and_thresholds(rows, forest):
     sides = np.array([column <= value for column in features.T for value in np.unique(column)[:-1]])
 
     def check(node: int, weights: np.ndarray, depth: int) -> None:
-        assert (nodes[node]["weight"], nodes[node]["total"]) == pytest.approx((weights.sum(), weights @ labels), abs=1e-3)
+        all_weight, all_total = weights.sum(), weights @ labels
+        assert (nodes[node]["weight"], nodes[node]["total"]) == pytest.approx((all_weight, all_total), abs=1e-3)
         halves = [(side @ weights, side @ (weights * labels)) for side in (sides, ~sides)]
         allowed = np.minimum(halves[0][0], halves[1][0]) >= SMALL.min_leaf_rows
-        gains = sum(total[allowed] ** 2 / weight[allowed] for weight, total in halves) - (weights @ labels) ** 2 / weights.sum()
+        gains = sum(total[allowed] ** 2 / weight[allowed] for weight, total in halves) - all_total**2 / all_weight
         best = gains.max(initial=0) if depth < SMALL.max_depth else 0
         assert forest.trees.gains[node] == pytest.approx(best, abs=1e-3)
         if nodes[node]["place"] != LEAF:

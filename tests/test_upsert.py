@@ -38,4 +38,5 @@ def test_a_later_round_adds_to_the_quarantine(spark, tmp_path):
         newest = lines({"rodada_id": number, "atleta_id": None})
         data_dir = write_tables(tmp_path / str(number), player_rounds=lines({}), current_round=newest)
         upsert_current_round(spark, data_dir, output=f"{tmp_path}/out")
-    assert sorted(row["rodada_id"] for row in rows_of(read_stored(spark, f"{tmp_path}/out/unkeyed_round_lines"))) == [14, 15]
+    quarantine = rows_of(read_stored(spark, f"{tmp_path}/out/unkeyed_round_lines"))
+    assert sorted(row["rodada_id"] for row in quarantine) == [14, 15]

@@ -39,7 +39,7 @@ def same_as_panel(records, tmp_path_factory) -> str:
 def test_from_csv_files_to_bands_and_predictions_with_transliteration(spark, tmp_path):
     def round_of(year: int, number: int, star: str) -> dict:
         players = [(star, 9), ("Ana", 2), ("Bia", 3)]
-        rows = (f"{name},{n},{number},1,5,{number + 5},0,{points},1,{points},1" for n, (name, points) in enumerate(players))
+        rows = (f"{name},{points},{number},1,5,{number + 5},0,{points},1,{points},1" for name, points in players)
         return round_file(f"liga/data/{year}/rodada-{number}.csv", "\n".join([HEADER, *rows]))
 
     files = [round_of(year, n, "Жуков" if n % 2 else "Zhukov") for year in (2023, 2024) for n in range(1, 14)]
@@ -55,7 +55,7 @@ def test_from_csv_files_to_bands_and_predictions_with_transliteration(spark, tmp
     assert {row.apelido: row.unseen for row in first.collect()} == {"novato": True, "ana": False, "bia": False}
     only_round = write_tree(tmp_path / "next", [round_of(2024, 15, "ЖУКОВ")])
     later = rows_of(JOBS["score_round_files"](spark, only_round, model=f"{tmp_path}/scores/model", round_no=15))
-    assert sorted((row["apelido"], row["unseen"]) for row in later) == [("ana", False), ("bia", False), ("zhukov", False)]
+    assert {row["apelido"]: row["unseen"] for row in later} == {"ana": False, "bia": False, "zhukov": False}
     assert [row["prediction"] for row in later] == pytest.approx([row[LABEL] for row in later], abs=0.5)
 
 
@@ -79,7 +79,8 @@ def test_charts_and_later_reports_equal_those_of_the_same_lines_as_a_panel(spark
 
 def test_encoded_cells_name_every_indicator(spark, small_data, records, same_as_panel, tmp_path):
     names = dict(enumerate([LABEL, *NUMERIC_FEATURES]))
-    names |= {row["feature_index"] + 1: row["feature_name"] for row in run_sql(sql_of("one_hot_vocabulary"), same_as_panel)}
+    vocabulary = run_sql(sql_of("one_hot_vocabulary"), same_as_panel)
+    names |= {row["feature_index"] + 1: row["feature_name"] for row in vocabulary}
     expected = []
     for row in run_sql(sql_of("encode_features"), same_as_panel):
         key = {name: records[row["row_id"]][name] for name in ("file_path", "record_no")}
@@ -108,10 +109,12 @@ def test_the_archive_holds_every_file_and_a_round_reads_one_partition(spark, awk
 
 def test_packing_again_adds_new_and_changed_files_and_loses_none(spark, tmp_path):
     def pack(root: str) -> dict:
-        return dict(JOBS["pack_round_files"](spark, root, output=f"{tmp_path}/out").select("round_no", "n_bytes").collect())
+        archived = JOBS["pack_round_files"](spark, root, output=f"{tmp_path}/out")
+        return dict(archived.select("round_no", "n_bytes").collect())
 
     def files(contents: dict, days: int = 0) -> list[dict]:
-        return [round_file(f"a/data/2024/rodada-{n}.csv", text, START + timedelta(days)) for n, text in contents.items()]
+        landed_at = START + timedelta(days)
+        return [round_file(f"a/data/2024/rodada-{n}.csv", text, landed_at) for n, text in contents.items()]
 
     root = write_tree(tmp_path / "real", files({1: "x", 2: "xx", 3: "xxx", 5: ""}))
     assert pack(root) == pack(root) == {1: 1, 2: 2, 3: 3, 5: 0}

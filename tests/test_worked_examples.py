@@ -48,7 +48,8 @@ def test_correlations_use_every_row_that_has_the_pair(run):
         ("rodada_id", "rodada_id", 4, None),
     }
     by_factor = {"rodada_id": None, "media_num": 0.5, "preco_inicial": 0.5, "variacao_num": None}
-    assert run("correlations_by_season_position", TRIO) == {(2024, "ata", *row[:1], 3, row[1]) for row in by_factor.items()}
+    expected = {(2024, "ata", factor, 3, corr) for factor, corr in by_factor.items()}
+    assert run("correlations_by_season_position", TRIO) == expected
 
 
 def test_lines_by_position_and_overall(run):
@@ -94,6 +95,13 @@ def test_the_ranking_after_each_round_builds_on_the_season_before(run):
     }
 
 
+def test_a_free_game_decides_the_mean_only_on_request(run):
+    games = [game("a", 1, 2), game("a", 2, 2, 0.0), game("b", 1, 5), game("c", 1, 1, 0.0), game("c", 2, -1, 0.0)]
+    assert run("value_ranking", games, threshold=0, length=2) == {(1, "b", 1, 0.5, 5), (2, "a", 2, 0.2, 2)}
+    unguarded = run("value_ranking", games, threshold=0, length=2, infinite_when_free=True)
+    assert unguarded == {(1, "a", 2, math.inf, 2), (2, "b", 1, 0.5, 5)}
+
+
 def test_namesakes_merge_on_the_leaderboard_but_not_by_position(run):
     games = [game("a", 1, 2), game("A", 1, 8, atleta_id=9), game("b", 1, 5), game("c", 1, None)]
     merged = {(1, "a", 2, 0.5, 5, True), (2, "b", 1, 0.5, 5, False), (3, "c", 1, None, None, False)}
@@ -133,14 +141,15 @@ def test_an_athlete_at_two_clubs_counts_once_in_the_season(run):
 
 def test_repeats_corrections_and_price_breaks(run):
     later = START + timedelta(days=1)
-    games = [game("a", 1, 5, 11, published_at=later), game("a", 1, 5), game("a", 1, 5), game("a", 2, 5), game("a", 4, 5, 3)]
+    games = [game("a", 1, 5, 11, published_at=later), *[game("a", 1, 5)] * 2, game("a", 2, 5), game("a", 4, 5, 3)]
     assert run("repeated_round_keys", games) == {(2024, 1, 1, 3, 2, START, later, 1)}
     assert run("price_continuity_breaks", games) == {(2024, 2, 1, 10, 11, -1)}
 
 
 def test_what_curation_costs(run):
     games = [game("Ana", 1, 5), game("b", 1, 5, media_num=0.0), game("Ana", 2, 5, entrou_em_campo=None)]
-    games += [game("Ana", 1, 5, year=2023), game("ANA", 2, 5, year=2023)] + [game("Ana", 3, 5, year=2023, clube_id=1)] * 2
+    games += [game("Ana", 1, 5, year=2023), game("ANA", 2, 5, year=2023)]
+    games += [game("Ana", 3, 5, year=2023, clube_id=1)] * 2
     losses = {row for row in run("curation_funnel", games) if row[3]}
     assert losses == {
         (2023, 1, "club_not_current", 2, 2, 0.5),
@@ -153,7 +162,8 @@ def test_what_curation_costs(run):
 
 
 # After round 1 the pick is a, who then sits out round 3. c was the best in 2023, but is not current yet.
-SEASON = [game("a", 1, 8), game("b", 1, 2), game("a", 2, 6), game("b", 2, 2), game("b", 3, 3), game("c", 1, 90, year=2023)]
+SEASON = [game("a", 1, 8), game("b", 1, 2), game("a", 2, 6), game("b", 2, 2), game("b", 3, 3)]
+SEASON += [game("c", 1, 90, year=2023)]
 BACKTEST = {(2, 1, 0.8, 0.6, 0.4, 0.2), (3, 0, None, None, 0.3, None)}
 
 
