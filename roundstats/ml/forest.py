@@ -24,7 +24,7 @@ from roundstats.ml.encoding import (
     all_filled,
     learn_categories,
 )
-from roundstats.ml.growing import ForestSettings, Growth, find_cuts
+from roundstats.ml.growing import ROW_HEAD, ForestSettings, Growth, find_cuts
 from roundstats.ml.trees import Trees
 from roundstats.schema import row_key
 from roundstats.workspace import ship_package, staged
@@ -38,7 +38,8 @@ FORECAST_SETTINGS = ForestSettings(trees=30, max_depth=6, min_leaf_rows=10)
 # Stands for no fold among those that forests leave out.
 NO_FOLD = 0
 
-_LEAST_ROWS_PER_TASK = 5_000
+_MANY_VALUED = ("apelido", "clube_id")
+_LEAST_ROWS_PER_TASK = 2_000
 _MOST_ROWS_PER_TASK = 1_000_000
 
 
@@ -147,7 +148,8 @@ def fit_forests(
 
     shift, n_rows = len(numeric) - len(NUMERIC_FEATURES), sum(own[1] for own in folds)
     first_places = [*range(len(numeric)), *(place + shift for place in vocabulary.first_places)]
-    growth = Growth(cuts, first_places, vocabulary.width + shift, list(summaries), settings)
+    sorted_columns = [len(numeric) + CATEGORICAL_FEATURES.index(name) for name in _MANY_VALUED]
+    growth = Growth(cuts, first_places, vocabulary.width + shift, sorted_columns, list(summaries), settings)
     with staged(_examples(vocabulary.locate(rows), numeric, n_rows, settings.seed)) as examples:
         trees = growth.grow(examples, n_rows, [summary.mean_label for summary in summaries.values()])
     return {
@@ -165,14 +167,17 @@ def _sparse_row(numeric: Sequence[str]) -> list[Column]:
     """The numeric features, and the places of the indicators, which follow however many of those there are."""
     shift = len(numeric) - len(NUMERIC_FEATURES)
     places = (F.coalesce(F.col(place) + shift, F.lit(-1)).alias(place) for place in PLACE_COLUMNS.values())
-    return [*(F.col(name).cast("double") for name in numeric), *places]
+    return [*(F.col(name).cast("double").alias(name) for name in numeric), *places]
 
 
 def _examples(located: DataFrame, numeric: Sequence[str], n_rows: int, seed: int) -> DataFrame:
-    """The rows for `Growth`, in even tasks that each hold few categories and so have few sums to shuffle."""
+    """The rows for `Growth`: a sorted copy for each column of many categories, cut into even tasks."""
+    label = F.col(LABEL).cast("double").alias("label")
     draw = random_bits(row_key(located), "bootstrap", seed).alias("draw")
-    examples = located.select(F.col(LABEL).cast("double").alias("label"), "fold", draw, *_sparse_row(numeric))
+    copies = F.posexplode(F.array(*(PLACE_COLUMNS[name] for name in _MANY_VALUED))).alias("copy", "category")
+    examples = located.select(label, "fold", draw, copies, F.struct(*_sparse_row(numeric)).alias("features"))
     cores = located.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, n_rows // _LEAST_ROWS_PER_TASK), math.ceil(n_rows / _MOST_ROWS_PER_TASK))
-    order = [PLACE_COLUMNS["clube_id"], PLACE_COLUMNS["apelido"], "draw"]
-    return examples.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    order = ["copy", "category", "draw"]
+    ordered = examples.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    return ordered.withColumn("position", F.monotonically_increasing_id()).select(*ROW_HEAD, "features.*")

@@ -5,7 +5,11 @@ This follows Panda et al., "PLANET: Massively Parallel Learning of Tree Ensemble
 indicator of each block, so a level is one aggregate of weight and label sum per tree, node, place
 and bin. An indicator's zero side is its node's total less its one side. Tasks sum their own rows,
 Spark shuffles the sums by tree and slice of the places, and only each node's best split is collected.
-The cost does not depend on the number of categories, and every one of them is tried at every node.
+Every category is tried at every node.
+
+Nicknames and clubs multiply with the data, and so would their sums. The rows are therefore kept in
+two copies, one sorted by each. A category that lies wholly within one task's run of rows has its
+final sums there, and only a node's best such category is shuffled. Large ones are split over tasks.
 
 Draws are a function of the row's key and all sums are exact, so partitioning does not affect the trees.
 """
@@ -16,6 +20,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +28,8 @@ from roundstats.ml.trees import INDICATOR_THRESHOLD, Trees, leaves
 from roundstats.schema import SEED
 from roundstats.workspace import ship_package
 
+ROW_HEAD = ("label", "fold", "draw", "copy", "position")
+
 # Labels are rounded to multiples of this, so that their sums are exact in any order up to four billion points.
 _LABEL_UNIT = 2.0**-21
 # The inverse of the Poisson(1) distribution for 16 random bits: how often a tree draws a row.
@@ -31,7 +38,7 @@ _CELL = np.dtype([("key", "i8"), ("weight", "f8"), ("total", "f8")])
 _SPLIT_SCHEMA = "node long, gain double, place long, bin long, weight double, total double"
 
 _LEAST_GAIN = 1e-9
-_ROWS_AT_ONCE = 1 << 17
+_ROWS_AT_ONCE = 1 << 18
 _ROWS_PER_SLICE = 1 << 19
 # Values that differ by less than about one part in this many are never told apart by a threshold.
 _VALUE_RESOLUTION = 200
@@ -59,12 +66,15 @@ class ForestSettings:
 class Growth:
     """What is to be grown: one forest for each entry of `left_out`, a fold whose rows it must not see, or 0.
 
-    The rows have the columns `label`, `fold`, `draw` (64 random bits) and then those of `trees.Trees`.
+    The rows have the `ROW_HEAD` and then the columns of a row of `trees.Trees`. `draw` is 64 random bits.
+    Each row occurs once for every column of `sorted_columns`, which `copy` counts from 0. Rows with
+    consecutive `position` are neighbours in their copy's order.
     """
 
     cuts: list[np.ndarray]
     first_places: list[int]
     width: int
+    sorted_columns: list[int]
     left_out: Sequence[int]
     settings: ForestSettings
 
@@ -86,7 +96,8 @@ class Growth:
                 sums = np.array([(weights.sum(), labels.sum()) for _, weights, labels in self._samples(chunk)])
                 yield pa.record_batch({"tree": np.arange(len(sums)), "weight": sums[:, 0], "total": sums[:, 1]})
 
-        partial = rows.select("label", "fold", "draw").mapInArrow(totals, "tree long, weight double, total double")
+        once = rows.where(F.col("copy") == 0).select("label", "fold", "draw")
+        partial = once.mapInArrow(totals, "tree long, weight double, total double")
         summed = partial.groupBy("tree").sum("weight", "total").toArrow().sort_by("tree")
         numbers, weights, sums = (column.to_numpy() for column in summed.columns)
         means = np.repeat(mean_labels, self.settings.trees)
@@ -96,8 +107,9 @@ class Growth:
         shared = rows.sparkSession.sparkContext.broadcast(trees)
 
         def sum_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in _chunks(batches):
-                for tree, cells in self._cells(chunk, shared.value, first_open, depth):
+            for chunk, copy in ((chunk, copy) for chunk in _chunks(batches) for copy in chunk["copy"].unique()):
+                own = chunk.filter(pc.equal(chunk["copy"], copy))
+                for tree, cells in self._cells(own, copy.as_py(), shared.value, first_open, depth):
                     yield self._sliced(tree, cells, n_slices)
 
         def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +117,7 @@ class Growth:
             for batch in batches:
                 cells = np.frombuffer(b"".join([cells.tobytes(), *batch["cells"].to_pylist()]), _CELL)
                 cells = _add_up(cells["key"], cells["weight"], cells["total"])
-            yield self._best_of(cells, shared.value.nodes)
+            yield self._splits_of(cells, shared.value.nodes)
 
         partial = rows.mapInArrow(sum_rows, "tree long, slice long, cells binary")
         splits = partial.groupBy("tree", "slice").applyInArrow(choose, _SPLIT_SCHEMA)
@@ -128,22 +140,41 @@ class Growth:
                 weights, rows = draws.take(drawn).astype(float), allowed.take(drawn)
                 yield rows, weights, weights * labels.take(rows)
 
-    def _cells(self, chunk: pa.Table, trees: Trees, first_open: int, depth: int) -> Iterator[tuple[int, np.ndarray]]:
-        """Each tree's sums over some rows, by a key made of open node, place and bin."""
-        n_numeric, n_bins = len(self.cuts), self.settings.max_bins
-        features = np.column_stack([column.to_numpy() for column in chunk.columns[3:]]).astype(float)
-        bins = [place * n_bins + np.searchsorted(cuts, features[:, place]) for place, cuts in enumerate(self.cuts)]
-        indicators = features[:, n_numeric:].astype(np.int64) * n_bins
-        touched, numbers = np.unique(np.column_stack([*bins, indicators]), return_inverse=True)
+    def _cells(
+        self, chunk: pa.Table, copy: int, trees: Trees, first_open: int, depth: int
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each tree's sums over some rows of one copy, by a key made of open node, place and bin."""
+        features = np.column_stack([column.to_numpy() for column in chunk.columns[len(ROW_HEAD) :]]).astype(float)
+        touched, numbers = np.unique(self._touched(features, copy), return_inverse=True)
+        whole = _wholly_within(features[:, self.sorted_columns[copy]], chunk["position"].to_numpy())
+        is_final = np.isin(touched // self.settings.max_bins, whole)
         for tree, (rows, weights, labels) in enumerate(self._samples(chunk)):
-            at = trees.route(tree, features.take(rows, axis=0), n_numeric, depth)
+            at = trees.route(tree, features.take(rows, axis=0), len(self.cuts), depth)
             is_open = at >= first_open
-            if is_open.any():
-                keys = at[is_open, None] * len(touched) + numbers.take(rows[is_open], axis=0)
-                cells = _add_up(keys.ravel(), *(np.repeat(sums[is_open], keys.shape[1]) for sums in (weights, labels)))
-                nodes = cells["key"] // len(touched)
-                cells["key"] = nodes * self.width * n_bins + touched.take(cells["key"] - nodes * len(touched))
-                yield tree, cells
+            if not is_open.any():
+                continue
+            keys = at[is_open, None] * len(touched) + numbers.take(rows[is_open], axis=0)
+            cells = _add_up(keys.ravel(), *(np.repeat(sums[is_open], keys.shape[1]) for sums in (weights, labels)))
+            nodes = cells["key"] // len(touched)
+            own = cells["key"] - nodes * len(touched)
+            cells["key"] = nodes * self.width * self.settings.max_bins + touched.take(own)
+            wanted = ~is_final.take(own)
+            final = np.flatnonzero(~wanted)
+            gains = self._gains(trees.nodes, nodes[final], cells["weight"][final], cells["total"][final])
+            wanted[final[_best_by_node(nodes[final], gains)]] = True
+            yield tree, cells.compress(wanted)
+
+    def _touched(self, features: np.ndarray, copy: int) -> np.ndarray:
+        """Place and bin, as one number, of the copy's sorted column and of its share of the unsorted ones."""
+        unsorted = [column for column in range(features.shape[1]) if column not in self.sorted_columns]
+        touched = []
+        for column in (self.sorted_columns[copy], *unsorted[copy :: len(self.sorted_columns)]):
+            values = features[:, column]
+            if column < len(self.cuts):
+                touched.append(column * self.settings.max_bins + np.searchsorted(self.cuts[column], values))
+            else:
+                touched.append(values.astype(np.int64) * self.settings.max_bins)
+        return np.column_stack(touched)
 
     def _sliced(self, tree: int, cells: np.ndarray, n_slices: int) -> pa.RecordBatch:
         """Deal a tree's cells into slices, keeping the bins of one node and place together."""
@@ -153,19 +184,20 @@ class Growth:
         parts = [part.tobytes() for part in np.split(cells.take(order), firsts[1:])]
         return pa.record_batch({"tree": [tree] * len(parts), "slice": slices[order[firsts]], "cells": parts})
 
-    def _best_of(self, cells: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
-        """Each node's best split among sorted cells, of equals the first, with the sums up to its bin."""
-        features = cells["key"] // self.settings.max_bins
-        node, firsts = features // self.width, _run_starts(features)
-        weight, total = (_running_sums(cells[name], firsts) for name in ("weight", "total"))
+    def _gains(self, nodes: np.ndarray, node: np.ndarray, weight: np.ndarray, total: np.ndarray) -> np.ndarray:
+        """The reduction in squared error by splits that put these sums on one side, or 0 if a side is too small."""
         all_weight, all_total = nodes["weight"][node], nodes["total"][node]
         rest = all_weight - weight
         gain = (total - weight * all_total / all_weight) ** 2 * all_weight / (weight * np.maximum(rest, 1))
-        gain[np.minimum(weight, rest) < self.settings.min_leaf_rows] = 0
-        firsts = _run_starts(node)
-        highest = np.repeat(np.maximum.reduceat(gain, firsts), np.diff(firsts, append=len(node)))
-        best = np.flatnonzero((gain == highest) & (gain > _LEAST_GAIN))
-        best = best[_run_starts(node[best])]
+        return gain * (np.minimum(weight, rest) >= self.settings.min_leaf_rows)
+
+    def _splits_of(self, cells: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
+        """Each node's best split among sorted cells, with the sums up to its bin."""
+        features = cells["key"] // self.settings.max_bins
+        node, firsts = features // self.width, _run_starts(features)
+        weight, total = (_running_sums(cells[name], firsts) for name in ("weight", "total"))
+        gain = self._gains(nodes, node, weight, total)
+        best = _best_by_node(node, gain)
         place, last_bin = features[best] % self.width, cells["key"][best] % self.settings.max_bins
         columns = [node[best], gain[best], place, last_bin, weight[best], total[best]]
         return pa.record_batch(columns, ["node", "gain", "place", "bin", "weight", "total"])
@@ -237,8 +269,24 @@ def _add_up(keys: np.ndarray, weights: np.ndarray, totals: np.ndarray) -> np.nda
     return cells
 
 
+def _wholly_within(categories: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The categories of sorted rows that touch no end of a run of neighbours, and so occur in no other rows."""
+    breaks = np.flatnonzero(np.diff(positions) != 1)
+    return np.setdiff1d(categories, categories[np.concatenate([[0, -1], breaks, breaks + 1])])
+
+
+def _best_by_node(nodes: np.ndarray, gains: np.ndarray) -> np.ndarray:
+    """For each run of equal nodes that gains anything, the place of its greatest gain; of equals the first."""
+    firsts = _run_starts(nodes)
+    highest = np.repeat(np.maximum.reduceat(gains, firsts), np.diff(firsts, append=len(nodes)))
+    best = np.flatnonzero((gains == highest) & (gains > _LEAST_GAIN))
+    return best[_run_starts(nodes[best])]
+
+
 def _run_starts(values: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.diff(values, prepend=-1) != 0)
+    starts = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=starts[1:])
+    return np.flatnonzero(starts)
 
 
 def _running_sums(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
