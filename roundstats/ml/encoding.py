@@ -23,6 +23,8 @@ from roundstats.operators.joins import Lookup, join_lookup
 from roundstats.operators.ordering import number_rows
 from roundstats.schema import row_key
 from roundstats.sources.stored import WHOLE_TABLE, StoredTable, store
+from roundstats.sources.tables import spread
+from roundstats.workspace import stage
 
 LABEL = "pontos_num"
 NUMERIC_FEATURES = ("rodada_id", "variacao_num", "media_num", "preco_inicial", "benefit_ratio")
@@ -162,10 +164,13 @@ def wide_table(appearances: DataFrame, max_columns: int = MAX_WIDE_COLUMNS) -> D
             "Use encode_features, which stores the same table as sparse vectors."
         )
     entries = sorted(categories.collect(), key=lambda entry: entry.feature_index)
-    indicators = (f"tinyint({PLACE_COLUMNS[entry.column_name]} <=> {entry.feature_index})" for entry in entries)
-    named = ", ".join(f"{value} AS `{name}`" for value, name in zip(indicators, _column_names(entries)))
-    columns = ", ".join(filter(None, [LABEL, *NUMERIC_FEATURES, named]))
-    return appearances.sparkSession.sql(f"SELECT {columns} FROM {{rows}}", rows=vocabulary.locate(appearances))
+    indicators = (f"if({PLACE_COLUMNS[entry.column_name]} = {entry.feature_index}, 1Y, 0Y)" for entry in entries)
+    named = (f"{value} AS `{name}`" for value, name in zip(indicators, _column_names(entries)))
+    # Without nulls to test for, the code of thousands of columns is half as long.
+    places = {place: F.coalesce(place, F.lit(-1)) for place in PLACE_COLUMNS.values()}
+    rows = spread(stage(vocabulary.locate(appearances)).withColumns(places))
+    columns = ", ".join([LABEL, *NUMERIC_FEATURES, *named])
+    return appearances.sparkSession.sql(f"SELECT {columns} FROM {{rows}}", rows=rows)
 
 
 def column_list(categories: DataFrame) -> DataFrame:
