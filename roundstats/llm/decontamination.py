@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roundstats.llm.arrays import list_column, look_up, merge_spans, ranges, run_offsets, struct_column, take_rows
+from roundstats.llm.arrays import list_column, look_up, merge_spans, ranges, struct_column, take_rows
 from roundstats.llm.tasks import over_texts
 from roundstats.llm.words import NOT_ALPHANUMERIC, Words, begins_character, window_hashes
 from roundstats.operators.joins import broadcast_limit
@@ -30,8 +30,9 @@ OVERLAP_SCHEMA = (
     "spans array<struct<first_word: long, n_words: long, start: long, end: long>>"
 )
 
-# A word takes at least two bytes of text. Its window takes four bytes per word in the set, and these besides.
-_ENTRY_BYTES = 56
+# Besides its text, a word takes at most this in an index: the hash, start, item and flags of a window, and its code.
+_BYTES_PER_WORD = 44
+_WORD = r"[0-9A-Za-z[^\x00-\x7F]]+"
 _LEAST_PORTION_BYTES = 1 << 16
 
 
@@ -43,9 +44,10 @@ class WindowSet:
         hashes = window_hashes(words.hashes(), length)[starts]
         spelled = words.codes[starts[:, None] + np.arange(length)]
         order = np.lexsort([*spelled.T, hashes])
-        hashes, spelled, self.items = hashes[order], spelled[order], words.texts()[starts[order]]
-        self.item_offsets = run_offsets(np.cumsum(np.diff(spelled, axis=0, prepend=-1).any(axis=1)))
-        self._hashes, self._spelled = hashes[self.item_offsets[:-1]], spelled[self.item_offsets[:-1]]
+        starts, is_new = starts[order], np.diff(spelled[order], axis=0, prepend=-1).any(axis=1)
+        self.items = words.texts()[starts].astype(np.int32)
+        self.item_offsets = np.append(np.flatnonzero(is_new), len(starts)).astype(np.int32)
+        self._hashes, self._starts, self._codes = hashes[order[is_new]], starts[is_new].astype(np.int32), words.codes
         # A table of flags by the hashes' leading bits answers most lookups without a search.
         self._shift = 64 - (8 * len(self._hashes)).bit_length()
         self._occupied = np.zeros(1 << (64 - self._shift), bool)
@@ -60,7 +62,7 @@ class WindowSet:
         n_alike = np.searchsorted(self._hashes, windows[starts], "right") - first
         starts, entries = np.repeat(starts, n_alike), ranges(first, n_alike)
         for place in range(self.length):
-            verified = codes[starts + place] == self._spelled[entries, place]
+            verified = codes[starts + place] == self._codes[self._starts[entries] + place]
             starts, entries = starts[verified], entries[verified]
         return starts, entries
 
@@ -112,7 +114,7 @@ def mark_overlap(
     if window < 1:
         raise ValueError("A window has at least one word.")
     marked = None
-    for items in _portions(benchmark, window):
+    for items in _portions(benchmark):
         index = documents.sparkSession.sparkContext.broadcast(BenchmarkIndex(items, window))
         if marked is None:
             marked = documents.withColumn(name, _scanned(index, text))
@@ -151,10 +153,11 @@ def _scanned(index, text: str, *earlier: Column) -> Column:
     return over_texts(lambda *columns: index.value.scan(*columns), OVERLAP_SCHEMA, text, *earlier)
 
 
-def _portions(benchmark: DataFrame, window: int) -> Iterator[pa.Table]:
+def _portions(benchmark: DataFrame) -> Iterator[pa.Table]:
     """The items, in one or more portions whose sets exceed the broadcast limit by one item at most."""
     items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.col("text").isNotNull())
-    items = items.withColumn("size", F.ceil(F.octet_length("text") / 2) * (4 * window + _ENTRY_BYTES) + _ENTRY_BYTES)
+    n_words, n_bytes = F.regexp_count("text", F.lit(_WORD)), F.octet_length(F.concat_ws("", "item_id", "text"))
+    items = items.withColumn("size", (n_words.cast("long") + 1) * _BYTES_PER_WORD + n_bytes)
     limit = max(broadcast_limit(benchmark.sparkSession), _LEAST_PORTION_BYTES)
     total = items.agg(F.sum("size")).first()[0] or 0
     if total <= limit:

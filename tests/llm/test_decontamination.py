@@ -38,7 +38,7 @@ def test_hits_equal_a_search_for_every_window(spark, corpus_dir):
 
 
 def test_a_benchmark_above_the_broadcast_limit_is_applied_in_portions(spark, tmp_path, like_a_large_run):
-    longer = [{"item_id": 20 + number, "text": prose(80, 100 + 3 * number)} for number in range(6)]
+    longer = [{"item_id": 20 + number, "text": prose(80, 100 + 3 * number)} for number in range(30)]
     data_dir = corpus.write_folder(tmp_path, corpus.odd_documents(), corpus.odd_benchmark() + longer)
     with mock.patch.object(spark.sparkContext, "broadcast", wraps=spark.sparkContext.broadcast) as broadcast:
         assert_same_rows(benchmark_overlap(spark, data_dir), overlaps(data_dir))
