@@ -4,8 +4,8 @@ Every pair that shares a band is either tested or known to be connected already,
 bucket are never listed:
 
 1. Texts with the same shingle set become one node, however many they are.
-2. Each node is paired with the first node of each of its buckets. That is linear in the size of a
-   bucket, and connects most groups.
+2. Each node is paired with the pivot of each of its buckets: the most central member, which among
+   edited copies is their original. That is linear in the size of a bucket, and connects most groups.
 3. A bucket whose other nodes still lie in several groups is cut into tiles of bounded size, leaving
    out the pairs within its largest group. A task tests a tile and returns only a spanning forest.
 
@@ -17,7 +17,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roundstats.llm import minhash
@@ -97,14 +97,13 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 
 def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Map each `node` that is not the first of its group to that first one, its `component`."""
-    bands = _bands(nodes, similarity)
-    sizes = bands.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("pivot"))
-    members = stage(join_lookup(bands, Lookup.of(sizes.where(F.col("size") > 1).drop("size")), ["bucket"]))
+    members = stage(_shared_buckets(nodes, similarity))
     involved = Lookup.of(nodes.join(members, "node", "left_semi").select("node", "doc_id", "text_key", "signature"))
     candidates = join_lookup(texts, involved, ["doc_id", "text_key"]).select("node", "signature", "text")
     candidates = stage(candidates.dropDuplicates(["node"]))
 
-    followers = members.where(F.col("node") != F.col("pivot"))
+    pivots = members.groupBy("bucket").agg(F.max_by("node", F.struct("neighbours", "node")).alias("pivot"))
+    followers = join_lookup(members, Lookup.of(pivots), ["bucket"]).where(F.col("node") != F.col("pivot"))
     components = connected_components(_links_to_pivots(followers, candidates, similarity))
     placed = join_lookup(followers, Lookup.of(components), ["node"], "left")
     tiles = _tiles(placed.withColumn("component", F.coalesce("component", "node")))
@@ -112,11 +111,14 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     return connected_components(components.union(further)) if found["links"] else components
 
 
-def _bands(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each node's buckets that hold others too. The more `neighbours` it has in all, the more central it is."""
     n_bands, width = similarity.banding
     size = width * minhash.SIGNATURE_TYPE.itemsize
     buckets = [F.xxhash64(F.lit(band), F.substring("signature", band * size + 1, size)) for band in range(n_bands)]
-    return nodes.select("node", "n_shingles", F.posexplode(F.array(*buckets)).alias("band", "bucket"))
+    bands = nodes.select("node", "n_shingles", F.posexplode(F.array(*buckets)).alias("band", "bucket"))
+    shared = join_lookup(bands, Lookup.of(bands.groupBy("bucket").count().where(F.col("count") > 1)), ["bucket"])
+    return shared.withColumn("neighbours", F.sum("count").over(Window.partitionBy("node"))).drop("count")
 
 
 def _links_to_pivots(followers: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
@@ -154,7 +156,8 @@ def _tiles(members: DataFrame) -> DataFrame:
     """
     load = F.greatest(F.col("n_shingles"), F.lit(_BLOCK_SHINGLES // _BLOCK_NODES))
     groups = members.groupBy("bucket", "component").agg(F.sum(load).alias("load"))
-    buckets = groups.groupBy("bucket").agg(F.max(F.struct("load", "component")).alias("core"), F.sum("load").alias("all"))
+    largest = F.max(F.struct("load", "component"))
+    buckets = groups.groupBy("bucket").agg(largest.alias("core"), F.sum("load").alias("all"))
     unsettled = buckets.where(F.col("all") > F.col("core.load")).select(
         "bucket",
         F.col("core.component").alias("core"),
@@ -202,7 +205,7 @@ def _spanning_links(tile: pa.Table, similarity: Similarity) -> Iterator[tuple[in
 
 def _open_pairs(tile: pa.Table, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of a tile that are not connected yet and survive pruning. A pair belongs to its first shared band."""
-    block, partner, component, sizes = (tile[name].to_numpy() for name in ("block", "partner", "component", "n_shingles"))
+    block, partner, component, sizes = (tile[n].to_numpy() for n in ("block", "partner", "component", "n_shingles"))
     facing = (partner[:, None] == block) & (component[:, None] != component)
     comparable = similarity.reached(sizes[:, None], sizes)
     left, right = np.nonzero(np.triu(facing & comparable & comparable.T))

@@ -56,6 +56,14 @@ def test_crowded_buckets_lose_no_link(spark, like_a_large_run):
     assert_same_rows(found, expected)
 
 
+def test_copies_that_resemble_only_their_original_need_no_tile(spark):
+    base = numbered(0, 300)
+    documents = corpus.frame(spark, [*(edited(base, 4, seed) for seed in range(3000)), base])
+    with mock.patch.object(near_duplicates, "_links_in_tiles", wraps=near_duplicates._links_in_tiles) as search:
+        assert near_duplicate_groups(documents, Similarity(0.85)).where("component_id = 0").count() == 3001
+    assert search.call_args.args[0].isEmpty()
+
+
 def test_pairs_exactly_at_the_threshold_are_linked_and_those_just_below_are_not(spark):
     texts = [numbered(0, end, tag) for tag in range(200) for end in (104, 89 - tag % 2)]
     found = rows_of(near_duplicate_groups(corpus.frame(spark, texts), Similarity(0.85)).orderBy("doc_id"))
