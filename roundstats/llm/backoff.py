@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from roundstats.llm import varints
 from roundstats.llm.arrays import look_up, row_sums, run_heads, run_offsets
+from roundstats.llm.tasks import prepare_workers
 from roundstats.llm.words import NOT_ALPHANUMERIC, Words, window_hashes
-from roundstats.workspace import ship_package
 
 SCORE_SCHEMA = "doc_id long, n_words long, n_backed_off long, n_unknown long, log10_score double, perplexity double"
 
@@ -66,7 +66,7 @@ def score_documents(
     of words counted. A null or wordless text has a `log10_score` of 0 and a null `perplexity`.
     Ids may be null or repeated, and other columns are ignored.
     """
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     blocks, n_blocks = _blocks(documents.select(F.col(doc_id).cast("long"), text), settings)
     leave_out = corpus is None
     if not leave_out:

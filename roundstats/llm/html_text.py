@@ -24,8 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roundstats.llm.html_tokens import BLOCKS, HEADINGS, Element, Page
-from roundstats.llm.tasks import over_texts
-from roundstats.workspace import ship_package
+from roundstats.llm.tasks import over_texts, prepare_workers
 
 FURNITURE = "<furniture>"
 
@@ -73,7 +72,7 @@ class ContentModel:
         `known_text` may name a column with the right result. Where there is none or it is null, the
         page's own declaration is the label, and a page without either is skipped.
         """
-        ship_package(pages.sparkSession)
+        prepare_workers(pages.sparkSession)
         rows = pages.select(F.make_valid_utf8(html), known_text or F.lit(None).cast("string")).toDF("html", "known")
         drawn = F.pmod(F.xxhash64("html"), F.lit(max(rows.count(), 1))) < sample_pages
         partial = rows.where(drawn).distinct().mapInArrow(_count_tokens, "zone string, kind string, hits long, n long")

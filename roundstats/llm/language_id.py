@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from roundstats.functions.literals import constant
 from roundstats.llm import crf
 from roundstats.llm.arrays import bytes_of, list_column, offsets_of, ranges, row_sums, run_heads, struct_column
-from roundstats.llm.tasks import consecutive_groups, deal, over_texts
+from roundstats.llm.tasks import consecutive_groups, deal, over_texts, prepare_workers
 from roundstats.llm.words import Words
 from roundstats.operators.ordering import top_per_group
-from roundstats.workspace import materialize, ship_package
+from roundstats.workspace import materialize
 
 UNDETERMINED = "und"
 LANGUAGE_SCHEMA = "lang string, score double, spans array<struct<first_word: long, n_words: long, lang: string>>"
@@ -98,7 +98,7 @@ class LanguageModel:
 
         Without any such row the model knows no language. The result does not depend on partitioning.
         """
-        ship_package(labelled.sparkSession)
+        prepare_workers(labelled.sparkSession)
         rows = labelled.select(F.make_valid_utf8(text), F.col(lang).cast("string")).toDF("text", "lang")
         rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
         sizes = dict(rows.groupBy("lang").agg(F.approx_count_distinct("text")).collect())

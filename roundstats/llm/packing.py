@@ -21,9 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roundstats.llm.arrays import binary_column, bytes_of, list_column, offsets_of, row_sums, struct_column
-from roundstats.llm.tasks import deal
+from roundstats.llm.tasks import deal, prepare_workers
 from roundstats.llm.tokens import ID_TYPE
-from roundstats.workspace import ship_package
 
 SEQUENCE_SCHEMA = (
     "sequence_id long, n_tokens long, n_loss_tokens long, ids binary, loss_mask binary, "
@@ -77,7 +76,7 @@ def pack_examples(
     `ids` give no piece. Repeated rows are packed once each, and a null `doc_id` stays null.
     Sequence ids are unique but not consecutive. Other columns are ignored.
     """
-    ship_package(examples.sparkSession)
+    prepare_workers(examples.sparkSession)
     n_pools = max(1, round(examples.count() / pool_size))
     mask = F.lit(None).cast("binary") if loss_mask is None else loss_mask
     rows = examples.select(doc_id, ids, mask).toDF("doc_id", "ids", "mask")

@@ -23,9 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roundstats.llm.search_tree import SearchTree
+from roundstats.llm.tasks import prepare_workers
 from roundstats.operators.joins import Lookup, join_lookup
 from roundstats.operators.ordering import number_rows, number_within
-from roundstats.workspace import materialize, ship_package
+from roundstats.workspace import materialize
 
 _SIZE_BITS = 12
 _CAPACITY_PRECISION = 1e-4
@@ -113,7 +114,7 @@ def assign_shards(
     """
     if (capacity is None) == (n_shards is None) or (capacity or n_shards or 0) < 1:
         raise ValueError("Give either a positive capacity or a positive number of shards.")
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     # Two groups whose hashes collide merely stay together.
     key = f"group_{uuid.uuid4().hex}"
     keyed = rows.withColumn(key, F.xxhash64(group))

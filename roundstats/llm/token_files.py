@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 
 from roundstats.llm import stream_vbyte
 from roundstats.llm.arrays import binary_column, bytes_of, list_column, offsets_of, slices, struct_column
-from roundstats.llm.tasks import over_texts
+from roundstats.llm.tasks import over_texts, prepare_workers
 from roundstats.llm.tokens import ID_TYPE
 from roundstats.operators.ordering import running_total
 from roundstats.sources.folders import Folder
-from roundstats.workspace import ship_package, stage, staged
+from roundstats.workspace import stage, staged
 
 MAGIC = b"SVBTOK01"
 INDEX_ENTRY = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4"), ("data_bytes", "<u4")])
@@ -54,7 +54,7 @@ def write_token_files(
     written, in an order that depends on their ids alone. Other columns are ignored.
     """
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     folder = Folder(spark, path)
     if folder.names():
         raise FileExistsError(f"{path} is not empty")
@@ -70,7 +70,7 @@ def write_token_files(
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Decode a corpus folder into `doc_id`, `start` (the tokens of all documents before it) and `ids`."""
-    ship_package(spark)
+    prepare_workers(spark)
     folder = Folder(spark, path)
     ranks = spark.read.parquet(folder / "ranking").toArrow().sort_by("rank")
     ranking, files_uri = ranks["token_id"].to_numpy().astype(ID_TYPE), folder / "files"
