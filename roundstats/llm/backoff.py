@@ -30,6 +30,8 @@ from roundstats.llm.words import NOT_ALPHANUMERIC, Words, window_hashes
 
 SCORE_SCHEMA = "doc_id long, n_words long, n_backed_off long, n_unknown long, log10_score double, perplexity double"
 
+_GRAMS_SCHEMA = "bucket int, block int, keys binary, counts binary"
+_ROW_BYTES = 16
 _FINGERPRINT_BITS = 40
 _BUCKET_BITS = range(8, 64 - _FINGERPRINT_BITS + 1)
 # The key of the n-gram of no words, which occurs once for every word. It is the first key of every block.
@@ -67,56 +69,55 @@ def score_documents(
     Ids may be null or repeated, and other columns are ignored.
     """
     prepare_workers(documents.sparkSession)
-    blocks, n_blocks = _blocks(documents.select(F.col(doc_id).cast("long"), text), settings)
-    leave_out = corpus is None
-    if not leave_out:
-        # A hash of the whole row stands in for the id, to spread the copies of a text.
-        identity = F.xxhash64(F.to_json(F.struct(*corpus.drop(text).columns, F.lit(0))))
-        corpus_blocks, n_corpus_blocks = _blocks(corpus.select(identity, text), settings)
-        n_blocks = max(n_blocks, n_corpus_blocks)
-    bucket_bits = min(max(n_blocks.bit_length(), _BUCKET_BITS[0]), _BUCKET_BITS[-1])
-
-    grams = _exploded(blocks, settings.order, bucket_bits)
-    # What occurs once occurs in no other document, so leaving it out of the table changes no score.
-    table = _count_table(grams, 2) if leave_out else _count_table(_exploded(corpus_blocks, settings.order, bucket_bits), 1)
+    rows = documents.select(F.col(doc_id).cast("long"), text).toDF("doc_id", "text")
+    known = None if corpus is None else corpus.select(text).toDF("text")
+    leave_out, n_blocks = known is None, _count_blocks(rows, settings)
+    n_buckets = n_blocks if leave_out else max(n_blocks, _count_blocks(known, settings))
+    bucket_bits = min(max(n_buckets.bit_length(), _BUCKET_BITS[0]), _BUCKET_BITS[-1])
+
+    def explode(block: pa.Table | pa.RecordBatch) -> pa.RecordBatch:
+        return _exploded(block, settings.order, bucket_bits)
+
+    blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int"))
+    grams = blocks.groupBy("block").applyInArrow(lambda block: pa.table(explode(block)), _GRAMS_SCHEMA)
+    if leave_out:
+        # What occurs once occurs in no other document, so leaving it out of the table changes no score.
+        table = _count_table(grams, min_count=2)
+    else:
+        # No counts go back to a separate corpus, so it is exploded where it is read.
+        batches = known.withColumn("block", F.lit(0))
+        table = _count_table(batches.mapInArrow(lambda own: map(explode, own), _GRAMS_SCHEMA), min_count=1)
     counts = _join(grams, table)
 
     def score(block: pa.Table, found: pa.Table) -> pa.Table:
         totals, _ = varints.unpack(found.sort_by("bucket")["counts"])
         return _scores(block, totals.view(np.int64), settings, bucket_bits, leave_out)
 
-    return blocks.groupBy("block").cogroup(counts.groupBy("asking_block")).applyInArrow(score, SCORE_SCHEMA)
+    return blocks.groupBy("block").cogroup(counts.groupBy("origin")).applyInArrow(score, SCORE_SCHEMA)
 
 
-def _blocks(rows: DataFrame, settings: Backoff) -> tuple[DataFrame, int]:
-    rows = rows.toDF("doc_id", "text")
-    n_bytes = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
-    n_blocks = max(math.ceil(n_bytes / settings.block_bytes), rows.sparkSession.sparkContext.defaultParallelism)
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
-    return rows.withColumn("block", block), n_blocks
+def _count_blocks(rows: DataFrame, settings: Backoff) -> int:
+    n_bytes = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
+    return max(math.ceil(n_bytes / settings.block_bytes), rows.sparkSession.sparkContext.defaultParallelism)
 
 
-def _exploded(blocks: DataFrame, order: int, bucket_bits: int) -> DataFrame:
-    """Each block's distinct n-grams of all orders with their counts in it, a row for each bucket."""
-
-    def explode(block: pa.Table) -> pa.Table:
-        words = Words(block["text"], NOT_ALPHANUMERIC, lower=True)
-        keys = np.concatenate([[_EMPTY_GRAM], *(keys for _, keys in _grams(words, order, bucket_bits))])
-        keys.sort()
-        runs = run_offsets(keys)
-        keys, counts = keys[runs[:-1]], np.diff(runs)
-        counts[0] = len(words)
-        buckets = (keys >> _FINGERPRINT_BITS).astype(np.int32)
-        rows = run_offsets(buckets)
-        columns = {
-            "bucket": buckets[rows[:-1]],
-            "block": pa.repeat(block["block"][0], len(rows) - 1),
-            "keys": varints.pack_ascending(keys, rows),
-            "counts": varints.pack(counts, rows),
-        }
-        return pa.table(columns)
-
-    return blocks.groupBy("block").applyInArrow(explode, "bucket int, block int, keys binary, counts binary")
+def _exploded(block: pa.Table | pa.RecordBatch, order: int, bucket_bits: int) -> pa.RecordBatch:
+    """A block's distinct n-grams of all orders with their counts in it, a row for each bucket."""
+    words = Words(block["text"], NOT_ALPHANUMERIC, lower=True)
+    keys = np.concatenate([[_EMPTY_GRAM], *(keys for _, keys in _grams(words, order, bucket_bits))])
+    keys.sort()
+    runs = run_offsets(keys)
+    keys, counts = keys[runs[:-1]], np.diff(runs)
+    counts[0] = len(words)
+    buckets = (keys >> _FINGERPRINT_BITS).astype(np.int32)
+    rows = run_offsets(buckets)
+    columns = {
+        "bucket": buckets[rows[:-1]],
+        "block": pa.repeat(block["block"][0], len(rows) - 1),
+        "keys": varints.pack_ascending(keys, rows),
+        "counts": varints.pack(counts, rows),
+    }
+    return pa.record_batch(columns)
 
 
 def _count_table(grams: DataFrame, min_count: int) -> DataFrame:
@@ -147,10 +148,10 @@ def _join(grams: DataFrame, table: DataFrame) -> DataFrame:
         found, places = look_up(varints.unpack_ascending(known["keys"])[0], wanted)
         counts = np.zeros(len(wanted), np.uint64)
         counts[found] = varints.unpack(known["counts"])[0][places[found]]
-        return pa.table({"asking_block": asked["block"], "bucket": asked["bucket"], "counts": varints.pack(counts, rows)})
+        return pa.table([asked["block"], asked["bucket"], varints.pack(counts, rows)], ["origin", "bucket", "counts"])
 
     both = grams.groupBy("bucket").cogroup(table.groupBy("table_bucket"))
-    return both.applyInArrow(match, "asking_block int, bucket int, counts binary")
+    return both.applyInArrow(match, "origin int, bucket int, counts binary")
 
 
 def _grams(words: Words, order: int, bucket_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
