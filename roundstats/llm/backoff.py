@@ -9,7 +9,7 @@ times `alpha` for every word of context that had to be given up. No machine hold
 4. The counts go back to their blocks, where scores are summed per document.
 
 An n-gram has one entry per block however frequent it is, so no key is hot. The entries of a block and
-bucket travel as one row of packed numbers, which takes a fifth of the bytes of a row per n-gram.
+bucket travel as one row of packed numbers, about five bytes each while buckets are fewer than entries.
 N-grams are known by their bucket and a 40-bit fingerprint. Buckets multiply with the corpus, so at
 any size about one lookup in a million meets the count of another n-gram.
 """
@@ -30,7 +30,7 @@ from roundstats.llm.words import NOT_ALPHANUMERIC, Words, window_hashes
 
 SCORE_SCHEMA = "doc_id long, n_words long, n_backed_off long, n_unknown long, log10_score double, perplexity double"
 
-_GRAMS_SCHEMA = "bucket int, block int, keys binary, counts binary"
+_GRAMS_SCHEMA = f"bucket int, block int, keys {varints.ASCENDING_TYPE}, counts binary"
 _ROW_BYTES = 16
 _FINGERPRINT_BITS = 40
 _BUCKET_BITS = range(8, 64 - _FINGERPRINT_BITS + 1)
@@ -137,7 +137,8 @@ def _count_table(grams: DataFrame, min_count: int) -> DataFrame:
         }
         return pa.table(columns)
 
-    return grams.groupBy("bucket").applyInArrow(add_up, "table_bucket int, keys binary, counts binary")
+    schema = f"table_bucket int, keys {varints.ASCENDING_TYPE}, counts binary"
+    return grams.groupBy("bucket").applyInArrow(add_up, schema)
 
 
 def _join(grams: DataFrame, table: DataFrame) -> DataFrame:

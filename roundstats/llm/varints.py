@@ -3,7 +3,11 @@
 import numpy as np
 import pyarrow as pa
 
-from roundstats.llm.arrays import binary_column, bytes_of, offsets_of
+from roundstats.llm.arrays import binary_column, bytes_of, offsets_of, struct_column
+
+ASCENDING_TYPE = "struct<low: binary, gaps: binary>"
+
+_LOW_BYTES = 3
 
 
 def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -33,14 +37,23 @@ def unpack(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pack_ascending(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """Pack non-empty, ascending rows as the gaps between their numbers, which are far smaller."""
-    gaps = np.diff(values, prepend=values[:1])
-    gaps[offsets[:-1]] = values[offsets[:-1]]
-    return pack(gaps, offsets)
+    """Pack non-empty rows of ascending hashes as structs of `ASCENDING_TYPE`.
+
+    Their low bytes are noise and stay as they are. The rest is packed as gaps, which are far smaller.
+    """
+    high = values >> (8 * _LOW_BYTES)
+    gaps = np.diff(high, prepend=high[:1])
+    gaps[offsets[:-1]] = high[offsets[:-1]]
+    low = np.column_stack([(values >> (8 * place)).astype(np.uint8) for place in range(_LOW_BYTES)])
+    return struct_column(low=binary_column(low.ravel(), offsets * _LOW_BYTES), gaps=pack(gaps, offsets))
 
 
 def unpack_ascending(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    gaps, offsets = unpack(column)
-    totals = np.cumsum(gaps)
-    totals -= np.repeat((totals - gaps)[offsets[:-1]], np.diff(offsets))
-    return totals, offsets
+    low, packed = column.flatten()
+    gaps, offsets = unpack(packed)
+    values = np.cumsum(gaps)
+    values -= np.repeat(values[offsets[:-1]] - gaps[offsets[:-1]], np.diff(offsets))
+    for digits in bytes_of(low)[0].reshape(-1, _LOW_BYTES).T[::-1]:
+        values <<= 8
+        values |= digits
+    return values, offsets
