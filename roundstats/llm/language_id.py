@@ -28,6 +28,7 @@ from roundstats.operators.ordering import top_per_group
 from roundstats.workspace import materialize
 
 UNDETERMINED = "und"
+MOST_LANGUAGES = 256
 LANGUAGE_SCHEMA = "lang string, score double, spans array<struct<first_word: long, n_words: long, lang: string>>"
 
 _FEATURE_BITS = 18
@@ -101,7 +102,9 @@ class LanguageModel:
         prepare_workers(labelled.sparkSession)
         rows = labelled.select(F.make_valid_utf8(text), F.col(lang).cast("string")).toDF("text", "lang")
         rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        sizes = dict(rows.groupBy("lang").agg(F.approx_count_distinct("text")).collect())
+        sizes = dict(rows.groupBy("lang").agg(F.approx_count_distinct("text")).take(MOST_LANGUAGES + 1))
+        if len(sizes) > MOST_LANGUAGES:
+            raise ValueError(f"The column {lang} has over {MOST_LANGUAGES} values, too many for a broadcast model.")
         languages = sorted(sizes)
         sample = materialize(_sample(rows, sizes, training))
         lexicon = Lexicon.of(sample, training.lexicon_words)
