@@ -4,8 +4,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from roundstats.llm.chat import format_conversations
 from roundstats.llm.packing import SequenceLimits, fill_bins, pack_examples
-from roundstats.llm.reports import PACKING_TOKENIZER, packed_pieces
+from roundstats.llm.reports import FILE_TOKENIZER, PACKING_TOKENIZER, packed_pieces
+from roundstats.llm.tokens import Tokenization, masked_token_ids
 from tests.by_hand import grouped
 from tests.llm import slow
 from tests.support import assert_same_rows, rows_of, table_rows
@@ -58,6 +60,17 @@ def test_all_three_limits_hold_at_once_with_few_sequences(instructions):
     assert len(sequences) <= 1.15 * max(n_tokens / 200, n_loss / 110)
 
 
+def test_packed_conversations_bear_loss_on_the_answers_alone(spark):
+    # Made-up conversations of one question and one answer.
+    turns = [turn for n in range(40) for turn in ((n, 0, "user", "Why? " * n), (n, 1, "assistant", "So"))]
+    chats = format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    tokens = masked_token_ids("text", "loss_spans", Tokenization.named(FILE_TOKENIZER, 2))
+    limits = SequenceLimits(tokens=1000, loss_tokens=8)
+    packed = pack_examples(chats, limits, doc_id="conv_id", ids=tokens["ids"], loss_mask=tokens["loss_mask"])
+    learned = [np.frombuffer(row.ids, "<u4")[np.frombuffer(row.loss_mask, bool)].tolist() for row in packed.collect()]
+    assert learned == [slow.token_ids(FILE_TOKENIZER, ["So"])[0] * 4] * 10
+
+
 def test_the_dot_product_pairs_items_of_opposite_shape():
     demands = np.array([(7, 2), (7, 2), (3, 3), (2, 7), (2, 7)])
     assert fill_bins(demands, np.array([10, 10])) == [[0, 3], [1, 4], [2]]
