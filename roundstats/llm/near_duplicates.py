@@ -29,8 +29,8 @@ from roundstats.operators.joins import Lookup, join_lookup
 from roundstats.workspace import materialize_with, stage
 
 # A tile pairs two blocks. A block has about this many nodes, or fewer if they are long.
-_BLOCK_NODES = 512
-_BLOCK_SHINGLES = 1 << 19
+_BLOCK_NODES = 192
+_BLOCK_SHINGLES = 192 * 1024
 
 
 def near_duplicate_groups(
