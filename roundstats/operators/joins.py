@@ -85,7 +85,10 @@ def join_lookup(
     """
     side, keys = lookup.rows, list(on)
     broadcast = lookup.fits_broadcast
-    if not broadcast:
+    if broadcast:
+        # A small table in thousands of shuffle partitions would otherwise take as many tasks to gather.
+        side = side.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    else:
         rows, repeat = _salt_hot_keys(rows, keys, rows if skewed_like is None else skewed_like)
         side, keys = repeat(side), [*keys, _SALT]
     renamed = {key: f"_lookup_{key}" for key in keys}
