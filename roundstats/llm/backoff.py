@@ -3,7 +3,7 @@
 A word's score is the relative frequency of the longest n-gram ending in it that the corpus has,
 times `alpha` for every word of context that had to be given up. No machine holds the model:
 
-1. Documents are dealt into blocks and exploded into n-grams, which are counted per block.
+1. Documents, repeated rows too, are dealt into even blocks and exploded into n-grams, counted per block.
 2. These counts are shuffled by hash bucket and summed into the count table.
 3. The exploded n-grams are joined to the table, bucket by bucket.
 4. The counts go back to their blocks, where scores are summed per document.
@@ -20,12 +20,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roundstats.llm import varints
 from roundstats.llm.arrays import look_up, row_sums, run_heads, run_offsets
-from roundstats.llm.tasks import prepare_workers
+from roundstats.llm.tasks import number_copies, prepare_workers
 from roundstats.llm.words import NOT_ALPHANUMERIC, Words, window_hashes
 
 SCORE_SCHEMA = "doc_id long, n_words long, n_backed_off long, n_unknown long, log10_score double, perplexity double"
@@ -71,14 +71,14 @@ def score_documents(
     prepare_workers(documents.sparkSession)
     rows = documents.select(F.col(doc_id).cast("long"), text).toDF("doc_id", "text")
     known = None if corpus is None else corpus.select(text).toDF("text")
-    leave_out, n_blocks = known is None, _count_blocks(rows, settings)
-    n_buckets = n_blocks if leave_out else max(n_blocks, _count_blocks(known, settings))
+    leave_out, (blocks, n_blocks) = known is None, deal_into_blocks(rows, settings.block_bytes)
+    known_bytes = 0 if leave_out else known.agg(F.sum(_row_bytes())).first()[0] or 0
+    n_buckets = max(n_blocks, math.ceil(known_bytes / settings.block_bytes))
     bucket_bits = min(max(n_buckets.bit_length(), _BUCKET_BITS[0]), _BUCKET_BITS[-1])
 
     def explode(block: pa.Table | pa.RecordBatch) -> pa.RecordBatch:
         return _exploded(block, settings.order, bucket_bits)
 
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int"))
     grams = blocks.groupBy("block").applyInArrow(lambda block: pa.table(explode(block)), _GRAMS_SCHEMA)
     if leave_out:
         # What occurs once occurs in no other document, so leaving it out of the table changes no score.
@@ -96,9 +96,21 @@ def score_documents(
     return blocks.groupBy("block").cogroup(counts.groupBy("origin")).applyInArrow(score, SCORE_SCHEMA)
 
 
-def _count_blocks(rows: DataFrame, settings: Backoff) -> int:
-    n_bytes = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
-    return max(math.ceil(n_bytes / settings.block_bytes), rows.sparkSession.sparkContext.defaultParallelism)
+def deal_into_blocks(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """Give rows of `doc_id` and `text` a `block` by their hash, and tell how many blocks there are.
+
+    Equal rows have equal hashes. If the repeats of an id could fill a block, equal rows are numbered first.
+    """
+    ids = rows.groupBy("doc_id").agg(F.sum(_row_bytes()).alias("all"), F.max(_row_bytes()).alias("longest"))
+    n_bytes, repeated_bytes = (n or 0 for n in ids.agg(F.sum("all"), F.max(F.col("all") - F.col("longest"))).first())
+    n_blocks = max(math.ceil(n_bytes / block_bytes), rows.sparkSession.sparkContext.defaultParallelism)
+    unequal = number_copies(rows, "copy") if repeated_bytes > block_bytes else rows
+    block = F.pmod(F.xxhash64(*unequal.columns), F.lit(n_blocks)).cast("int")
+    return unequal.select("doc_id", "text", block.alias("block")), n_blocks
+
+
+def _row_bytes() -> Column:
+    return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES
 
 
 def _exploded(block: pa.Table | pa.RecordBatch, order: int, bucket_bits: int) -> pa.RecordBatch:

@@ -6,7 +6,8 @@ match the room that it has left. Limiting loss-bearing tokens evens out the weig
 of instruction data, where some examples are nearly all prompt and others nearly all answer.
 
 One shuffle deals the examples into pools by a hash. That mixes the sources, bounds the search,
-and makes the sequences the same on any cluster and in any retry.
+and makes the sequences the same on any cluster and in any retry. The copies of a row that is
+repeated more often than a pool is large, as in an upsampled set, are dealt a poolful at a time.
 """
 
 import itertools
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roundstats.llm.arrays import binary_column, bytes_of, list_column, offsets_of, row_sums, struct_column
-from roundstats.llm.tasks import deal, prepare_workers
+from roundstats.llm.tasks import deal, number_copies, prepare_workers
 from roundstats.llm.tokens import ID_TYPE
 
 SEQUENCE_SCHEMA = (
@@ -77,11 +78,9 @@ def pack_examples(
     Sequence ids are unique but not consecutive. Other columns are ignored.
     """
     prepare_workers(examples.sparkSession)
-    n_pools = max(1, round(examples.count() / pool_size))
     mask = F.lit(None).cast("binary") if loss_mask is None else loss_mask
     rows = examples.select(doc_id, ids, mask).toDF("doc_id", "ids", "mask")
-    rows = rows.withColumn("doc_id", F.col("doc_id").cast("long")).withColumn("draw", F.xxhash64(*rows.columns))
-    pools = deal(rows.withColumn("pool", F.pmod("draw", F.lit(n_pools))), "pool", n_pools)
+    pools = _pools(rows.withColumn("doc_id", F.col("doc_id").cast("long")), pool_size)
 
     def pack_pools(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pool, members in itertools.groupby(_examples(batches), lambda example: example.pool):
@@ -131,6 +130,16 @@ def _fill_greedily(demands: np.ndarray, capacity: np.ndarray, vectors: np.ndarra
     return bins
 
 
+def _pools(rows: DataFrame, pool_size: int) -> DataFrame:
+    """Give each row a random `draw` and the `pool` that follows from it, and bring each pool's rows together."""
+    counts = rows.groupBy("doc_id").count().agg(F.sum("count"), F.max("count"))
+    n_rows, most_per_id = (count or 0 for count in counts.first())
+    if most_per_id > pool_size:
+        rows = number_copies(rows, "poolful").withColumn("poolful", F.floor(F.col("poolful") / pool_size))
+    n_pools, drawn = max(1, round(n_rows / pool_size)), rows.withColumn("draw", F.xxhash64(*rows.columns))
+    return deal(drawn.withColumn("pool", F.pmod("draw", F.lit(n_pools))), "pool", n_pools)
+
+
 def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[_Example]:
     for batch in batches:
         (ids, id_offsets), (masks, mask_offsets) = bytes_of(batch["ids"]), bytes_of(batch["mask"])

@@ -17,6 +17,7 @@ CHUNK_BYTES = 1 << 21
 _BATCH_BYTES = 4_000_000
 _SMALL_BYTES_PER_CORE = 1 << 22
 _LEAST_BYTES_PER_TASK = 1 << 19
+_COPIES_AT_ONCE = 1 << 12
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -72,5 +73,24 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
 
 def deal(rows: DataFrame, group: str, n_groups: int) -> DataFrame:
     """Shuffle groups numbered from 0 so that all tasks get equally many, which hashing would leave to chance."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionById(min(n_groups, tasks), F.col(group).cast("int"))
+    return rows.repartitionById(min(n_groups, _shuffle_tasks(rows)), F.col(group).cast("int"))
+
+
+def number_copies(rows: DataFrame, name: str) -> DataFrame:
+    """Number from 0 the rows that are equal in every column, so that a hash can deal them to many tasks.
+
+    Copies are counted before the shuffle and made anew after it, so a retried task gives the same numbers.
+    """
+
+    def run(first: Column) -> Column:
+        return F.array(first, F.least(first + _COPIES_AT_ONCE, F.col(name)) - 1)
+
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias(name))
+    firsts = F.sequence(F.lit(0), F.col(name) - 1, F.lit(_COPIES_AT_ONCE))
+    runs = counted.withColumn(name, F.explode(F.transform(firsts, run)))
+    dealt = runs.repartition(_shuffle_tasks(rows), *runs.columns)
+    return dealt.withColumn(name, F.explode(F.sequence(F.col(name)[0], F.col(name)[1])))
+
+
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from roundstats.llm import varints
 from roundstats.llm.arrays import offsets_of
-from roundstats.llm.backoff import Backoff, score_documents
+from roundstats.llm.backoff import Backoff, deal_into_blocks, score_documents
 from roundstats.llm.reports import backoff_scores
 from tests.llm import corpus, slow
 from tests.llm.corpus import prose
@@ -76,3 +76,15 @@ def test_packed_numbers_come_back(rows):
     values, offsets = np.array(sum(rows, []), np.uint64), offsets_of([len(row) for row in rows])
     for pack, unpack in ((varints.pack, varints.unpack), (varints.pack_ascending, varints.unpack_ascending)):
         assert [part.tolist() for part in unpack(pack(values, offsets))] == [values.tolist(), offsets.tolist()]
+
+
+def test_a_row_that_makes_up_a_third_of_the_table_is_dealt_over_all_blocks(spark):
+    texts = [prose(20, seed) for seed in range(600)] + [prose(20, -1)] * 300
+    repeated, small = corpus.frame(spark, texts, [*range(600), *[None] * 300]), Backoff(block_bytes=10_000)
+    blocks, n_blocks = deal_into_blocks(repeated, small.block_bytes)
+    sizes = [size for _, size in blocks.groupBy("block").count().collect()]
+    assert sum(sizes) == 900 and n_blocks > 10 and max(sizes) < 2 * 900 / n_blocks
+
+    apart = rows_of(score_documents(corpus.frame(spark, texts), settings=small))
+    expected = [row | {"doc_id": row["doc_id"] if row["doc_id"] < 600 else None} for row in apart]
+    assert_same_rows(score_documents(repeated, settings=small), expected)

@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from roundstats.llm.chat import format_conversations
 from roundstats.llm.packing import SequenceLimits, fill_bins, pack_examples
@@ -91,6 +92,15 @@ def test_a_row_repeated_many_times_and_rows_without_ids(spark):
     assert {piece["doc_id"] for sequence in sequences for piece in sequence["pieces"]} == {None}
 
 
+def test_the_copies_of_one_row_are_packed_by_many_tasks(spark):
+    example = slow.id_bytes([7] * 10)
+    copies = spark.range(9000).select(F.lit(1).alias("doc_id"), F.lit(example).alias("ids"))
+    packed = pack_examples(copies, SequenceLimits(100), pool_size=50)
+    sequences = rows_of(packed.withColumn("task", F.spark_partition_id()))
+    assert [sequence["ids"] for sequence in sequences] == [example * 10] * 900
+    assert max(Counter(sequence["task"] for sequence in sequences).values()) < 900 / 4
+
+
 def test_limits_must_be_positive():
     with pytest.raises(ValueError):
         SequenceLimits(loss_tokens=0)
