@@ -13,7 +13,7 @@ with one name the later in the text wins. All of it is done by built-in expressi
 that reads the response.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,13 +80,15 @@ def decode_payloads(
     )
 
     def record(element: Column) -> Column:
+        number = element["record_no"].alias("record_no")
+        if not columns and member_prefix is None:
+            return F.struct(number)
+
         def pick(flat: Column) -> Column:
-            fields = [_typed(flat, name).alias(name) for name in columns]
-            if member_prefix is not None:
-                fields.append(_described(flat, member_prefix).alias("members"))
-            return F.struct(element["record_no"].alias("record_no"), *fields)
+            members = [] if member_prefix is None else [_described(flat, member_prefix).alias("members")]
+            return _with_typed(flat, columns, lambda fields: F.struct(number, *fields, *members))
 
-        return once(_flattened(element["value"]) if columns or member_prefix is not None else F.lit(0), pick)
+        return once(_flattened(element["value"], columns, member_prefix), pick)
 
     numbered = F.transform("elements", lambda value, n: F.struct((n + 1).alias("record_no"), value.alias("value")))
     records = F.transform(F.filter(numbered, lambda element: json_values.is_object(element["value"])), record)
@@ -133,8 +135,20 @@ def read_market_latest(spark: SparkSession, output: str) -> DataFrame:
     return latest_per_athlete(read_stored(spark, f"{output}/market_latest"))
 
 
-def _flattened(record: Column) -> Column:
-    """The `names` and `values` of a record's flattened members, the last first, so that a search finds the winner."""
+def _flattened(record: Column, columns: Sequence[str], prefix: str | None) -> Column:
+    """The `names` and `values` of a record's flattened members, the last first, so that a search finds the winner.
+
+    A member that can give neither one of `columns` nor a name with `prefix` is left out before it is parsed.
+    """
+    # `clube_id` may come from a member of that name, or from the object `clube`.
+    stems = sorted({name[:end] for name in columns for end, letter in enumerate(f"{name}_") if letter == "_"})
+
+    def is_needed(member: Column) -> Column:
+        needed = member["key"].isin(stems)
+        if prefix is not None:
+            start = F.concat(member["key"], F.lit("_"))
+            needed |= start.startswith(prefix) | F.lit(prefix).startswith(start)
+        return needed & (member["key"] != DROPPED_MEMBER)
 
     def spliced(member: Column) -> Column:
         def renamed(inner: Column) -> Column:
@@ -143,17 +157,30 @@ def _flattened(record: Column) -> Column:
         inside = F.transform(json_values.members_of(member["value"]), renamed)
         return F.when(json_values.is_object(member["value"]), inside).otherwise(F.array(member))
 
-    kept = F.filter(json_values.members_of(record), lambda member: member["key"] != DROPPED_MEMBER)
+    kept = F.filter(json_values.members_of(record), is_needed)
     members = F.reverse(F.flatten(F.transform(kept, spliced)))
     return once(members, lambda flat: F.struct(flat["key"].alias("names"), flat["value"].alias("values")))
 
 
-def _value_of(flat: Column, name: Column | str) -> Column:
+def _value_of(flat: Column, name: Column) -> Column:
     return F.get(flat["values"], F.array_position(flat["names"], name).cast("int") - 1)
 
 
-def _typed(flat: Column, name: str) -> Column:
-    return once(_value_of(flat, name), _CONVERTERS[MARKET_COLUMNS[name]])
+def _with_typed(flat: Column, columns: Sequence[str], use: Callable[[list[Column]], Column]) -> Column:
+    """Pass the typed `columns` to `use`. Those of one type share one converter, which keeps the plan small."""
+    by_type: dict[str, list[str]] = {}
+    for name in columns:
+        by_type.setdefault(MARKET_COLUMNS[name], []).append(name)
+
+    def converted(kind: str) -> Column:
+        values = F.transform(F.lit(by_type[kind]), lambda name: _value_of(flat, name))
+        return F.transform(values, _CONVERTERS[kind]).alias(kind)
+
+    def field(typed: Column, name: str) -> Column:
+        kind = MARKET_COLUMNS[name]
+        return typed[kind][by_type[kind].index(name)].alias(name)
+
+    return once(F.struct(*map(converted, by_type)), lambda typed: use([field(typed, name) for name in columns]))
 
 
 def _described(flat: Column, prefix: str) -> Column:

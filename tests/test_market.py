@@ -61,6 +61,15 @@ def test_the_later_of_two_colliding_members_wins(spark, tmp_path):
     assert [row["clube_id"] for row in loaded] == list(records.values())
 
 
+@pytest.mark.parametrize("prefix", ["", "sc", "scout", "scout_", "scout_G", "scout_x_", "other"])
+def test_a_prefix_finds_its_members_however_they_are_nested(spark, tmp_path, prefix):
+    record = '{"scout": {"G": 1, "A": 2, "x_y": 3}, "scout_GS": 4, "scout_x": {"z": 5}, "scouts": 6, "s": {"c": 7}}'
+    names = ["s_c", "scout_A", "scout_G", "scout_GS", "scout_x_y", "scout_x_z", "scouts"]
+    data_dir = write_tables(tmp_path, market_payloads=[payload(1, f'{{"atletas": [{record}]}}')])
+    members = market_records(read_payloads(spark, data_dir), [], prefix).first().members
+    assert sorted(member.name for member in members) == [name for name in names if name.startswith(prefix)]
+
+
 def test_extreme_values_spoil_only_themselves(spark, tmp_path):
     # Made-up hostile input: half a surrogate pair, numbers beyond any type, and endless nesting.
     record = {"atleta_id": 1, "apelido": "a" + chr(0xD800), "preco_num": 10**400, "jogos_num": "1e999999999"}
