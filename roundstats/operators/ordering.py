@@ -18,9 +18,11 @@ def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut the rows into even, consecutive slices of a total order.
 
     Adds `_slice` and the row's `_place` in it, both from 0. The result is checkpointed, because
-    slice borders come from a sample and must not move between two uses.
+    slice borders come from a sample and must not move between two uses. Rows that tie are told apart
+    by the partition that they come from, so that a border can fall among them however many they are.
     """
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    sourced = rows.withColumn("_source", F.spark_partition_id())
+    ranged = sourced.repartitionByRange(*order, "_source").drop("_source").sortWithinPartitions(*order)
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
     return materialize(ranged.withColumns({"_slice": F.spark_partition_id(), "_place": place}))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roundstats.catalog import JOBS
 from roundstats.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, join_lookup, repeated_join
-from roundstats.operators.ordering import number_within, sorted_slices, top_per_group
+from roundstats.operators.ordering import number_within, running_total, sorted_slices, top_per_group
 from roundstats.sources.file_tree import Selection, open_tree
 from roundstats.sources.round_files import parse_files
 from roundstats.sources.tables import read_table
@@ -21,7 +21,8 @@ from tests.support import assert_same_rows, executed_plan, rows_of, session_sett
 @pytest.fixture(scope="module")
 def skewed(spark):
     """A third of the rows have the key 0, and another third null."""
-    return spark.range(60_000).selectExpr("id AS row_id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 500 END AS key")
+    rows = spark.range(60_000, numPartitions=12)
+    return rows.selectExpr("id AS row_id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 500 END AS key")
 
 
 def largest_task_share(rows) -> float:
@@ -57,6 +58,14 @@ def test_sorted_slices_cut_through_hot_groups(skewed, like_a_large_run):
     assert largest_task_share(sorted_slices(skewed, ["key", "row_id"])) < 0.2
 
 
+def test_rows_that_tie_are_cut_into_slices_too_and_each_counted_once(skewed, like_a_large_run):
+    copies = skewed.select("key", F.lit(1).alias("size"))
+    assert largest_task_share(sorted_slices(copies, ["key"])) < 0.2
+    placed = running_total(copies, [F.asc_nulls_last("key")], "size", "before").orderBy("before").toArrow()
+    assert placed["before"].to_pylist() == list(range(60_000))
+    assert placed["key"].to_pylist() == placed.sort_by("key")["key"].to_pylist()
+
+
 def test_distributed_numbering_equals_a_window(skewed, like_a_large_run):
     windowed = skewed.selectExpr("*", "bigint(row_number() OVER (PARTITION BY key ORDER BY row_id DESC)) AS n")
     assert_same_rows(number_within(skewed, ["key"], [F.desc("row_id")], "n"), rows_of(windowed))
