@@ -54,9 +54,12 @@ class Folder:
         self._fs.delete(self._root, True)
 
     def read_text(self, relative: str) -> str:
+        return self.read_bytes(relative).decode()
+
+    def read_bytes(self, relative: str) -> bytes:
         stream = self._fs.open(self._child(relative))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
