@@ -19,6 +19,7 @@ from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,9 @@ INDEX_ENTRY = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4"),
 _HEADER_BYTES = len(MAGIC) + 8
 _TOKENS_AT_ONCE = 1 << 19
 _COUNTED_BYTES = 1 << 23
+# A row's place in the corpus. A digest of its ids and the partition that it came from break the ties of a
+# `doc_id`, so that files can begin among the rows of one id, and among the copies of one row.
+_PLACE = np.dtype([("has_id", "?"), ("doc_id", "<i8"), ("digest", "<i8"), ("source", "<i4")])
 
 
 def write_token_files(
@@ -51,7 +55,7 @@ def write_token_files(
 
     A file is closed once it has `file_tokens` ids; documents are never cut. Null `ids` make a
     document without tokens. Rows without a `doc_id` come first, and rows that share one are all
-    written, in an order that depends on their ids alone. Other columns are ignored.
+    written, by many tasks if need be, in an order that depends on their ids alone. Other columns are ignored.
     """
     spark = documents.sparkSession
     prepare_workers(spark)
@@ -59,7 +63,8 @@ def write_token_files(
     if folder.names():
         raise FileExistsError(f"{path} is not empty")
     rows = documents.select(doc_id, _narrowed(ids)).toDF("doc_id", "narrow")
-    with staged(rows.select(F.col("doc_id").cast("long"), "narrow.*")) as tokenized:
+    rows = rows.select(F.col("doc_id").cast("long"), "narrow.*", F.spark_partition_id().alias("source"))
+    with staged(rows) as tokenized:
         ranking = _by_frequency(tokenized)
         ranks = pa.table({"rank": np.arange(len(ranking)), "token_id": ranking})
         spark.createDataFrame(ranks).coalesce(1).write.parquet(folder / "ranking")
@@ -114,13 +119,15 @@ def _narrowed(ids: Column | str) -> Column:
         counts = np.bincount(values)
         present, kind = np.flatnonzero(counts), np.min_scalar_type(len(counts)).newbyteorder("<")
         first_row_only = np.minimum(np.arange(len(offsets)), 1) * len(present)
+        digests = np.fromiter(map(xxhash.xxh3_64_intdigest, np.split(values, offsets[1:-1])), np.uint64, len(column))
         return struct_column(
             n_tokens=np.diff(offsets),
+            digest=digests.view(np.int64),
             ids=binary_column(values.astype(kind), offsets),
             counts=list_column(struct_column(token_id=present, n=counts[present]), first_row_only),
         )
 
-    schema = "n_tokens long, ids binary, counts array<struct<token_id: long, n: long>>"
+    schema = "n_tokens long, digest long, ids binary, counts array<struct<token_id: long, n: long>>"
     return over_texts(narrow, schema, ids, chunk_bytes=_COUNTED_BYTES)
 
 
@@ -136,11 +143,11 @@ def _write_files(tokenized: DataFrame, ranking: np.ndarray, folder_uri: str, fil
     rank_of = np.zeros(ranking.max(initial=0) + 1, ID_TYPE)
     rank_of[ranking] = np.arange(len(ranking))
 
-    def encode(narrow: pa.Array, n_tokens: pa.Array, doc_ids: pa.Array) -> pa.Array:
+    def encode(narrow: pa.Array, n_tokens: pa.Array, places: pa.Array) -> pa.Array:
         counts = n_tokens.to_numpy()
         rows = [np.frombuffer(row, f"<u{len(row) // n if n else 1}") for row, n in zip(narrow.to_pylist(), counts)]
         control, data = stream_vbyte.encode(rank_of.take(np.concatenate(rows)), offsets_of(counts))
-        tasks = np.searchsorted(borders, doc_ids.fill_null(np.iinfo(np.int64).min).to_numpy(), "right")
+        tasks = np.searchsorted(borders, _comparable(places), "right")
         return struct_column(task=tasks.astype(np.int32), control=control, data=data)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,18 +155,29 @@ def _write_files(tokenized: DataFrame, ranking: np.ndarray, folder_uri: str, fil
             place = {"task": parts[0]["task"][0].as_py(), "number": number}
             yield pa.RecordBatch.from_pylist([place | _write_file(folder_uri, parts)])
 
-    coded = over_texts(encode, "task int, control binary, data binary", "ids", F.col("n_tokens"), F.col("doc_id"))
-    documents = tokenized.withColumn("coded", coded).select("doc_id", "n_tokens", "coded.*")
+    coded = over_texts(encode, "task int, control binary, data binary", "ids", F.col("n_tokens"), _place())
+    documents = tokenized.withColumn("coded", coded).select("doc_id", "digest", "n_tokens", "coded.*")
     dealt = documents.repartitionById(len(borders) + 1, F.col("task"))
-    ordered = dealt.sortWithinPartitions("doc_id", "n_tokens", "control", "data")
+    ordered = dealt.sortWithinPartitions("doc_id", "digest")
     return ordered.mapInArrow(write, "task long, number long, file string, n_documents long, n_tokens long")
 
 
 def _file_borders(tokenized: DataFrame, file_tokens: int) -> np.ndarray:
-    """The `doc_id` at which each file after the first begins. Spark's range partitioning would read all ids for it."""
-    placed = running_total(tokenized.select("doc_id", "n_tokens"), ["doc_id", "n_tokens"], "n_tokens", "start")
+    """The place at which each file after the first begins. Spark's range partitioning would read all ids for it."""
+    places = tokenized.select(_place().alias("place"), "n_tokens").select("place.*", "n_tokens")
+    placed = running_total(places, _PLACE.names, "n_tokens", "start")
     later = placed.where(F.col("start") >= file_tokens).groupBy(F.floor(F.col("start") / file_tokens))
-    return np.unique(later.agg(F.min("doc_id").alias("first")).toArrow()["first"].drop_null().to_numpy())
+    firsts = later.agg(F.min(F.struct(*_PLACE.names)).alias("first")).toArrow()["first"]
+    return np.unique(_comparable(firsts.combine_chunks()))
+
+
+def _place() -> Column:
+    doc_id = F.coalesce("doc_id", F.lit(0))
+    return F.struct(F.isnotnull("doc_id").alias("has_id"), doc_id.alias("doc_id"), "digest", "source")
+
+
+def _comparable(places: pa.StructArray) -> np.ndarray:
+    return np.rec.fromarrays([field.to_numpy(zero_copy_only=False) for field in places.flatten()], _PLACE)
 
 
 def _fill_files(batches: Iterable[pa.RecordBatch], file_tokens: int) -> Iterator[list[pa.RecordBatch]]:
