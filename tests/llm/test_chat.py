@@ -92,6 +92,13 @@ def test_a_huge_conversation_is_cut_into_bounded_parts(spark, like_a_large_run):
     assert [turn for part in own for turn in part["turns"]] == rows_of(whole)[0]["turns"]
 
 
+def test_the_copies_of_one_turn_are_cut_into_bounded_parts_too(spark, like_a_large_run):
+    turns, template = turns_frame(spark, [(1, 0, "assistant", "again")] * 600), ChatTemplate()
+    parts = format_conversations(turns, part_bytes=20_000).select(F.size(template.turns_of("text")))
+    sizes = [size for (size,) in parts.collect()]
+    assert sum(sizes) == 600 and max(sizes) <= 20
+
+
 def test_a_very_long_turn_stays_whole(spark):
     turns = turns_frame(spark, [(1, 0, "user", "?"), (1, 1, "assistant", "é<|end|>\\" * 300_000), (1, 2, "user", "!")])
     assert_same_rows(chat_digests(turns).drop("formatted_chars"), digests(rows_of(turns)))
