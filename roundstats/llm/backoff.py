@@ -12,25 +12,31 @@ An n-gram has one entry per block however frequent it is, so no key is hot. The
 bucket travel as one row of packed numbers, about five bytes each while buckets are fewer than entries.
 N-grams are known by their bucket and a 40-bit fingerprint. Buckets multiply with the corpus, so at
 any size about one lookup in a million meets the count of another n-gram.
+
+The table of a trusted corpus can be stored as `NgramCounts`, to score any number of later crawls by it.
 """
 
+import json
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roundstats.llm import varints
 from roundstats.llm.arrays import look_up, row_sums, run_heads, run_offsets
 from roundstats.llm.tasks import number_copies, prepare_workers
 from roundstats.llm.words import NOT_ALPHANUMERIC, Words, window_hashes
+from roundstats.sources.folders import Folder
 
 SCORE_SCHEMA = "doc_id long, n_words long, n_backed_off long, n_unknown long, log10_score double, perplexity double"
 
 _GRAMS_SCHEMA = f"bucket int, block int, keys {varints.ASCENDING_TYPE}, counts binary"
+_TABLE_SCHEMA = f"table_bucket int, keys {varints.ASCENDING_TYPE}, counts binary"
+_KEYING_FILE = "keying.json"
 _ROW_BYTES = 16
 _FINGERPRINT_BITS = 40
 _BUCKET_BITS = range(8, 64 - _FINGERPRINT_BITS + 1)
@@ -51,9 +57,66 @@ class Backoff:
             raise ValueError("The order must be at least 1, and alpha above 0 and at most 1.")
 
 
+@dataclass(frozen=True)
+class Keying:
+    """N-grams up to `order` have the leading `key_bits` of their hash as key, and its `bucket_bits` as bucket."""
+
+    order: int
+    key_bits: int
+    bucket_bits: int
+
+    @classmethod
+    def for_blocks(cls, order: int, n_blocks: int) -> "Keying":
+        bucket_bits = min(max(n_blocks.bit_length(), _BUCKET_BITS[0]), _BUCKET_BITS[-1])
+        return cls(order, bucket_bits + _FINGERPRINT_BITS, bucket_bits)
+
+
+@dataclass(frozen=True)
+class NgramCounts:
+    """The count table of a corpus, with a row for each hash bucket. It grows with the corpus and stays distributed."""
+
+    table: DataFrame
+    keying: Keying
+
+    @classmethod
+    def of(cls, corpus: DataFrame, settings: Backoff = Backoff(), *, text: str = "text") -> "NgramCounts":
+        """Count every n-gram of every row, where it is read. Null texts add nothing, and repeated rows count again."""
+        prepare_workers(corpus.sparkSession)
+        texts = corpus.select(text, F.lit(0)).toDF("text", "block")
+        n_bytes = texts.agg(F.sum(_row_bytes())).first()[0] or 0
+        keying = Keying.for_blocks(settings.order, math.ceil(n_bytes / settings.block_bytes))
+        grams = texts.mapInArrow(lambda batches: (_exploded(batch, keying) for batch in batches), _GRAMS_SCHEMA)
+        return cls(_count_table(grams, min_count=1), keying)
+
+    def save(self, path: str) -> None:
+        """Store the counts in the folder `path`, which must not hold any yet. They can be loaded only when complete."""
+        folder = Folder(self.table.sparkSession, path)
+        self.table.write.parquet(folder / "counts")
+        folder.publish_text(_KEYING_FILE, json.dumps(asdict(self.keying)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "NgramCounts":
+        folder = Folder(spark, path)
+        keying = Keying(**json.loads(folder.read_text(_KEYING_FILE)))
+        return cls(spark.read.parquet(folder / "counts"), keying)
+
+    def split(self, bucket_bits: int) -> "NgramCounts":
+        """The same counts in at least so many buckets, so that a small table can meet far more text in small groups."""
+        if bucket_bits <= self.keying.bucket_bits:
+            return self
+        keying = replace(self.keying, bucket_bits=bucket_bits)
+
+        def split_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (batch.slice(number, 1) for batch in batches for number in range(len(batch))):
+                (keys, _), (counts, _) = varints.unpack_ascending(row["keys"]), varints.unpack(row["counts"])
+                yield _by_bucket(keys, counts, keying).rename_columns(row.column_names)
+
+        return NgramCounts(self.table.mapInArrow(split_each, _TABLE_SCHEMA), keying)
+
+
 def score_documents(
     documents: DataFrame,
-    corpus: DataFrame | None = None,
+    corpus: DataFrame | NgramCounts | None = None,
     settings: Backoff = Backoff(),
     *,
     doc_id: str = "doc_id",
@@ -66,32 +129,27 @@ def score_documents(
     characters, with A to Z in lower case. A text's first words use the context they have, without a
     penalty. A word that the counts lack scores `alpha / (N + 1)` as a unigram, where N is the number
     of words counted. A null or wordless text has a `log10_score` of 0 and a null `perplexity`.
-    Ids may be null or repeated, and other columns are ignored.
+    Ids may be null or repeated, and other columns are ignored. Ready counts serve any order up to their own.
     """
     prepare_workers(documents.sparkSession)
     rows = documents.select(F.col(doc_id).cast("long"), text).toDF("doc_id", "text")
-    known = None if corpus is None else corpus.select(text).toDF("text")
-    leave_out, (blocks, n_blocks) = known is None, deal_into_blocks(rows, settings.block_bytes)
-    known_bytes = 0 if leave_out else known.agg(F.sum(_row_bytes())).first()[0] or 0
-    n_buckets = max(n_blocks, math.ceil(known_bytes / settings.block_bytes))
-    bucket_bits = min(max(n_buckets.bit_length(), _BUCKET_BITS[0]), _BUCKET_BITS[-1])
-
-    def explode(block: pa.Table | pa.RecordBatch) -> pa.RecordBatch:
-        return _exploded(block, settings.order, bucket_bits)
-
-    grams = blocks.groupBy("block").applyInArrow(lambda block: pa.table(explode(block)), _GRAMS_SCHEMA)
-    if leave_out:
-        # What occurs once occurs in no other document, so leaving it out of the table changes no score.
-        table = _count_table(grams, min_count=2)
-    else:
-        # No counts go back to a separate corpus, so it is exploded where it is read.
-        batches = known.withColumn("block", F.lit(0))
-        table = _count_table(batches.mapInArrow(lambda own: map(explode, own), _GRAMS_SCHEMA), min_count=1)
+    leave_out, (blocks, n_blocks) = corpus is None, deal_into_blocks(rows, settings.block_bytes)
+    keying = Keying.for_blocks(settings.order, n_blocks)
+    if not leave_out:
+        known = corpus if isinstance(corpus, NgramCounts) else NgramCounts.of(corpus, settings, text=text)
+        if known.keying.order < settings.order:
+            raise ValueError(f"The counts reach only order {known.keying.order}.")
+        known = known.split(keying.bucket_bits)
+        keying = replace(known.keying, order=settings.order)
+
+    grams = blocks.groupBy("block").applyInArrow(lambda block: pa.table(_exploded(block, keying)), _GRAMS_SCHEMA)
+    # What occurs once occurs in no other document, so leaving it out of the rows' own table changes no score.
+    table = _count_table(grams, min_count=2) if leave_out else known.table
     counts = _join(grams, table)
 
     def score(block: pa.Table, found: pa.Table) -> pa.Table:
         totals, _ = varints.unpack(found.sort_by("bucket")["counts"])
-        return _scores(block, totals.view(np.int64), settings, bucket_bits, leave_out)
+        return _scores(block, totals.view(np.int64), settings, keying, leave_out)
 
     return blocks.groupBy("block").cogroup(counts.groupBy("origin")).applyInArrow(score, SCORE_SCHEMA)
 
@@ -113,19 +171,24 @@ def _row_bytes() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES
 
 
-def _exploded(block: pa.Table | pa.RecordBatch, order: int, bucket_bits: int) -> pa.RecordBatch:
+def _exploded(block: pa.Table | pa.RecordBatch, keying: Keying) -> pa.RecordBatch:
     """A block's distinct n-grams of all orders with their counts in it, a row for each bucket."""
     words = Words(block["text"], NOT_ALPHANUMERIC, lower=True)
-    keys = np.concatenate([[_EMPTY_GRAM], *(keys for _, keys in _grams(words, order, bucket_bits))])
+    keys = np.concatenate([[_EMPTY_GRAM], *(keys for _, keys in _grams(words, keying))])
     keys.sort()
     runs = run_offsets(keys)
     keys, counts = keys[runs[:-1]], np.diff(runs)
     counts[0] = len(words)
-    buckets = (keys >> _FINGERPRINT_BITS).astype(np.int32)
+    rows = _by_bucket(keys, counts, keying)
+    return rows.add_column(1, "block", pa.repeat(block["block"][0], len(rows)))
+
+
+def _by_bucket(keys: np.ndarray, counts: np.ndarray, keying: Keying) -> pa.RecordBatch:
+    """Pack ascending keys and their counts into a row for each bucket."""
+    buckets = (keys >> (keying.key_bits - keying.bucket_bits)).astype(np.int32)
     rows = run_offsets(buckets)
     columns = {
         "bucket": buckets[rows[:-1]],
-        "block": pa.repeat(block["block"][0], len(rows) - 1),
         "keys": varints.pack_ascending(keys, rows),
         "counts": varints.pack(counts, rows),
     }
@@ -149,8 +212,7 @@ def _count_table(grams: DataFrame, min_count: int) -> DataFrame:
         }
         return pa.table(columns)
 
-    schema = f"table_bucket int, keys {varints.ASCENDING_TYPE}, counts binary"
-    return grams.groupBy("bucket").applyInArrow(add_up, schema)
+    return grams.groupBy("bucket").applyInArrow(add_up, _TABLE_SCHEMA)
 
 
 def _join(grams: DataFrame, table: DataFrame) -> DataFrame:
@@ -167,24 +229,24 @@ def _join(grams: DataFrame, table: DataFrame) -> DataFrame:
     return both.applyInArrow(match, "origin int, bucket int, counts binary")
 
 
-def _grams(words: Words, order: int, bucket_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _grams(words: Words, keying: Keying) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length from 1: the words in which an n-gram ends, and the keys of those n-grams."""
     hashes, remaining = words.hashes(), words.remaining()
-    for length in range(1, order + 1):
+    for length in range(1, keying.order + 1):
         starts = np.flatnonzero(remaining >= length)
-        keys = window_hashes(hashes, length)[starts] >> (64 - _FINGERPRINT_BITS - bucket_bits)
+        keys = window_hashes(hashes, length)[starts] >> (64 - keying.key_bits)
         yield starts + length - 1, np.maximum(keys, _EMPTY_GRAM + 1)
 
 
-def _counts_by_word(words: Words, totals: np.ndarray, order: int, bucket_bits: int, leave_out: bool) -> np.ndarray:
+def _counts_by_word(words: Words, totals: np.ndarray, keying: Keying, leave_out: bool) -> np.ndarray:
     """Row n holds the count of the n-gram that ends in each word, or 0 where the text has no such n-gram."""
     texts, grams = words.texts(), []
-    for ends, keys in _grams(words, order, bucket_bits):
+    for ends, keys in _grams(words, keying):
         by_key = np.argsort(keys)
         grams.append((ends[by_key], keys[by_key]))
     distinct = np.sort(np.concatenate([[_EMPTY_GRAM], *(keys for _, keys in grams)]))
     distinct = distinct[run_heads(distinct)]
-    counts = np.zeros((order + 1, len(words)), np.int64)
+    counts = np.zeros((keying.order + 1, len(words)), np.int64)
     counts[0] = totals[0] - leave_out * words.counts[texts]
     for row, (ends, keys) in zip(counts[1:], grams):
         # Sorting by word within each key brings a text's own occurrences together.
@@ -194,9 +256,9 @@ def _counts_by_word(words: Words, totals: np.ndarray, order: int, bucket_bits: i
     return np.maximum(counts, 0, out=counts)
 
 
-def _scores(block: pa.Table, totals: np.ndarray, settings: Backoff, bucket_bits: int, leave_out: bool) -> pa.Table:
+def _scores(block: pa.Table, totals: np.ndarray, settings: Backoff, keying: Keying, leave_out: bool) -> pa.Table:
     words = Words(block["text"], NOT_ALPHANUMERIC, lower=True)
-    counts = _counts_by_word(words, totals, settings.order, bucket_bits, leave_out)
+    counts = _counts_by_word(words, totals, keying, leave_out)
     matched, frequency = np.zeros(len(words), np.int64), 1 / (counts[0] + 1)
     for length in range(1, settings.order + 1):
         context = np.roll(counts[length - 1], 1) if length > 1 else counts[0]

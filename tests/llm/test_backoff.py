@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from roundstats.llm import varints
 from roundstats.llm.arrays import offsets_of
-from roundstats.llm.backoff import Backoff, deal_into_blocks, score_documents
+from roundstats.llm.backoff import Backoff, NgramCounts, deal_into_blocks, score_documents
 from roundstats.llm.reports import backoff_scores
 from tests.llm import corpus, slow
 from tests.llm.corpus import prose
@@ -65,6 +65,20 @@ def test_other_orders_in_many_blocks_with_a_hot_text(spark, order, like_a_large_
     assert_same_rows(found.drop("perplexity"), scored_by_the_others(rows_of(documents), order))
 
 
+def test_stored_counts_score_a_crawl_that_needs_more_buckets_than_they_have(spark, tmp_path):
+    trusted = [prose(60, seed) for seed in range(20)] + [None]
+    NgramCounts.of(corpus.frame(spark, trusted)).save(str(tmp_path))
+    stored = NgramCounts.load(spark, str(tmp_path))
+    crawl, small = corpus.frame(spark, [prose(60, seed) for seed in range(10, 70)] + [None]), 40
+    assert deal_into_blocks(crawl, small)[1] > 2**stored.keying.bucket_bits
+    for chosen in (Backoff(3, block_bytes=small), Backoff(2)):
+        counts = count_grams(trusted, chosen.order)
+        expected = [scored(row, counts, Counter(), chosen.order) for row in rows_of(crawl)]
+        assert_same_rows(score_documents(crawl, stored, chosen).drop("perplexity"), expected)
+    with pytest.raises(ValueError):
+        score_documents(crawl, stored, Backoff(4))
+
+
 def test_an_empty_corpus_knows_no_word(spark):
     found = rows_of(score_documents(corpus.frame(spark, ["a", None]), corpus.frame(spark, [])).orderBy("doc_id"))
     assert [(row["n_unknown"], row["perplexity"]) for row in found] == [(1, pytest.approx(2.5)), (0, None)]
