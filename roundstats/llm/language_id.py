@@ -10,6 +10,8 @@ The model is fitted on a bounded sample. Tasks fit shares of it, and Spark avera
 2009). Prediction reads whole texts and shuffles nothing.
 """
 
+import io
+import json
 import math
 from dataclasses import dataclass
 
@@ -25,12 +27,14 @@ from roundstats.llm.arrays import bytes_of, list_column, offsets_of, ranges, row
 from roundstats.llm.tasks import consecutive_groups, deal, over_texts, prepare_workers
 from roundstats.llm.words import Words
 from roundstats.operators.ordering import top_per_group
+from roundstats.sources.folders import Folder
 from roundstats.workspace import materialize
 
 UNDETERMINED = "und"
 MOST_LANGUAGES = 256
 LANGUAGE_SCHEMA = "lang string, score double, spans array<struct<first_word: long, n_words: long, lang: string>>"
 
+_MODEL_FILE = "languages.npz"
 _FEATURE_BITS = 18
 _LONGEST_GRAM = 4
 _GRAM_STEP = np.uint32(0x9E3779B1)
@@ -113,6 +117,27 @@ class LanguageModel:
         start = np.log([max(sizes[language], 1) for language in languages])
         return cls(languages, lexicon, weights.astype(np.float32), transitions, start)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in the folder `path`, which must not hold one yet. The file has plain arrays and no code."""
+        content = io.BytesIO()
+        np.savez_compressed(
+            content,
+            languages=json.dumps(self.languages),
+            words=json.dumps(self.lexicon.words.to_pylist()),
+            features=self.lexicon.features,
+            weights=self.weights,
+            transitions=self.transitions,
+            start=self.start,
+        )
+        Folder(spark, path).publish_bytes(_MODEL_FILE, content.getvalue())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        stored = np.load(io.BytesIO(Folder(spark, path).read_bytes(_MODEL_FILE)))
+        languages, words = (json.loads(stored[name].item()) for name in ("languages", "words"))
+        lexicon = Lexicon(pa.array(words, pa.string()), stored["features"])
+        return cls(languages, lexicon, stored["weights"], stored["transitions"], stored["start"])
+
     def identify(self, text: Column | str) -> Column:
         """A struct of `LANGUAGE_SCHEMA` for a whole text.
 

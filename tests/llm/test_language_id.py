@@ -83,6 +83,15 @@ def test_the_model_does_not_depend_on_partitioning(labelled, model):
     assert (again.weights == model.weights).all() and (again.transitions == model.transitions).all()
 
 
+def test_a_stored_model_labels_alike_and_is_never_overwritten(spark, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    texts = corpus.frame(spark, [" ".join(prose(9, 7, lang) for lang in SYLLABLES), prose(5, 8, "çé"), "12", None])
+    stored = LanguageModel.load(spark, str(tmp_path))
+    assert texts.select(stored.identify("text")).collect() == texts.select(model.identify("text")).collect()
+    with pytest.raises(FileExistsError):
+        model.save(spark, str(tmp_path))
+
+
 def test_filtering_by_language_and_purity_shuffles_nothing(spark, model):
     mixed = " ".join(prose(20, 1, lang) for lang in SYLLABLES)
     documents = corpus.frame(spark, [prose(20, 9000), prose(20, 9000, "ol"), mixed, "123", None])
