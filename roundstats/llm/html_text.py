@@ -13,18 +13,21 @@ counted twice, as it is and as if it named none of its parts, so that it also te
 """
 
 import itertools
+import json
 import math
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roundstats.llm.html_tokens import BLOCKS, HEADINGS, Element, Page
 from roundstats.llm.tasks import over_texts, prepare_workers
+from roundstats.sources.folders import Folder
 
 FURNITURE = "<furniture>"
 
@@ -45,12 +48,16 @@ INSIDE, OUTSIDE = Zone("inside", 0.99, 0.9999, 1), Zone("outside", 0.01, 0.9999,
 # On a page that declares none, in and around the element with the most prose.
 NEAR, FAR = Zone("near", 0.9, 0.98, 2), Zone("far", 0.5, 0.98, 8)
 
+_MODEL_FILE = "content.json"
 _PRIOR_TOKENS = 20
 # Before any training, links and layout are this much less likely to belong to the article than prose is.
 _LINK_FACTOR, _LAYOUT_FACTOR = 0.2, 0.4
 _PROSE_BLOCKS = HEADINGS | {"blockquote", "br", "li", "p", "pre"}
 _LONG_RUN_WORDS = 12
 _HEADLINE_WORDS = 40
+# Thai, Lao, Burmese, Khmer, kana and Han are written without spaces. Two of their characters count as a word.
+_UNSPACED = r"[฀-໿က-႟ក-៿぀-ヿ㐀-鿿]"
+_UNSPACED_WORD = re.compile(_UNSPACED * 2)
 
 
 @dataclass(frozen=True)
@@ -79,6 +86,16 @@ class ContentModel:
         totals = partial.groupBy("zone", "kind").sum("hits", "n").collect()
         return cls({(zone, kind): (hits, n) for zone, kind, hits, n in totals})
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in the folder `path`, which must not hold one yet."""
+        entries = sorted([*like, *counted] for like, counted in self.counts.items())
+        Folder(spark, path).publish_text(_MODEL_FILE, json.dumps(entries))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ContentModel":
+        entries = json.loads(Folder(spark, path).read_text(_MODEL_FILE))
+        return cls({(zone, kind): (hits, n) for zone, kind, hits, n in entries})
+
     def main_text(self, html: Column | str) -> Column:
         """The article of a whole page: its blocks in order, trimmed, with single spaces inside and a line end between.
 
@@ -137,7 +154,7 @@ def _likes(page: Page, heed_names: bool = True) -> tuple[list[tuple[Zone, str]],
             trait = "" if element.name in BLOCKS else "link " if element.in_link else "inline "
             kind, amount = f"<{trait}{element.block.name}>", 1
         else:
-            amount = len(text.split())
+            amount = len(text.split()) + (0 if text.isascii() else len(_UNSPACED_WORD.findall(text)))
             trait = "link" if element.in_link else "long" if amount >= _LONG_RUN_WORDS else "short"
             kind = f"{trait} {element.block.name}"
         kinds.append(kind)

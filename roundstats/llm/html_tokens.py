@@ -46,7 +46,10 @@ FURNITURE_WORDS = frozenset(
     "toolbar topbar widget".split()
 )
 # Words by which a page names the container of its article, where it uses no <article> or <main>.
-CONTENT_WORDS = frozenset("article content entry main post story".split())
+ARTICLE_WORDS = frozenset("article entry post story".split())
+CONTENT_WORDS = ARTICLE_WORDS | {"content", "main"}
+# A name that begins with one of these, like "has-sidebar" or "tag-social", does not say what its element is.
+QUALIFIERS = frozenset("category has no tag with without".split())
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?|[!?/][^>]*+>?)""",
@@ -62,15 +65,21 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element, whose tokens are those from `first` to before `end`. Its `block` is itself or an ancestor."""
+    """An element, whose tokens are those from `first` to before `end`. Its `block` is itself or an ancestor.
+
+    `marks` are the words by which its start tag calls it furniture. What it holds includes itself.
+    """
 
     name: str
     parent: "Element | None"
     first: int
-    marked_furniture: bool = False
+    marks: frozenset[str] = frozenset()
     content_rank: int = 0
     end: int = 0
+    holds_heading: bool = False
+    holds_h1: bool = False
     holds_headline: bool = False
+    holds_content: bool = False
     in_furniture: bool = False
     in_article: bool = False
     in_link: bool = False
@@ -120,7 +129,7 @@ class Page:
             self._close(self._open[-1].name)
         element = Element(name, self._open[-1], len(self.tokens), end=len(self.tokens) + 1)
         in_article = element.parent.in_article
-        element.marked_furniture, element.content_rank = _classify(name, attributes, in_article)
+        element.marks, element.content_rank = _classify(name, attributes, in_article)
         element.in_article = in_article or element.content_rank > 1
         self.elements.append(element)
         self.tokens.append(Token(element))
@@ -138,32 +147,56 @@ class Page:
                 return
 
     def _inherit(self) -> None:
-        """Pass on what ancestors say. A wrapper around the article is no furniture, whatever it is called."""
+        """Pass up what elements hold, and then down what they lie in."""
         for element in reversed(self.elements[1:]):
-            element.holds_headline |= element.name == "main" or (element.name == "h1" and element.in_article)
-            element.parent.holds_headline |= element.holds_headline
+            name, parent = element.name, element.parent
+            element.holds_heading |= name in HEADINGS or name == "th"
+            element.holds_h1 |= name == "h1"
+            element.holds_headline |= name == "main" or (name == "h1" and element.in_article)
+            element.holds_content |= name == "article" or (element.content_rank > 0 and element.holds_h1)
+            parent.holds_heading |= element.holds_heading
+            parent.holds_h1 |= element.holds_h1
+            parent.holds_headline |= element.holds_headline
+            parent.holds_content |= element.holds_content
         self.elements[0].block = self.elements[0]
         for element in self.elements[1:]:
             parent = element.parent
-            # In a listing, classes name the parts of a program and not of the page.
-            exempt = element.holds_headline or parent.block.name == "pre"
-            element.in_furniture = parent.in_furniture or (element.marked_furniture and not exempt)
+            element.in_furniture = parent.in_furniture or (bool(element.marks) and not _is_exempt(element))
             element.in_link = parent.in_link or element.name == "a"
             element.block = element if element.name in BLOCKS else parent.block
 
 
+def _is_exempt(element: Element) -> bool:
+    """Whether an element is no furniture despite its marks.
+
+    That holds for a wrapper around the article, a form around the whole page, the header of one of the
+    article's own sections or tables, and in a listing, where classes name the parts of a program.
+    """
+    return (
+        element.holds_headline
+        or (element.marks == {"form"} and element.holds_content)
+        or (element.marks == {"header"} and element.in_article and element.holds_heading)
+        or element.parent.block.name == "pre"
+    )
+
+
 @functools.lru_cache(maxsize=4096)
-def _classify(name: str, attributes: str, in_article: bool) -> tuple[bool, int]:
-    """Whether a start tag marks furniture, and how strongly, from 0 to 3, it claims to hold the article."""
+def _classify(name: str, attributes: str, in_article: bool) -> tuple[frozenset[str], int]:
+    """The words by which a start tag marks furniture, and how strongly, from 0 to 3, it claims to hold the article."""
     if name in ("html", "body"):
-        return False, 0
+        return frozenset(), 0
     values = {key.lower(): value for key, value in _ATTRIBUTE.findall(attributes)}
     # A heading's id is made from its own words.
     names = " ".join(values.get(key, "") for key in ("class", "role", "itemprop", *["id"] * (name not in HEADINGS)))
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
-    hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    if hidden or name in FURNITURE_ELEMENTS or words & FURNITURE_WORDS:
-        return True, 3 * (name == "article" and not in_article)
+    phrases = ([word.lower() for word in _NAME_WORD.findall(each)] for each in names.split())
+    words = {word for phrase in phrases if QUALIFIERS.isdisjoint(phrase[:1]) for word in phrase}
+    marks = (FURNITURE_WORDS & words) | (FURNITURE_ELEMENTS & {name})
+    if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
+        marks |= {"hidden"}
+    if marks == {"header"} and words & ARTICLE_WORDS:
+        return frozenset(), 3 * (name == "article")
+    if marks:
+        return marks, 3 * (name == "article" and not in_article)
     if name in ("article", "main") or "main" in values.get("role", ""):
-        return False, 3 if name == "article" else 2
-    return False, int(name in ("div", "section", "td") and bool(words & CONTENT_WORDS))
+        return marks, 3 if name == "article" else 2
+    return marks, int(name in ("div", "section", "td") and bool(words & CONTENT_WORDS))

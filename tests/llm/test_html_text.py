@@ -31,6 +31,12 @@ LAYOUTS = {
     "notice": f'<div class="cookie-notice"><p>{OTHER}</p></div><div>{BODY}</div><form><p>{OTHER}</p></form>',
     "hidden": f'<main>{BODY}<p hidden>{OTHER}</p><div style="display: none">{OTHER}</div><noscript>No</noscript>',
     "scripts": f'<title>T</title><SCRIPT>a = "<p>{OTHER}</p>"</script ><!-- <p>{OTHER}</p> -->{BODY}<style>p {{',
+    "named by its topics": f'<article class="post tag-social category-ads">{BODY.replace("h1", "h2")}</article>',
+    "named by its neighbours": f'<div class="content hasSidebar no-ads">{BODY}</div><div class="sidebar">{OTHER}</div>',
+    "page as a form": f'<form><ul>{LINKS}</ul><div id="content">{BODY}</div><div id="footer">{OTHER}</div></form>',
+    "form within": f'<article>{BODY}<form><div class="content"><h3>Write to us</h3><p>{OTHER}</div></form></article>',
+    "named header": f'<div class="post"><header class="entry-header"><h1>Title</h1></header><p>{A}<p>{B}<p>End.</div>',
+    "site header": f'<div class="main"><div class="main-header"><h1>Site</h1><p>{OTHER}</div>{BODY}</div>',
     "cut off": f"<html><head><meta charset=utf-8><body><ARTICLE>{BODY}<p class=",
 }
 
@@ -69,6 +75,24 @@ def test_an_undeclared_article_may_span_several_containers(model):
     assert model.extract(page) == "\n".join(sum(sections, []))
 
 
+def test_the_headers_of_an_articles_sections_and_tables_stay(model):
+    section = '<section><header><h2>Part</h2></header><h3 class="sub-header">Figures</h3>'
+    table = '<table><tr class="header"><th>Year</th></tr><tr><td>2020</td></tr></table>'
+    page = f"<header><h2>Site</h2></header><article>{BODY}{section}{table}</section></article>"
+    assert model.extract(page) == f"{TEXT}\nPart\nFigures\nYear\n2020"
+
+
+def test_an_article_without_spaces_outweighs_a_shorter_text_with_them(model):
+    paragraphs = ["山川の春は花が多く人々は朝から歩く。" * count for count in (9, 7, 8)]
+    page = f"<div><p>{prose(25, 4)}</div><ul>{LINKS}</ul><div><p>{'<p>'.join(paragraphs)}</div><ul>{LINKS}</ul>"
+    assert model.extract(page) == "\n".join(paragraphs)
+
+
+def test_a_stored_model_is_the_same(spark, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    assert ContentModel.load(spark, str(tmp_path)) == model
+
+
 def test_blocks_references_and_white_space(model):
     page = "<article><p> a&amp;lt;b\n\t<b>bo</b>ld <a href=x>link</a> 1 < 2&#33; &#x1F600;<ul><li>x<li>y</ul>z<br>w"
     assert model.extract(page) == "a&lt;b bold link 1 < 2! 😀\nx\ny\nz\nw"
