@@ -6,7 +6,7 @@ import inspect
 import logging
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -19,12 +19,15 @@ from roundstats.workspace import discard_stages
 SHOWN_ROWS = 20
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="roundstats", description="Spark jobs for fantasy-football rounds.")
+def build_parser(
+    jobs: Mapping[str, Job] = JOBS, prog: str = "roundstats", purpose: str = "Spark jobs for fantasy-football rounds."
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=prog, description=purpose)
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
+        command.set_defaults(function=job)
         command.add_argument("input", help="the folder of input tables, or the root of a tree of round files")
         command.add_argument(
             "--save-to", metavar="TABLE", help="store the result there instead of showing its first rows"
@@ -39,7 +42,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    job, given = JOBS[arguments.job], vars(arguments)
+    job, given = arguments.function, vars(arguments)
     options = {}
     for option in _options(job):
         if dataclasses.is_dataclass(option.default):
@@ -54,8 +57,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(SHOWN_ROWS, truncate=40)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    arguments = (parser or build_parser()).parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("roundstats").setLevel(logging.INFO)
     with build_session() as spark:
