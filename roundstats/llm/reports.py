@@ -97,6 +97,11 @@ def near_copies(spark: SparkSession, data_dir: str, *, threshold: float = 0.85)
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), Similarity(threshold))
 
 
+def conversation_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation, and read its turns and loss-bearing text back from the result, as digests."""
+    return chat_digests(read_table(spark, data_dir, "conversations"))
+
+
 def chat_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Format conversations, and read each one's turns and loss-bearing text back from the result, as digests.
 
