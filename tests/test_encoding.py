@@ -1,5 +1,8 @@
+from unittest import mock
+
 import pytest
 
+from roundstats.ml import encoding
 from roundstats.ml.encoding import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, PLACE_COLUMNS, TooWideError
 from roundstats.plans import features
 from roundstats.plans.curation_sql import CURATE_APPEARANCES_SQL
@@ -64,6 +67,15 @@ def test_every_one_of_many_categories_has_a_column_or_the_job_fails(spark, tmp_p
         features.encode_wide_table(spark, data_dir, max_columns=656)
 
 
+def test_the_wide_table_has_no_limit_unless_one_is_given(spark):
+    numbers = (f"double(id) AS {name}" for name in (LABEL, *NUMERIC_FEATURES))
+    rows = spark.range(20_001).selectExpr(*numbers, "string(id) AS apelido", "1L AS clube_id", "'ata' AS posicao_id")
+    names = encoding.wide_table(rows).columns
+    assert names[6:] == [*sorted(f"apelido_{n}" for n in range(20_001)), "clube_id_1", "posicao_id_ata"]
+    with mock.patch.object(encoding, "_WIDE_CELLS_PER_TASK", 100):
+        assert encoding.wide_table(rows.where("id < 50")).rdd.getNumPartitions() >= 50 * 58 / 100
+
+
 def test_the_wide_table_loses_no_indicator(spark, awkward_data, tmp_path):
     wide = store(features.encode_wide_table(spark, awkward_data), str(tmp_path))
     numbers = [LABEL, *NUMERIC_FEATURES]
