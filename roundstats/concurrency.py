@@ -1,5 +1,6 @@
-"""Submitting independent Spark jobs side by side, as MLlib's own tuning does."""
+"""Submitting independent Spark jobs side by side, as MLlib's own tuning does, and cutting work into tasks."""
 
+import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
@@ -9,6 +10,9 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 8
 
+_LEAST_ROWS_PER_TASK = 20_000
+_MOST_ROWS_PER_TASK = 500_000
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -26,3 +30,12 @@ def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Sequ
 def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run different jobs side by side, and return their results in order."""
     return side_by_side(spark, lambda job: job(), jobs)
+
+
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks for each to sort its rows in memory, and one per core if the rows are worth it.
+
+    There are two at least, because Spark does not take a single partition to be partitioned by a key.
+    """
+    busy = min(spark.sparkContext.defaultParallelism, n_rows // _LEAST_ROWS_PER_TASK)
+    return max(2, busy, math.ceil(n_rows / _MOST_ROWS_PER_TASK))

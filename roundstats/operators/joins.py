@@ -18,6 +18,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roundstats.concurrency import task_count
 from roundstats.functions.literals import constant
 from roundstats.schema import row_key
 from roundstats.workspace import materialize_with
@@ -101,19 +102,16 @@ def join_lookup(
 def repeated_join(rows: DataFrame, like: Lookup, on: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that joins `rows` on non-null keys to any table of the size of `like`, for iterative jobs.
 
-    If that is too large to broadcast, `rows` are salted, shuffled and sorted once and kept where they
-    are, so that each join moves only the other table. They should come from a checkpoint, from which
-    Spark restores what a lost executor held.
+    Nothing is broadcast, since that would pass through the driver once per step. `rows` are salted,
+    shuffled and sorted once and kept where they are, so that each join moves only the other table.
+    They should come from a checkpoint, from which Spark restores what a lost executor held.
     """
-    if like.fits_broadcast:
-        yield lambda side: rows.join(F.broadcast(side), list(on))
-        return
     salted, repeat = _salt_hot_keys(rows, list(on), rows)
-    keys, tasks = [*on, _SALT], int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys, tasks = [*on, _SALT], task_count(rows.sparkSession, rows.count() + like.n_rows)
     placed = salted.repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
     try:
         placed.count()
-        yield lambda side: placed.join(repeat(side), keys).drop(_SALT)
+        yield lambda side: placed.join(repeat(side).hint("merge"), keys).drop(_SALT)
     finally:
         placed.unpersist()
 

@@ -125,6 +125,14 @@ def test_a_repeated_join_moves_only_the_side_that_changes(spark, skewed, like_a_
         assert_same_rows(joined, rows_of(rows.join(side, "key")))
 
 
+def test_a_repeated_join_broadcasts_not_even_a_small_side(spark, skewed):
+    rows, side = materialize(skewed.dropna()), spark.range(500).selectExpr("id AS key", "id * 2 AS payload")
+    with repeated_join(rows, Lookup.of(side), ["key"]) as join:
+        joined = join(side)
+        assert len(joined.collect()) == 40_000
+        assert "Broadcast" not in executed_plan(joined)
+
+
 def test_staged_tables_are_removed_when_they_are_done_with(spark):
     with staged(spark.range(3)) as rows:
         folder = Path(urlparse(rows.inputFiles()[0]).path).parent
