@@ -11,20 +11,23 @@ Nicknames and clubs multiply with the data, and so would their sums. The rows ar
 two copies, one sorted by each. A category that lies wholly within one task's run of rows has its
 final sums there, and only a node's best such category is shuffled. Large ones are split over tasks.
 
+A task holds one chunk of rows at a time, and sums it tree by tree, column by column and a few categories
+at a time, so its memory does not grow with the data.
+
 Draws are a function of the row's key and all sums are exact, so partitioning does not affect the trees.
 """
 
+import itertools
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roundstats.ml.trees import INDICATOR_THRESHOLD, Trees, leaves
+from roundstats.ml.trees import INDICATOR_THRESHOLD, RowColumns, Trees, leaves
 from roundstats.schema import SEED
 from roundstats.workspace import ship_package
 
@@ -33,12 +36,16 @@ ROW_HEAD = ("label", "fold", "draw", "copy", "position")
 # Labels are rounded to multiples of this, so that their sums are exact in any order up to four billion points.
 _LABEL_UNIT = 2.0**-21
 # The inverse of the Poisson(1) distribution for 16 random bits: how often a tree draws a row.
-_DRAWS = np.searchsorted(np.cumsum([1 / math.e / math.factorial(k) for k in range(12)]), np.arange(1 << 16) / (1 << 16))
-_CELL = np.dtype([("key", "i8"), ("weight", "f8"), ("total", "f8")])
+_DRAWS = np.searchsorted(
+    np.cumsum([1 / math.e / math.factorial(k) for k in range(12)]), np.arange(1 << 16) / (1 << 16)
+).astype(np.uint8)
+# The real part of `sums` is the weight, and the imaginary part the label sum.
+_CELL = np.dtype([("key", "i8"), ("sums", "c16")])
 _SPLIT_SCHEMA = "node long, gain double, place long, bin long, weight double, total double"
 
 _LEAST_GAIN = 1e-9
 _ROWS_AT_ONCE = 1 << 18
+_SUMS_AT_ONCE = 1 << 15
 _ROWS_PER_SLICE = 1 << 19
 # Values that differ by less than about one part in this many are never told apart by a threshold.
 _VALUE_RESOLUTION = 200
@@ -91,13 +98,12 @@ class Growth:
     def _roots(self, rows: DataFrame, mean_labels: Sequence[float]) -> np.ndarray:
         """A tree that drew none of a handful of rows is given their mean, as one draw."""
 
-        def totals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in _chunks(batches):
-                sums = np.array([(weights.sum(), labels.sum()) for _, weights, labels in self._samples(chunk)])
-                yield pa.record_batch({"tree": np.arange(len(sums)), "weight": sums[:, 0], "total": sums[:, 1]})
+        def totals(chunk: list[np.ndarray]) -> pa.RecordBatch:
+            sums = np.array([sample.sum() for sample in self._samples(*chunk[:3])])
+            return pa.record_batch({"tree": np.arange(len(sums)), "weight": sums.real, "total": sums.imag})
 
-        once = rows.where(F.col("copy") == 0).select("label", "fold", "draw")
-        partial = once.mapInArrow(totals, "tree long, weight double, total double")
+        once, schema = rows.where(F.col("copy") == 0).select(*ROW_HEAD), "tree long, weight double, total double"
+        partial = once.mapInArrow(lambda batches: map(totals, _chunks(batches)), schema)
         summed = partial.groupBy("tree").sum("weight", "total").toArrow().sort_by("tree")
         numbers, weights, sums = (column.to_numpy() for column in summed.columns)
         means = np.repeat(mean_labels, self.settings.trees)
@@ -106,17 +112,19 @@ class Growth:
     def _best_splits(self, rows: DataFrame, trees: Trees, first_open: int, depth: int, n_slices: int) -> pa.Table:
         shared = rows.sparkSession.sparkContext.broadcast(trees)
 
+        def sum_chunk(chunk: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+            for tree, cells in self._cells(chunk, shared.value, first_open, depth):
+                yield self._sliced(tree, cells, n_slices)
+
         def sum_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk, copy in ((chunk, copy) for chunk in _chunks(batches) for copy in chunk["copy"].unique()):
-                own = chunk.filter(pc.equal(chunk["copy"], copy))
-                for tree, cells in self._cells(own, copy.as_py(), shared.value, first_open, depth):
-                    yield self._sliced(tree, cells, n_slices)
+            # Unlike a loop, this lets go of a chunk before it reads the next.
+            return itertools.chain.from_iterable(map(sum_chunk, _chunks(batches)))
 
         def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             cells = np.zeros(0, _CELL)
             for batch in batches:
                 cells = np.frombuffer(b"".join([cells.tobytes(), *batch["cells"].to_pylist()]), _CELL)
-                cells = _add_up(cells["key"], cells["weight"], cells["total"])
+                cells = _as_cells(*_sums_by_key(cells["key"], cells["sums"], cells["key"].max() + 1))
             yield self._splits_of(cells, shared.value.nodes)
 
         partial = rows.mapInArrow(sum_rows, "tree long, slice long, cells binary")
@@ -129,52 +137,74 @@ class Growth:
         finally:
             shared.destroy()
 
-    def _samples(self, chunk: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each tree: the rows that it draws, how often, and their labels times that."""
-        bits, folds = chunk["draw"].to_numpy(), chunk["fold"].to_numpy()
-        labels = np.round(chunk["label"].to_numpy() / _LABEL_UNIT) * _LABEL_UNIT
+    def _samples(self, labels: np.ndarray, folds: np.ndarray, bits: np.ndarray) -> Iterator[np.ndarray]:
+        """For each tree, how often it draws each row and the row's label times that. The array is reused.
+
+        The two are the parts of a complex number, so that one pass adds up both.
+        """
+        sample = np.empty(len(labels), complex)
         for fold in self.left_out:
-            allowed = np.flatnonzero((folds != fold) | (fold == 0))
-            for draws in bootstrap_draws(bits[allowed], self.settings):
-                drawn = np.flatnonzero(draws > 0)
-                weights, rows = draws.take(drawn).astype(float), allowed.take(drawn)
-                yield rows, weights, weights * labels.take(rows)
+            allowed = (folds != fold) | (fold == 0)
+            rounded = np.where(allowed, np.round(labels / _LABEL_UNIT) * _LABEL_UNIT, 0)
+            for draws in bootstrap_draws(bits, self.settings):
+                draws *= allowed
+                sample.real = draws
+                np.multiply(draws, rounded, out=sample.imag)
+                yield sample
 
     def _cells(
-        self, chunk: pa.Table, copy: int, trees: Trees, first_open: int, depth: int
+        self, chunk: list[np.ndarray], trees: Trees, first_open: int, depth: int
     ) -> Iterator[tuple[int, np.ndarray]]:
-        """Each tree's sums over some rows of one copy, by a key made of open node, place and bin."""
-        features = np.column_stack([column.to_numpy() for column in chunk.columns[len(ROW_HEAD) :]]).astype(float)
-        touched, numbers = np.unique(self._touched(features, copy), return_inverse=True)
-        whole = _wholly_within(features[:, self.sorted_columns[copy]], chunk["position"].to_numpy())
-        is_final = np.isin(touched // self.settings.max_bins, whole)
-        for tree, (rows, weights, labels) in enumerate(self._samples(chunk)):
-            at = trees.route(tree, features.take(rows, axis=0), len(self.cuts), depth)
-            is_open = at >= first_open
-            if not is_open.any():
+        """Each tree's sums over a chunk of rows, by a key made of open node, place and bin."""
+        labels, folds, bits, copies, _, *features = chunk
+        rows, growing = RowColumns(features, len(self.cuts)), set(np.unique(trees.nodes["tree"][first_open:]))
+        pieces, keys = list(self._touched(features, copies[0], depth)), np.empty(len(rows), np.int64)
+        for tree, sample in enumerate(self._samples(labels, folds, bits)):
+            if tree not in growing:
                 continue
-            keys = at[is_open, None] * len(touched) + numbers.take(rows[is_open], axis=0)
-            cells = _add_up(keys.ravel(), *(np.repeat(sums[is_open], keys.shape[1]) for sums in (weights, labels)))
-            nodes = cells["key"] // len(touched)
-            own = cells["key"] - nodes * len(touched)
-            cells["key"] = nodes * self.width * self.settings.max_bins + touched.take(own)
-            wanted = ~is_final.take(own)
-            final = np.flatnonzero(~wanted)
-            gains = self._gains(trees.nodes, nodes[final], cells["weight"][final], cells["total"][final])
-            wanted[final[_best_by_node(nodes[final], gains)]] = True
-            yield tree, cells.compress(wanted)
-
-    def _touched(self, features: np.ndarray, copy: int) -> np.ndarray:
-        """Place and bin, as one number, of the copy's sorted column and of its share of the unsorted ones."""
-        unsorted = [column for column in range(features.shape[1]) if column not in self.sorted_columns]
-        touched = []
-        for column in (self.sorted_columns[copy], *unsorted[copy :: len(self.sorted_columns)]):
-            values = features[:, column]
+            reached, groups = trees.group(tree, rows, depth)
+            nodes, parts = trees.nodes[reached], []
+            for span, touched, is_final, numbers in pieces:
+                np.add(numbers, groups[span], out=keys[span])
+                filled, sums = _sums_by_key(keys[span], sample[span], len(touched) << depth)
+                own, group = filled >> depth, filled & ((1 << depth) - 1)
+                kept = self._contenders(nodes, group, sums, is_final.take(own))
+                parts.append((group[kept], sums[kept], is_final[own[kept]], touched[own[kept]]))
+            group, sums, is_final, touched = map(np.concatenate, zip(*parts))
+            kept = self._contenders(nodes, group, sums, is_final)
+            if len(kept := kept[reached[group[kept]] >= first_open]):
+                key = reached[group[kept]] * self.width * self.settings.max_bins + touched[kept]
+                yield tree, _as_cells(key, sums[kept])
+
+    def _touched(
+        self, features: list[np.ndarray], copy: int, depth: int
+    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+        """The copy's sorted column, in pieces of a few categories, and then its share of the unsorted ones.
+
+        For each: its rows, the places and bins that they touch, as one number, whether no other rows touch
+        these, and which of them each row touches, shifted to leave room for the row's node.
+        """
+        column, bins = self.sorted_columns[copy], self.settings.max_bins
+        firsts = _run_starts(features[column])
+        places, step = features[column][firsts].astype(np.int64), max(_SUMS_AT_ONCE >> depth, 1)
+        for number, ends in enumerate(itertools.pairwise([*firsts[::step], None])):
+            span, own = slice(*ends), places[number * step : (number + 1) * step]
+            yield span, own * bins, (own > places[0]) & (own < places[-1]), _ranks(own, features[column][span], depth)
+        unsorted = [column for column in range(len(features)) if column not in self.sorted_columns]
+        for column in unsorted[copy :: len(self.sorted_columns)]:
             if column < len(self.cuts):
-                touched.append(column * self.settings.max_bins + np.searchsorted(self.cuts[column], values))
+                borders, touched = self.cuts[column], column * bins + np.arange(len(self.cuts[column]) + 1)
             else:
-                touched.append(values.astype(np.int64) * self.settings.max_bins)
-        return np.column_stack(touched)
+                borders = np.unique(features[column])
+                touched = borders.astype(np.int64) * bins
+            yield slice(None), touched, np.zeros(len(touched), bool), _ranks(borders, features[column], depth)
+
+    def _contenders(self, nodes: np.ndarray, node: np.ndarray, sums: np.ndarray, is_final: np.ndarray) -> np.ndarray:
+        """Which sums can still give their node's split: those that other rows add to, and the best of the rest."""
+        wanted = ~is_final
+        if not wanted.all():
+            wanted[_best_by_node(node, self._gains(nodes, node, sums.real, sums.imag) * is_final)] = True
+        return np.flatnonzero(wanted)
 
     def _sliced(self, tree: int, cells: np.ndarray, n_slices: int) -> pa.RecordBatch:
         """Deal a tree's cells into slices, keeping the bins of one node and place together."""
@@ -186,7 +216,7 @@ class Growth:
 
     def _gains(self, nodes: np.ndarray, node: np.ndarray, weight: np.ndarray, total: np.ndarray) -> np.ndarray:
         """The reduction in squared error by splits that put these sums on one side, or 0 if a side is too small."""
-        all_weight, all_total = nodes["weight"][node], nodes["total"][node]
+        all_weight, all_total = nodes["weight"].take(node), nodes["total"].take(node)
         rest = all_weight - weight
         gain = (total - weight * all_total / all_weight) ** 2 * all_weight / (weight * np.maximum(rest, 1))
         return gain * (np.minimum(weight, rest) >= self.settings.min_leaf_rows)
@@ -195,7 +225,7 @@ class Growth:
         """Each node's best split among sorted cells, with the sums up to its bin."""
         features = cells["key"] // self.settings.max_bins
         node, firsts = features // self.width, _run_starts(features)
-        weight, total = (_running_sums(cells[name], firsts) for name in ("weight", "total"))
+        weight, total = (_running_sums(part, firsts) for part in (cells["sums"].real, cells["sums"].imag))
         gain = self._gains(nodes, node, weight, total)
         best = _best_by_node(node, gain)
         place, last_bin = features[best] % self.width, cells["key"][best] % self.settings.max_bins
@@ -218,8 +248,11 @@ class Growth:
 
 def bootstrap_draws(bits: np.ndarray, settings: ForestSettings) -> Iterator[np.ndarray]:
     """For each tree, how often it draws each row, given 64 random bits per row."""
+    mixed = np.empty(len(bits), np.uint64)
     for multiplier in np.random.PCG64(settings.seed).random_raw(settings.trees) | 1:
-        yield _DRAWS.take(((bits.view(np.uint64) * multiplier) >> 48).view(np.int64))
+        np.multiply(bits.view(np.uint64), multiplier, out=mixed)
+        mixed >>= 48
+        yield _DRAWS.take(mixed.view(np.int64))
 
 
 def find_cuts(rows: DataFrame, numeric: Sequence[str], max_bins: int) -> list[np.ndarray]:
@@ -242,45 +275,56 @@ def find_cuts(rows: DataFrame, numeric: Sequence[str], max_bins: int) -> list[np
     return cuts
 
 
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Several batches at a time, because the more rows are summed together, the fewer sums are shuffled."""
-    held = []
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The columns of runs of neighbours in one copy. The more rows are summed together, the fewer sums are shuffled."""
+    held, expected = [], None
     for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= _ROWS_AT_ONCE:
-            yield pa.Table.from_batches(held)
-            held = []
+        copies, positions = batch["copy"].to_numpy(), batch["position"].to_numpy()
+        firsts = np.union1d(_run_starts(copies), _run_starts(positions - np.arange(len(batch))))
+        for first, end in itertools.pairwise([*firsts, len(batch)]):
+            if held and ((copies[first], positions[first]) != expected or sum(map(len, held)) >= _ROWS_AT_ONCE):
+                yield _drain(held)
+            held.append(batch.slice(first, end - first))
+            expected = copies[first], positions[end - 1] + 1
     if held:
-        yield pa.Table.from_batches(held)
-
-
-def _add_up(keys: np.ndarray, weights: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """The sums for each key, in the order of the keys. Keys that lie close together need no sorting."""
-    lowest, highest = keys.min(), keys.max()
-    if highest - lowest < 8 * len(keys):
-        distinct, numbers = np.arange(lowest, highest + 1), keys - lowest
-    else:
-        distinct, numbers = np.unique(keys, return_inverse=True)
-    weights = np.bincount(numbers, weights)
-    filled = np.flatnonzero(weights > 0)
-    cells = np.empty(len(filled), _CELL)
-    cells["key"], cells["weight"] = distinct[filled], weights[filled]
-    cells["total"] = np.bincount(numbers, totals)[filled]
+        yield _drain(held)
+
+
+def _drain(held: list[pa.RecordBatch]) -> list[np.ndarray]:
+    """Join the batches into columns and empty the list, so that the rows are not held twice."""
+    columns = [np.concatenate([part.to_numpy() for part in parts]) for parts in zip(*(own.columns for own in held))]
+    held.clear()
+    return columns
+
+
+def _sums_by_key(keys: np.ndarray, values: np.ndarray, n_keys: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys that have any weight, in order, and their sums. If few keys are possible, they need no sorting."""
+    distinct = None
+    if n_keys >= 8 * len(keys):
+        distinct, keys = np.unique(keys, return_inverse=True)
+    sums = np.zeros(n_keys if distinct is None else len(distinct), complex)
+    np.add.at(sums, keys, values)
+    filled = np.flatnonzero(sums.real > 0)
+    return filled if distinct is None else distinct[filled], sums.take(filled)
+
+
+def _as_cells(keys: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    cells = np.empty(len(keys), _CELL)
+    cells["key"], cells["sums"] = keys, sums
     return cells
 
 
-def _wholly_within(categories: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    """The categories of sorted rows that touch no end of a run of neighbours, and so occur in no other rows."""
-    breaks = np.flatnonzero(np.diff(positions) != 1)
-    return np.setdiff1d(categories, categories[np.concatenate([[0, -1], breaks, breaks + 1])])
+def _ranks(borders: np.ndarray, values: np.ndarray, shift: int) -> np.ndarray:
+    """How many borders lie below each value, shifted to the left, in the smallest type that has room."""
+    return np.searchsorted(borders, values).astype(np.min_scalar_type(-(len(borders) + 1) << shift)) << shift
 
 
 def _best_by_node(nodes: np.ndarray, gains: np.ndarray) -> np.ndarray:
-    """For each run of equal nodes that gains anything, the place of its greatest gain; of equals the first."""
-    firsts = _run_starts(nodes)
-    highest = np.repeat(np.maximum.reduceat(gains, firsts), np.diff(firsts, append=len(nodes)))
-    best = np.flatnonzero((gains == highest) & (gains > _LEAST_GAIN))
-    return best[_run_starts(nodes[best])]
+    """For each node that gains anything, the place of its greatest gain; of equals the first."""
+    highest = np.zeros(nodes.max(initial=0) + 1)
+    np.maximum.at(highest, nodes, gains)
+    best = np.flatnonzero((gains == highest.take(nodes)) & (gains > _LEAST_GAIN))
+    return best[np.unique(nodes[best], return_index=True)[1]]
 
 
 def _run_starts(values: np.ndarray) -> np.ndarray:

@@ -5,6 +5,7 @@ block of categories, or -1 where it has none. A test on an indicator asks whethe
 """
 
 import functools
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -16,6 +17,28 @@ NODE = np.dtype(
 )
 INDICATOR_THRESHOLD = 0.5
 
+# The turns of so many levels fit into a byte.
+_BITMAP_LEVELS = 8
+_MOST_BITMAPS = 256
+
+
+class RowColumns:
+    """Rows held by column. Trees ask the same few questions again and again, so the answers are kept as bitmaps."""
+
+    def __init__(self, columns: Sequence[np.ndarray], n_numeric: int):
+        @functools.lru_cache(_MOST_BITMAPS)
+        def going_right(column: int, value: float) -> np.ndarray:
+            return np.packbits(columns[column] > value if column < n_numeric else columns[column] == int(value))
+
+        self.columns, self.n_numeric, self.going_right = columns, n_numeric, going_right
+
+    def __len__(self) -> int:
+        return len(self.columns[0])
+
+    @functools.cached_property
+    def by_row(self) -> np.ndarray:
+        return np.stack(self.columns, axis=1, dtype=float)
+
 
 @dataclass(frozen=True)
 class Trees:
@@ -44,16 +67,42 @@ class Trees:
         gains[splits] = np.maximum(explained[left] + explained[left + 1] - explained[splits], 0)
         return gains
 
-    def route(self, tree: int, rows: np.ndarray, n_numeric: int, steps: int) -> np.ndarray:
-        """The node that each row has reached after so many steps. A row that is at a leaf stays there."""
+    def route(self, start: int | np.ndarray, rows: np.ndarray, n_numeric: int, steps: int) -> np.ndarray:
+        """The node that each row has reached so many steps after `start`. A row that is at a leaf stays there."""
         column, threshold, left, place = self._tests
-        cells, starts, at = rows.ravel(), np.arange(len(rows)) * rows.shape[1], np.full(len(rows), tree)
+        cells, starts, at = rows.ravel(), np.arange(len(rows)) * rows.shape[1], np.full(len(rows), start)
         for _ in range(steps):
             tested = column.take(at)
             value = cells.take(starts + tested)
             at = left.take(at) + np.where(tested < n_numeric, value > threshold.take(at), value == place.take(at))
         return at
 
+    def group(self, tree: int, rows: RowColumns, steps: int) -> tuple[np.ndarray, np.ndarray]:
+        """Like `route`, for many rows: at most 2**steps nodes, and for each row which of them it has reached.
+
+        In the upper levels a node's rows are a bitmap, which a split divides many rows at a time.
+        """
+        column, threshold, left, place = self._tests
+        levels, n_bytes = min(steps, _BITMAP_LEVELS), (len(rows) + 7) // 8
+        reached, turns = np.full(1 << levels, tree), np.zeros((levels, n_bytes), np.uint8)
+        waiting = [(tree, 0, 0, np.full(n_bytes, 255, np.uint8))]
+        while waiting:
+            node, level, path, members = waiting.pop()
+            reached[path] = node
+            if level < levels and left[node] != node:
+                value = threshold[node] if column[node] < rows.n_numeric else place[node]
+                right = members & rows.going_right(column[node], value)
+                turns[level] |= right
+                waiting.append((left[node], level + 1, path, members ^ right))
+                waiting.append((left[node] + 1, level + 1, path | 1 << level, right))
+        paths = np.zeros(len(rows), np.uint8)
+        for turn in turns[::-1]:
+            paths += paths
+            paths += np.unpackbits(turn, count=len(rows))
+        if steps == levels:
+            return reached, paths
+        return np.unique(self.route(reached[paths], rows.by_row, rows.n_numeric, steps - levels), return_inverse=True)
+
     def mean(self, rows: np.ndarray, n_numeric: int, depth: int) -> np.ndarray:
         """The mean prediction of all trees, each cut off at `depth`."""
         values = self.nodes["total"] / self.nodes["weight"]
