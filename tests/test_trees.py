@@ -12,7 +12,7 @@ from roundstats.ml import growing
 from roundstats.ml.encoding import LABEL, NUMERIC_FEATURES, PLACE_COLUMNS
 from roundstats.ml.forest import NO_FOLD, ForestSettings, PointsForest, fit_forests
 from roundstats.ml.model import PointsModel
-from roundstats.ml.trees import LEAF
+from roundstats.ml.trees import LEAF, RowColumns
 from roundstats.plans import training
 from roundstats.plans.features_sql import ENCODE_FEATURES_SQL, ONE_HOT_VOCABULARY_SQL
 from roundstats.plans.inputs import read_examples
@@ -92,6 +92,15 @@ def test_the_upper_levels_of_a_deep_forest_are_a_shallow_one(rows, forest):
     assert all(cut == shallow for cut, shallow in both)
 
 
+def test_bitmaps_lead_every_row_to_the_node_that_walking_does(rows):
+    deep = PointsForest.fit(rows, settings=ForestSettings(trees=2, max_depth=10))
+    table = deep.vocabulary.locate(rows).select(*NUMERIC_FEATURES, *PLACE_COLUMNS.values()).toPandas()[:-3]
+    columns = RowColumns([table[name].to_numpy() for name in table], len(NUMERIC_FEATURES))
+    for steps in range(11):
+        reached, groups = deep.trees.group(1, columns, steps)
+        assert (reached[groups] == deep.trees.route(1, table.to_numpy(float), len(NUMERIC_FEATURES), steps)).all()
+
+
 def test_the_exported_nodes_know_rare_players_and_predict_like_the_model(spark, medium_data, tmp_path):
     nodes = training.export_forest_nodes(spark, medium_data, output=str(tmp_path)).toPandas()
     vocabulary = pd.DataFrame(run_sql(ONE_HOT_VOCABULARY_SQL, medium_data))
