@@ -4,9 +4,12 @@ The log is published first and holds whole rows, so a run that stopped before it
 is completed from the log, and no change is lost or logged twice.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roundstats.operators.joins import Lookup, join_lookup
 from roundstats.schema import row_key
 from roundstats.sources.merging import compact
 from roundstats.sources.stored import StoredTable
@@ -31,11 +34,12 @@ class CuratedTable:
         """Make the table hold exactly `appearances`, as one more run."""
         self.catch_up()
         run_no = F.lit(self.n_runs + 1)
-        if self.table.exists:
+        if self.table.folders:
             with staged(appearances) as now:
                 before, key = self.table.read(), row_key(now)
-                added = _marked(now.join(before, key, "left_anti"), _ADDED)
-                removed = _marked(before.join(now, key, "left_anti"), _REMOVED)
+                new, gone = _changed_keys(now, before, key)
+                added = _marked(join_lookup(now, new, key, "left_semi"), _ADDED)
+                removed = _marked(join_lookup(before, gone, key, "left_semi"), _REMOVED)
                 self.log.append(added.unionByName(removed).withColumn("run_no", run_no))
         else:
             self.log.append(_marked(appearances, _ADDED).withColumn("run_no", run_no))
@@ -49,10 +53,25 @@ class CuratedTable:
         rows = self.log.read_last_write([_ADDED]).drop("change", "run_no")
         losing = [{"year": part["year"]} for part in self.log.last_written if part["change"] == _REMOVED["change"]]
         if losing:
-            staying = self.table.read(losing).join(self.log.read_last_write([_REMOVED]), row_key(rows), "left_anti")
-            rows = rows.unionByName(staying)
+            key = row_key(rows)
+            gone = Lookup.of(self.log.read_last_write([_REMOVED]).select(*key).dropna().distinct())
+            rows = rows.unionByName(join_lookup(self.table.read(losing), gone, key, "left_anti"))
         self.table.replace(rows, losing, self.n_runs)
 
 
+def _changed_keys(now: DataFrame, before: DataFrame, key: Sequence[str]) -> tuple[Lookup, Lookup]:
+    """The keys that only `now` has, and those that only `before` has. A key with a null matches nothing.
+
+    Only keys are shuffled, once, so the rows that stay as they are need not move.
+    """
+    is_now = F.col("is_now")
+    keys = now.select(*key, F.lit(True).alias("is_now")).union(before.select(*key, F.lit(False)))
+    has_null = F.array_contains(F.array(*(F.isnull(name) for name in key)), True)
+    kind = F.when(F.bool_and(is_now), "new").when(~F.bool_or(is_now), "gone").alias("kind")
+    changed = keys.groupBy(*key, has_null & is_now).agg(kind).select(*key, "kind").dropna(subset="kind")
+    found = Lookup.by_kind(changed, "kind", ["new", "gone"])
+    return found["new"].select(*key), found["gone"].select(*key)
+
+
 def _marked(rows: DataFrame, change: dict[str, str]) -> DataFrame:
     return rows.withColumn("change", F.lit(change["change"]))
