@@ -6,12 +6,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roundstats.concurrency import task_count
 from roundstats.functions.literals import constant
 from roundstats.operators.joins import Lookup, join_lookup
 from roundstats.workspace import materialize
 
 # monotonically_increasing_id counts a partition's rows in its lower 33 bits.
 _PLACE_MASK = (1 << 33) - 1
+_KEY_BUCKETS = 1 << 12
 
 
 def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -84,3 +86,20 @@ def latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str], **total
     newest = F.max(F.struct(*version, *(name for name in carried if name not in (*keys, *version))))
     reduced = rows.groupBy(*keys).agg(newest.alias("_row"), *(value.alias(name) for name, value in totals.items()))
     return reduced.select(*(name if name in keys else f"_row.{name}" for name in carried), *totals)
+
+
+def latest_in_slices(rows: DataFrame, keys: Sequence[str], version: Sequence[str], **totals: Column) -> DataFrame:
+    """Like `latest`, for rows that are cheap to read again and whose keys mostly have one version.
+
+    Reducing those before the shuffle would sort whole splits of the input to no avail. They are cut into
+    ranges of keys of a bounded size instead. Keys are first counted in a fixed number of hash buckets,
+    and only the buckets with a hot key are reduced before the shuffle.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
+    counts = dict(rows.groupBy(bucket).count().collect())
+    n_rows = sum(counts.values())
+    tasks = task_count(rows.sparkSession, n_rows)
+    hot = [number for number, count in counts.items() if count > n_rows / _KEY_BUCKETS + n_rows / tasks]
+    is_hot = bucket.isin(hot) if hot else F.lit(False)
+    sliced = latest(rows.where(~is_hot).repartitionByRange(tasks, *keys), keys, version, **totals)
+    return sliced.unionByName(latest(rows.where(is_hot), keys, version, **totals)) if hot else sliced

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roundstats.functions.names import COLUMN_PREFIX
 from roundstats.functions.values import benefit_ratio, decode_position, finite, opening_price
-from roundstats.operators.ordering import latest
+from roundstats.operators.ordering import latest_in_slices
 from roundstats.schema import CURRENT_SEASON, FEED_COLUMNS, POSITIONS, ROUNDS_PER_SEASON
 
 ROUND_KEY = ("year", "rodada_id", "atleta_id")
@@ -74,9 +74,13 @@ def has_round_key() -> Column:
 
 
 def latest_lines(panel: DataFrame, columns: Sequence[str], **totals: Column) -> DataFrame:
-    """The last published version of each athlete's round, with the given value columns."""
+    """The last published version of each athlete's round, with the given value columns.
+
+    A task gets consecutive rounds, so the result can be stored by `ROUND_PARTITION` without another shuffle.
+    """
     wanted = dict.fromkeys([*ROUND_KEY, *LINE_VERSION, *columns])
-    return latest(with_finite_numbers(panel.where(has_round_key()).select(*wanted)), ROUND_KEY, LINE_VERSION, **totals)
+    lines = with_finite_numbers(panel.where(has_round_key()).select(*wanted))
+    return latest_in_slices(lines, ROUND_KEY, LINE_VERSION, **totals)
 
 
 def with_round_block(rows: DataFrame) -> DataFrame:

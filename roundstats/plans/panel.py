@@ -15,7 +15,7 @@ from roundstats.operators.panel import (
     with_round_block,
 )
 from roundstats.schema import CURRENT_SEASON, FEED_COLUMNS
-from roundstats.sources.merging import append_batch, clustered, merge_into
+from roundstats.sources.merging import append_batch, merge_into
 from roundstats.sources.stored import StoredTable, store
 from roundstats.sources.tables import read_panel, read_table
 from roundstats.workspace import output_folder
@@ -41,7 +41,7 @@ def upsert_current_round(
         panel = read_panel(spark, data_dir)
         store(panel.where(~has_round_key()), f"{folder}/unkeyed_panel_lines")
         start = latest_lines(panel, list(FEED_COLUMNS)).withColumn("action", F.lit("kept"))
-        merged.replace(clustered(with_round_block(start.select(*_MERGED_COLUMNS)), merged))
+        merged.replace(with_round_block(start.select(*_MERGED_COLUMNS)))
     lines = as_current_round(read_table(spark, data_dir, "current_round"), season)
     quarantine, unkeyed = StoredTable(spark, f"{folder}/unkeyed_round_lines"), lines.where(~has_round_key())
     append_batch(quarantine, unkeyed.subtract(quarantine.read()) if quarantine.exists else unkeyed)

@@ -1,10 +1,24 @@
+from unittest import mock
+
 import pytest
+from pyspark.sql import functions as F
 
+from roundstats import concurrency
+from roundstats.operators.panel import latest_lines
 from roundstats.plans.panel import upsert_current_round
 from roundstats.plans.panel_sql import UPSERT_CURRENT_ROUND_SQL
 from roundstats.sources.stored import StoredTable, read_stored
 from tests.made_up import lines
-from tests.support import Interrupted, assert_same_rows, interrupted_at, rows_of, run_sql, table_rows, write_tables
+from tests.support import (
+    Interrupted,
+    assert_same_rows,
+    executed_plan,
+    interrupted_at,
+    rows_of,
+    run_sql,
+    table_rows,
+    write_tables,
+)
 
 
 def test_a_stopped_merge_can_be_run_again_and_spares_other_seasons(spark, awkward_data, tmp_path):
@@ -40,3 +54,22 @@ def test_a_later_round_adds_to_the_quarantine(spark, tmp_path):
         upsert_current_round(spark, data_dir, output=f"{tmp_path}/out")
     quarantine = rows_of(read_stored(spark, f"{tmp_path}/out/unkeyed_round_lines"))
     assert sorted(row["rodada_id"] for row in quarantine) == [14, 15]
+
+
+def versions(spark, athlete: str):
+    rows = spark.range(6000).selectExpr("id AS row_id", "id AS published_at", f"{athlete} AS atleta_id")
+    return rows.selectExpr("*", "2023 + atleta_id % 2 AS year", "1 + atleta_id % 3 AS rodada_id")
+
+
+def test_versions_are_sorted_once_and_in_tasks_of_bounded_size(spark):
+    assert executed_plan(latest_lines(versions(spark, "id DIV 2"), [])).count("Sort [") == 1
+    with mock.patch.object(concurrency, "_MOST_ROWS_PER_TASK", 500):
+        newest = latest_lines(versions(spark, "id DIV 2"), [])
+    assert max(row["count"] for row in newest.groupBy(F.spark_partition_id()).count().collect()) < 500
+    assert sorted(row.row_id for row in newest.collect()) == list(range(1, 6000, 2))
+
+
+def test_the_versions_of_a_hot_key_are_reduced_before_the_shuffle(spark):
+    newest = latest_lines(versions(spark, "least(id, 100)"), [], n=F.count("*"))
+    assert "hashpartitioning" in executed_plan(newest)
+    assert sorted((row.row_id, row.n) for row in newest.collect()) == [*((n, 1) for n in range(100)), (5999, 5900)]
