@@ -146,7 +146,7 @@ class Growth:
         for fold in self.left_out:
             allowed = (folds != fold) | (fold == 0)
             rounded = np.where(allowed, np.round(labels / _LABEL_UNIT) * _LABEL_UNIT, 0)
-            for draws in bootstrap_draws(bits, self.settings):
+            for draws in bootstrap_draws(bits, self.settings, np.uint8):
                 draws *= allowed
                 sample.real = draws
                 np.multiply(draws, rounded, out=sample.imag)
@@ -246,13 +246,13 @@ class Growth:
         return np.concatenate([nodes, leaves(np.repeat(nodes["tree"][node], 2), *sides)])
 
 
-def bootstrap_draws(bits: np.ndarray, settings: ForestSettings) -> Iterator[np.ndarray]:
+def bootstrap_draws(bits: np.ndarray, settings: ForestSettings, dtype: type = np.int64) -> Iterator[np.ndarray]:
     """For each tree, how often it draws each row, given 64 random bits per row."""
     mixed = np.empty(len(bits), np.uint64)
     for multiplier in np.random.PCG64(settings.seed).random_raw(settings.trees) | 1:
         np.multiply(bits.view(np.uint64), multiplier, out=mixed)
         mixed >>= 48
-        yield _DRAWS.take(mixed.view(np.int64))
+        yield _DRAWS.take(mixed.view(np.int64)).astype(dtype, copy=False)
 
 
 def find_cuts(rows: DataFrame, numeric: Sequence[str], max_bins: int) -> list[np.ndarray]:
