@@ -53,13 +53,15 @@ def forward_backward(
         emitted[first:end] /= scale
         arriving = np.divide(here, scale, out=forward[first:end]) @ moves
 
-    backward, pairs = np.ones_like(emitted), np.zeros_like(moves)
+    # Each step's backward factors are applied at once, which saves an array of all places.
+    pairs = np.zeros_like(moves)
     for (before, _), (first, end) in zip(spans[-2::-1], spans[:0:-1]):
-        onward, continued = emitted[first:end] * backward[first:end], slice(before, before + end - first)
-        backward[continued] = onward @ moves.T
+        onward, continued = emitted[first:end], slice(before, before + end - first)
+        backward = onward @ moves.T
         pairs += forward[continued].T @ onward
-    forward *= backward
-    return forward[layout], pairs * moves
+        forward[continued] *= backward
+        emitted[continued] *= backward
+    return forward.take(layout, axis=0, out=emitted, mode="clip"), pairs * moves
 
 
 def fit(

@@ -41,7 +41,10 @@ def over_texts(
 
     def in_chunks(*columns: pa.Array) -> pa.Array:
         chunks = slices(bytes_of(columns[0])[1], chunk_bytes)
-        return pa.concat_arrays([compute(*(column[chunk] for column in columns)) for chunk in chunks])
+        result = pa.concat_arrays([compute(*(column[chunk] for column in columns)) for chunk in chunks])
+        # Arrow keeps freed memory to itself, so it would add to what NumPy takes in this worker's later jobs.
+        pa.default_memory_pool().release_unused()
+        return result
 
     return F.arrow_udf(in_chunks, schema)(text, *others)
 

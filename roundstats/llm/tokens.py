@@ -5,6 +5,9 @@ Ids travel as binary values of little-endian unsigned 32-bit integers, which Spa
 Most words of a corpus recur, and common tokenizers never join two words. So texts are cut between
 words, and the library is asked only about the pieces that a worker has not met yet. The ids are
 those of the whole text. A tokenizer that does look across words is given whole texts.
+
+A worker keeps the pieces that it has met while it runs later jobs, too. They are held in two Arrow
+arrays, which take a fraction of the memory of as many Python objects.
 """
 
 import functools
@@ -15,11 +18,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from roundstats.llm.arrays import binary_column, bytes_of, offsets_of, struct_column, take_rows
+from roundstats.llm.arrays import binary_column, bytes_of, offsets_of, struct_column
 from roundstats.llm.tasks import over_texts
 from roundstats.llm.words import among
 
@@ -28,8 +32,6 @@ ID_TYPE = np.dtype("<u4")
 _REMEMBERED_PIECES = 680_000
 _LONGEST_REMEMBERED_BYTES = 48
 _PIECES_PER_CALL = 256
-# Larger than usual, because a word is looked up once in each chunk.
-_CHUNK_BYTES = 1 << 22
 
 # How byte-level and SentencePiece vocabularies spell a blank.
 _BLANKS = ("Ġ", "▁")
@@ -62,7 +64,7 @@ def token_ids(text: Column | str, tokenization: Tokenization) -> Column:
         ids, offsets = _encoder(definition.value, tokenization.specials_as_text).encode(texts)
         return binary_column(np.insert(ids, offsets[1:], tokenization.end_id), offsets + np.arange(len(offsets)))
 
-    return over_texts(encode, "binary", text, chunk_bytes=_CHUNK_BYTES)
+    return over_texts(encode, "binary", text)
 
 
 def masked_token_ids(text: Column | str, loss_spans: Column | str, tokenization: Tokenization) -> Column:
@@ -109,7 +111,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = specials_as_text
-        self._known: dict[bytes, bytes] = {}
+        self._known_pieces = self._known_ids = pa.array([], pa.binary())
         # Tokenizers mark either the last token of a word, or the first.
         self._word_end = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         vocabulary = self._tokenizer.get_vocab()
@@ -123,35 +125,37 @@ class Encoder:
         content, offsets = bytes_of(texts)
         cuts = _cuts_between_words(content, offsets) if self._may_cut else np.unique(offsets)
         coded = binary_column(content, cuts).dictionary_encode()
-        distinct_ids, distinct_offsets = bytes_of(self._recall(coded.dictionary.to_numpy(zero_copy_only=False)))
-        pieces = coded.indices.to_numpy()
-        ids, piece_offsets = take_rows(distinct_ids.view(ID_TYPE), distinct_offsets // ID_TYPE.itemsize, pieces)
-        return ids, piece_offsets[np.searchsorted(cuts, offsets)]
-
-    def _recall(self, pieces: np.ndarray) -> pa.Array:
-        known = self._known
-        encoded = list(map(known.get, pieces))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        # Frequent words come early, so the latest arrivals are the ones to forget.
-        for _ in range(min(len(known), len(known) + len(new) - _REMEMBERED_PIECES)):
-            known.popitem()
-        for place, piece, ids in zip(new, pieces[new], self._ask(pieces[new])):
-            encoded[place] = ids
-            if len(piece) <= _LONGEST_REMEMBERED_BYTES:
-                known[piece] = ids
-        return pa.array(encoded, pa.large_binary())
-
-    def _ask(self, pieces: np.ndarray) -> np.ndarray:
+        ids, piece_offsets = bytes_of(self._recall(coded.dictionary).cast(pa.large_binary()).take(coded.indices))
+        return ids.view(ID_TYPE), piece_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
+
+    def _recall(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct pieces."""
+        # Searching this way round needs a hash table of the chunk's pieces only.
+        places = pc.index_in(self._known_pieces, pieces)
+        found, found_ids = places.drop_null().to_numpy(), self._known_ids.filter(places.is_valid())
+        new = np.delete(np.arange(len(pieces)), found)
+        new_pieces = pieces.take(new)
+        new_ids = self._ask(new_pieces)
+        self._remember(new_pieces, new_ids)
+        return _in_order([found_ids, new_ids], [found, new])
+
+    def _remember(self, pieces: pa.Array, ids: pa.Array) -> None:
+        short = np.flatnonzero(pc.binary_length(pieces).to_numpy() <= _LONGEST_REMEMBERED_BYTES)[:_REMEMBERED_PIECES]
+        if len(short):
+            # Frequent words come early, so the latest arrivals are the ones to forget.
+            n_kept = _REMEMBERED_PIECES - len(short)
+            self._known_pieces = pa.concat_arrays([self._known_pieces[:n_kept], pieces.take(short)])
+            self._known_ids = pa.concat_arrays([self._known_ids[:n_kept], ids.take(short)])
+
+    def _ask(self, pieces: pa.Array) -> pa.Array:
         """The library's ids for each piece."""
-        texts = np.array([piece.decode(errors="replace") for piece in pieces], object)
+        texts = np.array([piece.decode(errors="replace") for piece in pieces.to_numpy(zero_copy_only=False)], object)
         is_word = np.array([text[0] == " " and text[1:].isalpha() for text in texts], bool)
-        encoded = np.empty(len(texts), object)
-        for encode, chosen in ((self._in_one_text, is_word), (self._one_by_one, ~is_word)):
-            places = np.flatnonzero(chosen)
-            for first in range(0, len(places), _PIECES_PER_CALL):
-                some = places[first : first + _PIECES_PER_CALL]
-                encoded[some] = binary_column(*encode(texts[some].tolist())).to_numpy(zero_copy_only=False)
-        return encoded
+        encoded, places = [pa.array([], pa.binary())], [np.flatnonzero(is_word), np.flatnonzero(~is_word)]
+        for encode, chosen in zip((self._in_one_text, self._one_by_one), places):
+            for first in range(0, len(chosen), _PIECES_PER_CALL):
+                encoded.append(binary_column(*encode(texts[chosen[first : first + _PIECES_PER_CALL]].tolist())))
+        return _in_order(encoded, places)
 
     def _one_by_one(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encoding = self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
@@ -183,6 +187,11 @@ def _encoder(definition: str, specials_as_text: bool) -> Encoder:
     return Encoder(definition, specials_as_text)
 
 
+def _in_order(parts: list[pa.Array], places: list[np.ndarray]) -> pa.Array:
+    """Join arrays so that each value comes to lie at its place."""
+    return pa.concat_arrays(parts).take(np.argsort(np.concatenate(places)))
+
+
 def _cuts_between_words(content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Cut around texts, before the blank or line end that leads a word, and before punctuation that follows one."""
     raw = content.tobytes()

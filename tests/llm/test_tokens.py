@@ -1,5 +1,8 @@
+import itertools
 import os
+import tracemalloc
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
 
+from roundstats.llm import tokens
 from roundstats.llm.reports import FILE_TOKENIZER, PACKING_TOKENIZER
 from roundstats.llm.tokens import Encoder, Tokenization, masked_token_ids
 from tests.llm import slow
@@ -34,6 +38,29 @@ def test_encoding_by_words_gives_the_ids_of_the_whole_text(both_ways, texts):
     assert encoded(encoder, texts) == [library.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
+def test_a_remembered_word_takes_little_more_memory_than_its_letters_and_ids(both_ways):
+    encoder, _ = both_ways
+    words = list(map("".join, itertools.product("etaoins", repeat=5)))
+    texts = pa.array([" ".join(words)])
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        encoder.encode(texts)
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    finally:
+        tracemalloc.stop()
+    assert held < 40 * len(words)
+    with mock.patch.object(encoder, "_tokenizer", None):
+        assert len(encoder.encode(texts)[0]) >= len(words)
+
+
+def test_forgotten_and_overlong_words_still_get_their_ids(both_ways):
+    encoder, library = both_ways
+    with mock.patch.object(tokens, "_REMEMBERED_PIECES", 4):
+        for text in ["one two three four five six", "six seven " + "long" * 20, "five one two eight six"] * 2:
+            assert encoded(encoder, [text]) == [library.encode(text, add_special_tokens=False).ids]
+
+
 def test_a_tokenizer_that_joins_words_gets_whole_texts():
     joining = Tokenizer(models.BPE({"e": 0, " ": 1, "t": 2, "e ": 3}, [("e", " ")]))
     assert encoded(Encoder(joining.to_str()), ["e t", None, "t e"]) == [[3, 2], [], [2, 1, 0]]
