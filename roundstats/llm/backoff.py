@@ -28,9 +28,10 @@ from pyspark.sql import functions as F
 
 from roundstats.llm import varints
 from roundstats.llm.arrays import look_up, row_sums, run_heads, run_offsets
-from roundstats.llm.tasks import number_copies, prepare_workers
+from roundstats.llm.tasks import number_copies
 from roundstats.llm.words import NOT_ALPHANUMERIC, Words, window_hashes
 from roundstats.sources.folders import Folder
+from roundstats.workspace import prepare_workers
 
 SCORE_SCHEMA = "doc_id long, n_words long, n_backed_off long, n_unknown long, log10_score double, perplexity double"
 

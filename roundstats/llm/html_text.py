@@ -26,8 +26,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roundstats.llm.html_tokens import BLOCKS, HEADINGS, Element, Page
-from roundstats.llm.tasks import over_texts, prepare_workers
+from roundstats.llm.tasks import over_texts
 from roundstats.sources.folders import Folder
+from roundstats.workspace import prepare_workers
 
 FURNITURE = "<furniture>"
 

@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 from roundstats.functions.literals import constant
 from roundstats.llm import crf
 from roundstats.llm.arrays import bytes_of, list_column, offsets_of, ranges, row_sums, run_heads, struct_column
-from roundstats.llm.tasks import consecutive_groups, deal, over_texts, prepare_workers
+from roundstats.llm.tasks import consecutive_groups, deal, over_texts
 from roundstats.llm.words import Words
 from roundstats.operators.ordering import top_per_group
 from roundstats.sources.folders import Folder
-from roundstats.workspace import materialize
+from roundstats.workspace import materialize, prepare_workers
 
 UNDETERMINED = "und"
 MOST_LANGUAGES = 256

@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roundstats.llm.arrays import binary_column, bytes_of, list_column, offsets_of, row_sums, struct_column
-from roundstats.llm.tasks import deal, number_copies, prepare_workers
+from roundstats.llm.tasks import deal, number_copies
 from roundstats.llm.tokens import ID_TYPE
+from roundstats.workspace import prepare_workers
 
 SEQUENCE_SCHEMA = (
     "sequence_id long, n_tokens long, n_loss_tokens long, ids binary, loss_mask binary, "

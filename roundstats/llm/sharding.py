@@ -23,10 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roundstats.llm.search_tree import SearchTree
-from roundstats.llm.tasks import prepare_workers
 from roundstats.operators.joins import Lookup, join_lookup
 from roundstats.operators.ordering import number_rows, number_within
-from roundstats.workspace import materialize
+from roundstats.workspace import materialize, prepare_workers
 
 _SIZE_BITS = 12
 _CAPACITY_PRECISION = 1e-4

@@ -9,27 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roundstats.llm.arrays import bytes_of, run_offsets, slices
-from roundstats.workspace import ship_package
+from roundstats.workspace import prepare_workers
 
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 CHUNK_BYTES = 1 << 21
 
-_BATCH_BYTES = 4_000_000
 _SMALL_BYTES_PER_CORE = 1 << 22
 _LEAST_BYTES_PER_TASK = 1 << 19
 _COPIES_AT_ONCE = 1 << 12
 
 
-def prepare_workers(spark: SparkSession) -> None:
-    """Let Python workers import the package, and keep their batches small unless the session has its own limit.
-
-    By default Spark sends up to 64 MiB at a time, and the copies on both sides then take several times that.
-    """
-    ship_package(spark)
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, str(_BATCH_BYTES))
-
-
 def over_texts(
     compute: Callable[..., pa.Array], schema: str, text: Column | str, *others: Column, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:

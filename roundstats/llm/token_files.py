@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 
 from roundstats.llm import stream_vbyte
 from roundstats.llm.arrays import binary_column, bytes_of, list_column, offsets_of, slices, struct_column
-from roundstats.llm.tasks import over_texts, prepare_workers
+from roundstats.llm.tasks import over_texts
 from roundstats.llm.tokens import ID_TYPE
 from roundstats.operators.ordering import running_total
 from roundstats.sources.folders import Folder
-from roundstats.workspace import stage, staged
+from roundstats.workspace import prepare_workers, stage, staged
 
 MAGIC = b"SVBTOK01"
 INDEX_ENTRY = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4"), ("data_bytes", "<u4")])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from roundstats.concurrency import together
 from roundstats.functions.draws import random_bits
+from roundstats.ml.batches import staged_batches
 from roundstats.ml.encoding import (
     CATEGORICAL_FEATURES,
     LABEL,
@@ -27,7 +28,7 @@ from roundstats.ml.encoding import (
 from roundstats.ml.growing import ROW_HEAD, ForestSettings, Growth, find_cuts
 from roundstats.ml.trees import Trees
 from roundstats.schema import row_key
-from roundstats.workspace import ship_package, staged
+from roundstats.workspace import ship_package
 
 # benefit_ratio times preco_inicial is the label, and variacao_num and media_num are set after the
 # round. A model on NUMERIC_FEATURES explains a round; only one on these can forecast it.
@@ -150,7 +151,7 @@ def fit_forests(
     first_places = [*range(len(numeric)), *(place + shift for place in vocabulary.first_places)]
     sorted_columns = [len(numeric) + CATEGORICAL_FEATURES.index(name) for name in _MANY_VALUED]
     growth = Growth(cuts, first_places, vocabulary.width + shift, sorted_columns, list(summaries), settings)
-    with staged(_examples(vocabulary.locate(rows), numeric, n_rows, settings.seed)) as examples:
+    with staged_batches(_examples(vocabulary.locate(rows), numeric, n_rows, settings.seed)) as examples:
         trees = growth.grow(examples, n_rows, [summary.mean_label for summary in summaries.values()])
     return {
         without: PointsForest(trees.part(number * settings.trees, settings.trees), summary, vocabulary)

@@ -12,7 +12,8 @@ two copies, one sorted by each. A category that lies wholly within one task's ru
 final sums there, and only a node's best such category is shuffled. Large ones are split over tasks.
 
 A task holds one chunk of rows at a time, and sums it tree by tree, column by column and a few categories
-at a time, so its memory does not grow with the data.
+at a time, so its memory does not grow with the data. Its time goes into adding rows to their sums. So weight
+and label are added as one number, and two columns of few values are summed together, in a table of both.
 
 Draws are a function of the row's key and all sums are exact, so partitioning does not affect the trees.
 """
@@ -27,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roundstats.ml.batches import StoredBatches
 from roundstats.ml.trees import INDICATOR_THRESHOLD, RowColumns, Trees, leaves
 from roundstats.schema import SEED
 from roundstats.workspace import ship_package
@@ -39,14 +41,19 @@ _LABEL_UNIT = 2.0**-21
 _DRAWS = np.searchsorted(
     np.cumsum([1 / math.e / math.factorial(k) for k in range(12)]), np.arange(1 << 16) / (1 << 16)
 ).astype(np.uint8)
+# An integer that holds both sums has the weight in so many low bits, and the label units above them.
+_WEIGHT_BITS = 19
 # The real part of `sums` is the weight, and the imaginary part the label sum.
 _CELL = np.dtype([("key", "i8"), ("sums", "c16")])
 _SPLIT_SCHEMA = "node long, gain double, place long, bin long, weight double, total double"
 
 _LEAST_GAIN = 1e-9
 _ROWS_AT_ONCE = 1 << 18
-_SUMS_AT_ONCE = 1 << 15
+_ROWS_IN_CACHE = 1 << 15
+_SUMS_AT_ONCE = 1 << 16
 _ROWS_PER_SLICE = 1 << 19
+# Every chunk sends a row to every slice of a tree, so both must not multiply with the data.
+_MOST_SLICES = 16
 # Values that differ by less than about one part in this many are never told apart by a threshold.
 _VALUE_RESOLUTION = 200
 _MOST_LEAVES = 1 << 20
@@ -69,6 +76,43 @@ class ForestSettings:
             raise ValueError(f"Every executor gets the trees, so they may have {_MOST_LEAVES} leaves at most")
 
 
+# Sums that have any weight: the group of rows, its place and bin as one number, and the sum itself.
+_Sums = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+@dataclass(frozen=True)
+class _Piece:
+    """One or two columns of a `span` of a chunk's rows, made ready to be summed for every tree.
+
+    `touched` has the places and bins of each column, as one number. `numbers` tells which combination
+    of them each row touches, shifted by `depth` to leave room for the row's group.
+    """
+
+    span: slice
+    touched: Sequence[np.ndarray]
+    numbers: np.ndarray
+    depth: int
+
+    @classmethod
+    def of(cls, span: slice, touched: Sequence[np.ndarray], ranks: np.ndarray, depth: int) -> "_Piece":
+        narrow = np.min_scalar_type(-(math.prod(map(len, touched)) + 1) << depth)
+        return cls(span, touched, ranks.astype(narrow) << depth, depth)
+
+    def sums(self, groups: np.ndarray, sample: np.ndarray) -> Iterator[_Sums]:
+        """Each column's sums of a sample, apart for the groups of rows that have reached the same node."""
+        for touched, (keys, sums) in zip(self.touched, self._keyed_sums(groups[self.span], sample[self.span])):
+            yield keys & ((1 << self.depth) - 1), touched.take(keys >> self.depth), sums
+
+    def _keyed_sums(self, groups: np.ndarray, sample: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        shape = (*map(len, self.touched), 1 << self.depth)
+        if len(self.touched) == 1 and math.prod(shape) >= max(8 * len(sample), 2 * _SUMS_AT_ONCE):
+            return [_sums_by_key(np.add(self.numbers, groups, dtype=np.int64), sample)]
+        table = np.zeros(shape, sample.dtype)
+        for block in _blocks(len(sample)):
+            np.add.at(table.ravel(), (self.numbers[block] + groups[block]).astype(np.int64), sample[block])
+        return [_filled(own.ravel()) for own in ([table] if len(self.touched) == 1 else [table.sum(1), table.sum(0)])]
+
+
 @dataclass(frozen=True)
 class Growth:
     """What is to be grown: one forest for each entry of `left_out`, a fold whose rows it must not see, or 0.
@@ -85,31 +129,34 @@ class Growth:
     left_out: Sequence[int]
     settings: ForestSettings
 
-    def grow(self, rows: DataFrame, n_rows: int, mean_labels: Sequence[float]) -> Trees:
+    def grow(self, rows: StoredBatches, n_rows: int, mean_labels: Sequence[float]) -> Trees:
         ship_package(rows.sparkSession)
         trees, first_open = Trees(self._roots(rows, mean_labels), self.first_places), 0
+        n_slices = min(math.ceil(n_rows / _ROWS_PER_SLICE), _MOST_SLICES)
         for depth in range(self.settings.max_depth):
-            splits = self._best_splits(rows, trees, first_open, depth, math.ceil(n_rows / _ROWS_PER_SLICE))
+            splits = self._best_splits(rows, trees, first_open, depth, n_slices)
             if not len(splits):
                 break
             trees, first_open = replace(trees, nodes=self._divided(trees.nodes, splits)), len(trees.nodes)
         return trees
 
-    def _roots(self, rows: DataFrame, mean_labels: Sequence[float]) -> np.ndarray:
+    def _roots(self, rows: StoredBatches, mean_labels: Sequence[float]) -> np.ndarray:
         """A tree that drew none of a handful of rows is given their mean, as one draw."""
 
         def totals(chunk: list[np.ndarray]) -> pa.RecordBatch:
-            sums = np.array([sample.sum() for sample in self._samples(*chunk[:3])])
-            return pa.record_batch({"tree": np.arange(len(sums)), "weight": sums.real, "total": sums.imag})
+            weight, total = np.array([_unpack(sample.sum()) for sample in self._samples(*chunk[:3])]).T
+            return pa.record_batch({"tree": np.arange(len(weight)), "weight": weight, "total": total})
 
-        once, schema = rows.where(F.col("copy") == 0).select(*ROW_HEAD), "tree long, weight double, total double"
-        partial = once.mapInArrow(lambda batches: map(totals, _chunks(batches)), schema)
+        def sum_first_copy(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return map(totals, _chunks(batch.filter(batch["copy"].to_numpy() == 0) for batch in batches))
+
+        partial = rows.mapInArrow(sum_first_copy, "tree long, weight double, total double")
         summed = partial.groupBy("tree").sum("weight", "total").toArrow().sort_by("tree")
         numbers, weights, sums = (column.to_numpy() for column in summed.columns)
         means = np.repeat(mean_labels, self.settings.trees)
         return leaves(numbers, np.maximum(weights, 1), np.where(weights > 0, sums, means))
 
-    def _best_splits(self, rows: DataFrame, trees: Trees, first_open: int, depth: int, n_slices: int) -> pa.Table:
+    def _best_splits(self, rows: StoredBatches, trees: Trees, first_open: int, depth: int, n_slices: int) -> pa.Table:
         shared = rows.sparkSession.sparkContext.broadcast(trees)
 
         def sum_chunk(chunk: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +171,7 @@ class Growth:
             cells = np.zeros(0, _CELL)
             for batch in batches:
                 cells = np.frombuffer(b"".join([cells.tobytes(), *batch["cells"].to_pylist()]), _CELL)
-                cells = _as_cells(*_sums_by_key(cells["key"], cells["sums"], cells["key"].max() + 1))
+                cells = _as_cells(*_sums_by_key(cells["key"], cells["sums"]))
             yield self._splits_of(cells, shared.value.nodes)
 
         partial = rows.mapInArrow(sum_rows, "tree long, slice long, cells binary")
@@ -140,17 +187,21 @@ class Growth:
     def _samples(self, labels: np.ndarray, folds: np.ndarray, bits: np.ndarray) -> Iterator[np.ndarray]:
         """For each tree, how often it draws each row and the row's label times that. The array is reused.
 
-        The two are the parts of a complex number, so that one pass adds up both.
+        The two share a number, so that one pass adds up both, and `_unpack` parts them. It is an integer
+        if no sum of these rows can overflow its share of the bits, and else a complex number.
         """
-        sample = np.empty(len(labels), complex)
+        packed = np.empty(len(labels), np.int64)
         for fold in self.left_out:
             allowed = (folds != fold) | (fold == 0)
-            rounded = np.where(allowed, np.round(labels / _LABEL_UNIT) * _LABEL_UNIT, 0)
+            units = np.where(allowed, np.round(labels / _LABEL_UNIT), 0)
+            # By the Cauchy-Schwarz inequality, both sums fit while the squared draws add up to less than 1 / load.
+            load = np.maximum(len(units) / 4**_WEIGHT_BITS, np.square(units).sum() / 4 ** (62.9 - _WEIGHT_BITS))
+            once = (units.astype(np.int64) << _WEIGHT_BITS) + allowed if load < 1 else None
             for draws in bootstrap_draws(bits, self.settings, np.uint8):
-                draws *= allowed
-                sample.real = draws
-                np.multiply(draws, rounded, out=sample.imag)
-                yield sample
+                if once is not None and np.square(draws).sum() * load < 1:
+                    yield np.multiply(draws, once, out=packed)
+                else:
+                    yield np.column_stack([draws * allowed, draws * units * _LABEL_UNIT]).view(complex).ravel()
 
     def _cells(
         self, chunk: list[np.ndarray], trees: Trees, first_open: int, depth: int
@@ -158,53 +209,66 @@ class Growth:
         """Each tree's sums over a chunk of rows, by a key made of open node, place and bin."""
         labels, folds, bits, copies, _, *features = chunk
         rows, growing = RowColumns(features, len(self.cuts)), set(np.unique(trees.nodes["tree"][first_open:]))
-        pieces, keys = list(self._touched(features, copies[0], depth)), np.empty(len(rows), np.int64)
+        inner, ends = self._sorted_pieces(features[self.sorted_columns[copies[0]]], depth)
+        shared = [*ends, *self._unsorted_pieces(features, copies[0], depth)]
         for tree, sample in enumerate(self._samples(labels, folds, bits)):
             if tree not in growing:
                 continue
             reached, groups = trees.group(tree, rows, depth)
-            nodes, parts = trees.nodes[reached], []
-            for span, touched, is_final, numbers in pieces:
-                np.add(numbers, groups[span], out=keys[span])
-                filled, sums = _sums_by_key(keys[span], sample[span], len(touched) << depth)
-                own, group = filled >> depth, filled & ((1 << depth) - 1)
-                kept = self._contenders(nodes, group, sums, is_final.take(own))
-                parts.append((group[kept], sums[kept], is_final[own[kept]], touched[own[kept]]))
-            group, sums, is_final, touched = map(np.concatenate, zip(*parts))
-            kept = self._contenders(nodes, group, sums, is_final)
-            if len(kept := kept[reached[group[kept]] >= first_open]):
+            final = (part for piece in inner for part in piece.sums(groups, sample))
+            parts = [part for piece in shared for part in piece.sums(groups, sample)]
+            group, touched, sums = map(np.concatenate, zip(*parts, *self._contenders(trees.nodes[reached], final)))
+            if len(kept := np.flatnonzero(reached[group] >= first_open)):
                 key = reached[group[kept]] * self.width * self.settings.max_bins + touched[kept]
                 yield tree, _as_cells(key, sums[kept])
 
-    def _touched(
-        self, features: list[np.ndarray], copy: int, depth: int
-    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-        """The copy's sorted column, in pieces of a few categories, and then its share of the unsorted ones.
+    def _sorted_pieces(self, column: np.ndarray, depth: int) -> tuple[list[_Piece], list[_Piece]]:
+        """The categories that lie wholly within a chunk, a few to a piece, and the two at its ends, which may not."""
+        borders = np.append(_run_starts(column), len(column))
+        places, step = column[borders[:-1]].astype(np.int64), max(_SUMS_AT_ONCE >> depth, 1)
 
-        For each: its rows, the places and bins that they touch, as one number, whether no other rows touch
-        these, and which of them each row touches, shifted to leave room for the row's node.
-        """
-        column, bins = self.sorted_columns[copy], self.settings.max_bins
-        firsts = _run_starts(features[column])
-        places, step = features[column][firsts].astype(np.int64), max(_SUMS_AT_ONCE >> depth, 1)
-        for number, ends in enumerate(itertools.pairwise([*firsts[::step], None])):
-            span, own = slice(*ends), places[number * step : (number + 1) * step]
-            yield span, own * bins, (own > places[0]) & (own < places[-1]), _ranks(own, features[column][span], depth)
-        unsorted = [column for column in range(len(features)) if column not in self.sorted_columns]
-        for column in unsorted[copy :: len(self.sorted_columns)]:
+        def piece(first: int, end: int) -> _Piece:
+            span, own = slice(borders[first], borders[end]), places[first:end]
+            return _Piece.of(span, [own * self.settings.max_bins], np.searchsorted(own, column[span]), depth)
+
+        last = len(places) - 1
+        inner = [piece(first, min(first + step, last)) for first in range(1, last, step)]
+        return inner, [piece(number, number + 1) for number in {0, last}]
+
+    def _unsorted_pieces(self, features: list[np.ndarray], copy: int, depth: int) -> Iterator[_Piece]:
+        """A copy's share of the other columns, two to a piece where that makes fewer sums than there are rows."""
+
+        def ranked(column: int) -> tuple[np.ndarray, np.ndarray]:
             if column < len(self.cuts):
-                borders, touched = self.cuts[column], column * bins + np.arange(len(self.cuts[column]) + 1)
-            else:
-                borders = np.unique(features[column])
-                touched = borders.astype(np.int64) * bins
-            yield slice(None), touched, np.zeros(len(touched), bool), _ranks(borders, features[column], depth)
+                touched = column * self.settings.max_bins + np.arange(len(self.cuts[column]) + 1)
+                return touched, np.searchsorted(self.cuts[column], features[column])
+            places = np.unique(features[column])
+            return places.astype(np.int64) * self.settings.max_bins, np.searchsorted(places, features[column])
 
-    def _contenders(self, nodes: np.ndarray, node: np.ndarray, sums: np.ndarray, is_final: np.ndarray) -> np.ndarray:
-        """Which sums can still give their node's split: those that other rows add to, and the best of the rest."""
-        wanted = ~is_final
-        if not wanted.all():
-            wanted[_best_by_node(node, self._gains(nodes, node, sums.real, sums.imag) * is_final)] = True
-        return np.flatnonzero(wanted)
+        unsorted = [column for column in range(len(features)) if column not in self.sorted_columns]
+        pairs, n_copies = [unsorted[at : at + 2] for at in range(0, len(unsorted), 2)], len(self.sorted_columns)
+        # The first copy has the most categories, and so is served last.
+        for pair in pairs[n_copies - 1 - copy :: n_copies]:
+            touched, ranks = zip(*map(ranked, pair))
+            shape = tuple(map(len, touched))
+            if math.prod(shape) << depth < len(ranks[0]):
+                yield _Piece.of(slice(None), touched, np.ravel_multi_index(ranks, shape), depth)
+            else:
+                yield from (_Piece.of(slice(None), [own], rank, depth) for own, rank in zip(touched, ranks))
+
+    def _contenders(self, nodes: np.ndarray, final: Iterable[_Sums]) -> Iterator[_Sums]:
+        """Of sums that no other rows add to, each node's best; of equals the first."""
+        highest, leaders = np.full(len(nodes), _LEAST_GAIN), []
+        for group, touched, sums in final:
+            gains = self._gains(nodes, group, *_unpack(sums))
+            better = np.flatnonzero(gains > highest.take(group))
+            np.maximum.at(highest, group[better], gains[better])
+            better = better[gains[better] == highest.take(group[better])]
+            leaders.append((group[better], touched[better], sums[better], gains[better]))
+        if leaders:
+            group, touched, sums, gains = map(np.concatenate, zip(*leaders))
+            best = _best_by_node(group, gains)
+            yield group[best], touched[best], sums[best]
 
     def _sliced(self, tree: int, cells: np.ndarray, n_slices: int) -> pa.RecordBatch:
         """Deal a tree's cells into slices, keeping the bins of one node and place together."""
@@ -248,11 +312,13 @@ class Growth:
 
 def bootstrap_draws(bits: np.ndarray, settings: ForestSettings, dtype: type = np.int64) -> Iterator[np.ndarray]:
     """For each tree, how often it draws each row, given 64 random bits per row."""
-    mixed = np.empty(len(bits), np.uint64)
     for multiplier in np.random.PCG64(settings.seed).random_raw(settings.trees) | 1:
-        np.multiply(bits.view(np.uint64), multiplier, out=mixed)
-        mixed >>= 48
-        yield _DRAWS.take(mixed.view(np.int64)).astype(dtype, copy=False)
+        draws = np.empty(len(bits), np.uint8)
+        for block in _blocks(len(bits)):
+            mixed = bits[block].view(np.uint64) * multiplier
+            mixed >>= 48
+            _DRAWS.take(mixed.view(np.int64), out=draws[block], mode="wrap")
+        yield draws.astype(dtype, copy=False)
 
 
 def find_cuts(rows: DataFrame, numeric: Sequence[str], max_bins: int) -> list[np.ndarray]:
@@ -297,28 +363,39 @@ def _drain(held: list[pa.RecordBatch]) -> list[np.ndarray]:
     return columns
 
 
-def _sums_by_key(keys: np.ndarray, values: np.ndarray, n_keys: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys that have any weight, in order, and their sums. If few keys are possible, they need no sorting."""
-    distinct = None
-    if n_keys >= 8 * len(keys):
-        distinct, keys = np.unique(keys, return_inverse=True)
-    sums = np.zeros(n_keys if distinct is None else len(distinct), complex)
-    np.add.at(sums, keys, values)
-    filled = np.flatnonzero(sums.real > 0)
-    return filled if distinct is None else distinct[filled], sums.take(filled)
+def _blocks(n_rows: int) -> Iterator[slice]:
+    """Runs of rows whose intermediate results stay in the processor's cache."""
+    return (slice(first, first + _ROWS_IN_CACHE) for first in range(0, n_rows, _ROWS_IN_CACHE))
+
+
+def _sums_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys that have any weight, in order, and their sums."""
+    distinct, ranks = np.unique(keys, return_inverse=True)
+    table = np.zeros(len(distinct), values.dtype)
+    np.add.at(table, ranks, values)
+    filled, sums = _filled(table)
+    return distinct[filled], sums
+
+
+def _filled(table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the sums that have any weight, and these sums."""
+    filled = np.flatnonzero(table.real != 0)
+    return filled, table.take(filled)
+
+
+def _unpack(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The weights and the label sums within sums of samples."""
+    if sums.dtype == complex:
+        return sums.real, sums.imag
+    return (sums & ((1 << _WEIGHT_BITS) - 1)).astype(float), (sums >> _WEIGHT_BITS) * _LABEL_UNIT
 
 
 def _as_cells(keys: np.ndarray, sums: np.ndarray) -> np.ndarray:
     cells = np.empty(len(keys), _CELL)
-    cells["key"], cells["sums"] = keys, sums
+    cells["key"], (cells["sums"].real, cells["sums"].imag) = keys, _unpack(sums)
     return cells
 
 
-def _ranks(borders: np.ndarray, values: np.ndarray, shift: int) -> np.ndarray:
-    """How many borders lie below each value, shifted to the left, in the smallest type that has room."""
-    return np.searchsorted(borders, values).astype(np.min_scalar_type(-(len(borders) + 1) << shift)) << shift
-
-
 def _best_by_node(nodes: np.ndarray, gains: np.ndarray) -> np.ndarray:
     """For each node that gains anything, the place of its greatest gain; of equals the first."""
     highest = np.zeros(nodes.max(initial=0) + 1)

@@ -8,7 +8,7 @@ import tempfile
 import uuid
 import weakref
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from pathlib import Path
 from typing import Any
 from urllib.parse import urlparse
@@ -18,7 +18,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from roundstats.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+_BATCH_BYTES = 4_000_000
 # The only folders that are ever removed: those that `_new_stage` has named in this process.
 _OWN_STAGES: set[str] = set()
 _HAVE_PACKAGE: weakref.WeakSet = weakref.WeakSet()
@@ -69,11 +71,11 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 @contextlib.contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, options: Mapping[str, Any] | None = None) -> Iterator[DataFrame]:
     """Like `stage`, for rows that are not needed after the block. Their table is then removed."""
     path = _new_stage(rows.sparkSession)
     try:
-        yield _write_stage(rows, path)
+        yield _write_stage(rows, path, options)
     finally:
         _remove_stage(rows.sparkSession, path)
 
@@ -90,8 +92,8 @@ def _new_stage(spark: SparkSession) -> str:
     return path
 
 
-def _write_stage(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path, compression="zstd")
+def _write_stage(rows: DataFrame, path: str, options: Mapping[str, Any] | None = None) -> DataFrame:
+    rows.write.options(**(options or {})).parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -114,3 +116,13 @@ def ship_package(spark: SparkSession) -> None:
     folder.publish_bytes(name, content.getvalue())
     context.addPyFile(folder / name)
     _HAVE_PACKAGE.add(context)
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import the package, and keep their batches small unless the session has its own limit.
+
+    By default Spark sends up to 64 MiB at a time, and the copies on both sides then take several times that.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(_BATCH_BYTES))

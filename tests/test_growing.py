@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from roundstats.ml.growing import ForestSettings, Growth
+from roundstats.ml.batches import staged_batches
+from roundstats.ml.growing import ForestSettings, Growth, _unpack, bootstrap_draws
 from roundstats.ml.trees import Trees, leaves
 
 BATCH = 10_000
@@ -54,3 +55,36 @@ def test_a_task_needs_little_more_memory_than_one_chunk_of_its_rows(n_numeric):
 def test_growing_does_not_walk_each_row_down_from_the_root():
     with mock.patch.object(Trees, "route", side_effect=AssertionError):
         assert list(task_of_a_level(5, depth=7)(made_up_batches(BATCH, 5)))
+
+
+def test_a_row_is_added_as_one_integer_and_for_two_columns_at_once():
+    task = task_of_a_level(4, depth=2)
+    with mock.patch.object(np, "add", wraps=np.add) as add:
+        assert list(task(made_up_batches(BATCH, 4)))
+    added = [call.args[2] for call in add.at.call_args_list]
+    assert sum(map(len, added)) == 2 * BATCH and all(values.dtype == np.int64 for values in added)
+
+
+@pytest.mark.parametrize(("n_rows", "label"), [(270_000, -4.5), (270_000, 21), (270_000, 32), (600_000, 1), (9, 1e8)])
+def test_sums_stay_exact_where_they_would_overflow_an_integer(n_rows, label):
+    settings, bits = ForestSettings(trees=2), np.random.default_rng(1).integers(1 << 62, size=n_rows)
+    samples = Growth([], [], 0, [], [0], settings)._samples(np.full(n_rows, label, float), np.zeros(n_rows), bits)
+    for sample, draws in zip(samples, bootstrap_draws(bits, settings), strict=True):
+        assert _unpack(sample.sum()) == (draws.sum(), draws.sum() * label)
+
+
+def test_the_slices_that_a_chunk_sends_do_not_multiply_with_the_rows():
+    growth, roots = Growth([], [], 0, [], [0], ForestSettings()), mock.Mock(return_value=leaves([0], [1], [0]))
+    with mock.patch.multiple(Growth, _roots=roots, _best_splits=mock.Mock(return_value=[])):
+        with mock.patch("roundstats.ml.growing.ship_package"):
+            growth.grow(mock.Mock(), 10**8, [0])
+            growth.grow(mock.Mock(), 10**9, [0])
+        fewer, more = (call.args[-1] for call in Growth._best_splits.call_args_list)
+    assert fewer == more
+
+
+def test_staged_rows_reach_a_task_as_one_value_per_batch(spark):
+    rows = spark.range(0, 2 * BATCH, numPartitions=2).selectExpr("id", "nullif(id % 7, 0) / 2 AS half")
+    with staged_batches(rows) as batches:
+        assert batches.table.count() == 2
+        assert sorted(batches.mapInArrow(lambda own: own, "id long, half double").collect()) == rows.collect()
