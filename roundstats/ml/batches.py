@@ -37,10 +37,13 @@ class StoredBatches:
 
 
 @contextlib.contextmanager
-def staged_batches(rows: DataFrame) -> Iterator[StoredBatches]:
-    """Compute `rows` once, and keep their batches for as long as the block lasts."""
+def staged_batches(
+    rows: DataFrame, prepare: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda batch: batch
+) -> Iterator[StoredBatches]:
+    """Compute `rows` once, and keep their batches, as `prepare` returns them, for as long as the block lasts."""
     prepare_workers(rows.sparkSession)
-    with staged(rows.mapInArrow(_serialized, "batch binary"), _FEW_LARGE_VALUES) as table:
+    stored = rows.mapInArrow(lambda batches: _serialized(map(prepare, batches)), "batch binary")
+    with staged(stored, _FEW_LARGE_VALUES) as table:
         yield StoredBatches(table)
 
 

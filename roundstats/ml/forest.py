@@ -151,7 +151,7 @@ def fit_forests(
     first_places = [*range(len(numeric)), *(place + shift for place in vocabulary.first_places)]
     sorted_columns = [len(numeric) + CATEGORICAL_FEATURES.index(name) for name in _MANY_VALUED]
     growth = Growth(cuts, first_places, vocabulary.width + shift, sorted_columns, list(summaries), settings)
-    with staged_batches(_examples(vocabulary.locate(rows), numeric, n_rows, settings.seed)) as examples:
+    with staged_batches(_examples(vocabulary.locate(rows), numeric, n_rows, settings.seed), growth.binned) as examples:
         trees = growth.grow(examples, n_rows, [summary.mean_label for summary in summaries.values()])
     return {
         without: PointsForest(trees.part(number * settings.trees, settings.trees), summary, vocabulary)

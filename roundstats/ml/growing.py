@@ -14,6 +14,7 @@ final sums there, and only a node's best such category is shuffled. Large ones a
 A task holds one chunk of rows at a time, and sums it tree by tree, column by column and a few categories
 at a time, so its memory does not grow with the data. Its time goes into adding rows to their sums. So weight
 and label are added as one number, and two columns of few values are summed together, in a table of both.
+Numeric features are stored and held as the numbers of their bins, which usually take one byte instead of eight.
 
 Draws are a function of the row's key and all sums are exact, so partitioning does not affect the trees.
 """
@@ -140,6 +141,26 @@ class Growth:
             trees, first_open = replace(trees, nodes=self._divided(trees.nodes, splits)), len(trees.nodes)
         return trees
 
+    def binned(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """The rows with bin numbers for their numeric features. They grow the same trees, in less memory and time."""
+        for column, at in enumerate(range(len(ROW_HEAD), len(ROW_HEAD) + len(self.cuts))):
+            batch = batch.set_column(at, batch.schema.names[at], pa.array(self._bins(column, batch[at].to_numpy())))
+        return batch
+
+    def _bins(self, column: int, values: np.ndarray) -> np.ndarray:
+        """The bins of a numeric feature. Places stay as they are, and so do bin numbers, which are unsigned."""
+        if column >= len(self.cuts) or values.dtype.kind == "u":
+            return values
+        return np.searchsorted(self.cuts[column], values).astype(np.min_scalar_type(len(self.cuts[column])))
+
+    def _on_bins(self, trees: Trees) -> Trees:
+        """The same trees for binned rows: a threshold is the last bin that goes left."""
+        nodes = trees.nodes.copy()
+        for column, cuts in enumerate(self.cuts):
+            own = nodes["place"] == column
+            nodes["threshold"][own] = np.searchsorted(cuts, nodes["threshold"][own])
+        return replace(trees, nodes=nodes)
+
     def _roots(self, rows: StoredBatches, mean_labels: Sequence[float]) -> np.ndarray:
         """A tree that drew none of a handful of rows is given their mean, as one draw."""
 
@@ -157,7 +178,7 @@ class Growth:
         return leaves(numbers, np.maximum(weights, 1), np.where(weights > 0, sums, means))
 
     def _best_splits(self, rows: StoredBatches, trees: Trees, first_open: int, depth: int, n_slices: int) -> pa.Table:
-        shared = rows.sparkSession.sparkContext.broadcast(trees)
+        shared = rows.sparkSession.sparkContext.broadcast(self._on_bins(trees))
 
         def sum_chunk(chunk: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
             for tree, cells in self._cells(chunk, shared.value, first_open, depth):
@@ -208,6 +229,7 @@ class Growth:
     ) -> Iterator[tuple[int, np.ndarray]]:
         """Each tree's sums over a chunk of rows, by a key made of open node, place and bin."""
         labels, folds, bits, copies, _, *features = chunk
+        features = [self._bins(column, values) for column, values in enumerate(features)]
         rows, growing = RowColumns(features, len(self.cuts)), set(np.unique(trees.nodes["tree"][first_open:]))
         inner, ends = self._sorted_pieces(features[self.sorted_columns[copies[0]]], depth)
         shared = [*ends, *self._unsorted_pieces(features, copies[0], depth)]
@@ -241,7 +263,7 @@ class Growth:
         def ranked(column: int) -> tuple[np.ndarray, np.ndarray]:
             if column < len(self.cuts):
                 touched = column * self.settings.max_bins + np.arange(len(self.cuts[column]) + 1)
-                return touched, np.searchsorted(self.cuts[column], features[column])
+                return touched, features[column]
             places = np.unique(features[column])
             return places.astype(np.int64) * self.settings.max_bins, np.searchsorted(places, features[column])
 

@@ -28,7 +28,9 @@ class RowColumns:
     def __init__(self, columns: Sequence[np.ndarray], n_numeric: int):
         @functools.lru_cache(_MOST_BITMAPS)
         def going_right(column: int, value: float) -> np.ndarray:
-            return np.packbits(columns[column] > value if column < n_numeric else columns[column] == int(value))
+            # Compared with a float, a column of narrow integers would be widened first.
+            value = int(value) if columns[column].dtype.kind != "f" and value.is_integer() else value
+            return np.packbits(columns[column] > value if column < n_numeric else columns[column] == value)
 
         self.columns, self.n_numeric, self.going_right = columns, n_numeric, going_right
 

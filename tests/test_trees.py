@@ -1,14 +1,17 @@
 """The growth of trees, checked against a dense search of every split."""
 
+from dataclasses import replace
 from unittest import mock
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from roundstats.ml import forest as forests
 from roundstats.ml import growing
+from roundstats.ml.batches import staged_batches
 from roundstats.ml.encoding import LABEL, NUMERIC_FEATURES, PLACE_COLUMNS
 from roundstats.ml.forest import NO_FOLD, ForestSettings, PointsForest, fit_forests
 from roundstats.ml.model import PointsModel
@@ -79,6 +82,23 @@ def test_the_trees_do_not_depend_on_tasks_slices_or_broadcasts(rows, forest, lik
     assert (again.trees.nodes == forest.trees.nodes).all()
 
 
+@pytest.mark.parametrize(("max_bins", "bits"), [(32, 8), (300, 16)])
+def test_workers_get_narrow_bin_numbers_which_grow_the_same_trees_as_the_values(rows, max_bins, bits):
+    fine, settings = rows.withColumn("media_num", F.col(LABEL) + F.sin("row_id")), replace(SMALL, max_bins=max_bins)
+    grow, widths = growing.Growth.grow, []
+
+    def note_width(growth, batches, *others):
+        widths.append(pa.ipc.open_stream(batches.table.first().batch).schema.field("media_num").type.bit_width)
+        return grow(growth, batches, *others)
+
+    with mock.patch.object(growing.Growth, "grow", note_width):
+        from_bins = PointsForest.fit(fine, settings=settings)
+        with mock.patch.object(forests, "staged_batches", lambda examples, *_: staged_batches(examples)):
+            from_values = PointsForest.fit(fine, settings=settings, vocabulary=from_bins.vocabulary)
+    assert widths == [bits, 64]
+    assert (from_bins.trees.nodes == from_values.trees.nodes).all()
+
+
 def test_forests_grown_together_equal_those_grown_alone_and_never_see_their_fold(rows, forest):
     spoiled = rows.withColumn(LABEL, F.when(F.col("fold") == 2, 1e4).otherwise(F.col(LABEL)))
     together, alone = fit_forests(rows, [1, NO_FOLD, 2], settings=SMALL), fit_forests(spoiled, [2], settings=SMALL)[2]
