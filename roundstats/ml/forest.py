@@ -42,6 +42,8 @@ NO_FOLD = 0
 _MANY_VALUED = ("apelido", "clube_id")
 _LEAST_ROWS_PER_TASK = 2_000
 _MOST_ROWS_PER_TASK = 1_000_000
+_PLACE_BITS = 31
+_SPREAD_BITS = 24
 
 
 class NoTrainingRowsError(ValueError):
@@ -179,6 +181,15 @@ def _examples(located: DataFrame, numeric: Sequence[str], n_rows: int, seed: int
     examples = located.select(label, "fold", draw, copies, F.struct(*_sparse_row(numeric)).alias("features"))
     cores = located.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, n_rows // _LEAST_ROWS_PER_TASK), math.ceil(n_rows / _MOST_ROWS_PER_TASK))
-    order = ["copy", "category", "draw"]
-    ordered = examples.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    keyed = examples.withColumn("order", _sort_key()).drop("category")
+    ordered = keyed.repartitionByRange(tasks, "order").sortWithinPartitions("order")
     return ordered.withColumn("position", F.monotonically_increasing_id()).select(*ROW_HEAD, "features.*")
+
+
+def _sort_key() -> Column:
+    """Copy, category and some bits of the draw, which let a large category span tasks, as one number.
+
+    Spark sorts a single number by radix. With several columns it compares whole rows wherever the first one ties.
+    """
+    category = F.shiftleft(F.col("copy").cast("bigint"), _PLACE_BITS) + F.coalesce("category", F.lit(0))
+    return F.shiftleft(category, _SPREAD_BITS) + F.shiftrightunsigned("draw", 64 - _SPREAD_BITS)

@@ -99,6 +99,17 @@ def test_workers_get_narrow_bin_numbers_which_grow_the_same_trees_as_the_values(
     assert (from_bins.trees.nodes == from_values.trees.nodes).all()
 
 
+def test_one_number_sorts_the_rows_by_copy_and_category_and_spreads_a_large_category(rows, forest):
+    located = forest.vocabulary.locate(rows).withColumn("apelido_index", F.lit(2**31 - 1))
+    with mock.patch.object(forests, "_MOST_ROWS_PER_TASK", 200):
+        examples = forests._examples(located, NUMERIC_FEATURES, 1200, SMALL.seed)
+    plan = examples._jdf.queryExecution().executedPlan().toString()
+    assert [line.count(" ASC") for line in plan.splitlines() if "Sort [" in line] == [1]
+    table = examples.withColumn("task", F.spark_partition_id()).toPandas().sort_values("position")
+    order = list(zip(table["copy"], table.apelido_index.where(table["copy"] == 0, table.clube_index)))
+    assert len(order) == 2400 and order == sorted(order) and table.task.value_counts().max() < 600
+
+
 def test_forests_grown_together_equal_those_grown_alone_and_never_see_their_fold(rows, forest):
     spoiled = rows.withColumn(LABEL, F.when(F.col("fold") == 2, 1e4).otherwise(F.col(LABEL)))
     together, alone = fit_forests(rows, [1, NO_FOLD, 2], settings=SMALL), fit_forests(spoiled, [2], settings=SMALL)[2]
