@@ -181,6 +181,9 @@ def _examples(located: DataFrame, numeric: Sequence[str], n_rows: int, seed: int
     examples = located.select(label, "fold", draw, copies, F.struct(*_sparse_row(numeric)).alias("features"))
     cores = located.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, n_rows // _LEAST_ROWS_PER_TASK), math.ceil(n_rows / _MOST_ROWS_PER_TASK))
+    if tasks > cores:
+        # Every level reads these parts again, and would leave most cores idle during a last wave of a few.
+        tasks = math.ceil(tasks / cores) * cores
     keyed = examples.withColumn("order", _sort_key()).drop("category")
     ordered = keyed.repartitionByRange(tasks, "order").sortWithinPartitions("order")
     return ordered.withColumn("position", F.monotonically_increasing_id()).select(*ROW_HEAD, "features.*")

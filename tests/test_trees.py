@@ -110,6 +110,13 @@ def test_one_number_sorts_the_rows_by_copy_and_category_and_spreads_a_large_cate
     assert len(order) == 2400 and order == sorted(order) and table.task.value_counts().max() < 600
 
 
+def test_many_rows_are_cut_into_equally_many_tasks_for_every_core(spark, rows, forest):
+    cores = spark.sparkContext.defaultParallelism
+    n_rows = cores * forests._MOST_ROWS_PER_TASK + 1
+    examples = forests._examples(forest.vocabulary.locate(rows), NUMERIC_FEATURES, n_rows, SMALL.seed)
+    assert examples.rdd.getNumPartitions() == 2 * cores
+
+
 def test_forests_grown_together_equal_those_grown_alone_and_never_see_their_fold(rows, forest):
     spoiled = rows.withColumn(LABEL, F.when(F.col("fold") == 2, 1e4).otherwise(F.col(LABEL)))
     together, alone = fit_forests(rows, [1, NO_FOLD, 2], settings=SMALL), fit_forests(spoiled, [2], settings=SMALL)[2]
