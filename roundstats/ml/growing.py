@@ -211,7 +211,7 @@ class Growth:
         The two share a number, so that one pass adds up both, and `_unpack` parts them. It is an integer
         if no sum of these rows can overflow its share of the bits, and else a complex number.
         """
-        packed = np.empty(len(labels), np.int64)
+        packed, narrow = np.empty(len(labels), np.int64), np.min_scalar_type(255 * len(labels))
         for fold in self.left_out:
             allowed = (folds != fold) | (fold == 0)
             units = np.where(allowed, np.round(labels / _LABEL_UNIT), 0)
@@ -219,7 +219,7 @@ class Growth:
             load = np.maximum(len(units) / 4**_WEIGHT_BITS, np.square(units).sum() / 4 ** (62.9 - _WEIGHT_BITS))
             once = (units.astype(np.int64) << _WEIGHT_BITS) + allowed if load < 1 else None
             for draws in bootstrap_draws(bits, self.settings, np.uint8):
-                if once is not None and np.square(draws).sum() * load < 1:
+                if once is not None and np.square(draws).sum(dtype=narrow) * load < 1:
                     yield np.multiply(draws, once, out=packed)
                 else:
                     yield np.column_stack([draws * allowed, draws * units * _LABEL_UNIT]).view(complex).ravel()

@@ -27,16 +27,26 @@ class RowColumns:
 
     def __init__(self, columns: Sequence[np.ndarray], n_numeric: int):
         @functools.lru_cache(_MOST_BITMAPS)
-        def going_right(column: int, value: float) -> np.ndarray:
+        def passing(column: int, value: float) -> np.ndarray:
             # Compared with a float, a column of narrow integers would be widened first.
             value = int(value) if columns[column].dtype.kind != "f" and value.is_integer() else value
             return np.packbits(columns[column] > value if column < n_numeric else columns[column] == value)
 
-        self.columns, self.n_numeric, self.going_right = columns, n_numeric, going_right
+        self.columns, self.n_numeric, self._passing = columns, n_numeric, passing
+        self._places = [np.unique(places) for places in columns[n_numeric:]]
 
     def __len__(self) -> int:
         return len(self.columns[0])
 
+    def going_right(self, column: int, value: float) -> np.ndarray | None:
+        """The bitmap of the rows that pass a test, or None for a category that none of these rows has."""
+        if column >= self.n_numeric:
+            places = self._places[column - self.n_numeric]
+            at = places.searchsorted(places.dtype.type(value))
+            if at == len(places) or places[at] != value:
+                return None
+        return self._passing(column, value)
+
     @functools.cached_property
     def by_row(self) -> np.ndarray:
         return np.stack(self.columns, axis=1, dtype=float)
@@ -91,12 +101,17 @@ class Trees:
         while waiting:
             node, level, path, members = waiting.pop()
             reached[path] = node
-            if level < levels and left[node] != node:
-                value = threshold[node] if column[node] < rows.n_numeric else place[node]
-                right = members & rows.going_right(column[node], value)
-                turns[level] |= right
-                waiting.append((left[node], level + 1, path, members ^ right))
-                waiting.append((left[node] + 1, level + 1, path | 1 << level, right))
+            if level == levels or (child := left.item(node)) == node:
+                continue
+            tested = column.item(node)
+            passing = rows.going_right(tested, (threshold if tested < rows.n_numeric else place).item(node))
+            if passing is not None:
+                right = members & passing
+                np.bitwise_or(turns[level], right, out=turns[level])
+                waiting.append((child + 1, level + 1, path | 1 << level, right))
+                if level + 1 < levels:
+                    members ^= right
+            waiting.append((child, level + 1, path, members))
         paths = np.zeros(len(rows), np.uint8)
         for turn in turns[::-1]:
             paths += paths

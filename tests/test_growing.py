@@ -9,7 +9,7 @@ import pytest
 
 from roundstats.ml.batches import staged_batches
 from roundstats.ml.growing import ForestSettings, Growth, _unpack, bootstrap_draws
-from roundstats.ml.trees import Trees, leaves
+from roundstats.ml.trees import RowColumns, Trees, leaves
 
 BATCH = 10_000
 N_PLAYERS = 30_000
@@ -88,3 +88,12 @@ def test_staged_rows_reach_a_task_as_one_value_per_batch(spark):
     with staged_batches(rows) as batches:
         assert batches.table.count() == 2
         assert sorted(batches.mapInArrow(lambda own: own, "id long, half double").collect()) == rows.collect()
+
+
+@pytest.mark.parametrize(("place", "scans"), [(0, 0), (3, 1), (4, 0), (9, 0)])
+def test_rows_are_not_scanned_for_a_category_that_none_of_them_has(place, scans):
+    nodes, places = leaves([0, 0, 0], [2, 1, 1], [0, 0, 0]), np.array([3, 5, 3, 1], np.int32)
+    nodes["place"][0], nodes["left"][0] = place, 1
+    with mock.patch.object(np, "packbits", wraps=np.packbits) as scan:
+        reached, groups = Trees(nodes, [0]).group(0, RowColumns([places], 0), 1)
+    assert list(reached[groups]) == list(1 + (places == place)) and scan.call_count == scans
