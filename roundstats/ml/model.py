@@ -104,7 +104,9 @@ class PointsModel:
             "value": nodes["total"] / nodes["weight"],
         }
         table = self.categories.sparkSession.createDataFrame(pa.table(columns))
-        names = Lookup.of(self.categories.select("feature_index", "feature_name"))
+        # The settings bound the number of nodes, while the categories multiply with the data.
+        tested = self.categories.join(F.broadcast(table.select("feature_index")), "feature_index", "left_semi")
+        names = Lookup.of(tested.select("feature_index", "feature_name"))
         numeric_name = F.get(constant(self.forest.summary.numeric, "array<string>"), F.col("feature_index"))
         name = F.coalesce("feature_name", numeric_name).alias("feature_name")
         return join_lookup(table, names, ["feature_index"], "left").select(*table.columns[:3], name, *table.columns[3:])

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from roundstats.ml import forest as forests
 from roundstats.ml import growing
 from roundstats.ml.batches import staged_batches
-from roundstats.ml.encoding import LABEL, NUMERIC_FEATURES, PLACE_COLUMNS
+from roundstats.ml.encoding import LABEL, NUMERIC_FEATURES, PLACE_COLUMNS, learn_categories
 from roundstats.ml.forest import NO_FOLD, ForestSettings, PointsForest, fit_forests
 from roundstats.ml.model import PointsModel
 from roundstats.ml.trees import LEAF, RowColumns
+from roundstats.operators.joins import join_lookup
 from roundstats.plans import training
 from roundstats.plans.features_sql import ENCODE_FEATURES_SQL, ONE_HOT_VOCABULARY_SQL
 from roundstats.plans.inputs import read_examples
@@ -139,6 +140,13 @@ def test_bitmaps_lead_every_row_to_the_node_that_walking_does(rows):
         assert (reached[groups] == deep.trees.route(1, table.to_numpy(float), len(NUMERIC_FEATURES), steps)).all()
 
 
+def test_the_export_looks_up_only_the_names_of_categories_that_are_split_on(rows, forest):
+    with mock.patch("roundstats.ml.model.join_lookup", wraps=join_lookup) as join:
+        splits = PointsModel(forest, learn_categories(rows)).node_table().dropna(subset="feature_index").collect()
+    tested = {split.feature_index for split in splits if split.feature_name not in NUMERIC_FEATURES}
+    assert all(split.feature_name for split in splits) and join.call_args.args[1].n_rows == len(tested)
+
+
 def test_the_exported_nodes_know_rare_players_and_predict_like_the_model(spark, medium_data, tmp_path):
     nodes = training.export_forest_nodes(spark, medium_data, output=str(tmp_path)).toPandas()
     vocabulary = pd.DataFrame(run_sql(ONE_HOT_VOCABULARY_SQL, medium_data))
