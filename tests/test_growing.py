@@ -52,6 +52,20 @@ def test_a_task_needs_little_more_memory_than_one_chunk_of_its_rows(n_numeric):
     assert peak < 64e6
 
 
+@pytest.mark.parametrize("n_numeric", [2, 7])
+def test_the_memory_for_binned_rows_grows_neither_with_rows_nor_much_with_features(n_numeric):
+    task, peaks = task_of_a_level(n_numeric, depth=5), []
+    growth = Growth([np.arange(1, 32) / 32] * n_numeric, [], 0, [], [0], ForestSettings())
+    for n_rows in (600_000, 3_600_000):
+        tracemalloc.start()
+        try:
+            assert sum(map(len, task(map(growth.binned, made_up_batches(n_rows, n_numeric)))))
+            peaks.append(tracemalloc.get_traced_memory()[1])
+        finally:
+            tracemalloc.stop()
+    assert peaks[1] < min(1.05 * peaks[0], 32e6)
+
+
 def test_growing_does_not_walk_each_row_down_from_the_root():
     with mock.patch.object(Trees, "route", side_effect=AssertionError):
         assert list(task_of_a_level(5, depth=7)(made_up_batches(BATCH, 5)))
