@@ -16,12 +16,19 @@ at a time, so its memory does not grow with the data. Its time goes into adding
 and label are added as one number, and two columns of few values are summed together, in a table of both.
 Numeric features are stored and held as the numbers of their bins, which usually take one byte instead of eight.
 
+On many rows, the trees mostly choose the same splits. A chunk is then summed by `regions.Region` instead:
+a region's rows are put in order once, and each sum of each of its trees is that of a run of neighbours.
+The spread of a category's labels also bounds its gain in all those trees at once, so it is summed only
+where it could reach a node's floor. A node whose best split falls short of its floor is searched again
+with that split's gain as the floor. No category that would have won or tied is passed over.
+
 Draws are a function of the row's key and all sums are exact, so partitioning does not affect the trees.
 """
 
+import functools
 import itertools
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -30,7 +37,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roundstats.ml.batches import StoredBatches
-from roundstats.ml.trees import INDICATOR_THRESHOLD, RowColumns, Trees, leaves
+from roundstats.ml.regions import Region, open_regions
+from roundstats.ml.trees import INDICATOR_THRESHOLD, LEAF, RowColumns, Trees, leaves
 from roundstats.schema import SEED
 from roundstats.workspace import ship_package
 
@@ -42,6 +50,7 @@ _LABEL_UNIT = 2.0**-21
 _DRAWS = np.searchsorted(
     np.cumsum([1 / math.e / math.factorial(k) for k in range(12)]), np.arange(1 << 16) / (1 << 16)
 ).astype(np.uint8)
+_MOST_DRAWS = int(_DRAWS.max())
 # An integer that holds both sums has the weight in so many low bits, and the label units above them.
 _WEIGHT_BITS = 19
 # The real part of `sums` is the weight, and the imaginary part the label sum.
@@ -52,6 +61,16 @@ _LEAST_GAIN = 1e-9
 _ROWS_AT_ONCE = 1 << 18
 _ROWS_IN_CACHE = 1 << 15
 _SUMS_AT_ONCE = 1 << 16
+_CELLS_AT_ONCE = 1 << 18
+_ROWS_PER_COMBINATION = 8
+_LARGE_REGION = 1 / 16
+# Summing by region pays from so many draws in all, and so many trees and draws of a chunk in the average region.
+_LEAST_DRAWS_FOR_REGIONS = 50_000_000
+_LEAST_TREES_PER_REGION = 8
+_LEAST_DRAWS_PER_REGION = 15_000
+# A node's first floor is this share of its parent's gain per draw. It decides about time, not about splits.
+_EXPECTED_GAIN = 1 / 32
+_LEAST_DRAWS_FOR_FLOOR = 2_000
 _ROWS_PER_SLICE = 1 << 19
 # Every chunk sends a row to every slice of a tree, so both must not multiply with the data.
 _MOST_SLICES = 16
@@ -79,6 +98,8 @@ class ForestSettings:
 
 # Sums that have any weight: the group of rows, its place and bin as one number, and the sum itself.
 _Sums = tuple[np.ndarray, np.ndarray, np.ndarray]
+# The numbers of trees, each with cells of that tree.
+_TreeCells = Iterator[tuple[int, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -178,10 +199,36 @@ class Growth:
         return leaves(numbers, np.maximum(weights, 1), np.where(weights > 0, sums, means))
 
     def _best_splits(self, rows: StoredBatches, trees: Trees, first_open: int, depth: int, n_slices: int) -> pa.Table:
-        shared = rows.sparkSession.sparkContext.broadcast(self._on_bins(trees))
+        trees = self._on_bins(trees)
+        if trees.nodes["weight"][first_open:].sum() >= _LEAST_DRAWS_FOR_REGIONS:
+            roots = self._regions(trees, np.arange(len(trees.nodes)) >= first_open)
+            if _worth_regions(roots, trees):
+                return self._best_by_region(rows, trees, roots, first_open, n_slices)
+        return self._search(rows, trees, n_slices, functools.partial(self._cells, first_open=first_open, depth=depth))
+
+    def _best_by_region(
+        self, rows: StoredBatches, trees: Trees, roots: list[Region], first_open: int, n_slices: int
+    ) -> pa.Table:
+        floors, found = _first_floors(trees), np.zeros(len(trees.nodes))
+        summing = functools.partial(self._cells_by_region, roots=roots, floors=floors)
+        splits = self._search(rows, trees, n_slices, summing)
+        found[splits["node"].to_numpy()] = splits["gain"].to_numpy()
+        short = (found < floors) & (np.arange(len(found)) >= first_open)
+        if not short.any():
+            return splits
+        summing = functools.partial(summing, roots=self._regions(trees, short), floors=found, only_sorted=True)
+        splits = pa.concat_tables([splits, self._search(rows, trees, n_slices, summing)]).sort_by("place")
+        return splits.take(_best_by_node(splits["node"].to_numpy(), splits["gain"].to_numpy()))
+
+    def _regions(self, trees: Trees, is_open: np.ndarray) -> list[Region]:
+        return open_regions(trees, is_open, len(self.cuts), self.settings.trees)
+
+    def _search(self, rows: StoredBatches, trees: Trees, n_slices: int, summing: Callable[..., _TreeCells]) -> pa.Table:
+        """One pass over the rows: each node's best split among the cells that `summing` makes of chunks and trees."""
+        shared, task = map(rows.sparkSession.sparkContext.broadcast, (trees, summing))
 
         def sum_chunk(chunk: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-            for tree, cells in self._cells(chunk, shared.value, first_open, depth):
+            for tree, cells in task.value(chunk, shared.value):
                 yield self._sliced(tree, cells, n_slices)
 
         def sum_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,6 +251,66 @@ class Growth:
             return splits.toArrow().sort_by("node")
         finally:
             shared.destroy()
+            task.destroy()
+
+    def _cells_by_region(
+        self, chunk: list[np.ndarray], trees: Trees, roots: list[Region], floors: np.ndarray, only_sorted: bool = False
+    ) -> _TreeCells:
+        """Like `_cells`, without categories that cannot reach a node's floor. A tree's sums may come in parts."""
+        labels, folds, bits, copies, _, *features = chunk
+        features = [self._bins(column, values) for column, values in enumerate(features)]
+        others = [] if only_sorted else [self._ranked(features, column) for column in self._unsorted(features)]
+        units, places = np.round(labels / _LABEL_UNIT), features[self.sorted_columns[copies[0]]]
+        n_copies = len(self.sorted_columns)
+        is_own = bits.astype(np.uint8) % n_copies == copies[0]
+        multipliers = np.tile(_multipliers(self.settings), len(self.left_out))
+        stride = self.width * self.settings.max_bins
+
+        def sum_region(numbers: np.ndarray, members: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            nodes = trees.nodes.take(numbers)
+
+            def samples(rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+                return _stacked_samples(units.take(rows), bits.take(rows), multipliers[nodes["tree"]])
+
+            # Just one copy of a row sums its unsorted columns. They divide a large region, and take turns at others.
+            if nodes["weight"][0] > _LARGE_REGION * trees.nodes["weight"][0]:
+                share = members.compress(is_own.take(members))
+            else:
+                share = members if numbers[0] // 2 % n_copies == copies[0] else members[:0]
+            for rows in _cut(share) if others else ():
+                yield _sums_by_rank(samples(rows), [(touched, ranks.take(rows)) for touched, ranks in others])
+            for rows in _cut(_promising(members, units, places, nodes, floors.take(numbers).min())):
+                yield self._sums_by_place(samples(rows), places.take(rows), nodes)
+
+        held, n_held = [], 0
+        for fold, root in zip(self.left_out, roots):
+            allowed = np.flatnonzero((folds != fold) | (fold == 0))
+            for numbers, members in root.divide(allowed, features, len(self.cuts)):
+                for touched, table in sum_region(numbers, members):
+                    filled, sums = _filled(table.ravel())
+                    held.append(_as_cells((touched + numbers[:, None] * stride).take(filled), sums))
+                    n_held += len(filled)
+                    if n_held >= _CELLS_AT_ONCE:
+                        yield from _drain_by_tree(held, trees.nodes, stride)
+                        n_held = 0
+        if n_held:
+            yield from _drain_by_tree(held, trees.nodes, stride)
+
+    def _sums_by_place(
+        self, samples: Iterable[tuple[np.ndarray, np.ndarray]], places: np.ndarray, nodes: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """A line of places and one of sums for each node: the two ends, to which other rows may add, and its best."""
+        borders = _run_starts(places)
+        places, ends = places.take(borders).astype(np.int64), slice(None, None, max(len(borders) - 1, 1))
+        chosen, lines = np.append(places[ends], places[1:-1][:1])[None].repeat(len(nodes), 0), []
+        for numbers, sample in samples:
+            sums = np.add.reduceat(sample, borders, 1)
+            if len(places) > 2:
+                best = self._gains(nodes, numbers[:, None], *_unpack(sums))[:, 1:-1].argmax(1) + 1
+                chosen[numbers, -1] = places.take(best)
+                sums = np.column_stack([sums[:, ends], sums[np.arange(len(best)), best]])
+            lines.append(sums)
+        return chosen * self.settings.max_bins, np.concatenate(lines)
 
     def _samples(self, labels: np.ndarray, folds: np.ndarray, bits: np.ndarray) -> Iterator[np.ndarray]:
         """For each tree, how often it draws each row and the row's label times that. The array is reused.
@@ -224,9 +331,7 @@ class Growth:
                 else:
                     yield np.column_stack([draws * allowed, draws * units * _LABEL_UNIT]).view(complex).ravel()
 
-    def _cells(
-        self, chunk: list[np.ndarray], trees: Trees, first_open: int, depth: int
-    ) -> Iterator[tuple[int, np.ndarray]]:
+    def _cells(self, chunk: list[np.ndarray], trees: Trees, first_open: int, depth: int) -> _TreeCells:
         """Each tree's sums over a chunk of rows, by a key made of open node, place and bin."""
         labels, folds, bits, copies, _, *features = chunk
         features = [self._bins(column, values) for column, values in enumerate(features)]
@@ -259,25 +364,28 @@ class Growth:
 
     def _unsorted_pieces(self, features: list[np.ndarray], copy: int, depth: int) -> Iterator[_Piece]:
         """A copy's share of the other columns, two to a piece where that makes fewer sums than there are rows."""
-
-        def ranked(column: int) -> tuple[np.ndarray, np.ndarray]:
-            if column < len(self.cuts):
-                touched = column * self.settings.max_bins + np.arange(len(self.cuts[column]) + 1)
-                return touched, features[column]
-            places = np.unique(features[column])
-            return places.astype(np.int64) * self.settings.max_bins, np.searchsorted(places, features[column])
-
-        unsorted = [column for column in range(len(features)) if column not in self.sorted_columns]
+        unsorted = self._unsorted(features)
         pairs, n_copies = [unsorted[at : at + 2] for at in range(0, len(unsorted), 2)], len(self.sorted_columns)
         # The first copy has the most categories, and so is served last.
         for pair in pairs[n_copies - 1 - copy :: n_copies]:
-            touched, ranks = zip(*map(ranked, pair))
+            touched, ranks = zip(*(self._ranked(features, column) for column in pair))
             shape = tuple(map(len, touched))
             if math.prod(shape) << depth < len(ranks[0]):
                 yield _Piece.of(slice(None), touched, np.ravel_multi_index(ranks, shape), depth)
             else:
                 yield from (_Piece.of(slice(None), [own], rank, depth) for own, rank in zip(touched, ranks))
 
+    def _unsorted(self, features: list[np.ndarray]) -> list[int]:
+        return [column for column in range(len(features)) if column not in self.sorted_columns]
+
+    def _ranked(self, features: list[np.ndarray], column: int) -> tuple[np.ndarray, np.ndarray]:
+        """A column's places and bins, each as one number, and which of them each row touches."""
+        if column < len(self.cuts):
+            return column * self.settings.max_bins + np.arange(len(self.cuts[column]) + 1), features[column]
+        places = np.unique(features[column])
+        ranks = np.searchsorted(places, features[column]).astype(np.min_scalar_type(len(places)))
+        return places.astype(np.int64) * self.settings.max_bins, ranks
+
     def _contenders(self, nodes: np.ndarray, final: Iterable[_Sums]) -> Iterator[_Sums]:
         """Of sums that no other rows add to, each node's best; of equals the first."""
         highest, leaders = np.full(len(nodes), _LEAST_GAIN), []
@@ -295,7 +403,7 @@ class Growth:
     def _sliced(self, tree: int, cells: np.ndarray, n_slices: int) -> pa.RecordBatch:
         """Deal a tree's cells into slices, keeping the bins of one node and place together."""
         slices = cells["key"] // self.settings.max_bins % n_slices
-        order = np.argsort(slices, kind="stable")
+        order = np.argsort(slices.astype(np.min_scalar_type(n_slices)), kind="stable")
         firsts = _run_starts(slices[order])
         parts = [part.tobytes() for part in np.split(cells.take(order), firsts[1:])]
         return pa.record_batch({"tree": [tree] * len(parts), "slice": slices[order[firsts]], "cells": parts})
@@ -304,7 +412,7 @@ class Growth:
         """The reduction in squared error by splits that put these sums on one side, or 0 if a side is too small."""
         all_weight, all_total = nodes["weight"].take(node), nodes["total"].take(node)
         rest = all_weight - weight
-        gain = (total - weight * all_total / all_weight) ** 2 * all_weight / (weight * np.maximum(rest, 1))
+        gain = (total - weight * all_total / all_weight) ** 2 * all_weight / np.maximum(weight * rest, 1)
         return gain * (np.minimum(weight, rest) >= self.settings.min_leaf_rows)
 
     def _splits_of(self, cells: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
@@ -334,12 +442,10 @@ class Growth:
 
 def bootstrap_draws(bits: np.ndarray, settings: ForestSettings, dtype: type = np.int64) -> Iterator[np.ndarray]:
     """For each tree, how often it draws each row, given 64 random bits per row."""
-    for multiplier in np.random.PCG64(settings.seed).random_raw(settings.trees) | 1:
+    for multiplier in _multipliers(settings):
         draws = np.empty(len(bits), np.uint8)
         for block in _blocks(len(bits)):
-            mixed = bits[block].view(np.uint64) * multiplier
-            mixed >>= 48
-            _DRAWS.take(mixed.view(np.int64), out=draws[block], mode="wrap")
+            draws[block] = _draws(bits[block], multiplier)
         yield draws.astype(dtype, copy=False)
 
 
@@ -363,6 +469,120 @@ def find_cuts(rows: DataFrame, numeric: Sequence[str], max_bins: int) -> list[np
     return cuts
 
 
+def _multipliers(settings: ForestSettings) -> np.ndarray:
+    """For each tree, the odd number that mixes a row's random bits."""
+    return np.random.PCG64(settings.seed).random_raw(settings.trees) | 1
+
+
+def _draws(bits: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
+    mixed = bits.view(np.uint64) * multipliers
+    mixed >>= 48
+    return _DRAWS.take(mixed.view(np.int64), mode="wrap")
+
+
+def _stacked_samples(
+    units: np.ndarray, bits: np.ndarray, multipliers: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Like `Growth._samples` for a block of rows, a few trees at a time: which of them, and a line for each."""
+    if len(units) * _MOST_DRAWS < 1 << _WEIGHT_BITS and np.abs(units).sum() * _MOST_DRAWS < 1 << 63 - _WEIGHT_BITS:
+        once = (units.astype(np.int64) << _WEIGHT_BITS) + 1
+    else:
+        once = np.column_stack([np.ones(len(units)), units * _LABEL_UNIT]).view(complex).ravel()
+    step = max(_ROWS_IN_CACHE // len(units), 1)
+    for first in range(0, len(multipliers), step):
+        some = multipliers[first : first + step, None]
+        yield np.arange(first, first + len(some)), _draws(bits, some) * once
+
+
+def _worth_regions(roots: list[Region], trees: Trees) -> bool:
+    """Whether the trees have enough nodes in common to be summed faster by region than one by one."""
+    shared = [region.nodes for root in roots for region in root.walk() if region.nodes]
+    sharing = np.average(list(map(len, shared)), weights=trees.nodes["weight"][[nodes[0] for nodes in shared]])
+    return sharing >= _LEAST_TREES_PER_REGION and _ROWS_AT_ONCE * len(trees) >= _LEAST_DRAWS_PER_REGION * len(shared)
+
+
+def _first_floors(trees: Trees) -> np.ndarray:
+    """A gain that each node's best split will probably reach. Nothing is known of a root, so it is searched twice."""
+    nodes, floors = trees.nodes, np.full(len(trees.nodes), np.inf)
+    parents = np.flatnonzero(nodes["place"] != LEAF)
+    per_draw = trees.gains[parents] / nodes["weight"][parents]
+    for children in (nodes["left"][parents], nodes["left"][parents] + 1):
+        floors[children] = _EXPECTED_GAIN * per_draw * nodes["weight"][children]
+    return np.where(nodes["weight"] < _LEAST_DRAWS_FOR_FLOOR, 0, floors)
+
+
+def _promising(rows: np.ndarray, units: np.ndarray, places: np.ndarray, nodes: np.ndarray, floor: float) -> np.ndarray:
+    """Those of a region's rows whose category may gain `floor` in one of its nodes, or may go on in another chunk.
+
+    By the Cauchy-Schwarz inequality, w of a node's W draws gain at most W / (W - w) times their squared distances
+    from its mean. That is greatest if every row is drawn as often as any can be. The margins cover rounding.
+    """
+    own, means, weight = places.take(rows), nodes["total"] / nodes["weight"], nodes["weight"].min()
+    borders, spread = _run_starts(own), np.abs(means - means[0]).max() + 1e-12 * abs(means[0])
+    distances, sizes = np.abs(units.take(rows) * _LABEL_UNIT - means[0]) + spread, np.diff(borders, append=len(rows))
+    most = np.add.reduceat(np.square(distances), borders) * (1.001 * _MOST_DRAWS * weight)
+    kept = most / np.maximum(weight - _MOST_DRAWS * sizes, 1) >= floor
+    kept[0] |= own[0] == places[0]
+    kept[-1] |= own[-1] == places[-1]
+    return rows.compress(kept.repeat(sizes)) if kept.any() else rows[:0]
+
+
+def _sums_by_rank(
+    samples: Iterable[tuple[np.ndarray, np.ndarray]], columns: list[tuple[np.ndarray, np.ndarray]]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places and bins that ranked columns touch, and a line of their sums for each tree.
+
+    Columns that have few combinations are first summed together, so that the rows are gone through once for them all.
+    """
+    groups, touched, steps = [], [], []
+    sized = [(int(ranks.max()) - int(ranks.min()) + 1, values, ranks) for values, ranks in columns]
+    for column in sorted(sized, key=lambda column: -column[0]):
+        room = len(column[2]) / _ROWS_PER_COMBINATION / column[0]
+        if (group := next((own for own in groups if math.prod(size for size, *_ in own) <= room), None)) is None:
+            groups.append(group := [])
+        group.append(column)
+    for group in groups:
+        shape, values, ranks = zip(*group)
+        joint = None
+        if len(group) > 1:
+            combined = np.ravel_multi_index(ranks, shape, mode="wrap")
+            order, firsts = joint = _runs(combined.astype(np.min_scalar_type(math.prod(shape))))
+            ranks = [own.take(order.take(firsts)) for own in ranks]
+        runs = list(map(_runs, ranks))
+        touched += [own.take(rank.take(order.take(firsts))) for own, rank, (order, firsts) in zip(values, ranks, runs)]
+        steps.append((joint, runs))
+
+    def added(table: np.ndarray, order: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(table.take(order, 1, mode="wrap"), firsts, 1)
+
+    def sums(sample: np.ndarray) -> Iterator[np.ndarray]:
+        for joint, runs in steps:
+            table = added(sample, *joint) if joint else sample
+            yield from (added(table, *own) for own in runs)
+
+    return np.concatenate(touched), np.concatenate([np.concatenate(list(sums(sample)), 1) for _, sample in samples])
+
+
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of some values, and where in it each new value begins."""
+    order = values.argsort(kind="stable")
+    return order, _run_starts(values.take(order))
+
+
+def _cut(rows: np.ndarray) -> Iterator[np.ndarray]:
+    return (rows[block] for block in _blocks(len(rows)))
+
+
+def _drain_by_tree(held: list[np.ndarray], nodes: np.ndarray, stride: int) -> _TreeCells:
+    """Each tree's part of some cells, whose keys count nodes in steps of `stride`. The list is emptied."""
+    cells = np.frombuffer(b"".join(part.view(np.uint8) for part in held), _CELL)
+    held.clear()
+    trees = nodes["tree"].astype(np.min_scalar_type(nodes["tree"].max())).take(cells["key"] // stride)
+    order = np.argsort(trees, kind="stable")
+    for part in np.split(order, _run_starts(trees.take(order))[1:]):
+        yield trees.item(part[0]), cells.take(part)
+
+
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
     """The columns of runs of neighbours in one copy. The more rows are summed together, the fewer sums are shuffled."""
     held, expected = [], None

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from roundstats.ml import growing
 from roundstats.ml.batches import staged_batches
 from roundstats.ml.growing import ForestSettings, Growth, _unpack, bootstrap_draws
 from roundstats.ml.trees import RowColumns, Trees, leaves
@@ -111,3 +112,33 @@ def test_rows_are_not_scanned_for_a_category_that_none_of_them_has(place, scans)
     with mock.patch.object(np, "packbits", wraps=np.packbits) as scan:
         reached, groups = Trees(nodes, [0]).group(0, RowColumns([places], 0), 1)
     assert list(reached[groups]) == list(1 + (places == place)) and scan.call_count == scans
+
+
+def task_of_like_trees(n_numeric: int, n_trees: int, depth: int):
+    """Like `task_of_a_level`, for many trees that have made the same, strong splits of very many rows."""
+    first_places, cuts = [*range(n_numeric + 1), 10**6], [np.arange(1, 32) / 32] * n_numeric
+    growth = Growth(cuts, first_places, 10**6 + 1, [n_numeric, n_numeric + 1], [0], ForestSettings(trees=n_trees))
+    nodes, first_open = leaves(np.arange(n_trees), 1e7, 0.0), 0
+    for level in range(depth):
+        split = {"gain": 1.0, "place": level % n_numeric, "bin": 15 - level, "weight": 5e6 / 2**level, "total": 1e6}
+        splits = pa.Table.from_pylist([{"node": node, **split} for node in range(first_open, len(nodes))])
+        nodes, first_open = growth._divided(nodes, splits), len(nodes)
+    rows = mock.MagicMock(**{"mapInArrow.side_effect": InterruptedError})
+    rows.sparkSession.sparkContext.broadcast = lambda value: mock.Mock(value=value)
+    with pytest.raises(InterruptedError):
+        growth._best_splits(rows, Trees(nodes, first_places), first_open, depth, 1)
+    return lambda n_rows: rows.mapInArrow.call_args.args[0](map(growth.binned, made_up_batches(n_rows, n_numeric)))
+
+
+def test_like_trees_are_not_routed_one_by_one_and_do_not_try_hopeless_categories():
+    task = task_of_like_trees(5, n_trees=100, depth=3)
+    with mock.patch.object(Trees, "group", side_effect=AssertionError):
+        with mock.patch.object(Growth, "_gains", side_effect=AssertionError):
+            assert {tree for batch in task(BATCH) for tree in batch["tree"].to_pylist()} == set(range(100))
+
+
+def test_a_category_is_kept_if_its_luckiest_draws_reach_the_floor_or_it_ends_the_chunk():
+    places, labels, nodes = np.arange(5), np.array([1, 1, 9, 2, 1]), leaves([0, 1], [50, 60], [50, 66])
+    growth, most = Growth([], [], 0, [], [0], ForestSettings()), growing._MOST_DRAWS
+    floor = growth._gains(nodes, np.arange(2), most, most * 9).max()
+    assert list(growing._promising(np.arange(5), labels / growing._LABEL_UNIT, places, nodes, floor)) == [0, 2, 4]

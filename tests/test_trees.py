@@ -83,6 +83,16 @@ def test_the_trees_do_not_depend_on_tasks_slices_or_broadcasts(rows, forest, lik
     assert (again.trees.nodes == forest.trees.nodes).all()
 
 
+@pytest.mark.parametrize(("expected_gain", "scale"), [(1 / 32, 1), (1e6, 1), (1, 1e5)])
+def test_summing_by_region_grows_the_same_trees_whatever_the_floors(rows, forest, expected_gain, scale):
+    scaled, options = rows.withColumn(LABEL, F.col(LABEL) * scale), {"settings": SMALL, "vocabulary": forest.vocabulary}
+    by_tree = fit_forests(scaled, [NO_FOLD, 2], **options)
+    limits = {"_LEAST_DRAWS_FOR_REGIONS": 0, "_LEAST_DRAWS_FOR_FLOOR": 0, "_EXPECTED_GAIN": expected_gain}
+    with mock.patch.multiple(growing, _worth_regions=lambda *_: True, **limits):
+        by_region = fit_forests(scaled, [NO_FOLD, 2], **options)
+    assert all((by_region[fold].trees.nodes == by_tree[fold].trees.nodes).all() for fold in (NO_FOLD, 2))
+
+
 @pytest.mark.parametrize(("max_bins", "bits"), [(32, 8), (300, 16)])
 def test_workers_get_narrow_bin_numbers_which_grow_the_same_trees_as_the_values(rows, max_bins, bits):
     fine, settings = rows.withColumn("media_num", F.col(LABEL) + F.sin("row_id")), replace(SMALL, max_bins=max_bins)
