@@ -40,6 +40,8 @@ class Lookup:
     n_rows: int
     n_bytes: int
     totals: dict[str, Any] = field(default_factory=dict)
+    # Without null keys a join needs only plain equality, for which Spark has a smaller hash table of integers.
+    may_have_null_keys: bool = True
 
     @classmethod
     def of(cls, rows: DataFrame, **totals: Column) -> "Lookup":
@@ -94,7 +96,9 @@ def join_lookup(
         side, keys = repeat(side), [*keys, _SALT]
     renamed = {key: f"_lookup_{key}" for key in keys}
     side = side.withColumnsRenamed(renamed)
-    matches = functools.reduce(operator.and_, (F.col(a).eqNullSafe(F.col(b)) for a, b in renamed.items()))
+    pairs = [(F.col(a), F.col(b)) for a, b in renamed.items()]
+    equal = (a.eqNullSafe(b) if lookup.may_have_null_keys else a == b for a, b in pairs)
+    matches = functools.reduce(operator.and_, equal)
     return rows.join(F.broadcast(side) if broadcast else side, matches, how).drop(_SALT, *renamed.values())
 
 

@@ -22,7 +22,7 @@ from roundstats.schema import (
 from roundstats.sources.curated_table import CuratedTable
 from roundstats.sources.stored import store
 from roundstats.sources.tables import read_panel
-from roundstats.workspace import output_folder
+from roundstats.workspace import output_folder, staging
 
 # Before the season, a few rounds into it, and now.
 REFRESH_CUTOFFS = ("2024-04-13 00:00:00", "2024-05-01 00:00:00", None)
@@ -62,7 +62,9 @@ def refresh_curated_table(
     curated, panel = CuratedTable(spark, output_folder(spark, output)), read_panel(spark, data_dir)
     for cutoff in cutoffs[curated.n_runs :] or cutoffs[-1:]:
         seen = panel if cutoff is None else panel.where(F.col("published_at") < F.to_timestamp_ntz(F.lit(cutoff)))
-        curated.refresh(curate(seen, seasons, max(seasons)))
+        with staging() as stage:
+            # An empty table takes the appearances in one pass, so staging them would only add a write.
+            curated.refresh(curate(seen, seasons, max(seasons), stage=None if curated.is_empty else stage))
     return curated.log.read().select("run_no", "row_id", "change", "year", "apelido", "atleta_id", "benefit_ratio")
 
 

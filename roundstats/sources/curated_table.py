@@ -5,15 +5,15 @@ is completed from the log, and no change is lost or logged twice.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roundstats.operators.joins import Lookup, join_lookup
 from roundstats.schema import row_key
 from roundstats.sources.merging import compact
 from roundstats.sources.stored import StoredTable
-from roundstats.workspace import staged
 
 _ADDED = {"change": "added"}
 _REMOVED = {"change": "removed"}
@@ -30,23 +30,34 @@ class CuratedTable:
     def n_runs(self) -> int:
         return self.log.version
 
+    @property
+    def is_empty(self) -> bool:
+        return not self.table.folders
+
     def refresh(self, appearances: DataFrame) -> None:
-        """Make the table hold exactly `appearances`, as one more run."""
+        """Make the table hold exactly `appearances`, as one more run.
+
+        Unless the table is empty they are read twice, so they should rest on stored or staged rows.
+        """
         self.catch_up()
         run_no = F.lit(self.n_runs + 1)
-        if self.table.folders:
-            with staged(appearances) as now:
-                before, key = self.table.read(), row_key(now)
-                new, gone = _changed_keys(now, before, key)
-                added = _marked(join_lookup(now, new, key, "left_semi"), _ADDED)
-                removed = _marked(join_lookup(before, gone, key, "left_semi"), _REMOVED)
-                self.log.append(added.unionByName(removed).withColumn("run_no", run_no))
+        if self.is_empty:
+            changes, gone = _marked(appearances, _ADDED), None
         else:
-            self.log.append(_marked(appearances, _ADDED).withColumn("run_no", run_no))
-        self.catch_up()
-
-    def catch_up(self) -> None:
-        """Apply the last logged run unless the table has it. Only seasons that lose a row are rewritten."""
+            key = row_key(appearances)
+            new, gone, first_losing = _changed_keys(appearances, self.table.read(), key)
+            changes = _marked(join_lookup(appearances, new, key, "left_semi"), _ADDED)
+            if gone.n_rows:
+                before = self.table.read().where(F.col("year") >= first_losing)
+                changes = changes.unionByName(_marked(join_lookup(before, gone, key, "left_semi"), _REMOVED))
+        self.log.append(changes.withColumn("run_no", run_no))
+        self.catch_up(gone)
+
+    def catch_up(self, gone: Lookup | None = None) -> None:
+        """Apply the last logged run unless the table has it. Only seasons that lose a row are rewritten.
+
+        The keys that the run removed are taken from the log, unless the caller still has them as `gone`.
+        """
         if not self.n_runs or self.table.has_batch(self.n_runs):
             return
         compact(self.table)
@@ -54,23 +65,29 @@ class CuratedTable:
         losing = [{"year": part["year"]} for part in self.log.last_written if part["change"] == _REMOVED["change"]]
         if losing:
             key = row_key(rows)
-            gone = Lookup.of(self.log.read_last_write([_REMOVED]).select(*key).dropna().distinct())
+            gone = gone or Lookup.of(self.log.read_last_write([_REMOVED]).select(*key).distinct())
+            gone = replace(gone, rows=gone.rows.dropna(), may_have_null_keys=False)
             rows = rows.unionByName(join_lookup(self.table.read(losing), gone, key, "left_anti"))
         self.table.replace(rows, losing, self.n_runs)
 
 
-def _changed_keys(now: DataFrame, before: DataFrame, key: Sequence[str]) -> tuple[Lookup, Lookup]:
-    """The keys that only `now` has, and those that only `before` has. A key with a null matches nothing.
+def _changed_keys(now: DataFrame, before: DataFrame, key: Sequence[str]) -> tuple[Lookup, Lookup, int | None]:
+    """The keys that only `now` has, those that only `before` has, and the earliest season of the latter.
 
-    Only keys are shuffled, once, so the rows that stay as they are need not move.
+    A key with a null matches nothing. Only keys and seasons are shuffled, once, so the rows that stay
+    as they are need not move.
     """
     is_now = F.col("is_now")
-    keys = now.select(*key, F.lit(True).alias("is_now")).union(before.select(*key, F.lit(False)))
+    stored = before.select(*key, "year", F.lit(False).alias("is_now"))
+    keys = now.select(*key, F.lit(True).alias("is_now")).unionByName(stored, allowMissingColumns=True)
     has_null = F.array_contains(F.array(*(F.isnull(name) for name in key)), True)
-    kind = F.when(F.bool_and(is_now), "new").when(~F.bool_or(is_now), "gone").alias("kind")
-    changed = keys.groupBy(*key, has_null & is_now).agg(kind).select(*key, "kind").dropna(subset="kind")
-    found = Lookup.by_kind(changed, "kind", ["new", "gone"])
-    return found["new"].select(*key), found["gone"].select(*key)
+    stored_since, seen = F.min("year"), Observation()
+    kind = F.when(stored_since.isNull(), "new").when(~F.bool_or(is_now), "gone").alias("kind")
+    changed = keys.groupBy(*key, has_null & is_now).agg(kind, stored_since.alias("year")).dropna(subset="kind")
+    changed = changed.observe(seen, stored_since.alias("year"), F.count_if(has_null).alias("nulls"))
+    found = Lookup.by_kind(changed.select(*key, "kind"), "kind", ["new", "gone"])
+    new, gone = (replace(lookup.select(*key), may_have_null_keys=seen.get["nulls"] > 0) for lookup in found.values())
+    return new, gone, seen.get["year"]
 
 
 def _marked(rows: DataFrame, change: dict[str, str]) -> DataFrame:

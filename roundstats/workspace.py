@@ -8,7 +8,7 @@ import tempfile
 import uuid
 import weakref
 import zipfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 from typing import Any
 from urllib.parse import urlparse
@@ -25,6 +25,8 @@ _BATCH_BYTES = 4_000_000
 _OWN_STAGES: set[str] = set()
 _HAVE_PACKAGE: weakref.WeakSet = weakref.WeakSet()
 
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under `spark.checkpoint.dir`.
@@ -80,6 +82,13 @@ def staged(rows: DataFrame, options: Mapping[str, Any] | None = None) -> Iterato
         _remove_stage(rows.sparkSession, path)
 
 
+@contextlib.contextmanager
+def staging() -> Iterator[Stage]:
+    """A function like `stage` to hand to an operator. The tables that it writes are removed after the block."""
+    with contextlib.ExitStack() as stages:
+        yield lambda rows: stages.enter_context(staged(rows))
+
+
 def discard_stages(spark: SparkSession) -> None:
     """Remove the tables that this process has staged. Call it once every result that rests on them is stored."""
     for path in list(_OWN_STAGES):

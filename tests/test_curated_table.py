@@ -1,8 +1,19 @@
+from datetime import datetime
+from pathlib import Path
 from unittest import mock
 
+import pytest
+
+from roundstats.operators.curation import curate
+from roundstats.operators.joins import Lookup
+from roundstats.plans.curation import refresh_curated_table
+from roundstats.schema import TRAINING_SEASONS
 from roundstats.sources.curated_table import CuratedTable
 from roundstats.sources.stored import StoredTable
-from tests.support import assert_same_rows, executed_plan, rows_of, session_settings
+from roundstats.sources.tables import read_panel
+from roundstats.workspace import SHARED_FOLDER_SETTING, staging
+from tests.made_up import lines
+from tests.support import assert_same_rows, executed_plan, rows_of, session_settings, write_tables
 
 
 def test_a_refresh_with_few_changes_shuffles_no_whole_rows(spark, tmp_path):
@@ -19,3 +30,62 @@ def test_a_refresh_with_few_changes_shuffles_no_whole_rows(spark, tmp_path):
     logged = curated.log.read().where("run_no = 2").select("apelido", "change").collect()
     assert sorted(map(tuple, logged)) == [("14", "added"), ("15", "added"), ("6", "removed"), ("7", "removed")]
     assert_same_rows(curated.table.read(), rows_of(now))
+
+
+def test_later_runs_do_not_go_back_to_the_panel_or_the_log_for_lookups(spark, tmp_path):
+    panel = lines(
+        {"year": 2023},
+        {"media_num": 1.0},
+        {"apelido": "ZÉ", "media_num": -6.0, "published_at": datetime(2024, 4, 20)},
+        {"published_at": datetime(2024, 5, 20)},
+        {"atleta_id": 2},
+    )
+    shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
+    stages = set(shared.glob("*/stage-*"))
+    with mock.patch.object(Lookup, "of", side_effect=Lookup.of) as lookup:
+        log = refresh_curated_table(spark, write_tables(tmp_path, player_rounds=panel))
+    sources = ["".join(call.args[0].inputFiles()) for call in lookup.call_args_list]
+    assert ["player_rounds" in files for files in sources] == [True, False, False]
+    assert set(shared.glob("*/stage-*")) == stages
+    runs = [(1, "added", [1, 2, 5]), (2, "removed", [1, 2]), (3, "added", [1, 2, 3, 4])]
+    expected = [(run_no, change, row_id) for run_no, change, row_ids in runs for row_id in row_ids]
+    assert sorted(map(tuple, log.select("run_no", "change", "row_id").collect())) == expected
+
+
+def test_removed_rows_are_sought_by_plain_key_and_not_in_earlier_seasons(spark, tmp_path):
+    rows = spark.range(9).selectExpr("id AS row_id", "int(2022 + id % 3) AS year")
+    curated = CuratedTable(spark, str(tmp_path))
+    curated.refresh(rows)
+    with mock.patch.object(curated.log, "append", side_effect=curated.log.append) as append:
+        for _ in range(2):
+            curated.refresh(rows.where("row_id != 2"))
+    losing, unchanged = (call.args[0] for call in append.call_args_list)
+    assert ">= 2024" in executed_plan(losing).partition("PartitionFilters: [")[2].partition("]")[0]
+    assert "HashedRelationBroadcastMode(List(input[0, bigint" in executed_plan(losing)
+    assert unchanged.inputFiles() == []
+
+
+def test_null_and_repeated_keys_in_a_refresh(spark, tmp_path):
+    curated = CuratedTable(spark, str(tmp_path))
+    for rows in (
+        [],
+        [(None, 2023, "a"), (1, 2024, "b"), (2, 2024, "c"), (2, 2022, "d")],
+        [(None, 2023, "a"), (1, 2024, "b"), (1, 2022, "e"), (3, 2024, "f"), (3, 2024, "f")],
+    ):
+        curated.refresh(spark.createDataFrame(rows, "row_id bigint, year int, apelido string"))
+    logged = curated.log.read().where("run_no = 3").collect()
+    assert sorted(row.apelido for row in logged if row.change == "added") == ["a", "f", "f"]
+    assert sorted(row.apelido for row in logged if row.change == "removed") == ["a", "c", "d"]
+    assert sorted(row.apelido for row in curated.table.read().collect()) == ["a", "a", "b", "f", "f"]
+
+
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_staging_does_not_change_the_appearances(spark, awkward_data, request, shuffled):
+    panel = read_panel(spark, awkward_data)
+    panel = panel.union(panel.where("row_id % 5 = 0"))
+    expected = rows_of(curate(panel, TRAINING_SEASONS))
+    if shuffled:
+        request.getfixturevalue("like_a_large_run")
+    with staging() as stage:
+        assert_same_rows(curate(panel, TRAINING_SEASONS, stage=stage), expected)
+        assert curate(panel.where("year < 2024"), TRAINING_SEASONS, stage=stage).isEmpty()
