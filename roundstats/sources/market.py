Decode each market record only once in market_key_drift

Symptom: Counting the feed's members took 2,609 CPU seconds a GB at 10 times sf0.1.
Evidence: Nearly all of it was in the decoding stage. Its plan held the whole record decoder again inside a filter for empty arrays, which Spark adds before expanding them.
Fix: Records are expanded with inline_outer, which gets no such filter, and the rows of responses without records are dropped afterwards. The other market jobs share this step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 782 -> 529 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 57 -> 34 s, peak JVM execution memory of a task 303 -> 303 MB; at 6 GB of input CPU 3914 -> 2330 s, shuffle 2.57 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 1.39 GB, longest task 110 -> 59 s, peak JVM execution memory of a task 506 -> 506 MB; with hot keys, at 1 GB of input CPU 843 -> 550 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 65 -> 38 s, peak JVM execution memory of a task 303 -> 303 MB.

@@ -103,7 +103,8 @@ def rejected_payloads(decoded: DataFrame) -> DataFrame:
 
 def explode_records(decoded: DataFrame) -> DataFrame:
     """One row per record of the usable responses."""
-    records = decoded.select("payload_id", "fetched_at", F.inline("records"))
+    # Before a plain `inline`, Spark filters out the empty arrays, and decodes every record again to find them.
+    records = decoded.select("payload_id", "fetched_at", F.inline_outer("records")).dropna(subset="record_no")
     return records.select("payload_id", "record_no", "fetched_at", *records.columns[3:])
 
 

@@ -109,6 +109,23 @@ def test_bodies_are_parsed_once_and_without_python(spark, small_data):
     assert not any(step in plan for step in ("Python", "Pandas", "Arrow"))
 
 
+def test_records_are_parsed_once(spark, small_data):
+    plan = executed_plan(market_records(read_payloads(spark, small_data), columns=(), member_prefix=""))
+    # One parser for a record, and one for the objects inside it.
+    assert plan.count("from_json(MapType") == 2
+
+
+def test_key_drift_counts_empty_records_but_not_empty_responses(spark, tmp_path):
+    # Made-up responses: empty, broken, refused, repeated, and without an id.
+    useless = [payload(1, []), payload(2, [None, 5]), payload(3, None), payload(4, "{"), payload(5, [{"a": 1}], 0, 500)]
+    assert market.market_key_drift(spark, write_tables(tmp_path, market_payloads=useless)).isEmpty()
+    colliding = payload(6, '{"atletas": [{}, {"gato_mestre": 1, "b": {}}, {"a_b": 1, "a": {"b": 2, "b": "x"}}]}')
+    data_dir = write_tables(tmp_path, market_payloads=[colliding, colliding, payload(None, [{"a": None, "": []}])])
+    found = market.market_key_drift(spark, data_dir).select("name", "kind", "n_records", "n_payloads", "share")
+    members = [("", "array"), ("a", "null"), ("a_b", "string")]
+    assert sorted(map(tuple, found.collect())) == [(*member, 1, 1, 0.25) for member in members]
+
+
 def test_the_played_flag_is_derived_from_the_count_of_games(spark, tmp_path):
     def record(athlete, number, games, **others):
         prices = {"preco_num": 12, "variacao_num": 2, "pontos_num": 5, "media_num": 5}
