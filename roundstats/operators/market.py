Work out only each member's name and kind in market_key_drift

Symptom: With each record decoded once, the job still took 1,498 CPU seconds a GB at 10 times sf0.1.
Evidence: Every member was converted to text, number and JSON and matched against an empty prefix, although the report uses only its name and kind. Spark does not prune fields that are built inside array functions.
Fix: The decoder takes the member fields that its caller needs, all of them by default, and skips the match for an empty prefix. Every record is still flattened in full.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 782 -> 529 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 57 -> 34 s, peak JVM execution memory of a task 303 -> 303 MB; at 6 GB of input CPU 3914 -> 2330 s, shuffle 2.57 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 1.39 GB, longest task 110 -> 59 s, peak JVM execution memory of a task 506 -> 506 MB; with hot keys, at 1 GB of input CPU 843 -> 550 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 65 -> 38 s, peak JVM execution memory of a task 303 -> 303 MB.

@@ -41,7 +41,7 @@ def flattened_members(payloads: DataFrame) -> DataFrame:
 
 def member_usage(payloads: DataFrame) -> DataFrame:
     """How often, and from when to when, the feed has sent each member with each kind of value."""
-    records = market_records(payloads, columns=(), member_prefix="")
+    records = market_records(payloads, columns=(), member_prefix="", member_fields=["kind"])
     members = records.select("payload_id", "fetched_at", F.posexplode_outer("members").alias("place", "member"))
     # Each record is counted once, at its first member, so that the total needs no second decoding.
     per_payload = members.groupBy("payload_id", "fetched_at", "member.name", "member.kind").agg(

@@ -32,6 +32,9 @@ RECORD_VERSION = ("fetched_at", "payload_id", "record_no")
 ATHLETE_LIST = "atletas"
 DROPPED_MEMBER = "gato_mestre"
 
+# What can be told about a flattened member besides its name.
+MEMBER_FIELDS = ("kind", "text_value", "number_value", "json_value")
+
 _CONVERTERS = {"bigint": json_values.as_bigint, "double": json_values.as_double, "string": json_values.as_text}
 
 
@@ -60,12 +63,16 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def decode_payloads(
-    payloads: DataFrame, columns: Sequence[str] = tuple(MARKET_COLUMNS), member_prefix: str | None = None
+    payloads: DataFrame,
+    columns: Sequence[str] = tuple(MARKET_COLUMNS),
+    member_prefix: str | None = None,
+    member_fields: Sequence[str] = MEMBER_FIELDS,
 ) -> DataFrame:
     """One row per response: `payload_id`, `fetched_at`, `status`, `n_elements` and `records`.
 
     A record has its `record_no` and the typed `columns`. With `member_prefix` it also has
-    `members`, all flattened members whose name starts with the prefix.
+    `members`, all flattened members whose name starts with the prefix, each with its `name` and the
+    `member_fields`. Spark computes these even if nothing reads them, so ask only for those that are needed.
     """
     body, answered = F.col("body"), F.col("http_status") < 400
     elements = json_values.elements_of(json_values.last_named(json_values.members_of_text(body), ATHLETE_LIST))
@@ -85,7 +92,7 @@ def decode_payloads(
             return F.struct(number)
 
         def pick(flat: Column) -> Column:
-            members = [] if member_prefix is None else [_described(flat, member_prefix).alias("members")]
+            members = [] if member_prefix is None else [_described(flat, member_prefix, member_fields).alias("members")]
             return _with_typed(flat, columns, lambda fields: F.struct(number, *fields, *members))
 
         return once(_flattened(element["value"], columns, member_prefix), pick)
@@ -109,10 +116,13 @@ def explode_records(decoded: DataFrame) -> DataFrame:
 
 
 def market_records(
-    payloads: DataFrame, columns: Sequence[str] = tuple(MARKET_COLUMNS), member_prefix: str | None = None
+    payloads: DataFrame,
+    columns: Sequence[str] = tuple(MARKET_COLUMNS),
+    member_prefix: str | None = None,
+    member_fields: Sequence[str] = MEMBER_FIELDS,
 ) -> DataFrame:
     """The records of the usable responses, each response counted once."""
-    return explode_records(decode_payloads(distinct_payloads(payloads), columns, member_prefix))
+    return explode_records(decode_payloads(distinct_payloads(payloads), columns, member_prefix, member_fields))
 
 
 def latest_per_athlete(records: DataFrame) -> DataFrame:
@@ -146,7 +156,9 @@ def _flattened(record: Column, columns: Sequence[str], prefix: str | None) -> Co
 
     def is_needed(member: Column) -> Column:
         needed = member["key"].isin(stems)
-        if prefix is not None:
+        if prefix == "":
+            needed = F.lit(True)
+        elif prefix is not None:
             start = F.concat(member["key"], F.lit("_"))
             needed |= start.startswith(prefix) | F.lit(prefix).startswith(start)
         return needed & (member["key"] != DROPPED_MEMBER)
@@ -184,16 +196,16 @@ def _with_typed(flat: Column, columns: Sequence[str], use: Callable[[list[Column
     return once(F.struct(*map(converted, by_type)), lambda typed: use([field(typed, name) for name in columns]))
 
 
-def _described(flat: Column, prefix: str) -> Column:
+def _described(flat: Column, prefix: str, fields: Sequence[str]) -> Column:
     def describe(name: Column, value: Column) -> Column:
         kind = json_values.kind_of(value)
-        return F.struct(
-            name.alias("name"),
-            kind.alias("kind"),
-            F.when(value.isin("true", "false"), value).otherwise(json_values.as_string(value)).alias("text_value"),
-            F.when(kind == "number", json_values.as_double(value)).alias("number_value"),
-            json_values.as_json(value).alias("json_value"),
-        )
-
-    names = F.array_distinct(F.filter(flat["names"], lambda name: name.startswith(prefix)))
+        known = {
+            "kind": kind,
+            "text_value": F.when(value.isin("true", "false"), value).otherwise(json_values.as_string(value)),
+            "number_value": F.when(kind == "number", json_values.as_double(value)),
+            "json_value": json_values.as_json(value),
+        }
+        return F.struct(name.alias("name"), *(known[field].alias(field) for field in fields))
+
+    names = F.array_distinct(F.filter(flat["names"], lambda name: name.startswith(prefix)) if prefix else flat["names"])
     return F.zip_with(names, F.transform(names, lambda name: _value_of(flat, name)), describe)

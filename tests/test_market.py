@@ -1,6 +1,7 @@
 import json
 import math
 import random
+from unittest import mock
 
 import pytest
 
@@ -8,6 +9,7 @@ from roundstats.plans import market
 from roundstats.schema import CURATED_COLUMNS, MARKET_COLUMNS
 from roundstats.sources.market import market_records, read_payloads
 from roundstats.sources.stored import read_stored
+from roundstats.workspace import materialize_with
 from tests import by_hand
 from tests.made_up import lines, payload
 from tests.support import assert_same_rows, executed_plan, rows_of, table_rows, write_tables
@@ -115,6 +117,14 @@ def test_records_are_parsed_once(spark, small_data):
     assert plan.count("from_json(MapType") == 2
 
 
+def test_key_drift_converts_no_values(spark, small_data):
+    with mock.patch("roundstats.operators.market.materialize_with", side_effect=materialize_with) as counted:
+        market.market_key_drift(spark, small_data)
+    plan = executed_plan(counted.call_args.args[0])
+    assert "from_json" in plan
+    assert not any(field in plan for field in ("text_value", "number_value", "json_value"))
+
+
 def test_key_drift_counts_empty_records_but_not_empty_responses(spark, tmp_path):
     # Made-up responses: empty, broken, refused, repeated, and without an id.
     useless = [payload(1, []), payload(2, [None, 5]), payload(3, None), payload(4, "{"), payload(5, [{"a": 1}], 0, 500)]
